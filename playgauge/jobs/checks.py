@@ -1,0 +1,58 @@
+"""Jobs that check and clean the inputs before features are built."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playgauge.jobs.reports import write_report
+from playgauge.operators.payloads import flatten_payloads, invalid_payloads
+from playgauge.operators.rows import small_table, stack
+from playgauge.operators.timeline import count_assessed, keep_assessed
+from playgauge.operators.validation import check_events, check_labels
+from playgauge.sources.ledger import Ledger
+from playgauge.sources.tables import Tables
+
+
+def validate_inputs(tables: Tables, output: str) -> DataFrame:
+    """Write every failing row to ``findings`` and return one summary row per table and check.
+
+    A missing or mistyped column stops the job before any row is read.
+    """
+    logs = ["train_events", "test_events"]
+    tables.check_schemas(*logs, "train_labels", "assessment_rules", "media_catalog", "event_specs")
+    failures = {log: check_events(tables[log], tables["media_catalog"], tables["event_specs"]) for log in logs}
+    failures["train_labels"] = check_labels(
+        tables["train_labels"], tables["train_events"], tables["assessment_rules"]
+    )
+    by_table = {
+        table: stack({check: rows.select("seq") for check, rows in checks.items()}, "check_name")
+        for table, checks in failures.items()
+    }
+    with Ledger(tables.spark, output).commit() as run:
+        findings = run.write("findings", stack(by_table, "table_name"))
+
+    key, sizes = ["table_name", "check_name"], tables.row_counts(*failures)
+    checked = small_table(
+        tables.spark,
+        [(table, check, sizes[table]) for table, checks in failures.items() for check in checks],
+        "table_name string, check_name string, checked_rows bigint",
+    )
+    failed = findings.groupBy(*key).agg(F.count("*").alias("failed_rows"), F.min("seq").alias("first_seq"))
+    return checked.join(failed, key, "left").fillna({"failed_rows": 0})
+
+
+def clean_logs(tables: Tables, output: str) -> DataFrame:
+    """Both logs without the installations that never opened an assessment; reports the row counts."""
+    logs = tables.logs()
+    sizes = stack({name: count_assessed(log) for name, log in logs.items()}, "dataset").collect()
+    with Ledger(tables.spark, output).commit() as run:
+        write_report(tables.spark, run.folder, {"logs": [row.asDict() for row in sizes]})
+    return stack({name: keep_assessed(log) for name, log in logs.items()}, "dataset")
+
+
+def extract_payloads(events: DataFrame, output: str) -> DataFrame:
+    """The payloads' fields as typed rows; payloads that cannot be read are written to ``quarantine``."""
+    with Ledger(events.sparkSession, output).commit() as run:
+        run.write("quarantine", invalid_payloads(events))
+    return flatten_payloads(events)

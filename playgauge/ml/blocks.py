@@ -1,0 +1,150 @@
+"""Training rows as cached NumPy blocks, for learners that pass over the data many times.
+
+A learner maps over the blocks, Spark adds up the blocks' sums, and only the model update comes back.
+The blocks live in an RDD because such a pass is one fixed step repeated hundreds of times, which query
+planning would only slow down. A row's block follows from its key, so no result depends on the input's
+partitioning or on the size of the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playgauge.functions.values import seeded_hash
+from playgauge.ml.base import Predicting, Setting
+from playgauge.session import ship_package
+from playgauge.sources.folders import materialize
+from playgauge.sources.schemas import EXAMPLE_KEY
+
+_UNITS_PER_CORE = 5
+_UNITS_PER_PARTITION = 16
+_MERGE_FAN_IN = 64
+
+
+class BlockLearner(Predicting):
+    key_cols = Setting("columns that identify a training row", EXAMPLE_KEY)
+    block_rows = Setting("about how many rows one block holds at most", 32_768)
+    seed = Setting("seed of all random choices", 0)
+
+
+class Rows(NamedTuple):
+    """One block: parallel arrays in the order of ``ids``, the hashes of the rows' keys."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    held_out: np.ndarray
+    features: np.ndarray
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists as one row per list."""
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return whole.flatten().to_numpy().reshape(len(whole), -1)
+
+
+def map_matrix(rows: DataFrame, vector_col: str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """An array of doubles per row, from a function of a batch's feature matrix."""
+    ship_package(rows.sparkSession)
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        result = function(to_matrix(vectors)).astype(np.float64)
+        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, result.ravel())
+
+    return F.arrow_udf(apply, "array<double>")(vector_to_array(F.col(vector_col), "float32"))
+
+
+def single_fold(rows: DataFrame) -> DataFrame:
+    """Present a plain training set as one fold that holds nothing out."""
+    return rows.withColumns({"fold": F.lit(0), "held_out": F.lit(False)})
+
+
+class Blocks:
+    """The rows of one or more folds, cut into blocks of bounded size."""
+
+    def __init__(self, folds: DataFrame, learner: BlockLearner, dtype: str = "float32"):
+        self.spark = folds.sparkSession
+        self._learner = learner
+        ship_package(self.spark)
+        self.rows = folds.select(
+            "fold",
+            "held_out",
+            seeded_hash(learner.get("key_cols"), learner.get("seed"), "row").alias("id"),
+            F.col(learner.getLabelCol()).cast("double").alias("label"),
+            vector_to_array(F.col(learner.getFeaturesCol()), dtype).alias("features"),
+        )
+        fitted_label = F.when(~F.col("held_out"), F.col("label"))
+        summary = self.rows.groupBy("fold").agg(F.count(fitted_label), F.avg(fitted_label), F.count("*")).collect()
+        if not summary or not all(fitted for _, fitted, _, _ in summary):
+            raise ValueError("There are no rows to fit on.")
+        self.fitted_rows = {fold: fitted for fold, fitted, _, _ in summary}
+        self.mean_label = {fold: mean for fold, _, mean, _ in summary}
+        self.per_fold = math.ceil(max(total for *_, total in summary) / learner.get("block_rows"))
+
+    def deal(self, models: Mapping[int, Sequence], prepare: Callable[[int, Rows], Any]) -> RDD:
+        """Cache ``(models, prepare(fold, rows))`` units, covering every block for each fold's models.
+
+        When the blocks alone are too few to occupy the cluster, each is copied and its models shared out.
+        """
+        per_fold, folds = self.per_fold, sorted(models)
+        blocks, cores = per_fold * len(folds), self.spark.sparkContext.defaultParallelism
+        copies = min(math.ceil(_UNITS_PER_CORE * cores / blocks), min(map(len, models.values())))
+        partitions = max(min(blocks * copies, cores), blocks * copies // _UNITS_PER_PARTITION)
+
+        def pack(key: tuple, table: pa.Table) -> pa.Table:
+            fold, block = (part.as_py() for part in key)
+            table = table.sort_by("id")
+            ids, labels, held_out = (table[name].to_numpy() for name in ("id", "label", "held_out"))
+            rows = Rows(ids.view(np.uint64), labels, held_out, to_matrix(table["features"]))
+            return pa.table({"fold": [fold], "block": [block], "content": [pickle.dumps(prepare(fold, rows))]})
+
+        def units(packed: tuple) -> list[tuple]:
+            fold, block, content = packed
+            mine, first = models[fold], folds.index(fold) * per_fold + block
+            shares = [mine[len(mine) * copy // copies : len(mine) * (copy + 1) // copies] for copy in range(copies)]
+            return [(first + copy * blocks, (share, content)) for copy, share in enumerate(shares)]
+
+        return (
+            self.rows.where(F.col("fold").isin(folds))
+            .groupBy("fold", F.pmod("id", F.lit(per_fold)).alias("block"))
+            .applyInArrow(pack, "fold bigint, block bigint, content binary")
+            .rdd.flatMap(units)
+            .partitionBy(partitions, int)
+            .map(lambda unit: (unit[1][0], pickle.loads(unit[1][1])))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+
+    def merge(self, partials: RDD, combine: Callable) -> RDD:
+        """Add up each key's partial results over the blocks, in two stages if they are very many."""
+        if self.per_fold == 1:
+            return partials
+        partitions = partials.getNumPartitions()
+        if partitions > _MERGE_FAN_IN:
+            partials = (
+                partials.mapPartitionsWithIndex(
+                    lambda index, pairs: (((index // _MERGE_FAN_IN, key), value) for key, value in pairs)
+                )
+                .reduceByKey(combine, partitions)
+                .map(lambda pair: (pair[0][1], pair[1]))
+            )
+        return partials.reduceByKey(combine, min(partitions, _MERGE_FAN_IN))
+
+    def predictions(self, scored: RDD) -> DataFrame:
+        """Store ``(setting, fold, held_out, labels, predictions)`` blocks as a table of single rows."""
+        listed = scored.map(lambda block: (*block[:2], *(values.tolist() for values in block[2:])))
+        schema = "setting int, fold int, held_out array<boolean>, label array<double>, prediction array<double>"
+        return materialize(
+            self.spark.createDataFrame(listed, schema, verifySchema=False)
+            .select("setting", "fold", F.inline(F.arrays_zip("held_out", "label", "prediction")))
+            .toDF("setting", "fold", "held_out", self._learner.getLabelCol(), self._learner.getPredictionCol())
+        )

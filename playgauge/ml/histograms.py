@@ -1,0 +1,143 @@
+"""The per-block arithmetic of boosting: bin features, sum residuals by bin, and pick splits from the sums."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from playgauge.ml.blocks import Rows
+
+# A row goes left if its bin in the slot is below ``bin``. Bin 0 means no split: every row goes right.
+SPLIT = np.dtype([("slot", np.int32), ("bin", np.uint8), ("left", np.float32), ("right", np.float32)])
+
+# A cell packs (node, slot + 1, bin) into one integer. The cell with slot and bin zero is the node's total.
+_NODE_SHIFT, _SLOT_SHIFT = 32, 8
+# Residuals are snapped to this many steps per unit, so that their sums are exact in any order.
+_RESIDUAL_STEPS = 2.0**20
+_MIN_GAIN = 1e-6
+
+
+class Histogram(NamedTuple):
+    """Sorted non-empty cells. Each sum holds residuals in its real part and a row count in its imaginary."""
+
+    cells: np.ndarray
+    sums: np.ndarray
+
+    def plus(self, other: Histogram) -> Histogram:
+        cells, sums = (np.concatenate(pair) for pair in zip(self, other, strict=True))
+        order = np.argsort(cells, kind="stable")
+        starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        return Histogram(cells[order[starts]], np.add.reduceat(sums[order], starts))
+
+
+class Sample(NamedTuple):
+    """The rows and slots that one tree sees: a ``column`` of the histogram for each of their entries."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    column_cells: np.ndarray
+
+    def histogram(self, nodes: np.ndarray, residuals: np.ndarray) -> Histogram:
+        width = len(self.column_cells)
+        offsets = nodes.astype(np.intp) * width
+        sums = np.zeros(offsets.max() + width, complex)
+        np.add.at(sums, offsets.take(self.rows) + self.columns, residuals.take(self.rows))
+        used = np.flatnonzero(sums.imag > 0)
+        node = used // width
+        return Histogram((node << _NODE_SHIFT) | self.column_cells.take(used - node * width), sums.take(used))
+
+
+def find_edges(features: np.ndarray, max_bins: int) -> list[np.ndarray]:
+    """For each slot, ascending thresholds half-way between values. The lowest value gets a bin to itself."""
+    edges = []
+    for values in features.T:
+        distinct, counts = np.unique(values.astype(np.float64), return_counts=True)
+        gaps = np.arange(len(distinct) - 1)
+        if len(distinct) > max_bins:
+            above_lowest = np.cumsum(counts[:-1]) - counts[0]
+            gaps = np.unique(np.searchsorted(above_lowest, np.linspace(0, above_lowest[-1], max_bins)[:-1]))
+        edges.append((distinct[gaps] + distinct[gaps + 1]) / 2)
+    return edges
+
+
+class BinnedRows:
+    """A block's bins by slot, and an index of the fitted entries above bin 0. Most counts are zero."""
+
+    def __init__(self, rows: Rows, edges: list[np.ndarray]):
+        self.ids, self.labels, self.held_out = rows.ids, rows.labels, rows.held_out
+        self.bins = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.features.T, strict=True)], np.uint8)
+        self._edge_counts = np.array([len(each) for each in edges])
+        slots, entry_rows = np.nonzero(self.bins * ~self.held_out)
+        self._entry_starts = np.searchsorted(slots, np.arange(len(edges) + 1))
+        self._entry_rows = entry_rows.astype(np.min_scalar_type(len(self.ids)))
+        self._entry_bins = self.bins[slots, entry_rows]
+
+    def residuals(self, scores: np.ndarray) -> np.ndarray:
+        return np.rint((self.labels - scores) * _RESIDUAL_STEPS) / _RESIDUAL_STEPS + 1j
+
+    def sample(self, seed: int, tree: int, row_share: float, feature_share: float) -> Sample:
+        """Draw a tree's rows and slots. All blocks draw the same slots, and a row's lot follows its id."""
+        random, slot_count = np.random.default_rng([seed, tree]), len(self.bins)
+        slots = np.sort(random.choice(slot_count, max(1, int(feature_share * slot_count)), replace=False))
+        lots = (self.ids * (random.integers(2**64, dtype=np.uint64) | np.uint64(1))) >> np.uint64(32)
+        drawn = (lots < row_share * 2**32) & ~self.held_out
+
+        starts, widths = self._entry_starts[slots], self._edge_counts[slots]
+        lengths = self._entry_starts[slots + 1] - starts
+        entries = _ranges(starts, lengths)
+        rows = self._entry_rows.take(entries).astype(np.intp)
+        columns = np.repeat(np.cumsum(widths) - widths, lengths) + self._entry_bins.take(entries)
+        kept, totals = np.flatnonzero(drawn.take(rows)), np.flatnonzero(drawn)
+        return Sample(
+            np.concatenate([totals, rows.take(kept)]),
+            np.concatenate([np.zeros_like(totals), columns.take(kept)]),
+            np.append(0, _ranges(((slots + 1) << _SLOT_SHIFT) + 1, widths)),
+        )
+
+    def descend(self, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Each row's node on the next level, where a split node has two children and any other has one."""
+        right_children = np.cumsum(1 + (splits["bin"] > 0)) - 1
+        return (right_children.take(nodes) - self._goes_left(nodes, splits)).astype(np.uint16)
+
+    def leaf_values(self, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        return np.where(self._goes_left(nodes, splits), splits["left"].take(nodes), splits["right"].take(nodes))
+
+    def _goes_left(self, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        return self.bins[splits["slot"].take(nodes), np.arange(len(nodes))] < splits["bin"].take(nodes)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of the given starts and lengths, end to end."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def choose_splits(histogram: Histogram, l1: float, l2: float, learning_rate: float) -> np.ndarray:
+    """Each node's best split and the leaf values on its sides, by the penalized gain of Chen and Guestrin (2016)."""
+    cells, sums = histogram
+    if not len(cells):
+        return np.zeros(1, SPLIT)
+
+    def shrunk(side: np.ndarray) -> np.ndarray:
+        return np.maximum(np.abs(side.real) - l1, 0)
+
+    def size(side: np.ndarray) -> np.ndarray:
+        return side.imag + max(l2, np.finfo(float).tiny)
+
+    within_node, node_and_slot = cells & ((1 << _NODE_SHIFT) - 1), cells >> _SLOT_SHIFT
+    totals, node = np.flatnonzero(within_node == 0), cells >> _NODE_SHIFT
+    bounds = np.flatnonzero(np.concatenate([[True], node_and_slot[1:] != node_and_slot[:-1], [True]]))
+    before = np.concatenate([[0], np.cumsum(sums)])
+    right = np.repeat(before.take(bounds[1:]), bounds[1:] - bounds[:-1]) - before[:-1]
+    left = sums.take(totals).take(node) - right
+
+    strength = shrunk(left) ** 2 / size(left) + shrunk(right) ** 2 / size(right)
+    strength[totals] += _MIN_GAIN
+    ties = np.flatnonzero(strength == np.maximum.reduceat(strength, totals).take(node))
+    best = ties.take(np.searchsorted(ties, totals))
+
+    splits = np.empty(len(totals), SPLIT)
+    splits["slot"], splits["bin"] = np.divmod(within_node[best] - (1 << _SLOT_SHIFT), 1 << _SLOT_SHIFT)
+    for name, side in (("left", left[best]), ("right", right[best])):
+        splits[name] = learning_rate * np.sign(side.real) * shrunk(side) / size(side)
+    return splits
