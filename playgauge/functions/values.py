@@ -42,7 +42,7 @@ def seeded_hash(keys: Sequence[str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
 
 
-def is_sampled(keys: Sequence[str], share: float, seed: int, purpose: str) -> Column:
+def is_sampled(keys: Sequence[str], share: float | Column, seed: int, purpose: str) -> Column:
     """True for about ``share`` of the keys, repeatably."""
     return F.shiftrightunsigned(seeded_hash(keys, seed, purpose), 11) < share * 2**53
 

@@ -21,7 +21,7 @@ from playgauge.operators.summaries import installation_features
 from playgauge.operators.timeline import unlisted_clips
 from playgauge.session import concurrently
 from playgauge.sources.feature_tables import FeatureTable, exact_names, write_feature_table
-from playgauge.sources.folders import materialize, read_bytes, write_bytes
+from playgauge.sources.folders import list_names, materialize, read_bytes, write_bytes
 from playgauge.sources.ledger import Ledger
 from playgauge.sources.schemas import EXAMPLE_KEY, OUTCOME_COLUMNS, TABLES, TIME_ORDER
 from playgauge.sources.tables import Tables
@@ -69,6 +69,9 @@ class SavedFeatures:
         folder = Ledger(spark, output).latest()
         return cls(spark, folder) if folder else None
 
+    def has(self, dataset: str) -> bool:
+        return dataset in list_names(self.spark, self.folder)
+
     def table(self, dataset: str) -> FeatureTable:
         return FeatureTable(self.spark, f"{self.folder}/{dataset}")
 
@@ -93,6 +96,11 @@ def build_features(tables: Tables, output: str) -> SavedFeatures:
     return _build(tables, output, inputs, tables["train_labels"], {"test": scoring_rows(tables)})
 
 
+def build_training_features(tables: Tables, output: str) -> SavedFeatures:
+    """Write ``train`` and ``labels`` alone."""
+    return _build(tables, output, ["train_events", "train_labels"], tables["train_labels"], {})
+
+
 def build_worst_score_features(tables: Tables, output: str) -> SavedFeatures:
     """Write ``train`` and ``labels`` for each installation's worst result on each assessment."""
     return _build(tables, output, ["train_events", "train_labels"], worst_labels(tables["train_labels"]), {})

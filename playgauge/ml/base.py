@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator
@@ -11,8 +12,11 @@ from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCo
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
+from playgauge.operators.rows import cached
 from playgauge.sources.schemas import LABEL
 
+_MIN_TASK_ROWS = 4_096
+
 
 class Setting(Param):
     """A ``Param`` that takes its name from the attribute that holds it, and has a default."""
@@ -53,6 +57,13 @@ def configured(stage: Params, **settings: Any):
     return stage.copy({stage.getParam(name): value for name, value in settings.items()})
 
 
+@contextmanager
+def for_mllib(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for an iterative MLlib fit, merging partitions too small to be worth a task per step."""
+    with cached(rows) as kept:
+        yield kept.coalesce(kept.count() // _MIN_TASK_ROWS + 1)
+
+
 class Trial(NamedTuple):
     """One fit of a search: a numbered setting on one fold."""
 
@@ -65,9 +76,10 @@ class SharesWork:
     """An estimator that can run many trials for less than the sum of their separate fits."""
 
     def predict_trials(self, folds: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-        """Fit each trial on its fold's rows that are not ``held_out``, and predict that fold's rows.
+        """Fit each trial on its fold's rows that are not ``held_out``, and predict the held-out rows.
 
         ``folds`` holds every fold's copy of the examples, told apart by ``fold``. The result has
-        ``setting``, ``fold``, ``held_out``, the label column and the prediction column.
+        ``setting``, ``fold``, ``held_out``, the label column and the prediction column. A regressor
+        predicts the fitted rows too, because cuts are fitted on them.
         """
         raise NotImplementedError

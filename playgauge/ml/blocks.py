@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.values import seeded_hash
 from playgauge.ml.base import Predicting, Setting
+from playgauge.ml.kernels.rows import Rows, to_lists, to_matrix
 from playgauge.session import ship_package
 from playgauge.sources.folders import materialize
 from playgauge.sources.schemas import EXAMPLE_KEY
@@ -37,31 +38,24 @@ class BlockLearner(Predicting):
     seed = Setting("seed of all random choices", 0)
 
 
-class Rows(NamedTuple):
-    """One block: parallel arrays in the order of ``ids``, the hashes of the rows' keys."""
+class FoldSummary(NamedTuple):
+    rows: int
+    fitted_rows: int
+    mean_label: float
+    label_range: float
 
-    ids: np.ndarray
-    labels: np.ndarray
-    held_out: np.ndarray
-    features: np.ndarray
 
-
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long lists as one row per list."""
-    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy().reshape(len(whole), -1)
-
-
-def map_matrix(rows: DataFrame, vector_col: str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+def map_matrix(
+    rows: DataFrame, vector_col: str, function: Callable[[np.ndarray], np.ndarray], dtype: str = "float32"
+) -> Column:
     """An array of doubles per row, from a function of a batch's feature matrix."""
     ship_package(rows.sparkSession)
 
     def apply(vectors: pa.Array) -> pa.Array:
         result = function(to_matrix(vectors)).astype(np.float64)
-        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
-        return pa.ListArray.from_arrays(offsets, result.ravel())
+        return to_lists(result.ravel(), np.full(len(result), result.shape[1]))
 
-    return F.arrow_udf(apply, "array<double>")(vector_to_array(F.col(vector_col), "float32"))
+    return F.arrow_udf(apply, "array<double>")(vector_to_array(F.col(vector_col), dtype))
 
 
 def single_fold(rows: DataFrame) -> DataFrame:
@@ -83,13 +77,12 @@ class Blocks:
             F.col(learner.getLabelCol()).cast("double").alias("label"),
             vector_to_array(F.col(learner.getFeaturesCol()), dtype).alias("features"),
         )
-        fitted_label = F.when(~F.col("held_out"), F.col("label"))
-        summary = self.rows.groupBy("fold").agg(F.count(fitted_label), F.avg(fitted_label), F.count("*")).collect()
-        if not summary or not all(fitted for _, fitted, _, _ in summary):
+        label = F.when(~F.col("held_out"), F.col("label"))
+        summary = self.rows.groupBy("fold").agg(F.count("*"), F.count(label), F.avg(label), F.max(label) - F.min(label))
+        self.folds = {fold: FoldSummary(*figures) for fold, *figures in summary.collect()}
+        if not self.folds or not all(fold.fitted_rows for fold in self.folds.values()):
             raise ValueError("There are no rows to fit on.")
-        self.fitted_rows = {fold: fitted for fold, fitted, _, _ in summary}
-        self.mean_label = {fold: mean for fold, _, mean, _ in summary}
-        self.per_fold = math.ceil(max(total for *_, total in summary) / learner.get("block_rows"))
+        self.per_fold = math.ceil(max(fold.rows for fold in self.folds.values()) / learner.get("block_rows"))
 
     def deal(self, models: Mapping[int, Sequence], prepare: Callable[[int, Rows], Any]) -> RDD:
         """Cache ``(models, prepare(fold, rows))`` units, covering every block for each fold's models.

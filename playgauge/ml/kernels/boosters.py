@@ -1,0 +1,100 @@
+"""The steps of one boosting pass, as a task carries them out for the models on its block."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
+from typing import NamedTuple
+
+import numpy as np
+
+from playgauge.ml.kernels.histograms import SPLIT, BinnedRows, Histogram, choose_splits
+
+
+class Booster(NamedTuple):
+    """One model in training. Sorting puts models that draw the same rows and slots side by side."""
+
+    fold: int
+    seed: int
+    row_share: float
+    feature_share: float
+    learning_rate: float
+    l1: float
+    l2: float
+    max_depth: int
+    overlap_trees: bool
+    base_score: float
+    tick: float
+    stops: tuple[int, ...] = ()
+
+    @property
+    def stride(self) -> int:
+        return 1 if self.overlap_trees else self.max_depth
+
+    @property
+    def passes(self) -> int:
+        return (max(self.stops) - 1) * self.stride + self.max_depth
+
+    def growing(self, step: int) -> list[tuple[int, int]]:
+        """The ``(tree, level)`` pairs that a pass works on."""
+        oldest, newest = (step - self.max_depth) // self.stride + 1, step // self.stride
+        return [(tree, step - tree * self.stride) for tree in range(max(oldest, 0), min(newest + 1, max(self.stops)))]
+
+
+class Progress(NamedTuple):
+    """A model's state on one block: scores, the rows' nodes in unfinished trees, and the scores at stops."""
+
+    booster: Booster
+    scores: np.ndarray
+    nodes: dict[int, np.ndarray]
+    at_stops: dict[int, np.ndarray]
+
+    def nodes_in(self, tree: int) -> np.ndarray:
+        return self.nodes[tree] if tree in self.nodes else np.zeros(len(self.scores), np.uint16)
+
+
+Unit = tuple[BinnedRows, dict[int, Progress]]
+# The packed splits that one pass chose, by model number and tree.
+Decisions = Mapping[tuple[int, int], bytes]
+
+
+def start(dealt: tuple[Sequence[tuple[int, Booster]], BinnedRows]) -> Unit:
+    boosters, block = dealt
+    size = len(block.ids)
+    return block, {number: Progress(each, np.full(size, each.base_score), {}, {}) for number, each in boosters}
+
+
+def advance(passes: Mapping[int, Decisions], unit: Unit) -> Unit:
+    """Move a block's rows down the chosen splits, and add finished trees to their scores."""
+    block, models = unit[0], dict(unit[1])
+    for step, chosen in passes.items():
+        for number, model in models.items():
+            booster, scores, nodes, at_stops = model.booster, model.scores, {}, model.at_stops
+            for tree, level in booster.growing(step):
+                splits = np.frombuffer(chosen[number, tree], SPLIT)
+                if level + 1 < booster.max_depth:
+                    nodes[tree] = block.descend(model.nodes_in(tree), splits)
+                    continue
+                scores = scores + block.leaf_values(model.nodes_in(tree), splits)
+                if tree + 1 in booster.stops:
+                    at_stops = {**at_stops, tree + 1: scores}
+            models[number] = Progress(booster, scores, nodes, at_stops)
+    return block, models
+
+
+def histograms(step: int, unit: Unit) -> Iterator[tuple[tuple, Histogram]]:
+    """The block's sums for every tree that a pass works on."""
+    block, models = unit
+    sample = cache(block.sample)
+    for number, model in models.items():
+        booster = model.booster
+        ticks = np.rint((block.labels - model.scores) * ~block.held_out / booster.tick).astype(np.int64)
+        for tree, _ in booster.growing(step):
+            drawn = sample(booster.seed, tree, booster.row_share, booster.feature_share)
+            yield (number, tree, booster), drawn.histogram(model.nodes_in(tree), ticks)
+
+
+def decide(merged: tuple[tuple, Histogram]) -> tuple[tuple[int, int], bytes]:
+    (number, tree, booster), histogram = merged
+    splits = choose_splits(histogram, booster.tick, booster.l1, booster.l2, booster.learning_rate)
+    return (number, tree), splits.tobytes()

@@ -1,0 +1,34 @@
+"""The logistic loss on one block. Weights have a row per class, with the intercept last."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from playgauge.ml.kernels.rows import Rows
+
+
+class Design(NamedTuple):
+    """A block with a column of ones added, and a one-hot row of ``targets`` for each fitted row."""
+
+    fitted: np.ndarray
+    targets: np.ndarray
+    held_out: np.ndarray
+    held_out_labels: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Rows, classes: np.ndarray) -> Design:
+        inputs, held = np.column_stack([rows.features, np.ones(len(rows.ids))]), rows.held_out
+        return cls(inputs[~held], rows.labels[~held, None] == classes, inputs[held], rows.labels[held])
+
+    def log_loss(self, weights: np.ndarray, one_vs_rest: bool) -> np.ndarray:
+        """The gradient of the summed loss, with each class's part of the loss as a further column."""
+        margins = self.fitted @ weights.T
+        if one_vs_rest:
+            log_chances = -np.logaddexp(0, -margins)
+            losses = margins * ~self.targets - log_chances
+        else:
+            log_chances = margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
+            losses = -log_chances * self.targets
+        return np.column_stack([(np.exp(log_chances) - self.targets).T @ self.fitted, losses.sum(axis=0)])

@@ -77,7 +77,7 @@ def sweep_blend_weight(rows: DataFrame, first: str, second: str, percents: Seque
 def rank_settings(
     fold_metrics: DataFrame, setting: Sequence[str], metrics: Sequence[Metric], decimals: int | None = None
 ) -> DataFrame:
-    """From one row per setting and fold to each setting's ``mean_``, ``std_`` and ``rank_`` per metric.
+    """From one row per setting and ``fold`` to each setting's ``mean_``, ``std_`` and ``rank_`` per metric.
 
     A mean skips the folds where its metric is undefined. Means that agree to ``decimals`` share a rank,
     and an undefined mean ranks last.
@@ -97,7 +97,7 @@ def rank_settings(
     return (
         fold_metrics.groupBy(*setting)
         .agg(
-            F.count("*").cast("int").alias("folds"),
+            F.count("fold").cast("int").alias("folds"),
             *[mean(metric).alias(f"mean_{metric.name}") for metric in metrics],
             *[F.stddev_pop(metric.name).alias(f"std_{metric.name}") for metric in metrics],
         )
