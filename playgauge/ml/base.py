@@ -75,6 +75,10 @@ class Trial(NamedTuple):
 class SharesWork:
     """An estimator that can run many trials for less than the sum of their separate fits."""
 
+    def shared_settings(self) -> Sequence[str]:
+        """The settings in which trials may differ and still be run together."""
+        raise NotImplementedError
+
     def predict_trials(self, folds: DataFrame, trials: Sequence[Trial]) -> DataFrame:
         """Fit each trial on its fold's rows that are not ``held_out``, and predict the held-out rows.
 

@@ -42,7 +42,8 @@ class FoldSummary(NamedTuple):
     rows: int
     fitted_rows: int
     mean_label: float
-    label_range: float
+    lowest_label: float
+    highest_label: float
 
 
 def map_matrix(
@@ -78,7 +79,7 @@ class Blocks:
             vector_to_array(F.col(learner.getFeaturesCol()), dtype).alias("features"),
         )
         label = F.when(~F.col("held_out"), F.col("label"))
-        summary = self.rows.groupBy("fold").agg(F.count("*"), F.count(label), F.avg(label), F.max(label) - F.min(label))
+        summary = self.rows.groupBy("fold").agg(F.count("*"), F.count(label), F.avg(label), F.min(label), F.max(label))
         self.folds = {fold: FoldSummary(*figures) for fold, *figures in summary.collect()}
         if not self.folds or not all(fold.fitted_rows for fold in self.folds.values()):
             raise ValueError("There are no rows to fit on.")

@@ -1,0 +1,67 @@
+"""Features as small bin numbers, and moving a block's rows down the splits of a tree.
+
+A level of a tree is an array with a ``slot``, a ``bin`` and the values ``left`` and ``right`` for each
+node. A row goes left if its bin in the slot is below ``bin``. Bin 0 means no split: all rows go right.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from playgauge.ml.kernels.rows import Rows
+
+
+def level_type(*value_shape: int) -> np.dtype:
+    sides = [(side, np.float32, value_shape) for side in ("left", "right")]
+    return np.dtype([("slot", np.int32), ("bin", np.int32), *sides])
+
+
+def find_edges(features: np.ndarray, max_bins: int) -> list[np.ndarray]:
+    """For each slot, ascending thresholds half-way between values. The lowest value gets a bin to itself."""
+    edges = []
+    for values in features.T:
+        distinct, counts = np.unique(values.astype(np.float64), return_counts=True)
+        gaps = np.arange(len(distinct) - 1)
+        if len(distinct) > max_bins:
+            above_lowest = np.cumsum(counts[:-1]) - counts[0]
+            gaps = np.unique(np.searchsorted(above_lowest, np.linspace(0, above_lowest[-1], max_bins)[:-1]))
+        edges.append((distinct[gaps] + distinct[gaps + 1]) / 2)
+    return edges
+
+
+class BinnedRows:
+    """A block with one row of ``bins`` per slot."""
+
+    def __init__(self, rows: Rows, edges: list[np.ndarray]):
+        self.ids, self.labels, self.held_out = rows.ids, rows.labels, rows.held_out
+        self.bins = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.features.T, strict=True)], np.uint8)
+
+    def lots(self, random: np.random.Generator) -> np.ndarray:
+        """A uniform number in [0, 1) for each row. It follows the row's id, whichever block holds it."""
+        return ((self.ids * (random.integers(2**64, dtype=np.uint64) | np.uint64(1))) >> np.uint64(32)) / 2**32
+
+    def descend(self, nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """Each row's node on the next level, where a split node has two children and any other has one."""
+        right_children = (1 + (level["bin"] > 0)).cumsum() - 1
+        return (right_children.take(nodes) - self._goes_left(nodes, level)).astype(np.uint16)
+
+    def leaf_values(self, nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """Each row's value if the tree ends with this level."""
+        sides = np.concatenate([level["right"], level["left"]])
+        return sides.take(nodes + len(level) * self._goes_left(nodes, level), axis=0)
+
+    def _goes_left(self, nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
+        positions = (level["slot"].astype(np.intp) * len(nodes)).take(nodes) + np.arange(len(nodes))
+        return self.bins.take(positions) < level["bin"].take(nodes)
+
+
+def run_ends(keys: np.ndarray) -> np.ndarray:
+    """For each element of a sorted array, the index of the last one that equals it."""
+    (ends,) = np.append(keys[1:] != keys[:-1], True).nonzero()
+    return ends.repeat(ends - np.append(-1, ends[:-1]))
+
+
+def first_maxima(values: np.ndarray, group: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The index of the first largest value in each group; groups are consecutive and numbered from 0."""
+    (ties,) = (values == np.maximum.reduceat(values, starts).take(group)).nonzero()
+    return ties.take(ties.searchsorted(starts))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from playgauge.ml.kernels.histograms import SPLIT, BinnedRows, Histogram, choose_splits
+from playgauge.ml.kernels.histograms import LEVEL, Histogram, IndexedRows, choose_splits
 
 
 class Booster(NamedTuple):
@@ -53,12 +53,12 @@ class Progress(NamedTuple):
         return self.nodes[tree] if tree in self.nodes else np.zeros(len(self.scores), np.uint16)
 
 
-Unit = tuple[BinnedRows, dict[int, Progress]]
+Unit = tuple[IndexedRows, dict[int, Progress]]
 # The packed splits that one pass chose, by model number and tree.
 Decisions = Mapping[tuple[int, int], bytes]
 
 
-def start(dealt: tuple[Sequence[tuple[int, Booster]], BinnedRows]) -> Unit:
+def start(dealt: tuple[Sequence[tuple[int, Booster]], IndexedRows]) -> Unit:
     boosters, block = dealt
     size = len(block.ids)
     return block, {number: Progress(each, np.full(size, each.base_score), {}, {}) for number, each in boosters}
@@ -71,7 +71,7 @@ def advance(passes: Mapping[int, Decisions], unit: Unit) -> Unit:
         for number, model in models.items():
             booster, scores, nodes, at_stops = model.booster, model.scores, {}, model.at_stops
             for tree, level in booster.growing(step):
-                splits = np.frombuffer(chosen[number, tree], SPLIT)
+                splits = np.frombuffer(chosen[number, tree], LEVEL)
                 if level + 1 < booster.max_depth:
                     nodes[tree] = block.descend(model.nodes_in(tree), splits)
                     continue

@@ -1,0 +1,82 @@
+"""A random forest on one block: count classes by node, slot and bin, and pick splits from the merged counts."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from playgauge.ml.kernels.bins import BinnedRows, first_maxima, level_type, run_ends
+
+# A cell packs (node, slot, bin, class) into one integer, the class in its lowest byte.
+_NODE_SHIFT, _SLOT_SHIFT, _BIN_SHIFT = 40, 16, 8
+# A bootstrap sample holds each row a Poisson(1) number of times.
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+
+
+class Counts(NamedTuple):
+    """Sorted non-empty cells with their row counts."""
+
+    cells: np.ndarray
+    rows: np.ndarray
+
+    def plus(self, other: Counts) -> Counts:
+        cells, index = np.unique(np.concatenate([self.cells, other.cells]), return_inverse=True)
+        return Counts(cells, np.bincount(index, np.concatenate([self.rows, other.rows])))
+
+
+def count_classes(block: BinnedRows, seed: int, tree: int, levels: Sequence[np.ndarray]) -> Counts:
+    """The block's counts for the level after ``levels``. Each node tries the square root of the slots."""
+    slot_count, size = block.bins.shape
+    nodes = np.zeros(size, np.uint16)
+    for level in levels:
+        nodes = block.descend(nodes, level)
+    times = _POISSON_STEPS.searchsorted(block.lots(np.random.default_rng([seed, tree]))) * ~block.held_out
+    rows = np.arange(size).repeat(times)
+    node = nodes.take(rows).astype(np.int64)
+
+    # A node's slots are a random stretch of one shuffled list, the same on every block.
+    random, tried = np.random.default_rng([seed, tree, len(levels) + 1]), np.arange(math.isqrt(slot_count))
+    shuffled, offsets = random.permutation(slot_count), random.integers(slot_count, size=(1 << len(levels), 1))
+    slots = shuffled.take(offsets + tried, mode="wrap").take(node, axis=0)
+    bins = block.bins.take(slots * size + rows[:, None]).astype(np.int64)
+    node_and_class = (node << _NODE_SHIFT) | block.labels.take(rows).astype(np.int64)
+    return Counts(*np.unique(node_and_class[:, None] | (slots << _SLOT_SHIFT) | (bins << _BIN_SHIFT), return_counts=True))
+
+
+def choose_splits(counts: Counts, classes: int) -> np.ndarray:
+    """Each node's split of least Gini impurity, with the class shares on its sides."""
+    if not len(counts.cells):
+        return np.zeros(1, level_type(classes))
+    without_class = counts.cells >> _BIN_SHIFT << _BIN_SHIFT
+    is_first = np.append(True, without_class[1:] != without_class[:-1])
+    cells = without_class[is_first]
+    table = np.zeros((classes, len(cells)))
+    table[counts.cells - without_class, is_first.cumsum() - 1] = counts.rows
+
+    node, running = cells >> _NODE_SHIFT, table.cumsum(axis=1)
+    starts = node.searchsorted(np.arange(node[-1] + 1))
+    right = running.take(run_ends(cells >> _SLOT_SHIFT), axis=1) - running + table
+    left = right.take(starts.take(node), axis=1) - right
+    left_shares, right_shares = (side / np.maximum(side.sum(axis=0), 1) for side in (left, right))
+    purity = (left * left_shares + right * right_shares).sum(axis=0)
+    # A node's first cell has nothing on its left, so it stands for leaving the node whole.
+    purity[starts] *= 1 + 1e-12
+    best = first_maxima(purity, node, starts)
+
+    level = np.empty(len(starts), level_type(classes))
+    level["slot"] = (cells[best] - (node[best] << _NODE_SHIFT)) >> _SLOT_SHIFT
+    level["bin"] = (cells[best] >> _BIN_SHIFT & 0xFF) * (best != starts)
+    level["left"], level["right"] = left_shares[:, best].T, right_shares[:, best].T
+    return level
+
+
+def shares_by_depth(block: BinnedRows, levels: Sequence[np.ndarray]) -> np.ndarray:
+    """For one tree cut off at each depth, every row's class shares."""
+    nodes, shares = np.zeros(len(block.ids), np.uint16), []
+    for level in levels:
+        shares.append(block.leaf_values(nodes, level))
+        nodes = block.descend(nodes, level)
+    return np.array(shares, np.float64)

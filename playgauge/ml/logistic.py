@@ -45,6 +45,9 @@ class PenalizedLogistic(BlockLearner, SharesWork, Estimator):
     def _fit(self, rows: DataFrame) -> PenalizedLogisticModel:
         return self.fit_path(rows, [self.get("c")])[0]
 
+    def shared_settings(self) -> Sequence[str]:
+        return ["c", "one_vs_rest", "penalize_intercept", "max_iter", "tolerance"]
+
     def predict_trials(self, folds: DataFrame, trials: Sequence[Trial]) -> DataFrame:
         """Fit all trials in the same passes and predict their held-out rows."""
         with closing(_Training(folds, self, trials)) as training:
@@ -82,14 +85,19 @@ class PenalizedLogistic(BlockLearner, SharesWork, Estimator):
 
 def _newton_estimate(gradient: np.ndarray, history: Sequence, inverse_hessian: np.ndarray) -> np.ndarray:
     """The two-loop recursion of L-BFGS (Nocedal, 1980) over earlier moves and their gradient changes."""
+
+    def precondition(direction: np.ndarray) -> np.ndarray:
+        # A product this small is not worth waking the threads of the linear algebra library for.
+        return np.einsum("kd,de->ke", direction, inverse_hessian)
+
     factors = []
     for move, change in reversed(history):
         factors.append(np.vdot(move, gradient) / np.vdot(move, change))
         gradient = gradient - factors[-1] * change
-    estimate = gradient @ inverse_hessian
+    estimate = precondition(gradient)
     if history:
         move, change = history[-1]
-        estimate *= np.vdot(move, change) / np.vdot(change, change @ inverse_hessian)
+        estimate *= np.vdot(move, change) / np.vdot(change, precondition(change))
     for (move, change), factor in zip(history, reversed(factors), strict=True):
         estimate += (factor - np.vdot(change, estimate) / np.vdot(move, change)) * move
     return estimate
