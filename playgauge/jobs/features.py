@@ -76,8 +76,8 @@ class SavedFeatures:
         return FeatureTable(self.spark, f"{self.folder}/{dataset}")
 
     def examples(self) -> DataFrame:
-        """The training features paired with their labels by key."""
-        return self.table("labels").compact().join(self.table("train").compact(), EXAMPLE_KEY)
+        """The training features paired with their labels by key, parsed once for repeated reading."""
+        return materialize(self.table("labels").compact().join(self.table("train").compact(), EXAMPLE_KEY))
 
     def cells(self, datasets: Sequence[str]) -> DataFrame:
         """The tables in long form, without zero counts. Key columns that a table lacks are empty."""

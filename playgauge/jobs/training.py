@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from playgauge.ml.network import NeuralRegressor, NeuralRegressorModel
 from playgauge.ml.ordinal import Blend, OrdinalRegressor, leaf_stages
 from playgauge.ml.preprocess import Preprocessor, PreprocessorModel
 from playgauge.operators.splits import user_holdout
-from playgauge.sources.folders import materialize
 from playgauge.sources.ledger import Ledger
 from playgauge.sources.schemas import EXAMPLE_KEY, LABEL
 from playgauge.sources.tables import Tables
@@ -34,12 +34,31 @@ def ordinal_pipeline(regressor: Estimator, log_cols: Sequence[str] | None = None
     return Pipeline(stages=[Preprocessor(log_cols=log_cols), OrdinalRegressor(regressor)])
 
 
+def early_trees() -> BoostedTrees:
+    """The boosted trees of the earlier experiments."""
+    return BoostedTrees(trees=100, max_depth=7, learning_rate=0.1, row_share=1.0, feature_share=0.5, l1=0.0)
+
+
+def threshold_pipeline() -> Pipeline:
+    """One class-balanced logistic model per threshold."""
+    return Pipeline(stages=[Preprocessor(), OrdinalClassifier(LogisticRegression(family="binomial", regParam=0.1))])
+
+
 def blend_pipeline() -> Pipeline:
     """The final model: boosted trees and a network, with cuts on their blended score."""
     members = {"tree_score": BoostedTrees(), "net_score": NeuralRegressor()}
     return ordinal_pipeline(Blend(members=members, weights=BLEND_WEIGHTS))
 
 
+MODELS = {
+    "blend": blend_pipeline,
+    "boosted": lambda: ordinal_pipeline(BoostedTrees()),
+    "network": lambda: ordinal_pipeline(NeuralRegressor()),
+    "early-trees": lambda: ordinal_pipeline(early_trees(), TOTALS_ONLY),
+    "thresholds": threshold_pipeline,
+}
+
+
 def with_user_holdout(examples: DataFrame) -> DataFrame:
     return examples.withColumn("holdout", user_holdout())
 
@@ -88,7 +107,7 @@ def train_model(pipeline: Pipeline, examples: DataFrame, output: str) -> SavedMo
 
 def train_on_saved(features: SavedFeatures, output: str, pipeline: Pipeline | None = None) -> SavedModel:
     """Train a model, by default the blend, on saved features; about 5% of installations are held out."""
-    return train_model(pipeline or blend_pipeline(), with_user_holdout(materialize(features.examples())), output)
+    return train_model(pipeline or blend_pipeline(), with_user_holdout(features.examples()), output)
 
 
 def train_final_model(tables: Tables, output: str, pipeline: Pipeline | None = None) -> SavedModel:

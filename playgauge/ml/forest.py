@@ -8,7 +8,7 @@ each; it works with the search all the same.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 
 import numpy as np
@@ -72,7 +72,8 @@ class _Training:
             chosen = merged.mapValues(lambda counts: choose_splits(counts, classes).tobytes()).collectAsMap()
             self._levels.append(self.blocks.spark.sparkContext.broadcast(chosen))
 
-    def _level_reader(self):
+    def _level_reader(self) -> Callable[[tuple[int, int]], list[np.ndarray]]:
+        """A function, fit to be sent to tasks, that gives a tree's levels as far as they have been grown."""
         grown, kind = self._levels, level_type(self._classes)
         return lambda tree: [np.frombuffer(level.value[tree], kind) for level in grown]
 

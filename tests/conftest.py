@@ -1,8 +1,12 @@
 import os
 
+import numpy as np
 import pytest
 
 from playgauge.session import build_session
+from playgauge.sources.tables import Tables
+from tests.awkward import write_awkward_tables
+from tests.support import examples_from
 
 
 @pytest.fixture(scope="session")
@@ -10,7 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -18,6 +23,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_folder():
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample(spark):
+    """The smallest of the sample data sets."""
+    return Tables(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample(spark):
+    return Tables(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return Tables(spark, str(folder))
+
+
+@pytest.fixture(scope="session")
+def planted(spark):
+    """Zero-heavy counts, labels 0 to 3 that follow the first three of them, and both as training rows."""
+    random = np.random.default_rng(7)
+    features = (random.poisson(3, (600, 9)) * (random.random((600, 9)) < 0.7)).astype(float)
+    signal = features[:, 0] - features[:, 1] + 3 * (features[:, 2] > 2) + random.normal(0, 1, 600)
+    labels = np.digitize(signal, np.quantile(signal, [0.25, 0.4, 0.6]))
+    return features, labels, examples_from(spark, features, labels)

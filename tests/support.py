@@ -1,26 +1,56 @@
-"""Helpers that the tests share: running the SQL statements and comparing tables."""
+"""Helpers that the tests share: building inputs, running the SQL statements and comparing tables."""
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.ml.functions import array_to_vector
 
-from playgauge import plans
+from playgauge.operators.rows import small_table
+from playgauge.plans import all_queries
 from playgauge.sources.schemas import TABLES
 
 
 def stated_queries():
     """Every query that has a SQL statement beside it, as ``{name: (query, sql)}``."""
-    found = {}
-    for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        members = vars(importlib.import_module(listed.name))
-        for name, query in members.items():
-            if callable(query) and f"{name.upper()}_SQL" in members:
-                found[name] = query, members[f"{name.upper()}_SQL"]
-    return found
+    statements = {name: (query, query.__globals__.get(f"{name.upper()}_SQL")) for name, query in all_queries().items()}
+    return {name: pair for name, pair in statements.items() if pair[1]}
+
+
+def write_table(folder, name, rows):
+    """Store records, given as dicts, as one of the input tables."""
+    types = {
+        "string": pa.string(),
+        "int": pa.int32(),
+        "bigint": pa.int64(),
+        "double": pa.float64(),
+        "binary": pa.binary(),
+        "timestamp_ntz": pa.timestamp("us"),
+    }
+    schema = pa.schema({column: types[kind] for column, kind in TABLES[name].items()})
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), Path(folder, f"{name}.parquet"))
+
+
+def examples_from(spark, features, labels):
+    """A matrix and its labels as keyed training rows. ``row`` keeps their order."""
+    records = [(row, f"user-{row // 3}", str(row), "quiz", int(labels[row]), list(point)) for row, point in enumerate(features)]
+    schema = "row int, installation_id string, game_session string, title string, accuracy_group int, point array<double>"
+    return small_table(spark, records, schema).coalesce(2).withColumn("features", array_to_vector("point"))
+
+
+def in_order(rows, name):
+    """One column of rows made by :func:`examples_from`, as an array in their order."""
+    return np.array([value for _, value in sorted(rows.select("row", name).collect())])
+
+
+def kappa_of(labels, predicted):
+    """Quadratic weighted kappa by its definition, over the classes 0 to 3."""
+    observed = np.histogram2d(labels, predicted, [np.arange(5) - 0.5] * 2)[0]
+    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
+    weights = np.subtract.outer(range(4), range(4)) ** 2
+    return 1 - (weights * observed).sum() / (weights * expected).sum()
 
 
 def run_sql(sql, folder):
