@@ -75,7 +75,7 @@ def _saved_features(spark: SparkSession, args: Namespace) -> features.SavedFeatu
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Fit a model on saved features, judge it on unseen installations and save it."""
+    """Fit a model on saved features, evaluate it on unseen installations and save it."""
     print(training.train_on_saved(_saved_features(spark, args), args.output, training.MODELS[args.model]()).folder)
 
 

@@ -58,13 +58,13 @@ def _with_history_inputs(features: DataFrame, kept: Sequence[str]) -> DataFrame:
 
 def history_examples(tables: Tables) -> DataFrame:
     """The training examples, described by the six unscaled ``HISTORY_INPUTS``."""
-    features = training_histories(tables).features(tables["assessment_rules"], counts=_HISTORY_COUNTS)
+    features = training_histories(tables).features(tables["assessment_rules"], sessions_only=True)
     return _with_history_inputs(features, [*EXAMPLE_KEY, LABEL])
 
 
 def history_queries(tables: Tables) -> DataFrame:
     """The installations to be scored, described like :func:`history_examples`."""
-    features = installation_features(tables["test_events"], tables["assessment_rules"])
+    features = installation_features(tables["test_events"], tables["assessment_rules"], sessions_only=True)
     return _with_history_inputs(features, ["installation_id"])
 
 

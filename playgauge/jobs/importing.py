@@ -26,7 +26,8 @@ def read_csv_table(spark: SparkSession, table: str, source: str) -> DataFrame:
     columns = {name: kind for name, kind in TABLES[table].items() if name != "seq"}
     reader = spark.read.schema(ddl({_CSV_NAMES.get(name, name): kind for name, kind in columns.items()}))
     # Only the specs have line breaks inside fields. All other files can be read in splits.
-    rows = reader.options(**CSV_OPTIONS).csv(source, mode="FAILFAST", enforceSchema=False, multiLine=table == "event_specs")
+    reader = reader.options(**CSV_OPTIONS, multiLine=table == "event_specs")
+    rows = reader.csv(source, mode="FAILFAST", enforceSchema=False)
     named = [F.col(_CSV_NAMES.get(name, name)).alias(name) for name in columns]
     if "seq" not in TABLES[table]:
         return rows.select(*named)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.operators.rows import cached
+from playgauge.operators.rows import cached, skew_join
 from playgauge.sources.archives import parse_archives, read_archives
 from playgauge.sources.csv_lines import LINE_KEY, parse_lines, read_lines
 from playgauge.sources.ledger import Entry, Ledger
@@ -40,11 +40,11 @@ def store_parsed(load: Entry, parsed: DataFrame) -> None:
 
 def ingest_lines(lines: DataFrame, output: str) -> EventStore:
     """Load numbered CSV lines. Lines that the store has seen before are passed over."""
-    store = EventStore(lines.sparkSession, output)
+    store, lines = EventStore(lines.sparkSession, output), lines.dropDuplicates(LINE_KEY)
     if store.latest():
         lines = lines.join(store.verdicts(LINE_KEY), LINE_KEY, "left_anti")
     with store.commit("load") as load:
-        store_parsed(load, parse_lines(lines.dropDuplicates(LINE_KEY)))
+        store_parsed(load, parse_lines(lines))
     return store
 
 
@@ -52,7 +52,7 @@ def ingest_archives(archives: DataFrame, output: str) -> EventStore:
     """Load ZIP archives of CSV files. Archives that the store has seen before are passed over."""
     store = EventStore(archives.sparkSession, output)
     if store.latest():
-        archives = archives.join(store.appended("archives"), "archive_name", "left_anti")
+        archives = skew_join(archives, store.appended("archives"), ["archive_name"], "left_anti")
     with store.commit("load") as load:
         store_parsed(load, parse_archives(archives.dropDuplicates(["archive_name"])))
         load.write("archives", archives.select("archive_name").distinct())

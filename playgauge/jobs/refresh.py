@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.features import SCALAR_FEATURES
 from playgauge.operators.anchors import find_anchors
 from playgauge.operators.history import Histories
+from playgauge.operators.rows import skew_join
 from playgauge.sources.ledger import Ledger
 from playgauge.sources.schemas import EXAMPLE_KEY, LABEL
 from playgauge.sources.tables import Tables
@@ -41,7 +42,8 @@ class RefreshedFeatures:
             new_labels, all_labels = entry.append("labels", labels)
             installations = new_events.select("installation_id").union(new_labels.select("installation_id"))
             touched = entry.write("touched", installations.distinct())
-            history, labelled = (rows.join(touched, "installation_id", "left_semi") for rows in (all_events, all_labels))
+            history = skew_join(all_events, touched, ["installation_id"], "left_semi")
+            labelled = skew_join(all_labels, touched, ["installation_id"], "left_semi")
             features = Histories(history, find_anchors(history, labelled, self._rules)).totals(self._catalog)
             entry.upsert("features", features.select(*EXAMPLE_KEY, LABEL, *SCALAR_FEATURES), EXAMPLE_KEY)
 

@@ -1,4 +1,4 @@
-"""Training runs: fit a model, judge it on a holdout, save it, and look inside it."""
+"""Training runs: fit a model, evaluate it on a holdout, save it, and look inside it."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from playgauge.jobs.features import SavedFeatures, build_training_features
 from playgauge.jobs.reports import write_report
 from playgauge.ml.boosting import BoostedTrees, BoostedTreesModel
 from playgauge.ml.network import NeuralRegressor, NeuralRegressorModel
-from playgauge.ml.ordinal import Blend, OrdinalRegressor, leaf_stages
+from playgauge.ml.ordinal import Blend, OrdinalClassifier, OrdinalRegressor, leaf_stages
 from playgauge.ml.preprocess import Preprocessor, PreprocessorModel
 from playgauge.operators.splits import user_holdout
 from playgauge.sources.ledger import Ledger

@@ -54,7 +54,8 @@ class _Training:
         self._classes = int(max(fold.highest_label for fold in self.blocks.folds.values())) + 1
         if min(fold.lowest_label for fold in self.blocks.folds.values()) < 0 or self._classes > 256:
             raise ValueError("The labels of a forest must lie between 0 and 255.")
-        self._size, self._depth = (max(trial.estimator.get(name) for trial in trials) for name in ("trees", "max_depth"))
+        self._size = max(trial.estimator.get("trees") for trial in trials)
+        self._depth = max(trial.estimator.get("max_depth") for trial in trials)
         self.edges = edges = learner._edges_by_fold(self.blocks)
         trees = {trial.fold: [(trial.fold, tree) for tree in range(self._size)] for trial in trials}
         self._units = self.blocks.deal(trees, lambda fold, rows: BinnedRows(rows, edges[fold]))

@@ -43,7 +43,8 @@ def count_classes(block: BinnedRows, seed: int, tree: int, levels: Sequence[np.n
     slots = shuffled.take(offsets + tried, mode="wrap").take(node, axis=0)
     bins = block.bins.take(slots * size + rows[:, None]).astype(np.int64)
     node_and_class = (node << _NODE_SHIFT) | block.labels.take(rows).astype(np.int64)
-    return Counts(*np.unique(node_and_class[:, None] | (slots << _SLOT_SHIFT) | (bins << _BIN_SHIFT), return_counts=True))
+    cells = node_and_class[:, None] | (slots << _SLOT_SHIFT) | (bins << _BIN_SHIFT)
+    return Counts(*np.unique(cells, return_counts=True))
 
 
 def choose_splits(counts: Counts, classes: int) -> np.ndarray:

@@ -22,6 +22,9 @@ class Design(NamedTuple):
         inputs, held = np.column_stack([rows.features, np.ones(len(rows.ids))]), rows.held_out
         return cls(inputs[~held], rows.labels[~held, None] == classes, inputs[held], rows.labels[held])
 
+    def gram(self) -> np.ndarray:
+        return self.fitted.T @ self.fitted
+
     def log_loss(self, weights: np.ndarray, one_vs_rest: bool) -> np.ndarray:
         """The gradient of the summed loss, with each class's part of the loss as a further column."""
         margins = self.fitted @ weights.T

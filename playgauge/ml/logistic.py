@@ -120,7 +120,7 @@ class _Training:
     def _grams(self) -> dict[int, np.ndarray]:
         fold_led_by = {numbers[0]: fold for fold, numbers in self._by_fold.items()}
         leading = self._units.filter(lambda unit: unit[0][0] in fold_led_by)
-        return self._sum_over_blocks(leading.map(lambda unit: (fold_led_by[unit[0][0]], unit[1].fitted.T @ unit[1].fitted)))
+        return self._sum_over_blocks(leading.map(lambda unit: (fold_led_by[unit[0][0]], unit[1].gram())))
 
     def _losses(self, weights: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
         one_vs_rest = [trial.estimator.get("one_vs_rest") for trial in self._trials]

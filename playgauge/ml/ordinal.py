@@ -115,8 +115,9 @@ class OrdinalClassifier(Estimator):
         with for_mllib(with_class_weights(rows, self.label) if self.balanced else rows) as training:
 
             def fit(threshold: int) -> Transformer:
-                classifier = configured(self.classifier, labelCol="_above", **weighting, **_threshold_columns(threshold))
-                return classifier.fit(training.withColumn("_above", (F.col(self.label) > threshold).cast("double")))
+                above = training.withColumn("_above", (F.col(self.label) > threshold).cast("double"))
+                columns = {"labelCol": "_above", **weighting, **_threshold_columns(threshold)}
+                return configured(self.classifier, **columns).fit(above)
 
             models = concurrently(rows.sparkSession, fit, range(self.classes - 1))
         return PipelineModel([*models, ThresholdChances(classes=self.classes)])

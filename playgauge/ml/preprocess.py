@@ -137,7 +137,7 @@ class PreprocessorModel(_Columns, Model):
             constant(scaling, "array<struct<logged: boolean, mean: double, scale: double>>"),
             scale,
         )
-        switched_on = F.map_from_arrays(self._categories(), F.array_repeat(F.lit(1.0), len(self.get("categorical_cols"))))
+        switched_on = F.map_from_entries(F.transform(self._categories(), lambda name: F.struct(name, F.lit(1.0))))
         indicators = dense_values(switched_on, [slot.name for slot in self.slots() if slot.block == "cat"])
         return F.concat(numbers, F.transform(indicators, zero_if_missing))
 

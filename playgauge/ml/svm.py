@@ -6,6 +6,8 @@ it, and MLlib's linear machine is then fitted to each pair of classes. The pairs
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -32,10 +34,11 @@ class KernelSVM(Predicting, Estimator):
     gamma = Setting("g in exp(-g * squared distance); by default 1 / (inputs * variance of all their values)")
     frequency_count = Setting("random frequencies; more approximate the kernel better", 64)
     max_iter = Setting("most solver steps for a pair of classes", 100)
+    tolerance = Setting("relative gain below which the solver stops", 1e-3)
     seed = Setting("seed of the frequencies", 0)
 
     def _fit(self, rows: DataFrame) -> KernelSVMModel:
-        label, sizes = F.col(self.getLabelCol()), class_sizes(rows, self.getLabelCol())
+        sizes = class_sizes(rows, self.getLabelCol())
         if not sizes:
             raise ValueError("There are no rows to fit on.")
         values = rows.select(F.posexplode(vector_to_array(F.col(self.getFeaturesCol()))))
@@ -43,21 +46,26 @@ class KernelSVM(Predicting, Estimator):
         gamma = self.get("gamma") or 1 / (width * variance or 1)
         random = np.random.default_rng(self.get("seed"))
         frequencies = random.normal(0, np.sqrt(2 * gamma), (width, self.get("frequency_count")))
-        lifted = map_matrix(rows, self.getFeaturesCol(), lambda inputs: fourier_features(inputs, frequencies), "float64")
-
-        with for_mllib(rows.select(label, array_to_vector(lifted).alias("features"))) as training:
-
-            def fit(pair: tuple[int, int]) -> list[float]:
-                penalty = 1 / (self.get("cost") * sum(sizes[group] for group in pair))
-                machine = LinearSVC(labelCol="_upper", regParam=penalty, standardization=False, maxIter=self.get("max_iter"))
-                model = machine.fit(training.where(label.isin(*pair)).withColumn("_upper", (label == pair[1]).cast("int")))
-                return [*model.coefficients.toArray().tolist(), model.intercept]
-
-            planes = concurrently(rows.sparkSession, fit, combinations(sizes, 2))
+        lift = partial(fourier_features, frequencies=frequencies)
+        lifted = array_to_vector(map_matrix(rows, self.getFeaturesCol(), lift, "float64"))
+        with for_mllib(rows.select(self.getLabelCol(), lifted.alias("features"))) as training:
+            planes = concurrently(rows.sparkSession, partial(self._separate, training, sizes), combinations(sizes, 2))
         return KernelSVMModel(
             classes=list(sizes), frequencies=frequencies.tolist(), planes=planes, **self.column_settings()
         )
 
+    def _separate(self, training: DataFrame, sizes: Mapping[int, int], pair: tuple[int, int]) -> list[float]:
+        label = F.col(self.getLabelCol())
+        machine = LinearSVC(
+            labelCol="_upper",
+            regParam=1 / (self.get("cost") * sum(sizes[group] for group in pair)),
+            standardization=False,
+            maxIter=self.get("max_iter"),
+            tol=self.get("tolerance"),
+        )
+        model = machine.fit(training.where(label.isin(*pair)).withColumn("_upper", (label == pair[1]).cast("int")))
+        return [*model.coefficients.toArray().tolist(), model.intercept]
+
 
 class KernelSVMModel(Predicting, Model):
     """Predicts the class that wins the most pairs, the lowest on ties."""

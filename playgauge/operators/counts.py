@@ -18,11 +18,12 @@ TALLY_KEY = ["installation_id", "game_session", "title", "media_type", "event_id
 MAX_FEATURES = 20_000
 
 
-def count_steps(tallies: DataFrame, rules: DataFrame) -> DataFrame:
+def count_steps(tallies: DataFrame, rules: DataFrame, sessions_only: bool = False) -> DataFrame:
     """By how much each count feature rises in each segment of an installation's history.
 
     ``tallies`` has ``TALLY_KEY``, an ordered ``segment`` and the number of ``rows``. The result has
-    ``installation_id``, ``segment``, ``name`` and ``step``; steps that share a name add up.
+    ``installation_id``, ``segment``, ``name`` and ``step``; steps that share a name add up. With
+    ``sessions_only`` just the sessions by type and title are counted, which needs no event columns.
     """
 
     def per_row(family: str, key: Column) -> Column:
@@ -32,14 +33,15 @@ def count_steps(tallies: DataFrame, rules: DataFrame) -> DataFrame:
         return _entry(family, key, witness, F.lit(None))
 
     session, code = F.col("game_session"), F.col("event_code")
-    entries = F.array(
-        once_per(session, "type", F.col("media_type")),
-        once_per(session, "title", F.col("title")),
-        once_per(F.lit(""), "code seen", code),
-        per_row("code", code),
-        per_row("event type", F.col("event_id")),
-        per_row("begun", F.when(F.col("is_marker"), F.col("title"))),
-    )
+    entries = [once_per(session, "type", F.col("media_type")), once_per(session, "title", F.col("title"))]
+    if not sessions_only:
+        tallies = flag_markers(tallies, rules)
+        entries += [
+            once_per(F.lit(""), "code seen", code),
+            per_row("code", code),
+            per_row("event type", F.col("event_id")),
+            per_row("begun", F.when(F.col("is_marker"), F.col("title"))),
+        ]
     family, key = F.col("family"), F.col("key")
     name = (
         F.when(family == "type", F.concat(F.lower(key), F.lit("_ct")))
@@ -51,8 +53,7 @@ def count_steps(tallies: DataFrame, rules: DataFrame) -> DataFrame:
     )
     step = F.when(F.col("counted_in").isNull(), 1).otherwise(F.col("rows"))
     return (
-        flag_markers(tallies, rules)
-        .select("installation_id", "segment", "rows", F.inline(entries))
+        tallies.select("installation_id", "segment", "rows", F.inline(F.array(*entries)))
         .where(key.isNotNull())
         .groupBy("installation_id", "family", "key", "witness", "counted_in")
         .agg(F.min("segment").alias("segment"), F.sum("rows").alias("rows"))

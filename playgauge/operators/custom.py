@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
@@ -18,6 +20,8 @@ from playgauge.sources.schemas import TIME_ORDER
 
 HistoryFunction = Callable[[str, pd.DataFrame], Mapping[str, Any]]
 
+_RECORDS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class PiecewiseHistoryFunction:
@@ -50,30 +54,38 @@ def apply_to_histories(
     ship_package(events.sparkSession)
     schema = f"installation_id string, {columns}"
 
-    def in_order(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.drop(columns=SLICE).sort_values(TIME_ORDER, ignore_index=True)
-
-    def summarize(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([{"installation_id": key[0], **function(key[0], in_order(rows))}])
+    def summarize(installation: str, _slice: int, history: pd.DataFrame) -> Mapping[str, Any]:
+        return {"installation_id": installation, **function(installation, history)}
 
-    def condense(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*key, pickle.dumps(function.condense(in_order(rows))))])
+    def condense(installation: str, number: int, rows: pd.DataFrame) -> Mapping[str, Any]:
+        return {"installation_id": installation, SLICE: number, "piece": pickle.dumps(function.condense(rows))}
 
     def finish(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         ordered = map(pickle.loads, pieces.sort_values(SLICE)["piece"])
         return pd.DataFrame([{"installation_id": key[0], **function.finish(key[0], ordered)}])
 
     sliced = slicing.assign(events)
-    ordinary = sliced.where(F.col(SLICE) == 0).groupBy("installation_id").applyInPandas(summarize, schema)
+    ordinary = _map_slices(sliced.where(F.col(SLICE) == 0), summarize, schema)
     if not slicing.is_split:
         return ordinary
-    return ordinary.unionByName(
-        sliced.where(F.col(SLICE) > 0)
-        .groupBy("installation_id", SLICE)
-        .applyInPandas(condense, f"installation_id string, {SLICE} int, piece binary")
-        .groupBy("installation_id")
-        .applyInPandas(finish, schema)
-    )
+    pieces = _map_slices(sliced.where(F.col(SLICE) > 0), condense, f"installation_id string, {SLICE} int, piece binary")
+    return ordinary.unionByName(pieces.groupBy("installation_id").applyInPandas(finish, schema))
+
+
+def _map_slices(sliced: DataFrame, function: Callable[[str, int, pd.DataFrame], Mapping], schema: str) -> DataFrame:
+    """One record per slice. Spark sorts, and many short histories share one Arrow batch."""
+    key = ["installation_id", SLICE]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fragments = (each for rows in batches for each in rows.groupby([key[0], rows.pop(SLICE)], sort=False))
+        records = (
+            function(*name, pd.concat([rows for _, rows in same], ignore_index=True))
+            for name, same in groupby(fragments, itemgetter(0))
+        )
+        while some := list(islice(records, _RECORDS_PER_BATCH)):
+            yield pd.DataFrame(some)
+
+    return sliced.repartition(*key).sortWithinPartitions(*key, *TIME_ORDER).mapInPandas(run, schema)
 
 
 def apply_to_values(rows: DataFrame, function: Callable[[Column], Column], outputs: Mapping[str, str]) -> DataFrame:

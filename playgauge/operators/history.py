@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.events import is_assessment_title, is_clip, seconds_between
 from playgauge.functions.features import COUNTS, VIEW_SUMS, scalar_features, session_terms, view_terms
-from playgauge.operators.counts import TALLY_KEY, count_steps, gather_counts
+from playgauge.operators.counts import count_steps, gather_counts
 from playgauge.operators.rows import sums
 from playgauge.operators.slicing import SLICE, Running, Slicing
 from playgauge.operators.timeline import with_clip_length
@@ -23,10 +23,13 @@ from playgauge.sources.schemas import EXAMPLE_KEY, OUTCOME_COLUMNS, TIME_ORDER
 
 _SEGMENT_KEY = ["installation_id", "segment"]
 _VISIT_KEY = [*_SEGMENT_KEY, SLICE, "game_session", "title", "media_type", "world"]
+_CUT_ORDER = [*TIME_ORDER, "opens"]
 _EVENT_SUMS = ["num_unique_days", "elapsed_days", "clips", *VIEW_SUMS]
 
 # A segment's number holds its slice above this many bits, so segments are ordered across slices.
 _SLICE_SHIFT = 32
+# Count maps are built in runs of this many segments: in full for the first, from changes for the others.
+_RUN_SEGMENTS = 64
 
 
 class Histories:
@@ -44,21 +47,22 @@ class Histories:
 
     def sizes(self) -> DataFrame:
         """The anchors with the number of their ``history_events`` and of the ``later_events``."""
-        segments = self._segmented().groupBy(*_SEGMENT_KEY, SLICE).agg(F.count("*").alias("rows"))
+        segments = _without_cuts(self._segmented()).groupBy(*_SEGMENT_KEY, SLICE).agg(F.count("*").alias("rows"))
         segments = self._shared_between_slices(segments)
         so_far = {"history_events": Running("sum", F.col("rows"))}
         still_to_come = {"later_events": Running("sum", F.col("rows"), before=True)}
         segments = self._slicing.running(segments, so_far, ["segment"])
         segments = self._slicing.running(segments, still_to_come, ["segment"], backwards=True)
-        return self._at_anchors(segments.drop(SLICE, "rows").fillna({"later_events": 0}), TIME_ORDER)
+        return self._at_anchors(segments.drop("rows").fillna({"later_events": 0}), TIME_ORDER).drop("segment")
 
     def totals(self, catalog: DataFrame | None = None) -> DataFrame:
         """The anchors with their scalar features. Without a catalogue no clip view is measured."""
-        return self._at_anchors(self._totals(self._shared_between_slices(self._visits(catalog))))
+        return self._at_anchors(self._totals(self._shared_between_slices(self._visits(catalog)))).drop("segment")
 
     def counts(self, rules: DataFrame) -> DataFrame:
         """One ``(name, value)`` row per anchor and positive count feature."""
-        counts = self._counts(count_steps(self._tallies(), rules))
+        tallies = _without_cuts(self._segmented()).withColumn("rows", F.lit(1))
+        counts = self._counts(count_steps(tallies, rules))
         return self._at_anchors(counts).select(*EXAMPLE_KEY, "name", "value")
 
     def count_names(self, rules: DataFrame) -> DataFrame:
@@ -73,50 +77,34 @@ class Histories:
         anyone = {"installation_id": F.lit(""), "game_session": F.lit(""), "segment": F.lit(0), "rows": F.lit(1)}
         return count_steps(tallies.withColumns(anyone), rules).select("name").distinct()
 
-    def features(
-        self, rules: DataFrame, catalog: DataFrame | None = None, counts: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The anchors with their scalar features and a map of all count features, or the named ones."""
-        visits = materialize(self._visits(catalog, ["event_id", "event_code"]))
-        steps = count_steps(visits, rules)
-        if counts is not None:
-            steps = steps.where(F.col("name").isin(*counts))
-        no_counts = F.create_map().cast("map<string, bigint>")
-        features = (
-            self._totals(visits)
-            .join(gather_counts(self._counts(steps), _SEGMENT_KEY), _SEGMENT_KEY, "left")
-            .withColumn(COUNTS, F.coalesce(COUNTS, no_counts))
-        )
-        return self._at_anchors(features)
+    def features(self, rules: DataFrame, catalog: DataFrame | None = None, sessions_only: bool = False) -> DataFrame:
+        """The anchors with their scalar features and the ``counts`` map; see ``count_steps`` for the option."""
+        visits = materialize(self._visits(catalog, [] if sessions_only else ["event_id", "event_code"]))
+        changes = self._counts(count_steps(visits, rules, sessions_only), every=_RUN_SEGMENTS)
+        by_segment = self._totals(visits).join(gather_counts(changes, self._segment_key()), self._segment_key(), "left")
+        return _apply_changes(self._at_anchors(by_segment))
+
+    def _segment_key(self) -> list[str]:
+        return [*self._slicing.parts, "segment"]
 
     def _at_anchors(self, by_segment: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-        kept = [*EXAMPLE_KEY, *OUTCOME_COLUMNS, *details]
-        return self._anchors.select("segment", *kept).join(by_segment, _SEGMENT_KEY).drop("segment")
+        anchors = self._anchors.select("segment", *EXAMPLE_KEY, *OUTCOME_COLUMNS, *details)
+        return anchors.join(by_segment.drop(SLICE), _SEGMENT_KEY)
 
     def _shared_between_slices(self, summary: DataFrame) -> DataFrame:
         """Carrying totals across slices reads a summary again; that must not shuffle the log again."""
         return materialize(summary) if self._slicing.is_split else summary
 
     def _segmented(self, catalog: DataFrame | None = None) -> DataFrame:
-        """The events with their ``segment``: the one that the next anchor in their slice closes."""
+        """The events with their ``segment``, which the next anchor in their slice closes, and a cut per anchor."""
         cuts = self._anchors.select("installation_id", SLICE, *TIME_ORDER, (F.col("segment") + 1).alias("opens"))
         # A cut sorts just behind its anchor event, whose ``opens`` is null.
-        in_time = Window.partitionBy(*self._slicing.parts).orderBy(*TIME_ORDER, F.asc_nulls_first("opens"))
+        in_time = Window.partitionBy(*self._slicing.parts).orderBy(*_CUT_ORDER)
         opened = F.max("opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
-        return (
-            with_clip_length(self._events, catalog)
-            .unionByName(cuts, allowMissingColumns=True)
-            .withColumns(
-                {
-                    "segment": F.coalesce(opened, _first_segment(F.col(SLICE))),
-                    "place": F.row_number().over(in_time),
-                }
-            )
-            .where(F.col("opens").isNull())
-        )
-
-    def _tallies(self) -> DataFrame:
-        return self._segmented().groupBy(*TALLY_KEY, SLICE, "segment").agg(F.count("*").alias("rows"))
+        places = {"segment": F.coalesce(opened, _first_segment(F.col(SLICE))), "place": F.row_number().over(in_time)}
+        # Only cuts keep a null length, so that looking back for the last length passes over them.
+        events = with_clip_length(self._events, catalog).fillna({"clip_length": 0.0})
+        return events.unionByName(cuts, allowMissingColumns=True).withColumns(places)
 
     def _visits(self, catalog: DataFrame | None, detail: Sequence[str] = ()) -> DataFrame:
         """Summarize each session's part of each segment, split further by the ``detail`` columns.
@@ -124,17 +112,20 @@ class Histories:
         A clip's view is booked on the event after it, because only that event reveals the gap. An anchor
         therefore never sees anything that happened later.
         """
-        previous = {"previous": Running("last", F.struct("client_time", "clip_length"), before=True)}
-        then, now = F.col("previous.client_time"), F.col("client_time")
+        previous = {
+            "previous_time": Running("last", F.col("client_time"), before=True),
+            "previous_length": Running("last", F.col("clip_length"), before=True),
+        }
+        then, now = F.col("previous_time"), F.col("client_time")
         midnights = F.datediff(now.cast("date"), then.cast("date"))
         terms = {
             "num_unique_days": (~midnights.eqNullSafe(0)).cast("int"),
             "elapsed_days": F.coalesce(midnights, F.lit(0)),
             "clips": is_clip().cast("int"),
-            **view_terms(seconds_between(then, now), F.col("previous.clip_length")),
+            **view_terms(seconds_between(then, now), F.nullifzero("previous_length")),
         }
         return (
-            self._slicing.running(self._segmented(catalog), previous)
+            _without_cuts(self._slicing.running(self._segmented(catalog), previous, _CUT_ORDER))
             .groupBy(*_VISIT_KEY, *detail)
             .agg(
                 F.count("*").alias("rows"),
@@ -157,7 +148,15 @@ class Histories:
             "earlier_event_count": Running("max", F.col("event_count"), before=True),
             "earlier_game_time": Running("max", F.col("game_time"), before=True),
         }
-        visits = visits.repartition(*self._slicing.parts)
+        visits = (
+            visits.repartition(*self._slicing.parts)
+            .groupBy(*_VISIT_KEY)
+            .agg(
+                F.min("first_place").alias("first_place"),
+                *[F.max(name).alias(name) for name in ("last_place", "event_count", "game_time")],
+                *sums(["rows", *_EVENT_SUMS]),
+            )
+        )
         visits = self._slicing.running(visits, session_so_far, ["first_place"], within=["game_session"])
         terms = {
             **session_terms(F.col("session_type"), _rise("event_count"), _rise("game_time")),
@@ -177,11 +176,11 @@ class Histories:
         return (
             self._slicing.running(segments, history_so_far, ["segment"])
             .withColumn("last_world", F.col("latest.world"))
-            .select(*_SEGMENT_KEY, *scalar_features())
+            .select(*self._segment_key(), *scalar_features())
         )
 
-    def _counts(self, steps: DataFrame) -> DataFrame:
-        """The ``value`` of each count feature at the end of every anchored segment from its first step on."""
+    def _counts(self, steps: DataFrame, every: int = 1) -> DataFrame:
+        """Each positive count's ``value`` in the anchored segments where it changes, and in each ``every``-th."""
         parts = self._slicing.parts
         steps = steps.withColumn(SLICE, F.shiftright("segment", _SLICE_SHIFT).cast("int"))
         if self._slicing.is_split:
@@ -189,7 +188,7 @@ class Histories:
             steps = steps.unionByName(self._opening_balances(steps))
         ends = self._anchors.groupBy(*parts).agg((F.max("segment") + 1).alias("end"))
         anchored = steps.repartition(*parts).join(ends, parts)
-        return _hold_running_sum(anchored, [*parts, "name"], "segment").drop(SLICE)
+        return _hold_running_sum(anchored, [*parts, "name"], "segment", every)
 
     def _opening_balances(self, steps: DataFrame) -> DataFrame:
         """For each slice of a split installation, one step that stands for all slices before it."""
@@ -214,14 +213,41 @@ def _rise(counter: str) -> Column:
     return F.coalesce(F.greatest(counter, earlier), F.lit(0)) - F.coalesce(earlier, F.lit(0))
 
 
-def _hold_running_sum(steps: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """The running sum of ``step`` as ``value``, at every position from a key's first to before ``end``."""
-    in_order = Window.partitionBy(*keys).orderBy(position)
+def _without_cuts(segmented: DataFrame) -> DataFrame:
+    return segmented.where(F.col("opens").isNull())
+
+
+def _hold_running_sum(steps: DataFrame, keys: Sequence[str], position: str, every: int = 1) -> DataFrame:
+    """The running sum of ``step`` as ``value``: at each step, and at the multiples of ``every`` up to ``end``."""
+    in_order, here, until = Window.partitionBy(*keys).orderBy(position), F.col(position), F.col("until")
     held = steps.withColumns(
         {
             "value": F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
             "until": F.least(F.lead(position).over(in_order), "end"),
         }
     )
-    positions = F.explode(F.sequence(position, F.col("until") - 1))
-    return held.where(F.col(position) < F.col("until")).select(*keys, positions.alias(position), "value")
+    return (
+        held.where(here < until)
+        .withColumn("repeat", F.explode(F.sequence(here - here % every, until - 1, F.lit(every))))
+        .select(*keys, F.greatest(here, "repeat").alias(position), "value")
+    )
+
+
+def _apply_changes(anchors: DataFrame) -> DataFrame:
+    """Complete each anchor's map of changed ``counts`` from the anchors before it in its run of segments."""
+    no_counts = F.create_map().cast("map<string, bigint>")
+
+    def carry_on(maps: Column, anchor: Column) -> Column:
+        changes = F.coalesce(anchor[COUNTS], no_counts)
+        updated = F.map_zip_with(F.element_at(maps, -1), changes, lambda _, old, new: F.coalesce(new, old))
+        return F.concat(maps, F.array(updated))
+
+    run = F.collect_list(F.struct(*anchors.columns))
+    in_order = F.array_sort(run, lambda one, other: (one["segment"] - other["segment"]).cast("int"))
+    maps = F.slice(F.aggregate("run", F.array(no_counts), carry_on), 2, F.size("run"))
+    return (
+        anchors.groupBy("installation_id", F.col("segment") - F.col("segment") % _RUN_SEGMENTS)
+        .agg(in_order.alias("run"))
+        .select(F.inline(F.zip_with("run", maps, lambda anchor, counts: anchor.withField(COUNTS, counts))))
+        .drop("segment")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playgauge.functions.payloads import json_array, json_object, json_type, string_field
-from playgauge.operators.rows import spread
+from playgauge.operators.rows import spread, with_opaque_columns
 
 
 def flatten_payloads(events: DataFrame) -> DataFrame:
@@ -33,10 +33,8 @@ def flatten_payloads(events: DataFrame) -> DataFrame:
 
 def invalid_payloads(events: DataFrame) -> DataFrame:
     """The events whose payload is there but is no valid JSON object."""
-    parsed = spread(events.where(F.col("event_data").isNotNull())).select(
-        "seq", "event_id", "event_data", F.explode(F.array(json_object(F.col("event_data")).isNull())).alias("bad")
-    )
-    return parsed.where("bad").drop("bad")
+    payloads = spread(events.select("seq", "event_id", "event_data").dropna(subset=["event_data"]))
+    return with_opaque_columns(payloads, {"bad": json_object(F.col("event_data")).isNull()}).where("bad").drop("bad")
 
 
 def spec_arguments(specs: DataFrame) -> DataFrame:

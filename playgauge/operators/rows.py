@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playgauge.functions.values import constant
+from playgauge.functions.values import column, constant
 from playgauge.sources.folders import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -64,6 +64,29 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return top_rows(rows, keys, order, 1).drop("place")
 
 
+def with_opaque_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but through a generator, which Catalyst does not look into.
+
+    Each value is computed once instead of being copied into every filter on it, and a replaced key no
+    longer counts as partitioned.
+    """
+    record = F.struct(*[value.alias(f"_{name}") for name, value in values.items()])
+    order = dict.fromkeys([*rows.columns, *values])
+    named = [F.col(f"_{name}").alias(name) if name in values else column(name) for name in order]
+    return rows.select("*", F.inline(F.array(record))).select(*named)
+
+
+def skew_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows that may have a hot key, in the form in which adaptive execution can split that key.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. Such a step would also keep all of the hot key in one task.
+    """
+    unpartitioned = {key: F.col(key) for key in keys}
+    joined = rows.join(with_opaque_columns(per_key, unpartitioned), list(keys), how)
+    return with_opaque_columns(joined, unpartitioned)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in a total order, by a distributed sort. Also returns the row count."""
     ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))

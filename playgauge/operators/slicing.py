@@ -15,7 +15,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playgauge.functions.values import is_sampled
+from playgauge.functions.values import column, is_sampled
+from playgauge.operators.rows import with_opaque_columns
 from playgauge.sources.folders import materialize
 from playgauge.sources.schemas import TIME_ORDER
 
@@ -113,8 +114,9 @@ class Slicing:
             passed = F.try_element_at("_fences", probe) <= F.struct(*TIME_ORDER)
             searched = searched.withColumn(SLICE, F.when(passed, probe).otherwise(F.col(SLICE)))
         found = F.col(SLICE) + F.col("_fences").isNotNull().cast("int")
-        # The generator stops Catalyst from inlining every step of the search into filters on the slice.
-        return searched.withColumn(SLICE, F.explode(F.array(found))).select(*rows.columns)
+        # Rows that came partitioned by key must be shuffled again, or a key's slices would stay together.
+        placed = with_opaque_columns(searched, {SLICE: found, **{key: F.col(key) for key in self.keys}})
+        return placed.select(*map(column, rows.columns))
 
     def with_last_slice(self, rows: DataFrame) -> DataFrame:
         """Add the number of each key's ``last_slice``."""

@@ -11,7 +11,7 @@ from playgauge.functions.events import is_assessment, is_clip, seconds_between
 from playgauge.functions.features import view_terms, watch_seconds, watched_share
 from playgauge.functions.values import nan_to_null
 from playgauge.operators.anchors import flag_markers
-from playgauge.operators.rows import sums, with_frequency
+from playgauge.operators.rows import skew_join, sums, with_frequency
 from playgauge.operators.slicing import SLICE, Running, Slicing
 from playgauge.sources.schemas import LABEL, SESSION_KEY, TIME_ORDER
 
@@ -126,11 +126,9 @@ def pair_last_events(events: DataFrame, labels: DataFrame, slice_rows: int | Non
     )
     kept = Slicing(events, slice_rows=slice_rows).join(session_ends, _assessed_installations(events), "left_semi")
     last = F.max_by(F.struct(F.col("seq").alias("event_seq"), *SESSION_KEY, *details), "seq")
-    return (
-        labels.select(F.col("seq").alias("label_seq"), "game_session", LABEL)
-        .join(kept.groupBy("game_session").agg(last.alias("last")), "game_session")
-        .select("label_seq", "last.*", LABEL)
-    )
+    outcomes = labels.select(F.col("seq").alias("label_seq"), "game_session", LABEL)
+    paired = skew_join(outcomes, kept.groupBy("game_session").agg(last.alias("last")), ["game_session"], "inner")
+    return paired.select("label_seq", "last.*", LABEL)
 
 
 def count_closing_events(events: DataFrame, rules: DataFrame) -> DataFrame:

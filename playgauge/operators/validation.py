@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.events import is_assessment_title, payload_digest
 from playgauge.operators.anchors import find_anchors
+from playgauge.operators.rows import skew_join
 from playgauge.operators.slicing import Slicing
 from playgauge.operators.timeline import unlisted_clips
 from playgauge.sources.schemas import EVENT_FIELDS, EXAMPLE_KEY
@@ -34,6 +35,6 @@ def check_labels(labels: DataFrame, events: DataFrame, rules: DataFrame) -> dict
     return {
         "repeated": _repeats(labels, EXAMPLE_KEY),
         "unknown_title": labels.join(rules, "title", "left_anti"),
-        "no_events": labels.join(events.select("installation_id").distinct(), "installation_id", "left_anti"),
-        "no_anchor": labels.join(find_anchors(events, labels, rules), EXAMPLE_KEY, "left_anti"),
+        "no_events": skew_join(labels, events.select("installation_id").distinct(), ["installation_id"], "left_anti"),
+        "no_anchor": skew_join(labels, find_anchors(events, labels, rules), EXAMPLE_KEY, "left_anti"),
     }

@@ -14,7 +14,9 @@ from playgauge.sources.folders import scratch_folder
 from playgauge.sources.schemas import EXAMPLE_KEY, LABEL
 from playgauge.sources.tables import Tables
 
-_COORDINATES = ", ".join(f"coalesce(max(number_value) FILTER (name = '{name}'), 0)" for name in baselines.HISTORY_INPUTS)
+_COORDINATES = ", ".join(
+    f"coalesce(max(number_value) FILTER (name = '{name}'), 0)" for name in baselines.HISTORY_INPUTS
+)
 _POINTS_CTE = f"""{CELLS_CTE},
 points AS (SELECT dataset, installation_id, game_session, title, [{_COORDINATES}] AS point FROM cells GROUP BY ALL),
 examples AS (
@@ -100,10 +102,10 @@ def naive_bayes_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each scoring installation's naive Bayes log score for every class, and which class is predicted."""
     tables = Tables(spark, folder)
     model = MultinomialBayes(input_cols=baselines.HISTORY_INPUTS).fit(baselines.history_examples(tables))
-    scores = [F.struct(F.lit(group).alias(LABEL), each.alias("log_score")) for group, each in model.log_scores().items()]
+    scores = [F.struct(F.lit(group), score) for group, score in model.log_scores().items()]
     return (
         model.transform(baselines.history_queries(tables))
-        .select("installation_id", "prediction", F.inline(F.array(*scores)))
+        .select("installation_id", "prediction", F.inline(F.array(*scores)).alias(LABEL, "log_score"))
         .select("installation_id", LABEL, "log_score", (F.col(LABEL) == F.col("prediction")).alias("predicted"))
     )
 

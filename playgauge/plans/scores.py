@@ -1,4 +1,4 @@
-"""Queries that classify, judge and compare the stored scores of models and searches."""
+"""Queries that classify, evaluate and compare the stored scores of models and searches."""
 
 from __future__ import annotations
 

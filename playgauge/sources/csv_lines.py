@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playgauge.operators.rows import with_opaque_columns
 from playgauge.sources.folders import materialize
 from playgauge.sources.schemas import EVENT_FIELDS
 
@@ -22,13 +23,17 @@ LINE_KEY = ["file_name", "line_no"]
 HEADER = "event_id,game_session,timestamp,event_data,installation_id,event_count,event_code,game_time,title,type,world"
 
 _OPTIONAL = ("event_data", "event_count", "game_time", "world")
-_COUNTERS = ("event_count", "event_code", "game_time")
 
 # One quoted or bare field with its comma, directly after the one before. The possessive quantifiers keep
 # the match linear and off the stack however long a payload is.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
-_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
-_DIGITS = r"\A\d+\z"
+# How the fields that are not text must be written.
+_PATTERNS = {
+    "client_time": r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z",
+    "event_count": r"\d+",
+    "event_code": r"\d+",
+    "game_time": r"\d+",
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,36 +67,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of ``malformed`` (not eleven well-quoted fields), ``missing`` (a
     required field is empty), ``bad_time``, ``bad_number`` and ``ok``. Only ``ok`` rows have event values.
     """
-    line, status = F.col("_line"), F.col("status")
-    # Generators are evaluated once per row, whatever filters a caller adds later.
+    line, parts = F.col("line"), F.col("parts")
     split = (
-        lines.withColumn("_line", F.explode(F.array(F.regexp_replace("raw_line", r"\r\z", ""))))
+        with_opaque_columns(lines, {"line": F.regexp_replace("raw_line", r"\r\z", "")})
         .where(line.isNull() | ~line.isin("", HEADER))
-        .withColumn("_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)))
+        .withColumn("parts", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)))
     )
-    all_consumed = F.octet_length(F.array_join("_fields", ",")) == F.octet_length(line)
-    record = F.struct(
-        (all_consumed & (F.size("_fields") == len(EVENT_FIELDS))).eqNullSafe(True).alias("_well_formed"),
-        *[_unquote(F.get("_fields", index)).alias(name) for index, name in enumerate(EVENT_FIELDS)],
-    )
-    fields = split.select(*lines.columns, F.inline(F.array(record)))
-
-    typed = {name: F.col(name) for name in EVENT_FIELDS}
-    typed["client_time"] = _matching("client_time", _TIMESTAMP).try_cast("timestamp_ntz")
-    typed |= {name: _matching(name, _DIGITS).try_cast(EVENT_FIELDS[name]) for name in _COUNTERS}
-    verdict = (
-        F.when(~F.col("_well_formed"), "malformed")
+    is_used_up = F.octet_length(F.array_join(parts, ",")) == F.octet_length(line)
+    texts = {name: _unquote(F.get(parts, index)) for index, name in enumerate(EVENT_FIELDS)}
+    fields = with_opaque_columns(split, {"well_formed": is_used_up & (F.size(parts) == len(texts)), **texts})
+
+    typed = {name: F.col(f"typed_{name}") for name in _PATTERNS}
+    casts = {f"typed_{name}": _matching(name).try_cast(EVENT_FIELDS[name]) for name in _PATTERNS}
+    status = (
+        F.when(~F.col("well_formed").eqNullSafe(True), "malformed")
         .when(_any(F.col(name).isNull() for name in EVENT_FIELDS if name not in _OPTIONAL), "missing")
-        .when(F.col("_typed.client_time").isNull(), "bad_time")
-        .when(_any(F.col(name).isNotNull() & F.col("_typed")[name].isNull() for name in _COUNTERS), "bad_number")
+        .when(typed["client_time"].isNull(), "bad_time")
+        .when(_any(F.col(name).isNotNull() & value.isNull() for name, value in typed.items()), "bad_number")
         .otherwise("ok")
     )
-    accepted = [F.when(status == "ok", F.col("_typed")[name]).alias(name) for name in EVENT_FIELDS]
-    return (
-        fields.withColumn("_typed", F.explode(F.array(F.struct(*[typed[name].alias(name) for name in typed]))))
-        .withColumn("status", verdict)
-        .select(*lines.columns, status, *accepted)
-    )
+    accepted = [F.when(F.col("status") == "ok", typed.get(name, F.col(name))).alias(name) for name in EVENT_FIELDS]
+    return with_opaque_columns(fields, casts).withColumn("status", status).select(*lines.columns, "status", *accepted)
 
 
 def _unquote(field: Column) -> Column:
@@ -99,8 +95,8 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _matching(name: str, pattern: str) -> Column:
-    return F.when(F.col(name).rlike(pattern), F.col(name))
+def _matching(name: str) -> Column:
+    return F.when(F.col(name).rlike(rf"\A{_PATTERNS[name]}\z"), F.col(name))
 
 
 def _any(conditions: Iterable[Column]) -> Column:

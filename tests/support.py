@@ -35,8 +35,10 @@ def write_table(folder, name, rows):
 
 def examples_from(spark, features, labels):
     """A matrix and its labels as keyed training rows. ``row`` keeps their order."""
-    records = [(row, f"user-{row // 3}", str(row), "quiz", int(labels[row]), list(point)) for row, point in enumerate(features)]
-    schema = "row int, installation_id string, game_session string, title string, accuracy_group int, point array<double>"
+    pairs = enumerate(zip(labels, features, strict=True))
+    records = [(row, f"user-{row // 3}", str(row), "quiz", int(label), list(point)) for row, (label, point) in pairs]
+    keys = "installation_id string, game_session string, title string"
+    schema = f"row int, {keys}, accuracy_group int, point array<double>"
     return small_table(spark, records, schema).coalesce(2).withColumn("features", array_to_vector("point"))
 
 

@@ -10,7 +10,8 @@ from playgauge.sources.schemas import EXAMPLE_KEY
 
 
 def weighted_f1(labels, predicted):
-    return np.mean([2 * ((labels == y) & (predicted == y)).sum() / ((labels == y).sum() + (predicted == y).sum()) for y in labels])
+    hits, sizes = np.bincount(labels[labels == predicted], minlength=4), np.bincount(np.append(labels, predicted))
+    return np.mean(2 * hits[labels] / sizes[labels])
 
 
 def brute_force_vote(queries, points, labels, k):
@@ -52,7 +53,8 @@ def dev_split(larger_sample):
 
 def assert_sweep(result, expected, dev):
     best = max(expected, key=expected.get)
-    assert sorted(result.collect()) == [(key, dev.sum(), pytest.approx(f1), key == best) for key, f1 in expected.items()]
+    rows = [(key, dev.sum(), pytest.approx(f1), key == best) for key, f1 in expected.items()]
+    assert sorted(result.collect()) == rows
 
 
 def test_the_neighbour_sweep_matches_brute_force(dev_split):

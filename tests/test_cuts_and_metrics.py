@@ -19,7 +19,8 @@ def measured(spark, labels, predicted, metrics):
 
 
 def test_metrics_on_a_worked_example(spark):
-    found = measured(spark, [0, 0, 1, 1, 2, 2, 3, 3], [0, 1, 1, 1, 2, 3, 3, 1], [KAPPA, ACCURACY, MSE, MAE, WEIGHTED_F1])
+    labels, predicted = [0, 0, 1, 1, 2, 2, 3, 3], [0, 1, 1, 1, 2, 3, 3, 1]
+    found = measured(spark, labels, predicted, [KAPPA, ACCURACY, MSE, MAE, WEIGHTED_F1])
     assert found == pytest.approx((2 / 3, 0.625, 0.75, 0.5, 0.625))
 
 

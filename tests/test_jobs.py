@@ -73,7 +73,7 @@ def test_a_restarted_submission_reuses_features_and_model(spark, awkward, output
     commonest = np.bincount([group for (group,) in examples.select("accuracy_group").collect()]).argmax()
     assert set(rows[~rows["has_history"]]["accuracy_group"]) == {commonest}
     written = spark.read.csv(f"{Ledger(spark, f'{output}/submission').latest()}/csv", header=True)
-    assert dict(written.collect()) == dict(zip(rows["installation_id"], rows["accuracy_group"].astype(str), strict=True))
+    assert dict(written.collect()) == rows.set_index("installation_id")["accuracy_group"].astype(str).to_dict()
 
 
 def test_held_out_labels_change_no_score_and_the_saved_model_agrees(spark, examples, tmp_path):
@@ -90,9 +90,10 @@ def test_held_out_labels_change_no_score_and_the_saved_model_agrees(spark, examp
 
 def test_live_predictions_equal_those_of_one_batch(awkward, features, model, tmp_path):
     events = replay(awkward, "test_events", f"{tmp_path}/input", 2)
-    live = live_predictions(events, awkward["assessment_rules"], awkward["media_catalog"], model).catch_up(str(tmp_path))
+    live = live_predictions(events, awkward["assessment_rules"], awkward["media_catalog"], model)
     sizes = awkward["test_events"].groupBy("installation_id").agg(F.count("*").alias("event_rows"))
-    assert_same_rows(live, score_table(model, features.table("test")).join(sizes, "installation_id").select(*live.columns))
+    found, batch = live.catch_up(str(tmp_path)), score_table(model, features.table("test"))
+    assert_same_rows(found, batch.join(sizes, "installation_id").select(*found.columns))
 
 
 def test_features_are_ranked_by_the_splits_in_the_saved_trees(spark, model, tmp_path):

@@ -30,7 +30,8 @@ def test_network_gradients_match_finite_differences():
         return ((layers.predict(flat, sizes[1:-1], features) - labels) ** 2).mean() + penalty
 
     gradient = np.empty_like(weights)
-    layers.backpropagate(*(layers.as_layers(flat, sizes) for flat in (weights, gradient)), features, labels, recipe, random)
+    views = [layers.as_layers(flat, sizes) for flat in (weights, gradient)]
+    layers.backpropagate(*views, features, labels, recipe, random)
     expected = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     np.testing.assert_allclose(gradient, expected, atol=1e-5)
 
@@ -78,7 +79,8 @@ def test_fourier_features_approximate_the_gaussian_kernel():
     random = np.random.default_rng(0)
     points = random.normal(size=(20, 3))
     lifted = fourier_features(points, random.normal(0, np.sqrt(2 * 0.3), (3, 20_000)))
-    np.testing.assert_allclose(lifted @ lifted.T, np.exp(-0.3 * ((points[:, None] - points) ** 2).sum(axis=2)), atol=0.03)
+    kernel = np.exp(-0.3 * ((points[:, None] - points) ** 2).sum(axis=2))
+    np.testing.assert_allclose(lifted @ lifted.T, kernel, atol=0.03)
 
 
 def test_the_kernel_machine_separates_rings(spark):
@@ -94,10 +96,12 @@ def test_cuts_are_fitted_on_a_blend_of_any_regressors_and_saved_with_it(planted,
     members = {"linear": LinearRegression(regParam=0.1), "net": NeuralRegressor(hidden_units=[4], epochs=2)}
     model = OrdinalRegressor(Blend(members=members, weights={"linear": 3, "net": 1})).fit(rows)
     model.save(f"{tmp_path}/model")
-    before, after = (each.transform(rows).orderBy("row").toPandas() for each in (model, PipelineModel.load(f"{tmp_path}/model")))
+    loaded = PipelineModel.load(f"{tmp_path}/model")
+    before, after = (each.transform(rows).orderBy("row").toPandas() for each in (model, loaded))
     assert before[["score", "predicted_group"]].equals(after[["score", "predicted_group"]])
     np.testing.assert_allclose(after["score"], 0.75 * after["linear"] + 0.25 * after["net"])
-    assert kappa_of(labels, after["predicted_group"]) > kappa_of(labels, np.searchsorted([0.5, 1.5, 2.5], after["score"]))
+    by_midpoints = np.searchsorted([0.5, 1.5, 2.5], after["score"])
+    assert kappa_of(labels, after["predicted_group"]) > kappa_of(labels, by_midpoints)
 
 
 @pytest.mark.parametrize(("balanced", "expected"), [(True, [1 / 3, 1 / 3, 1 / 3, 0]), (False, [0.7, 0.2, 0.1, 0])])

@@ -12,6 +12,7 @@ from playgauge.operators import timeline
 from playgauge.operators.custom import apply_to_histories
 from playgauge.operators.history import Histories
 from playgauge.operators.rhythm import RHYTHM_COLUMNS, play_rhythm
+from playgauge.operators.rows import skew_join
 from playgauge.operators.slicing import SLICE, Running, Slicing
 from playgauge.operators.summaries import installation_totals
 from playgauge.plans import events, features, labels
@@ -44,7 +45,10 @@ def test_running_aggregates_equal_one_plain_window(awkward, within, backwards):
     slicing = Slicing(rows, slice_rows=7)
     aggregates = {name: Running(kind, value, before) for name, kind, before in cases}
     found = slicing.running(slicing.assign(rows), aggregates, within=within, backwards=backwards)
-    expected = [plain[kind].over(window.rowsBetween(Window.unboundedPreceding, -before)).alias(name) for name, kind, before in cases]
+    expected = [
+        plain[kind].over(window.rowsBetween(Window.unboundedPreceding, -before)).alias(name)
+        for name, kind, before in cases
+    ]
     assert slicing.is_split
     assert_same_rows(found.select("seq", *aggregates), rows.select("seq", *expected))
 
@@ -101,3 +105,30 @@ def test_a_plain_history_function_gets_ordered_rows_and_refuses_oversized_histor
     assert_same_rows(apply_to_histories(log, ends, columns), expected)
     with pytest.raises(ValueError, match="too long for one task"):
         apply_to_histories(log, ends, columns, slice_rows=50)
+
+
+def test_a_hot_key_is_spread_after_a_shuffled_join_on_it(spark):
+    session = spark.newSession()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    rows = session.range(0, 80_000, 1, 8).selectExpr(
+        "id AS seq", "IF(id % 10 > 0, -1, id % 999) AS installation_id", "TIMESTAMP_NTZ '2024-01-01' AS client_time"
+    )
+    keys = rows.select("installation_id").distinct()
+
+    def largest_task(windowed):
+        sizes = windowed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("total")).collect()
+        return max(size for _, size, _ in sizes)
+
+    finer = F.sum("seq").over(Window.partitionBy("installation_id", F.col("seq") % 50))
+    joined = skew_join(rows, keys, ["installation_id"], "left_semi")
+    assert largest_task(joined.withColumn("total", F.col("seq"))) < 25_000
+    assert largest_task(joined.withColumn("total", finer)) < 25_000
+    slicing, total = Slicing(rows, slice_rows=1000), {"total": Running("sum", F.col("seq"))}
+    assert largest_task(slicing.running(slicing.assign(rows.repartition("installation_id")), total)) < 25_000

@@ -116,7 +116,8 @@ def test_the_forest_learns_and_does_not_depend_on_blocks(planted):
 def test_the_forest_picks_the_split_of_least_gini_impurity(planted, monkeypatch):
     features, labels = planted[0][:, :1], planted[1]
     monkeypatch.setattr(gini, "_POISSON_STEPS", np.array([-1.0]))
-    block = BinnedRows(Rows(np.arange(600, dtype=np.uint64), labels, np.zeros(600, bool), features), find_edges(features, 64))
+    rows = Rows(np.arange(600, dtype=np.uint64), labels, np.zeros(600, bool), features)
+    block = BinnedRows(rows, find_edges(features, 64))
     (root,) = gini.choose_splits(gini.count_classes(block, 0, 0, []), 4)
 
     def shares(side):
