@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playgauge.jobs.ingest import ingest_csv_files, ingest_zip_files
 from playgauge.operators.rows import number_rows
-from playgauge.sources.archives import ARCHIVE_LINE_KEY
+from playgauge.sources.archives import ARCHIVE_LINE_KEY, read_archives, unpack_lines
 from playgauge.sources.csv_lines import LINE_KEY
 from playgauge.sources.feature_tables import CSV_OPTIONS
 from playgauge.sources.schemas import TABLES, ddl
@@ -18,30 +18,42 @@ LOGS = ("train_events", "test_events")
 _CSV_NAMES = {"media_type": "type"}
 
 
-def read_csv_table(spark: SparkSession, table: str, source: str) -> DataFrame:
-    """Read quoted CSV with the table's declared schema. A wrong header or a bad value stops the read.
+def _csv_schema(table: str) -> dict[str, str]:
+    return {_CSV_NAMES.get(name, name): kind for name, kind in TABLES[table].items() if name != "seq"}
 
-    Where the table has a ``seq``, it numbers the rows in file order.
-    """
-    columns = {name: kind for name, kind in TABLES[table].items() if name != "seq"}
-    reader = spark.read.schema(ddl({_CSV_NAMES.get(name, name): kind for name, kind in columns.items()}))
+
+def _read_plain(spark: SparkSession, table: str, source: str) -> DataFrame:
     # Only the specs have line breaks inside fields. All other files can be read in splits.
-    reader = reader.options(**CSV_OPTIONS, multiLine=table == "event_specs")
-    rows = reader.csv(source, mode="FAILFAST", enforceSchema=False)
-    named = [F.col(_CSV_NAMES.get(name, name)).alias(name) for name in columns]
-    if "seq" not in TABLES[table]:
-        return rows.select(*named)
+    reader = spark.read.schema(ddl(_csv_schema(table))).options(**CSV_OPTIONS, multiLine=table == "event_specs")
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return number_rows(rows.select(*named, position.alias("position")), ["position"], "seq")[0].select(*TABLES[table])
+    return reader.csv(source, mode="FAILFAST", enforceSchema=False).select("*", position.alias("position"))
+
+
+def _read_zipped(spark: SparkSession, table: str, source: str) -> DataFrame:
+    if table == "event_specs":
+        raise ValueError("The specs have records that span lines; unpack them first.")
+    columns, line = _csv_schema(table), F.regexp_replace("raw_line", r"\r\z", "")
+    intact = F.coalesce(line, F.raise_error(F.concat(F.lit("Damaged archive: "), "archive_name")))
+    record = F.from_csv(intact, ddl(columns), {"escape": '"', "mode": "FAILFAST"})
+    return (
+        unpack_lines(read_archives(spark, source))
+        .where(line.isNull() | ~line.isin("", ",".join(columns)))
+        .select(F.inline(F.array(record)), F.struct(*ARCHIVE_LINE_KEY).alias("position"))
+    )
 
 
 def import_table(tables: Tables, table: str, source: str, zipped: bool = False) -> None:
-    """Create a table from CSV files. Event logs may be zipped; their bad lines go to ``<table>.ingest``."""
+    """Create a table from quoted CSV files with a header. Its ``seq``, if it has one, follows file order.
+
+    The bad lines of an event log are set aside in ``<table>.ingest``. In any other table they are an error.
+    """
     if table in LOGS:
-        ingest, order = (ingest_zip_files, ARCHIVE_LINE_KEY) if zipped else (ingest_csv_files, LINE_KEY)
-        rows, _ = number_rows(ingest(tables.spark, source, f"{tables.folder}/{table}.ingest").events(), order, "seq")
-    elif zipped:
-        raise ValueError(f"Only event logs are read from archives; unpack {table} first.")
+        ingest, line_key = (ingest_zip_files, ARCHIVE_LINE_KEY) if zipped else (ingest_csv_files, LINE_KEY)
+        rows = ingest(tables.spark, source, f"{tables.folder}/{table}.ingest").events()
+        rows = rows.withColumn("position", F.struct(*line_key))
     else:
-        rows = read_csv_table(tables.spark, table, source)
+        rows = (_read_zipped if zipped else _read_plain)(tables.spark, table, source)
+        rows = rows.withColumnsRenamed({in_csv: name for name, in_csv in _CSV_NAMES.items()})
+    if "seq" in TABLES[table]:
+        rows, _ = number_rows(rows, ["position"], "seq")
     rows.select(*TABLES[table]).write.parquet(tables.path(table))

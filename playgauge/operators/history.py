@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playgauge.functions.events import is_assessment_title, is_clip, seconds_between
 from playgauge.functions.features import COUNTS, VIEW_SUMS, scalar_features, session_terms, view_terms
 from playgauge.operators.counts import count_steps, gather_counts
-from playgauge.operators.rows import sums
+from playgauge.operators.rows import fan_out, sums
 from playgauge.operators.slicing import SLICE, Running, Slicing
 from playgauge.operators.timeline import with_clip_length
 from playgauge.sources.folders import materialize
@@ -55,6 +55,19 @@ class Histories:
         segments = self._slicing.running(segments, still_to_come, ["segment"], backwards=True)
         return self._at_anchors(segments.drop("rows").fillna({"later_events": 0}), TIME_ORDER).drop("segment")
 
+    def next_anchors(self) -> DataFrame:
+        """Every event with the ``anchor_session``, ``anchor_seq`` and ``anchor_time`` at or next after it, if any.
+
+        An event is in the history of that anchor and of all later ones, so this holds all histories at once
+        in one row per event.
+        """
+        names = {"game_session": "anchor_session", "seq": "anchor_seq", "client_time": "anchor_time"}
+        anchor = F.struct(*[F.col(name).alias(alias) for name, alias in names.items()])
+        cuts = self._anchors.select("installation_id", SLICE, *TIME_ORDER, anchor.alias("anchor"))
+        rows = self._events.unionByName(cuts.withColumn("opens", F.lit(0)), allowMissingColumns=True)
+        rows = self._slicing.running(rows, {"anchor": Running("last", F.col("anchor"))}, _CUT_ORDER, backwards=True)
+        return _without_cuts(rows).select(*self._events.drop(SLICE).columns, "anchor.*")
+
     def totals(self, catalog: DataFrame | None = None) -> DataFrame:
         """The anchors with their scalar features. Without a catalogue no clip view is measured."""
         return self._at_anchors(self._totals(self._shared_between_slices(self._visits(catalog)))).drop("segment")
@@ -204,6 +217,13 @@ class Histories:
         )
 
 
+def history_of(events: DataFrame, anchor: Row) -> DataFrame:
+    """The events behind one anchor's features, for inspection. The filter reaches the scan."""
+    time, end = F.col("client_time"), F.lit(str(anchor["client_time"])).cast("timestamp_ntz")
+    until_anchor = (time < end) | ((time == end) & (F.col("seq") <= anchor["seq"]))
+    return events.where((F.col("installation_id") == anchor["installation_id"]) & until_anchor)
+
+
 def _first_segment(of_slice: Column) -> Column:
     return F.shiftleft(of_slice.cast("long"), _SLICE_SHIFT)
 
@@ -245,8 +265,10 @@ def _apply_changes(anchors: DataFrame) -> DataFrame:
     run = F.collect_list(F.struct(*anchors.columns))
     in_order = F.array_sort(run, lambda one, other: (one["segment"] - other["segment"]).cast("int"))
     maps = F.slice(F.aggregate("run", F.array(no_counts), carry_on), 2, F.size("run"))
+    run_key = ["installation_id", "run_start"]
     return (
-        anchors.groupBy("installation_id", F.col("segment") - F.col("segment") % _RUN_SEGMENTS)
+        fan_out(anchors.withColumn("run_start", F.col("segment") - F.col("segment") % _RUN_SEGMENTS), run_key)
+        .groupBy(*run_key)
         .agg(in_order.alias("run"))
         .select(F.inline(F.zip_with("run", maps, lambda anchor, counts: anchor.withField(COUNTS, counts))))
         .drop("segment")

@@ -8,6 +8,7 @@ from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -119,9 +120,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by key ahead of work that is large for its input, which Spark would give too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block."""
+    """Keep ``rows`` cached for the length of a ``with`` block. A caller's own cache is left in place."""
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -146,6 +146,20 @@ SELECT {_KEY}, accuracy_group, anchor_seq, anchor_time, n AS history_events, tot
 FROM anchors JOIN sizes USING ({_KEY}) JOIN logs USING (installation_id) WHERE dataset = 'train'"""
 
 
+def event_next_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    """For every event, the first labelled assessment whose history holds it; null after the last one."""
+    tagged = training_histories(Tables(spark, folder)).next_anchors()
+    return tagged.select("seq", "installation_id", "anchor_session", "anchor_seq", "anchor_time")
+
+
+EVENT_NEXT_ASSESSMENT_SQL = f"""
+WITH {HISTORIES_CTE}
+SELECT e.seq, e.installation_id, a.game_session AS anchor_session, anchor_seq, anchor_time
+FROM train_events e LEFT JOIN anchors a ON a.installation_id = e.installation_id
+ AND (e.client_time < anchor_time OR (e.client_time = anchor_time AND e.seq <= anchor_seq))
+QUALIFY row_number() OVER (PARTITION BY e.seq ORDER BY anchor_time, anchor_seq) = 1"""
+
+
 def assessment_features(spark: SparkSession, folder: str) -> DataFrame:
     """For each labelled assessment: what the installation had played and watched, and how it went."""
     tables = Tables(spark, folder)

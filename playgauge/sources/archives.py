@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from playgauge.operators.rows import fan_out
 from playgauge.session import ship_package
 from playgauge.sources.csv_lines import parse_lines
 
@@ -32,19 +33,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("path").alias("archive_name"), F.col("content").alias("zip_bytes"))
 
 
-def parse_archives(archives: DataFrame) -> DataFrame:
-    """The parsed lines of each archive, or one ``bad_archive`` row if it cannot be read to the end."""
+def unpack_lines(archives: DataFrame) -> DataFrame:
+    """The numbered lines of each archive. One that cannot be read to the end gives only a null line 0."""
     ship_package(archives.sparkSession)
     # The shuffle deals out runs of lines, so one huge archive is still parsed by many tasks.
-    chunks = archives.mapInArrow(_unpack, from_arrow_schema(_LINES)).repartition(*_LINES.names[:3])
-    lines = chunks.select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "raw_line")).select(
+    chunks = fan_out(archives.mapInArrow(_unpack, from_arrow_schema(_LINES)), _LINES.names[:3])
+    return chunks.select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "raw_line")).select(
         "archive_name",
         "member_name",
         (F.col("first_line") + F.coalesce("offset", F.lit(0))).alias("line_no"),
         "raw_line",
     )
+
+
+def parse_archives(archives: DataFrame) -> DataFrame:
+    """The parsed event lines of each archive, or one ``bad_archive`` row for a damaged one."""
     status = F.when(F.col("line_no") == 0, "bad_archive").otherwise(F.col("status"))
-    return parse_lines(lines).withColumn("status", status)
+    return parse_lines(unpack_lines(archives)).withColumn("status", status)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.features import COUNTS, MODEL_INPUTS
 from playgauge.jobs.features import training_anchors, training_histories
 from playgauge.operators.anchors import find_anchors
-from playgauge.operators.history import Histories
+from playgauge.operators.history import Histories, history_of
 from playgauge.operators.labels import derive_labels
 from playgauge.operators.rows import first_rows, small_table
 from playgauge.operators.summaries import installation_features
@@ -83,6 +83,11 @@ def test_scoring_a_log_cut_at_the_anchor_gives_exactly_the_training_features(awk
     assert training == by_installation(installation_features(cut_off, rules, catalog))
 
 
+def test_one_anchors_history_has_the_counted_events(awkward):
+    for anchor in training_histories(awkward).sizes().orderBy("seq").take(3):
+        assert history_of(awkward["train_events"], anchor).count() == anchor["history_events"]
+
+
 def test_feature_plans_stay_in_the_jvm_and_never_read_payloads(sample, capsys):
     histories = training_histories(sample)
     histories.totals(sample["media_catalog"]).explain("formatted")

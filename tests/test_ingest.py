@@ -107,6 +107,17 @@ def test_an_export_of_csv_files_becomes_input_tables(spark, tmp_path):
     assert [row["event_id"] for row in tables["test_events"].orderBy("seq").collect()] == ["e1", "e1", "1e3", "e1"]
 
 
+def test_zipped_labels_are_imported_unless_damaged(spark, tmp_path):
+    header = "game_session,installation_id,title,num_correct,num_incorrect,accuracy,accuracy_group"
+    (tmp_path / "labels.zip").write_bytes(zipped(labels=f'{header}\r\nz,007,"A, ""B""",1,0,,3\r\n'))
+    (tmp_path / "cut.zip").write_bytes(b"PK")
+    tables = Tables(spark, f"{tmp_path}/tables")
+    import_table(tables, "train_labels", f"{tmp_path}/labels.zip", zipped=True)
+    assert tables["train_labels"].collect() == [(0, "z", "007", 'A, "B"', 1, 0, None, 3)]
+    with pytest.raises(Exception, match="Damaged archive"):
+        import_table(tables, "submission_template", f"{tmp_path}/cut.zip", zipped=True)
+
+
 def test_the_output_of_a_stopped_run_is_never_read(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
 

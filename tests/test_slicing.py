@@ -77,6 +77,11 @@ def test_sliced_history_sizes(awkward, histories):
     assert_same_rows(histories.sizes().select(*columns), expected.select(columns))
 
 
+def test_sliced_next_anchors(awkward, histories):
+    expected = run_sql(features.EVENT_NEXT_ASSESSMENT_SQL, awkward.folder)
+    assert_same_rows(histories.next_anchors().select(*expected.column_names), expected)
+
+
 def test_sliced_whole_log_features(awkward):
     found = installation_totals(awkward["test_events"], awkward["media_catalog"], slice_rows=5)
     assert_same_rows(found, run_sql(features.SCORING_FEATURES_SQL, awkward.folder))
