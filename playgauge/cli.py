@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from playgauge.jobs import checks, features, importing, ingest, training, tuning
+from playgauge.jobs import features, importing, ingest, inputs, training, tuning
 from playgauge.jobs.refresh import RefreshedFeatures
 from playgauge.jobs.submission import build_submission
 from playgauge.plans import all_queries
@@ -54,7 +54,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Find the rows that would break or distort the features."""
-    checks.validate_inputs(Tables(spark, args.tables), args.output).show(truncate=False)
+    inputs.validate_inputs(Tables(spark, args.tables), args.output).show(truncate=False)
 
 
 def _features(spark: SparkSession, args: Namespace) -> None:
@@ -97,10 +97,10 @@ def _submit(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from Parquet files that arrive in a folder."""
     arriving, build, fixed = _STREAMS[args.table]
-    inputs = [Tables(spark, args.tables)[name] for name in fixed]
+    static = [Tables(spark, args.tables)[name] for name in fixed]
     if build is histories.live_predictions:
-        inputs.append(training.SavedModel(spark, Ledger(spark, args.model).require_latest()).load())
-    live = build(watch_folder(spark, args.source, arriving, args.files_per_batch), *inputs)
+        static.append(training.SavedModel(spark, Ledger(spark, args.model).require_latest()).load())
+    live = build(watch_folder(spark, args.source, arriving, args.files_per_batch), *static)
     live.start(args.output, **({"processingTime": args.every} if args.every else {})).awaitTermination()
 
 

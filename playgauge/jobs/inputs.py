@@ -1,4 +1,4 @@
-"""Jobs that check and clean the inputs before features are built."""
+"""Jobs that check, clean and prepare the inputs before features are built."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.jobs.reports import write_report
+from playgauge.operators.labels import class_weights
 from playgauge.operators.payloads import flatten_payloads, invalid_payloads
 from playgauge.operators.rows import small_table, stack
 from playgauge.operators.timeline import count_assessed, keep_assessed
 from playgauge.operators.validation import check_events, check_labels
 from playgauge.sources.ledger import Ledger
+from playgauge.sources.schemas import LABEL
 from playgauge.sources.tables import Tables
 
 
@@ -51,6 +53,14 @@ def clean_logs(tables: Tables, output: str) -> DataFrame:
     return stack({name: keep_assessed(log) for name, log in logs.items()}, "dataset")
 
 
+def weigh_labels(labels: DataFrame, output: str) -> DataFrame:
+    """The labels with weights that balance the classes; the weight of each class is written to ``class_weights``."""
+    weights = class_weights(labels)
+    with Ledger(labels.sparkSession, output).commit() as run:
+        run.write("class_weights", weights)
+    return labels.join(F.broadcast(weights), LABEL)
+
+
 def extract_payloads(events: DataFrame, output: str) -> DataFrame:
     """The payloads' fields as typed rows; payloads that cannot be read are written to ``quarantine``."""
     with Ledger(events.sparkSession, output).commit() as run:

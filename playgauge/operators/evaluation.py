@@ -22,6 +22,17 @@ def by_model(rows: DataFrame, scores: Mapping[str | int, Column], name: str = "m
     return judged_rows(stacked).withColumn("predicted_group", classify(F.col("score")))
 
 
+def member_scores(weights: Mapping[str, float]) -> dict[str, Column]:
+    """By model name, the members' scores and their ``blend``; ``weights`` is keyed by ``<member>_score`` columns."""
+    return {**{name.removesuffix("_score"): F.col(name) for name in weights}, "blend": blend(weights)}
+
+
+def blend_and_classify(rows: DataFrame, weights: Mapping[str, float], cuts: Sequence[float] | None = None) -> DataFrame:
+    """Add ``blend_score``, and the class of each member and of the blend as ``<model>_group``."""
+    groups = {f"{model}_group": classify(score, cuts) for model, score in member_scores(weights).items()}
+    return rows.withColumns({"blend_score": blend(weights), **groups})
+
+
 def evaluate(
     predictions: DataFrame, metrics: Sequence[Metric], by: Sequence[str] = (), label: str = LABEL
 ) -> DataFrame:
@@ -47,12 +58,8 @@ def confusion_matrix(
 
 
 def compare_members(rows: DataFrame, weights: Mapping[str, float], label: str = LABEL) -> DataFrame:
-    """Per true class, how the two members of a blend agree and how often each is right.
-
-    ``weights`` maps two columns named ``<member>_score`` to their weights.
-    """
-    first, second = map(F.col, weights)
-    scores = {**{name.removesuffix("_score"): F.col(name) for name in weights}, "blend": blend(weights)}
+    """Per true class, how the two members of a blend agree and how often each is right."""
+    (first, second), scores = map(F.col, weights), member_scores(weights)
     both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
     correlation = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
     return (

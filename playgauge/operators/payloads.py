@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playgauge.functions.payloads import json_array, json_object, json_type, string_field
-from playgauge.operators.rows import spread, with_opaque_columns
+from playgauge.operators.rows import with_opaque_columns
 
 
 def flatten_payloads(events: DataFrame) -> DataFrame:
@@ -16,8 +16,7 @@ def flatten_payloads(events: DataFrame) -> DataFrame:
         kind == "object", F.size(value.try_cast("map<string, variant>"))
     )
     return (
-        spread(events)
-        .select("seq", "event_id", F.explode(json_object(F.col("event_data"))).alias("field", "value"))
+        events.select("seq", "event_id", F.explode(json_object(F.col("event_data"))).alias("field", "value"))
         .withColumn("json_type", json_type(value))
         .select(
             "seq",
@@ -33,7 +32,7 @@ def flatten_payloads(events: DataFrame) -> DataFrame:
 
 def invalid_payloads(events: DataFrame) -> DataFrame:
     """The events whose payload is there but is no valid JSON object."""
-    payloads = spread(events.select("seq", "event_id", "event_data").dropna(subset=["event_data"]))
+    payloads = events.select("seq", "event_id", "event_data").dropna(subset=["event_data"])
     return with_opaque_columns(payloads, {"bad": json_object(F.col("event_data")).isNull()}).where("bad").drop("bad")
 
 
@@ -71,8 +70,7 @@ def field_coverage(events: DataFrame, specs: DataFrame) -> DataFrame:
     # The extra null field counts the payloads themselves, so the log is parsed only once.
     fields = F.array_append(F.map_keys(json_object(F.col("event_data"))), F.lit(None).cast("string"))
     observed = (
-        spread(events)
-        .select("event_id", F.explode(fields).alias("field"))
+        events.select("event_id", F.explode(fields).alias("field"))
         .groupBy("event_id", "field")
         .agg(F.count("*").alias("present"))
     )

@@ -109,17 +109,6 @@ def with_frequency(counts: DataFrame, count: str, within: Sequence[str] = ()) ->
     )
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Before costly work on each row, deal a scan of very few splits out to all cores.
-
-    A table of any size has splits enough and is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
-
-
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by key ahead of work that is large for its input, which Spark would give too few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

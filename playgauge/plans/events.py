@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playgauge.jobs.checks import clean_logs, extract_payloads
+from playgauge.jobs.inputs import clean_logs, extract_payloads
 from playgauge.operators import payloads, timeline
 from playgauge.sources.folders import scratch_folder
 from playgauge.sources.tables import Tables
@@ -128,7 +128,7 @@ FROM ({_ARGUMENT_LISTS}) a, LATERAL json_each(listed) arg"""
 
 def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The events' JSON payloads as one typed row per field."""
-    return extract_payloads(Tables(spark, folder)["train_events"], scratch_folder(spark, "payloads"))
+    return extract_payloads(Tables(spark, folder).spread("train_events"), scratch_folder(spark, "payloads"))
 
 
 _PAYLOADS = """
@@ -149,7 +149,7 @@ FROM ({_PAYLOADS}), LATERAL json_each(payload) f"""
 def payload_spec_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The payload fields that events really carry, against those that their specs declare."""
     tables = Tables(spark, folder)
-    return payloads.field_coverage(tables["train_events"], tables["event_specs"])
+    return payloads.field_coverage(tables.spread("train_events"), tables["event_specs"])
 
 
 PAYLOAD_SPEC_COVERAGE_SQL = f"""

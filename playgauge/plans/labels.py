@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playgauge.jobs.inputs import weigh_labels
 from playgauge.operators import labels
 from playgauge.operators.rows import stack
 from playgauge.operators.timeline import pair_last_events
+from playgauge.sources.folders import scratch_folder
 from playgauge.sources.schemas import LABEL, OUTCOME_COLUMNS
 from playgauge.sources.tables import Tables
 
@@ -107,7 +109,7 @@ FROM train_labels GROUP BY accuracy_group"""
 
 def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Each label with the weight that :func:`class_weights` gives its class."""
-    weighted = labels.with_class_weights(Tables(spark, folder)["train_labels"])
+    weighted = weigh_labels(Tables(spark, folder)["train_labels"], scratch_folder(spark, "weights"))
     return weighted.select("seq", LABEL, "class_rows", "weight")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.features import MODEL_INPUTS
-from playgauge.jobs.checks import validate_inputs
 from playgauge.jobs.features import scoring_rows, training_examples
+from playgauge.jobs.inputs import validate_inputs
 from playgauge.operators import feature_reports, profiling
 from playgauge.plans.events import ASSESSED_INSTALLATION_EVENTS_SQL
 from playgauge.plans.features import CELLS_CTE, HISTORIES_CTE

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.metrics import ACCURACY, KAPPA, MAE, MSE, WEIGHTED_F1
-from playgauge.functions.ordinal import BLEND_WEIGHTS, argmax, blend, class_probabilities, classify
+from playgauge.functions.ordinal import BLEND_WEIGHTS, argmax, class_probabilities, classify
 from playgauge.operators import cuts, evaluation
 from playgauge.sources.folders import scratch_folder
 from playgauge.sources.schemas import LABEL
@@ -39,20 +39,14 @@ judged AS (
     WHERE accuracy_group IS NOT NULL AND isfinite(score))"""
 
 
-def _scores() -> dict[str, Column]:
-    return {"tree": F.col("tree_score"), "net": F.col("net_score"), "blend": blend(BLEND_WEIGHTS)}
-
-
 def _judged(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluation.by_model(Tables(spark, folder)["model_scores"], _scores())
+    return evaluation.by_model(Tables(spark, folder)["model_scores"], evaluation.member_scores(BLEND_WEIGHTS))
 
 
 def blend_and_apply_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's blended score, and the class of both members and of the blend."""
-    groups = [classify(score).alias(f"{model}_group") for model, score in _scores().items()]
-    return Tables(spark, folder)["model_scores"].select(
-        "game_session", "installation_id", blend(BLEND_WEIGHTS).alias("blend_score"), *groups
-    )
+    classed = evaluation.blend_and_classify(Tables(spark, folder)["model_scores"], BLEND_WEIGHTS)
+    return classed.select("game_session", "installation_id", "blend_score", "tree_group", "net_group", "blend_group")
 
 
 BLEND_AND_APPLY_CUTS_SQL = f"""
@@ -123,7 +117,7 @@ FROM judged JOIN f1 USING (model, y) GROUP BY model"""
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's predictions, counted by true and predicted class."""
-    return evaluation.confusion_matrix(_judged(spark, folder), list(_scores()))
+    return evaluation.confusion_matrix(_judged(spark, folder), list(evaluation.member_scores(BLEND_WEIGHTS)))
 
 
 CONFUSION_MATRIX_SQL = f"""

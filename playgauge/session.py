@@ -51,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{scratch_folder(spark, 'code')}/{package.name}.zip"
+        path = f"{scratch_folder(spark, 'code')}/{package.name}-shipped.zip"
         write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext.applicationId)

@@ -7,9 +7,10 @@ markers, so partial output is never read and nothing has to be overwritten or de
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from playgauge.sources.folders import list_names, write_and_read, write_bytes
 
 _MARKERS = "_committed"
 _VERSION = "_version"
+_MERGED = ".merged"
+_MERGE_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -32,16 +35,25 @@ class Entry:
         """Write this entry's part of a table and return that part."""
         return write_and_read(rows, f"{self.folder}/{table}")
 
-    def append(self, table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Write this entry's part of a table; return that part and the whole table including it."""
-        added = self.write(table, rows)
-        parts = [f"{folder}/{table}" for folder in (*self.earlier, self.folder)]
-        return added, rows.sparkSession.read.schema(rows.schema).parquet(*parts)
+    def append(
+        self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add to a table that every entry adds to; return the new part and the whole table including it.
+
+        Now and then recent parts are also written out as one, passed through ``compact``, so that a stream
+        of any age has few folders to read.
+        """
+        added, read = self.write(table, rows), rows.sparkSession.read.schema(rows.schema).parquet
+        if (span := _merged_span(len(self.earlier) + 1)) > 1:
+            recent = read(*_parts(self.earlier[1 - span :], table)).unionByName(added)
+            self.write(table + _MERGED, compact(recent) if compact else recent)
+        return added, read(*_parts([*self.earlier, self.folder], table))
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Write rows that replace earlier rows with the same keys; return the table as it now stands."""
-        _, versions = self.append(table, rows.withColumn(_VERSION, F.lit(len(self.earlier))))
-        return _newest(versions, keys)
+        """Append rows that replace earlier rows with the same keys; return the table as it now stands."""
+        newest = partial(_newest, keys=keys)
+        _, versions = self.append(table, rows.withColumn(_VERSION, F.lit(len(self.earlier))), newest)
+        return newest(versions)
 
 
 class Ledger:
@@ -89,7 +101,22 @@ class Ledger:
 
     def upserted(self, table: str, keys: Sequence[str]) -> DataFrame:
         """The current row of every key of a table written with :meth:`Entry.upsert`."""
-        return _newest(self.appended(table), keys)
+        self.require_latest()
+        return _newest(self.spark.read.parquet(*_parts(self.folders(), table)), keys)
+
+
+def _merged_span(number: int) -> int:
+    """How many entries, ending with the one of this number counted from 1, that entry merges."""
+    return _MERGE_EVERY * _merged_span(number // _MERGE_EVERY) if number % _MERGE_EVERY == 0 else 1
+
+
+def _parts(folders: Sequence[str], table: str) -> Iterator[str]:
+    """The fewest folders that hold all that these entries appended to a table."""
+    number = len(folders)
+    while number:
+        span = _merged_span(number)
+        yield f"{folders[number - 1]}/{table}{_MERGED if span > 1 else ''}"
+        number -= span
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,6 +27,11 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """The table for costly work on each row: one of very few splits is first dealt out to all cores."""
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
     def logs(self) -> dict[str, DataFrame]:
         """The two event logs, as ``train`` and ``test``."""
         return {"train": self["train_events"], "test": self["test_events"]}

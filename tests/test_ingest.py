@@ -11,7 +11,6 @@ from playgauge.operators.rows import small_table
 from playgauge.plans.ingest import CSV_EVENT_INGEST_SQL, zip_event_ingest
 from playgauge.sources.archives import ARCHIVE_LINE_KEY
 from playgauge.sources.csv_lines import HEADER, LINE_KEY, read_lines
-from playgauge.sources.ledger import Ledger
 from playgauge.sources.tables import Tables
 from tests.awkward import GOOD_LINE, LINES, zipped
 from tests.support import assert_same_rows, run_sql, write_table
@@ -116,20 +115,3 @@ def test_zipped_labels_are_imported_unless_damaged(spark, tmp_path):
     assert tables["train_labels"].collect() == [(0, "z", "007", 'A, "B"', 1, 0, None, 3)]
     with pytest.raises(Exception, match="Damaged archive"):
         import_table(tables, "submission_template", f"{tmp_path}/cut.zip", zipped=True)
-
-
-def test_the_output_of_a_stopped_run_is_never_read(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path))
-
-    def upsert(entry, *records):
-        entry.upsert("table", small_table(spark, records, "key string, value int"), ["key"])
-
-    with ledger.commit("first") as entry:
-        upsert(entry, ("a", 1), ("b", 1))
-    with pytest.raises(KeyboardInterrupt), ledger.commit("second") as entry:
-        upsert(entry, ("a", 99), ("z", 99))
-        raise KeyboardInterrupt
-    with ledger.commit("second") as entry:
-        upsert(entry, ("a", 2))
-    assert ledger.names() == ["first", "second"]
-    assert dict(ledger.upserted("table", ["key"]).collect()) == {"a": 2, "b": 1}

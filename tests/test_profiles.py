@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playgauge.jobs.checks import clean_logs, extract_payloads, validate_inputs
+from playgauge.jobs.inputs import clean_logs, extract_payloads, validate_inputs
 from playgauge.jobs.reports import read_report
 from playgauge.operators.feature_reports import approximate_quantiles, drop_sparse_columns
 from playgauge.operators.profiling import estimate_audience
