@@ -53,7 +53,7 @@ class Entry:
         """Append rows that replace earlier rows with the same keys; return the table as it now stands."""
         newest = partial(_newest, keys=keys)
         _, versions = self.append(table, rows.withColumn(_VERSION, F.lit(len(self.earlier))), newest)
-        return newest(versions)
+        return newest(versions).drop(_VERSION)
 
 
 class Ledger:
@@ -102,7 +102,7 @@ class Ledger:
     def upserted(self, table: str, keys: Sequence[str]) -> DataFrame:
         """The current row of every key of a table written with :meth:`Entry.upsert`."""
         self.require_latest()
-        return _newest(self.spark.read.parquet(*_parts(self.folders(), table)), keys)
+        return _newest(self.spark.read.parquet(*_parts(self.folders(), table)), keys).drop(_VERSION)
 
 
 def _merged_span(number: int) -> int:
@@ -120,4 +120,4 @@ def _parts(folders: Sequence[str], table: str) -> Iterator[str]:
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return first_rows(versions, keys, [F.desc(_VERSION)]).drop(_VERSION)
+    return first_rows(versions, keys, [F.desc(_VERSION)])

@@ -14,7 +14,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "3g",
     }
     session = build_session("local[*]", settings)
