@@ -34,7 +34,7 @@ _MERGE_FAN_IN = 64
 
 class BlockLearner(Predicting):
     key_cols = Setting("columns that identify a training row", EXAMPLE_KEY)
-    block_rows = Setting("about how many rows one block holds at most", 32_768)
+    block_rows = Setting("about how many rows one block holds at most", 16_384)
     seed = Setting("seed of all random choices", 0)
 
 
@@ -100,26 +100,35 @@ class Blocks:
             table = table.sort_by("id")
             ids, labels, held_out = (table[name].to_numpy() for name in ("id", "label", "held_out"))
             rows = Rows(ids.view(np.uint64), labels, held_out, to_matrix(table["features"]))
-            return pa.table({"fold": [fold], "block": [block], "content": [pickle.dumps(prepare(fold, rows))]})
+            content = pickle.dumps(prepare(fold, rows), pickle.HIGHEST_PROTOCOL)
+            return pa.table({"fold": [fold], "number": [folds.index(fold) * per_fold + block], "content": [content]})
 
-        def units(packed: tuple) -> list[tuple]:
-            fold, block, content = packed
-            mine, first = models[fold], folds.index(fold) * per_fold + block
-            shares = [mine[len(mine) * copy // copies : len(mine) * (copy + 1) // copies] for copy in range(copies)]
-            return [(first + copy * blocks, (share, content)) for copy, share in enumerate(shares)]
+        def unpack(dealt: tuple) -> tuple[Sequence, Any]:
+            fold, _, content, copy = dealt
+            first, end = (len(models[fold]) * bound // copies for bound in (copy, copy + 1))
+            return models[fold][first:end], pickle.loads(content)
 
         return (
             self.rows.where(F.col("fold").isin(folds))
             .groupBy("fold", F.pmod("id", F.lit(per_fold)).alias("block"))
-            .applyInArrow(pack, "fold bigint, block bigint, content binary")
-            .rdd.flatMap(units)
-            .partitionBy(partitions, int)
-            .map(lambda unit: (unit[1][0], pickle.loads(unit[1][1])))
+            .applyInArrow(pack, "fold bigint, number bigint, content binary")
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            .repartitionById(partitions, (F.col("number") + F.col("copy") * blocks).cast("int"))
+            .rdd.map(unpack)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
-    def merge(self, partials: RDD, combine: Callable) -> RDD:
-        """Add up each key's partial results over the blocks, in two stages if they are very many."""
+    def gather(self, partials: RDD, combine: Callable, finish: Callable[[tuple], tuple] | None = None) -> dict:
+        """Run one pass: merge each key's partial results, ``finish`` them on the executors, and collect that."""
+        merged = self._merge(partials, combine)
+        results = merged.map(finish) if finish else merged
+        updates = results.collectAsMap()
+        # Hundreds of passes would otherwise pile up their shuffle files until the next garbage collection.
+        results.cleanShuffleDependencies()
+        return updates
+
+    def _merge(self, partials: RDD, combine: Callable) -> RDD:
+        """Very many partitions are merged in two stages, so that no task receives from all of them."""
         if self.per_fold == 1:
             return partials
         partitions = partials.getNumPartitions()

@@ -68,9 +68,11 @@ class _Training:
             trees, block = unit
             return ((tree, count_classes(block, seed, tree[1], levels_of(tree))) for tree in trees)
 
+        def decide(merged: tuple) -> tuple:
+            return merged[0], choose_splits(merged[1], classes).tobytes()
+
         for _ in range(self._depth):
-            merged = self.blocks.merge(self._units.flatMap(count), Counts.plus)
-            chosen = merged.mapValues(lambda counts: choose_splits(counts, classes).tobytes()).collectAsMap()
+            chosen = self.blocks.gather(self._units.flatMap(count), Counts.plus, decide)
             self._levels.append(self.blocks.spark.sparkContext.broadcast(chosen))
 
     def _level_reader(self) -> Callable[[tuple[int, int]], list[np.ndarray]]:

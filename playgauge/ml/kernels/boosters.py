@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -83,15 +83,18 @@ def advance(passes: Mapping[int, Decisions], unit: Unit) -> Unit:
 
 
 def histograms(step: int, unit: Unit) -> Iterator[tuple[tuple, Histogram]]:
-    """The block's sums for every tree that a pass works on."""
+    """The block's sums for every tree that a pass works on. Trees that see the same sample share it."""
     block, models = unit
-    sample = cache(block.sample)
+    sharing = defaultdict(list)
     for number, model in models.items():
         booster = model.booster
         ticks = np.rint((block.labels - model.scores) * ~block.held_out / booster.tick).astype(np.int64)
         for tree, _ in booster.growing(step):
-            drawn = sample(booster.seed, tree, booster.row_share, booster.feature_share)
-            yield (number, tree, booster), drawn.histogram(model.nodes_in(tree), ticks)
+            sharing[tree, booster.seed, booster.row_share, booster.feature_share].append((number, model, ticks))
+    for (tree, *draw), users in sharing.items():
+        sample = block.sample(tree, *draw)
+        for number, model, ticks in users:
+            yield (number, tree, model.booster), sample.histogram(model.nodes_in(tree), ticks)
 
 
 def decide(merged: tuple[tuple, Histogram]) -> tuple[tuple[int, int], bytes]:

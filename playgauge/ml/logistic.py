@@ -13,7 +13,6 @@ from contextlib import closing
 from operator import add
 
 import numpy as np
-from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,13 +113,10 @@ class _Training:
             self._by_fold[trial.fold].append(number)
         self._units = self._blocks.deal(self._by_fold, lambda _, rows: Design.of(rows, classes))
 
-    def _sum_over_blocks(self, partials: RDD) -> dict[int, np.ndarray]:
-        return self._blocks.merge(partials, add).collectAsMap()
-
     def _grams(self) -> dict[int, np.ndarray]:
         fold_led_by = {numbers[0]: fold for fold, numbers in self._by_fold.items()}
         leading = self._units.filter(lambda unit: unit[0][0] in fold_led_by)
-        return self._sum_over_blocks(leading.map(lambda unit: (fold_led_by[unit[0][0]], unit[1].gram())))
+        return self._blocks.gather(leading.map(lambda unit: (fold_led_by[unit[0][0]], unit[1].gram())), add)
 
     def _losses(self, weights: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
         one_vs_rest = [trial.estimator.get("one_vs_rest") for trial in self._trials]
@@ -129,7 +125,7 @@ class _Training:
             numbers, design = unit
             return ((each, design.log_loss(weights[each], one_vs_rest[each])) for each in numbers if each in weights)
 
-        return self._sum_over_blocks(self._units.flatMap(losses))
+        return self._blocks.gather(self._units.flatMap(losses), add)
 
     def run(self) -> list[PenalizedLogisticModel]:
         grams, models = self._grams(), {}
