@@ -9,6 +9,17 @@ import numpy as np
 from playgauge.ml.kernels.rows import Rows
 
 
+class Loss(NamedTuple):
+    """Sums over rows: each class's part of the loss, the gradient, and the Hessian averaged over the classes."""
+
+    parts: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray | float
+
+    def plus(self, other: Loss) -> Loss:
+        return Loss(*map(np.add, self, other))
+
+
 class Design(NamedTuple):
     """A block with a column of ones added, and a one-hot row of ``targets`` for each fitted row."""
 
@@ -22,11 +33,7 @@ class Design(NamedTuple):
         inputs, held = np.column_stack([rows.features, np.ones(len(rows.ids))]), rows.held_out
         return cls(inputs[~held], rows.labels[~held, None] == classes, inputs[held], rows.labels[held])
 
-    def gram(self) -> np.ndarray:
-        return self.fitted.T @ self.fitted
-
-    def log_loss(self, weights: np.ndarray, one_vs_rest: bool) -> np.ndarray:
-        """The gradient of the summed loss, with each class's part of the loss as a further column."""
+    def log_loss(self, weights: np.ndarray, one_vs_rest: bool, with_curvature: bool) -> Loss:
         margins = self.fitted @ weights.T
         if one_vs_rest:
             log_chances = -np.logaddexp(0, -margins)
@@ -34,4 +41,8 @@ class Design(NamedTuple):
         else:
             log_chances = margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
             losses = -log_chances * self.targets
-        return np.column_stack([(np.exp(log_chances) - self.targets).T @ self.fitted, losses.sum(axis=0)])
+        chances, curvature = np.exp(log_chances), 0.0
+        if with_curvature:
+            weighted = self.fitted * np.sqrt((chances * (1 - chances)).mean(axis=1, keepdims=True))
+            curvature = weighted.T @ weighted
+        return Loss(losses.sum(axis=0), (chances - self.targets).T @ self.fitted, curvature)

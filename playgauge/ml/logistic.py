@@ -1,8 +1,8 @@
 """L2-penalized logistic regression, with strength given as the factor ``c`` on the summed log loss.
 
 MLlib's solver cannot penalize the intercept, and spends a Spark job on every step of every model. Here
-one pass over the blocks sums the gradients of all models of a search, and L-BFGS starts from the data's
-Gram matrix (Böhning's bound on the Hessian), so unscaled and correlated features cost few extra steps.
+one pass over the blocks sums the gradients of all models of a search. L-BFGS is preconditioned with the
+measured curvature, so unscaled and correlated features cost few extra steps.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from collections.abc import Generator, Iterator, Sequence
 from contextlib import closing
-from operator import add
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 
 from playgauge.ml.base import Predicting, Setting, SharesWork, Trial, configured
 from playgauge.ml.blocks import BlockLearner, Blocks, map_matrix, single_fold
-from playgauge.ml.kernels.log_loss import Design
+from playgauge.ml.kernels.log_loss import Design, Loss
 from playgauge.operators.labels import class_sizes
 
 _REMEMBERED_STEPS = 30
+_STEPS_PER_CURVATURE = 30
 _MAX_HALVINGS = 30
 
 
@@ -52,33 +52,34 @@ class PenalizedLogistic(BlockLearner, SharesWork, Estimator):
         with closing(_Training(folds, self, trials)) as training:
             return training.predictions(training.run())
 
-    def _solve(self, gram: np.ndarray, classes: Sequence[int]) -> Generator[np.ndarray, np.ndarray, Model]:
-        """Yields weights, is sent the summed loss and gradient there, and at last returns the model."""
-        c, penalized = self.get("c"), np.append(np.ones(len(gram) - 1), self.get("penalize_intercept"))
-        inverse_hessian = np.linalg.inv(c * gram / 4 + np.diag(penalized))
-
-        def evaluate(at: np.ndarray) -> Generator[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
-            summed = yield at
-            return c * summed[:, -1] + (penalized * at**2).sum(axis=1) / 2, c * summed[:, :-1] + penalized * at
-
-        weights, history = np.zeros((len(classes), len(gram))), deque(maxlen=_REMEMBERED_STEPS)
-        objectives, gradient = yield from evaluate(weights)
-        for _ in range(self.get("max_iter")):
-            move = -_newton_estimate(gradient, history, inverse_hessian)
-            if -np.vdot(gradient, move) <= self.get("tolerance") * objectives.sum():
+    def _solve(self, width: int, classes: Sequence[int]) -> Generator[tuple, Loss, PenalizedLogisticModel]:
+        """Yields the arguments of ``Design.log_loss``, is sent its sum over the blocks, and returns the model."""
+        c, penalized = self.get("c"), np.append(np.ones(width), self.get("penalize_intercept"))
+
+        def objective(at: np.ndarray, with_curvature: bool) -> Generator[tuple, Loss, Loss]:
+            parts, gradient, curvature = yield at, self.get("one_vs_rest"), with_curvature
+            return Loss(c * parts + (penalized * at**2).sum(axis=1) / 2, c * gradient + penalized * at, c * curvature)
+
+        weights, history = np.zeros((len(classes), width + 1)), deque(maxlen=_REMEMBERED_STEPS)
+        here = yield from objective(weights, True)
+        for step in range(self.get("max_iter")):
+            if step % _STEPS_PER_CURVATURE == 0:
+                inverse_hessian = np.linalg.inv(here.curvature + np.diag(np.maximum(penalized, 1e-9)))
+            move = -_newton_estimate(here.gradient, history, inverse_hessian)
+            if -np.vdot(here.gradient, move) <= self.get("tolerance") * here.parts.sum():
                 break
             for _ in range(_MAX_HALVINGS):
-                next_objectives, next_gradient = yield from evaluate(weights + move)
-                if next_objectives.sum() <= objectives.sum() + 1e-4 * np.vdot(gradient, move):
+                there = yield from objective(weights + move, (step + 1) % _STEPS_PER_CURVATURE == 0)
+                if there.parts.sum() <= here.parts.sum() + 1e-4 * np.vdot(here.gradient, move):
                     break
                 move = move / 2
             else:
                 break
-            if np.vdot(move, next_gradient - gradient) > 0:
-                history.append((move, next_gradient - gradient))
-            weights, objectives, gradient = weights + move, next_objectives, next_gradient
+            if np.vdot(move, there.gradient - here.gradient) > 0:
+                history.append((move, there.gradient - here.gradient))
+            weights, here = weights + move, there
         return PenalizedLogisticModel(
-            classes=list(classes), weights=weights.tolist(), objectives=objectives.tolist(), **self.column_settings()
+            classes=list(classes), weights=weights.tolist(), objectives=here.parts.tolist(), **self.column_settings()
         )
 
 
@@ -108,28 +109,22 @@ class _Training:
     def __init__(self, folds: DataFrame, learner: PenalizedLogistic, trials: Sequence[Trial]):
         self._blocks, self._trials = Blocks(folds, learner, "float64"), trials
         self._classes = list(class_sizes(folds.where(~F.col("held_out")), learner.getLabelCol()))
-        self._by_fold, classes = defaultdict(list), np.array(self._classes)
+        by_fold, classes = defaultdict(list), np.array(self._classes)
         for number, trial in enumerate(trials):
-            self._by_fold[trial.fold].append(number)
-        self._units = self._blocks.deal(self._by_fold, lambda _, rows: Design.of(rows, classes))
-
-    def _grams(self) -> dict[int, np.ndarray]:
-        fold_led_by = {numbers[0]: fold for fold, numbers in self._by_fold.items()}
-        leading = self._units.filter(lambda unit: unit[0][0] in fold_led_by)
-        return self._blocks.gather(leading.map(lambda unit: (fold_led_by[unit[0][0]], unit[1].gram())), add)
-
-    def _losses(self, weights: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-        one_vs_rest = [trial.estimator.get("one_vs_rest") for trial in self._trials]
+            by_fold[trial.fold].append(number)
+        self._units = self._blocks.deal(by_fold, lambda _, rows: Design.of(rows, classes))
 
-        def losses(unit: tuple[Sequence[int], Design]) -> Iterator[tuple[int, np.ndarray]]:
+    def _losses(self, asked: dict[int, tuple]) -> dict[int, Loss]:
+        def losses(unit: tuple) -> Iterator[tuple[int, Loss]]:
             numbers, design = unit
-            return ((each, design.log_loss(weights[each], one_vs_rest[each])) for each in numbers if each in weights)
+            return ((number, design.log_loss(*asked[number])) for number in numbers if number in asked)
 
-        return self._blocks.gather(self._units.flatMap(losses), add)
+        return self._blocks.gather(self._units.flatMap(losses), Loss.plus)
 
     def run(self) -> list[PenalizedLogisticModel]:
-        grams, models = self._grams(), {}
-        solvers = [trial.estimator._solve(grams[trial.fold], self._classes) for trial in self._trials]
+        of_units = self._units.flatMap(lambda unit: [(number, unit[1].fitted.shape[1] - 1) for number in unit[0]])
+        widths, models = self._blocks.gather(of_units, max), {}
+        solvers = [trial.estimator._solve(widths[number], self._classes) for number, trial in enumerate(self._trials)]
         asked = dict(enumerate(map(next, solvers)))
         while asked:
             answers, asked = self._losses(asked), {}

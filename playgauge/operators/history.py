@@ -9,28 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from playgauge.functions.events import is_assessment_title, is_clip, seconds_between
-from playgauge.functions.features import COUNTS, VIEW_SUMS, scalar_features, session_terms, view_terms
-from playgauge.operators.counts import count_steps, gather_counts
-from playgauge.operators.rows import fan_out, sums
-from playgauge.operators.slicing import SLICE, Running, Slicing
-from playgauge.operators.timeline import with_clip_length
+from playgauge.operators.counts import count_steps
+from playgauge.operators.running_counts import changed_counts, complete_counts, running_counts
+from playgauge.operators.running_totals import running_totals, segment_visits
+from playgauge.operators.segments import SEGMENT_KEY, Segments
+from playgauge.operators.slicing import SLICE, Running
 from playgauge.sources.folders import materialize
 from playgauge.sources.schemas import EXAMPLE_KEY, OUTCOME_COLUMNS, TIME_ORDER
 
-_SEGMENT_KEY = ["installation_id", "segment"]
-_VISIT_KEY = [*_SEGMENT_KEY, SLICE, "game_session", "title", "media_type", "world"]
-_CUT_ORDER = [*TIME_ORDER, "opens"]
-_EVENT_SUMS = ["num_unique_days", "elapsed_days", "clips", *VIEW_SUMS]
-
-# A segment's number holds its slice above this many bits, so segments are ordered across slices.
-_SLICE_SHIFT = 32
-# Count maps are built in runs of this many segments: in full for the first, from changes for the others.
-_RUN_SEGMENTS = 64
-
 
 class Histories:
     """The history of every anchor: its installation's events up to and including it, in time order.
@@ -39,237 +28,73 @@ class Histories:
     """
 
     def __init__(self, events: DataFrame, anchors: DataFrame, slice_rows: int | None = None):
-        self._slicing = Slicing(events, slice_rows=slice_rows)
-        self._events = self._slicing.assign(events)
-        rank = F.dense_rank().over(Window.partitionBy(*self._slicing.parts).orderBy(*TIME_ORDER))
-        numbered = self._slicing.assign(anchors).withColumn("segment", _first_segment(F.col(SLICE)) + rank - 1)
-        self._anchors = materialize(numbered)
-
-    def sizes(self) -> DataFrame:
-        """The anchors with the number of their ``history_events`` and of the ``later_events``."""
-        segments = _without_cuts(self._segmented()).groupBy(*_SEGMENT_KEY, SLICE).agg(F.count("*").alias("rows"))
-        segments = self._shared_between_slices(segments)
-        so_far = {"history_events": Running("sum", F.col("rows"))}
-        still_to_come = {"later_events": Running("sum", F.col("rows"), before=True)}
-        segments = self._slicing.running(segments, so_far, ["segment"])
-        segments = self._slicing.running(segments, still_to_come, ["segment"], backwards=True)
-        return self._at_anchors(segments.drop("rows").fillna({"later_events": 0}), TIME_ORDER).drop("segment")
-
-    def next_anchors(self) -> DataFrame:
-        """Every event with the ``anchor_session``, ``anchor_seq`` and ``anchor_time`` at or next after it, if any.
-
-        An event is in the history of that anchor and of all later ones, so this holds all histories at once
-        in one row per event.
-        """
-        names = {"game_session": "anchor_session", "seq": "anchor_seq", "client_time": "anchor_time"}
-        anchor = F.struct(*[F.col(name).alias(alias) for name, alias in names.items()])
-        cuts = self._anchors.select("installation_id", SLICE, *TIME_ORDER, anchor.alias("anchor"))
-        rows = self._events.unionByName(cuts.withColumn("opens", F.lit(0)), allowMissingColumns=True)
-        rows = self._slicing.running(rows, {"anchor": Running("last", F.col("anchor"))}, _CUT_ORDER, backwards=True)
-        return _without_cuts(rows).select(*self._events.drop(SLICE).columns, "anchor.*")
+        self._events = events
+        self._segments = Segments(events, anchors, slice_rows)
+        self._slicing = self._segments.slicing
 
     def totals(self, catalog: DataFrame | None = None) -> DataFrame:
         """The anchors with their scalar features. Without a catalogue no clip view is measured."""
-        return self._at_anchors(self._totals(self._shared_between_slices(self._visits(catalog)))).drop("segment")
+        visits = self._shared_between_slices(segment_visits(self._segments, catalog))
+        return self._at_anchors(running_totals(visits, self._slicing)).drop("segment")
 
     def counts(self, rules: DataFrame) -> DataFrame:
         """One ``(name, value)`` row per anchor and positive count feature."""
-        tallies = _without_cuts(self._segmented()).withColumn("rows", F.lit(1))
-        counts = self._counts(count_steps(tallies, rules))
+        tallies = self._segments.assign(self._segments.events).withColumn("rows", F.lit(1))
+        counts = running_counts(count_steps(tallies, rules), self._segments)
         return self._at_anchors(counts).select(*EXAMPLE_KEY, "name", "value")
 
+    def features(self, rules: DataFrame, catalog: DataFrame | None = None, sessions_only: bool = False) -> DataFrame:
+        """The anchors with their scalar features and the ``counts`` map; see ``count_steps`` for the option."""
+        detail = [] if sessions_only else ["event_id", "event_code"]
+        visits = materialize(segment_visits(self._segments, catalog, detail))
+        changes = changed_counts(count_steps(visits, rules, sessions_only), self._segments)
+        by_segment = running_totals(visits, self._slicing).join(changes, [*self._slicing.parts, "segment"], "left")
+        return complete_counts(self._at_anchors(by_segment))
+
     def count_names(self, rules: DataFrame) -> DataFrame:
         """The distinct ``name`` of every count feature that some history has."""
-        last_anchors = self._anchors.groupBy("installation_id").agg(F.max(F.struct(*TIME_ORDER)).alias("last"))
+        position = F.struct(*TIME_ORDER)
+        last_anchors = self._segments.anchors.groupBy("installation_id").agg(F.max(position).alias("last"))
         tallies = (
-            self._slicing.join(self._events.drop(SLICE), last_anchors, "inner")
-            .where(F.struct(*TIME_ORDER) <= F.col("last"))
+            self._slicing.join(self._events, last_anchors, "inner")
+            .where(position <= F.col("last"))
             .select("title", "media_type", "event_id", "event_code")
             .distinct()
         )
         anyone = {"installation_id": F.lit(""), "game_session": F.lit(""), "segment": F.lit(0), "rows": F.lit(1)}
         return count_steps(tallies.withColumns(anyone), rules).select("name").distinct()
 
-    def features(self, rules: DataFrame, catalog: DataFrame | None = None, sessions_only: bool = False) -> DataFrame:
-        """The anchors with their scalar features and the ``counts`` map; see ``count_steps`` for the option."""
-        visits = materialize(self._visits(catalog, [] if sessions_only else ["event_id", "event_code"]))
-        changes = self._counts(count_steps(visits, rules, sessions_only), every=_RUN_SEGMENTS)
-        by_segment = self._totals(visits).join(gather_counts(changes, self._segment_key()), self._segment_key(), "left")
-        return _apply_changes(self._at_anchors(by_segment))
+    def sizes(self) -> DataFrame:
+        """The anchors with the number of their ``history_events`` and of the ``later_events``."""
+        events = self._segments.assign(self._segments.events)
+        sizes = self._shared_between_slices(events.groupBy(*SEGMENT_KEY, SLICE).count())
+        so_far = {"history_events": Running("sum", F.col("count"))}
+        still_to_come = {"later_events": Running("sum", F.col("count"), before=True)}
+        sizes = self._slicing.running(sizes, so_far, ["segment"])
+        sizes = self._slicing.running(sizes, still_to_come, ["segment"], backwards=True)
+        return self._at_anchors(sizes.fillna({"later_events": 0}), TIME_ORDER).drop("segment", "count")
 
-    def _segment_key(self) -> list[str]:
-        return [*self._slicing.parts, "segment"]
+    def next_anchors(self) -> DataFrame:
+        """Every event with the ``anchor_session``, ``anchor_seq`` and ``anchor_time`` at or next after it, if any.
+
+        An event is in the history of that anchor and of all later ones, so this holds all histories at once
+        in one row per event.
+        """
+        names = {"game_session": "anchor_session", "seq": "anchor_seq", "client_time": "anchor_time"}
+        anchor = F.struct(*[F.col(name).alias(alias) for name, alias in names.items()])
+        return self._segments.with_next_anchor(anchor).select(*self._events.columns, "anchor.*")
 
     def _at_anchors(self, by_segment: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-        anchors = self._anchors.select("segment", *EXAMPLE_KEY, *OUTCOME_COLUMNS, *details)
-        return anchors.join(by_segment.drop(SLICE), _SEGMENT_KEY)
+        anchors = self._segments.anchors.select("segment", *EXAMPLE_KEY, *OUTCOME_COLUMNS, *details)
+        return anchors.join(by_segment.drop(SLICE), SEGMENT_KEY)
 
     def _shared_between_slices(self, summary: DataFrame) -> DataFrame:
         """Carrying totals across slices reads a summary again; that must not shuffle the log again."""
         return materialize(summary) if self._slicing.is_split else summary
 
-    def _segmented(self, catalog: DataFrame | None = None) -> DataFrame:
-        """The events with their ``segment``, which the next anchor in their slice closes, and a cut per anchor."""
-        cuts = self._anchors.select("installation_id", SLICE, *TIME_ORDER, (F.col("segment") + 1).alias("opens"))
-        # A cut sorts just behind its anchor event, whose ``opens`` is null.
-        in_time = Window.partitionBy(*self._slicing.parts).orderBy(*_CUT_ORDER)
-        opened = F.max("opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
-        places = {"segment": F.coalesce(opened, _first_segment(F.col(SLICE))), "place": F.row_number().over(in_time)}
-        # Only cuts keep a null length, so that looking back for the last length passes over them.
-        events = with_clip_length(self._events, catalog).fillna({"clip_length": 0.0})
-        return events.unionByName(cuts, allowMissingColumns=True).withColumns(places)
-
-    def _visits(self, catalog: DataFrame | None, detail: Sequence[str] = ()) -> DataFrame:
-        """Summarize each session's part of each segment, split further by the ``detail`` columns.
-
-        A clip's view is booked on the event after it, because only that event reveals the gap. An anchor
-        therefore never sees anything that happened later.
-        """
-        previous = {
-            "previous_time": Running("last", F.col("client_time"), before=True),
-            "previous_length": Running("last", F.col("clip_length"), before=True),
-        }
-        then, now = F.col("previous_time"), F.col("client_time")
-        midnights = F.datediff(now.cast("date"), then.cast("date"))
-        terms = {
-            "num_unique_days": (~midnights.eqNullSafe(0)).cast("int"),
-            "elapsed_days": F.coalesce(midnights, F.lit(0)),
-            "clips": is_clip().cast("int"),
-            **view_terms(seconds_between(then, now), F.nullifzero("previous_length")),
-        }
-        return (
-            _without_cuts(self._slicing.running(self._segmented(catalog), previous, _CUT_ORDER))
-            .groupBy(*_VISIT_KEY, *detail)
-            .agg(
-                F.count("*").alias("rows"),
-                F.min("place").alias("first_place"),
-                F.max("place").alias("last_place"),
-                F.max("event_count").alias("event_count"),
-                F.max("game_time").alias("game_time"),
-                *sums(terms),
-            )
-        )
-
-    def _totals(self, visits: DataFrame) -> DataFrame:
-        """The scalar features at the end of each segment.
-
-        A sum of session maxima is the running sum of the rises in each session's own running maximum.
-        """
-        session_so_far = {
-            "session_type": Running("first", F.col("media_type")),
-            "earlier_rows": Running("sum", F.col("rows"), before=True),
-            "earlier_event_count": Running("max", F.col("event_count"), before=True),
-            "earlier_game_time": Running("max", F.col("game_time"), before=True),
-        }
-        visits = (
-            visits.repartition(*self._slicing.parts)
-            .groupBy(*_VISIT_KEY)
-            .agg(
-                F.min("first_place").alias("first_place"),
-                *[F.max(name).alias(name) for name in ("last_place", "event_count", "game_time")],
-                *sums(["rows", *_EVENT_SUMS]),
-            )
-        )
-        visits = self._slicing.running(visits, session_so_far, ["first_place"], within=["game_session"])
-        terms = {
-            **session_terms(F.col("session_type"), _rise("event_count"), _rise("game_time")),
-            "unique_game_sessions": F.col("earlier_rows").isNull().cast("int"),
-            **{name: F.col(name) for name in _EVENT_SUMS},
-        }
-        assessment_place = F.when(is_assessment_title(F.col("title")), F.col("last_place"))
-        segments = visits.groupBy(*_SEGMENT_KEY, SLICE).agg(
-            *sums(terms),
-            F.max_by(F.struct("world"), "last_place").alias("latest"),
-            F.max_by("title", assessment_place).alias("last_assessment"),
-        )
-        history_so_far = {
-            **{name: Running("sum", F.col(name)) for name in terms},
-            **{name: Running("last", F.col(name)) for name in ("latest", "last_assessment")},
-        }
-        return (
-            self._slicing.running(segments, history_so_far, ["segment"])
-            .withColumn("last_world", F.col("latest.world"))
-            .select(*self._segment_key(), *scalar_features())
-        )
-
-    def _counts(self, steps: DataFrame, every: int = 1) -> DataFrame:
-        """Each positive count's ``value`` in the anchored segments where it changes, and in each ``every``-th."""
-        parts = self._slicing.parts
-        steps = steps.withColumn(SLICE, F.shiftright("segment", _SLICE_SHIFT).cast("int"))
-        if self._slicing.is_split:
-            steps = materialize(steps)
-            steps = steps.unionByName(self._opening_balances(steps))
-        ends = self._anchors.groupBy(*parts).agg((F.max("segment") + 1).alias("end"))
-        anchored = steps.repartition(*parts).join(ends, parts)
-        return _hold_running_sum(anchored, [*parts, "name"], "segment", every)
-
-    def _opening_balances(self, steps: DataFrame) -> DataFrame:
-        """For each slice of a split installation, one step that stands for all slices before it."""
-        per_slice = steps.where(F.col(SLICE) > 0).groupBy("installation_id", "name", SLICE).agg(*sums(["step"]))
-        bounded = self._slicing.with_last_slice(per_slice).withColumnRenamed("last_slice", "end")
-        following = F.col(SLICE) + 1
-        return _hold_running_sum(bounded, ["installation_id", "name"], SLICE).select(
-            "installation_id",
-            "name",
-            following.alias(SLICE),
-            _first_segment(following).alias("segment"),
-            F.col("value").alias("step"),
-        )
-
 
 def history_of(events: DataFrame, anchor: Row) -> DataFrame:
     """The events behind one anchor's features, for inspection. The filter reaches the scan."""
     time, end = F.col("client_time"), F.lit(str(anchor["client_time"])).cast("timestamp_ntz")
     until_anchor = (time < end) | ((time == end) & (F.col("seq") <= anchor["seq"]))
     return events.where((F.col("installation_id") == anchor["installation_id"]) & until_anchor)
-
-
-def _first_segment(of_slice: Column) -> Column:
-    return F.shiftleft(of_slice.cast("long"), _SLICE_SHIFT)
-
-
-def _rise(counter: str) -> Column:
-    earlier = F.col(f"earlier_{counter}")
-    return F.coalesce(F.greatest(counter, earlier), F.lit(0)) - F.coalesce(earlier, F.lit(0))
-
-
-def _without_cuts(segmented: DataFrame) -> DataFrame:
-    return segmented.where(F.col("opens").isNull())
-
-
-def _hold_running_sum(steps: DataFrame, keys: Sequence[str], position: str, every: int = 1) -> DataFrame:
-    """The running sum of ``step`` as ``value``: at each step, and at the multiples of ``every`` up to ``end``."""
-    in_order, here, until = Window.partitionBy(*keys).orderBy(position), F.col(position), F.col("until")
-    held = steps.withColumns(
-        {
-            "value": F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-            "until": F.least(F.lead(position).over(in_order), "end"),
-        }
-    )
-    return (
-        held.where(here < until)
-        .withColumn("repeat", F.explode(F.sequence(here - here % every, until - 1, F.lit(every))))
-        .select(*keys, F.greatest(here, "repeat").alias(position), "value")
-    )
-
-
-def _apply_changes(anchors: DataFrame) -> DataFrame:
-    """Complete each anchor's map of changed ``counts`` from the anchors before it in its run of segments."""
-    no_counts = F.create_map().cast("map<string, bigint>")
-
-    def carry_on(maps: Column, anchor: Column) -> Column:
-        changes = F.coalesce(anchor[COUNTS], no_counts)
-        updated = F.map_zip_with(F.element_at(maps, -1), changes, lambda _, old, new: F.coalesce(new, old))
-        return F.concat(maps, F.array(updated))
-
-    run = F.collect_list(F.struct(*anchors.columns))
-    in_order = F.array_sort(run, lambda one, other: (one["segment"] - other["segment"]).cast("int"))
-    maps = F.slice(F.aggregate("run", F.array(no_counts), carry_on), 2, F.size("run"))
-    run_key = ["installation_id", "run_start"]
-    return (
-        fan_out(anchors.withColumn("run_start", F.col("segment") - F.col("segment") % _RUN_SEGMENTS), run_key)
-        .groupBy(*run_key)
-        .agg(in_order.alias("run"))
-        .select(F.inline(F.zip_with("run", maps, lambda anchor, counts: anchor.withField(COUNTS, counts))))
-        .drop("segment")
-    )
