@@ -91,7 +91,7 @@ def exact_draw(
             wanted -= count
         if count <= _SORTABLE_ROWS:
             break
-    last = candidates.orderBy("ticket").limit(wanted).collect()[-1]["ticket"]
+    last = candidates.orderBy("ticket").offset(wanted - 1).first()["ticket"]
     fields = candidates.schema["ticket"].dataType.fields
     return ticket <= F.struct(*[F.lit(last[field.name]).cast(field.dataType).alias(field.name) for field in fields])
 
