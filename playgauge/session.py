@@ -18,19 +18,18 @@ from playgauge.sources.folders import scratch_folder, write_bytes
 T = TypeVar("T")
 R = TypeVar("R")
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The feature plans are long, and refreshes and streams run them again for every batch.
+# The feature plans are long, and refreshes and streams build and run them again for every batch.
+_STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams never drop a late row, so their state is kept off the heap.
+    "spark.ui.enabled": "false",
+}
+# Streams never drop a late row, so their state is kept off the heap, unless the cluster says otherwise.
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 _shipped_to: set[str] = set()
@@ -39,8 +38,11 @@ _shipping = threading.Lock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with the recommended settings; ``settings`` override them."""
-    builder = SparkSession.builder.appName("playgauge").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("playgauge").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _STREAM_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -28,7 +28,7 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ru
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files at ``path`` as ``archive_name`` and ``zip_bytes``."""
+    """The ZIP files at ``path`` as ``archive_name`` and ``zip_bytes``. Spark limits each to 2 GB."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
     return files.select(F.col("path").alias("archive_name"), F.col("content").alias("zip_bytes"))
 
