@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playgauge.functions.values import column, constant
-from playgauge.sources.folders import materialize
+from playgauge.sources.folders import Store, materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -88,6 +88,26 @@ def skew_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
     return with_opaque_columns(joined, unpartitioned)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast only if it is small enough."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def with_total_before(
+    rows: DataFrame, order: Sequence[str], weight: str, store: Store = materialize
+) -> tuple[DataFrame, int]:
+    """Add ``before``, the weight of all earlier rows in a total order. Also returns the whole weight.
+
+    Ranges of the order are summed separately, and only one sum per range is collected.
+    """
+    ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    weights = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    starts = [0, *accumulate(weights.get(index, 0) for index in range(max(weights, default=0) + 1))]
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = constant(starts, "array<bigint>")[F.col("_range")] + F.sum(weight).over(so_far) - F.col(weight)
+    return ranged.withColumn("before", before).drop("_range"), starts[-1]
+
+
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in a total order, by a distributed sort. Also returns the row count."""
     ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))

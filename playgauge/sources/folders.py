@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+# Computes a table once and returns it as read back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -79,6 +84,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Like :func:`materialize`, for tables that are needed only until the ``with`` block ends."""
+    folder = scratch_folder(spark, "tables")
+    try:
+        yield lambda rows: write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 def drop_checkpoint(spark: SparkSession, superseded: RDD) -> None:
     """Free the checkpoint that this run wrote for an RDD, once a newer one has replaced it."""
     files, location = _locate(spark, superseded.getCheckpointFile())
