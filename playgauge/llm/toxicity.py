@@ -6,7 +6,8 @@ drown the few words that matter. So both use the same *shared* counts, at the bi
 level, for every expression that is not significantly more common in one class.
 
 Words are split at ASCII punctuation and space, with A-Z in lower case. A long word is read as two tokens,
-its stem and then the whole word, so that inflected forms lend each other evidence.
+its stem and then the whole word, so that inflected forms lend each other evidence. A bigram counts once per
+text, in training and in scoring, so that a harmless word said a thousand times is not a thousand witnesses.
 """
 
 from __future__ import annotations
@@ -38,15 +39,21 @@ _LEAST_ODDS_RATIO = 4
 _EXTRA_TOKENS = 20
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all tokens of the texts: the number of the text, the token before, and the token itself."""
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text's distinct bigrams: the number of the text, the token before, and the token itself."""
     words = Words(texts, _SEPARATORS)
     present = np.column_stack([np.ones(len(words.lengths), bool), words.lengths > _STEM_BYTES])
     tokens = np.column_stack([words.beginnings(_STEM_BYTES), words.hashes()])[present].view(np.int64)
     starts = offsets_of(1 + present[:, 1])[offsets_of(words.counts)]
     previous = np.append(_START, tokens)
     previous[starts] = _START
-    return np.repeat(np.arange(len(texts)), np.diff(starts)), previous[:-1], tokens
+    owners, previous = np.repeat(np.arange(len(texts)), np.diff(starts)), previous[:-1]
+    first = _first_in_text(owners, _pair_keys(previous, tokens))
+    return owners[first], previous[first], tokens[first]
+
+
+def _first_in_text(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return ~pd.Index(hashes.view(np.int64) + owners).duplicated()
 
 
 def _pair_keys(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -88,7 +95,7 @@ class KneserNey:
         shared = SparkSession.active().sparkContext.broadcast(self)
 
         def margins(chunk: pa.Array) -> Iterator[pa.Array]:
-            owners, previous, tokens = _tokens(chunk)
+            owners, previous, tokens = _bigrams(chunk)
             chances = shared.value.chances(previous, tokens)
             ratios = np.bincount(owners, np.log(chances[:, 1] / chances[:, 0]), len(chunk))
             lengths = np.bincount(owners, minlength=len(chunk))
@@ -103,12 +110,10 @@ def _count_texts(examples: DataFrame) -> DataFrame:
     def occurrences(batch: pa.RecordBatch) -> Iterator[dict]:
         for toxic in (False, True):
             for chunk in text_chunks(batch["text"].filter(np.asarray(batch["is_toxic"]) == toxic)):
-                rows = pa.table(list(_tokens(chunk)), ["text", "previous", "token"])
-                for keys in (["previous", "token"], ["token"]):
-                    distinct = rows.group_by(["text", *keys], use_threads=False).aggregate([])
-                    for part in distinct.to_batches():
-                        previous = part["previous"] if "previous" in keys else pa.nulls(len(part), pa.int64())
-                        yield {"previous": previous, "token": part["token"], "is_toxic": np.full(len(part), toxic)}
+                owners, previous, tokens = _bigrams(chunk)
+                alone = tokens[_first_in_text(owners, tokens)]
+                for before, own in ((previous, tokens), (pa.nulls(len(alone), pa.int64()), alone)):
+                    yield {"previous": before, "token": own, "is_toxic": np.full(len(own), toxic)}
 
     found = map_batches(examples, occurrences, "previous long, token long, is_toxic boolean")
     per_class = [F.count_if(~F.col("is_toxic")).alias("ordinary"), F.count_if("is_toxic").alias("toxic")]
@@ -127,9 +132,9 @@ def _differs(ordinary: Column, toxic: Column, shares: dict[str, float], min_evid
 def _class_counts(shares: dict[str, float], least_listed: float) -> dict[str, Column]:
     """From ``pooled``, ``differs`` and a count per class: each model's count, and what discounting leaves of it.
 
-    A class's own count is scaled to the size of the pool. An expression too rare to list keeps nothing.
+    A class's own count is scaled to the size of the pool. An expression with too few ``uses`` keeps nothing.
     """
-    counts = {"listed": F.col("pooled") >= least_listed}
+    counts = {"listed": F.col("uses") >= least_listed}
     for name, share in shares.items():
         count = F.when(F.col("differs"), F.col(name)).otherwise(F.col("pooled"))
         scale = F.when(F.col("differs"), 1 / share).otherwise(1.0)
@@ -143,7 +148,8 @@ def _per_class(rows: pa.Table, suffix: str) -> np.ndarray:
 
 
 def _estimate(examples: DataFrame, min_evidence: float, max_entries: int, store: Store) -> KneserNey:
-    counts, is_pair = store(_count_texts(examples)), F.col("previous").isNotNull()
+    counts = store(_count_texts(examples)).withColumn("uses", F.col("ordinary") + F.col("toxic"))
+    is_pair = F.col("previous").isNotNull()
     sizes = counts.where(is_pair).agg(*sums(_CLASSES)).fillna(0).first()
     shares = {name: (sizes[name] + 1) / (sum(sizes) + 2) for name in _CLASSES}
     # No more than max_entries counts can reach this part of their sum.
@@ -151,6 +157,7 @@ def _estimate(examples: DataFrame, min_evidence: float, max_entries: int, store:
 
     tokens = counts.groupBy("token").agg(
         F.count("previous").alias("pooled"),
+        F.sum(F.when(is_pair, F.col("uses"))).alias("uses"),
         *[F.count_if(is_pair & (F.col(name) > 0)).alias(name) for name in _CLASSES],
         *[F.max(F.when(~is_pair, F.col(name))).alias(f"{name}_texts") for name in _CLASSES],
     )
@@ -160,7 +167,7 @@ def _estimate(examples: DataFrame, min_evidence: float, max_entries: int, store:
 
     pairs = skew_join(counts.where(is_pair), tokens.where("differs").select("token", "differs"), ["token"], "left")
     differs = F.col("differs").isNotNull() | _differs(*map(F.col, _CLASSES), shares, min_evidence)
-    pairs = pairs.withColumns({"differs": differs, "pooled": F.col("ordinary") + F.col("toxic")})
+    pairs = pairs.withColumns({"differs": differs, "pooled": F.col("uses")})
     return KneserNey(*_bigram_level(store(pairs.withColumns(class_counts))), _continuation_level(tokens))
 
 
@@ -212,7 +219,7 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_per_class: int = 2500,
-        min_evidence: float = 15.0,
+        min_evidence: float = 12.0,
         max_entries: int = 2_000_000,
     ) -> ToxicityModel:
         """Learn from the whole texts of at most ``max_per_class`` toxic and as many ordinary documents.
