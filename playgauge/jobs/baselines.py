@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from playgauge.functions.values import zero_if_missing
 from playgauge.jobs.features import training_histories
 from playgauge.jobs.reports import write_report
 from playgauge.jobs.training import holdout_report
+from playgauge.ml.gini_tree import commonest_by_leaf, grow_leaves
 from playgauge.ml.logistic import PenalizedLogistic
 from playgauge.ml.neighbours import nearest_neighbours, vote
 from playgauge.ml.search import Search
@@ -118,11 +118,9 @@ def predict_by_svm(examples: DataFrame) -> DataFrame:
 
 def predict_by_tree(examples: DataFrame) -> DataFrame:
     """A tree of depth two; also adds each row's ``leaf``."""
-    tree = DecisionTreeClassifier(
-        labelCol=LABEL, maxDepth=2, maxBins=512, leafCol="leaf", probabilityCol="", rawPredictionCol="", seed=0
-    )
-    predictions = tree.fit(examples.where(~F.col("holdout"))).transform(examples)
-    return predictions.withColumn("leaf", F.col("leaf").cast("int"))
+    fitted = examples.where(~F.col("holdout"))
+    leaf = grow_leaves(fitted, SESSION_COUNTERS, depth=2)
+    return examples.withColumns({"leaf": leaf, "prediction": commonest_by_leaf(fitted, leaf)})
 
 
 def predict_by_neighbours(examples: DataFrame, k: int = 7) -> DataFrame:

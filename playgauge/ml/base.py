@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playgauge.operators.rows import cached
 from playgauge.sources.schemas import LABEL
@@ -57,6 +58,20 @@ def configured(stage: Params, **settings: Any):
     return stage.copy({stage.getParam(name): value for name, value in settings.items()})
 
 
+def describe(value: Any) -> Any:
+    """An estimator with its settings and inner estimators as plain JSON values, to tell whether it has changed."""
+    if isinstance(value, Params):
+        # MLlib's own defaults are left out: its default seeds differ from one Python process to the next.
+        chosen = [param.name for param in value.params if value.isSet(param) or isinstance(param, Setting)]
+        plain = {name: own for name, own in vars(value).items() if isinstance(own, Params | bool | int | float)}
+        return describe({"class": type(value).__name__, **plain, **{name: value.getOrDefault(name) for name in chosen}})
+    if isinstance(value, Mapping):
+        return {str(name): describe(own) for name, own in value.items()}
+    if isinstance(value, list | tuple):
+        return list(map(describe, value))
+    return value if isinstance(value, bool | int | float | None) else str(value)
+
+
 @contextmanager
 def for_mllib(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for an iterative MLlib fit, merging partitions too small to be worth a task per step."""
@@ -64,26 +79,23 @@ def for_mllib(rows: DataFrame) -> Iterator[DataFrame]:
         yield kept.coalesce(kept.count() // _MIN_TASK_ROWS + 1)
 
 
-class Trial(NamedTuple):
-    """One fit of a search: a numbered setting on one fold."""
-
-    setting: int
-    fold: int
-    estimator: Estimator
-
-
-class SharesWork:
-    """An estimator that can run many trials for less than the sum of their separate fits."""
+class SharesWork(Predicting):
+    """An estimator that can try many settings for less than the sum of their separate fits."""
 
     def shared_settings(self) -> Sequence[str]:
-        """The settings in which trials may differ and still be run together."""
+        """The settings in which variants may differ and still be fitted together."""
         raise NotImplementedError
 
-    def predict_trials(self, folds: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-        """Fit each trial on its fold's rows that are not ``held_out``, and predict the held-out rows.
+    def predict_variants(self, rows: DataFrame, variants: Mapping[int, Estimator]) -> Iterator[DataFrame]:
+        """Fit the numbered variants on the rows that are not ``held_out``, and predict all rows.
 
-        ``folds`` holds every fold's copy of the examples, told apart by ``fold``. The result has
-        ``setting``, ``fold``, ``held_out``, the label column and the prediction column. A regressor
-        predicts the fitted rows too, because cuts are fitted on them.
+        Whenever some variants have finished, this yields their rows: the number as ``setting``, ``held_out``,
+        the label column and the prediction column. Each table can be read until the next is asked for.
         """
         raise NotImplementedError
+
+    def _by_variant(self, rows: DataFrame, numbers: Sequence[int], predictions: Column) -> DataFrame:
+        """What ``predict_variants`` yields, from an array with one prediction for each of ``numbers``."""
+        kept, prediction = ["held_out", self.getLabelCol()], self.getPredictionCol()
+        listed = rows.select(*kept, F.posexplode_outer(predictions).alias("index", prediction))
+        return listed.select(F.lit(list(numbers))[F.col("index")].alias("setting"), *kept, prediction)

@@ -1,114 +1,80 @@
-"""A random forest of Gini trees whose settings can share one fit.
+"""MLlib's random forest, in a form in which a search over its size needs only one fit.
 
-A forest contains every forest with fewer or shallower trees, so a search over those two settings needs
-only the largest for each fold, grown in one pass per level. MLlib's forest has to be fitted once for
-each; it works with the search all the same.
+A forest contains every forest with fewer or shallower trees: its first trees, cut off at that depth.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
 
-import numpy as np
-from pyspark import RDD
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playgauge.ml.base import Setting, SharesWork, Trial
-from playgauge.ml.blocks import Blocks, single_fold
-from playgauge.ml.kernels.bins import BinnedRows, level_type
-from playgauge.ml.kernels.gini import Counts, choose_splits, count_classes, shares_by_depth
-from playgauge.ml.trees import TreeLearner, TreesModel, assemble
+from playgauge.ml.base import Setting, SharesWork, for_mllib
+from playgauge.ml.trees import TreesModel
+from playgauge.sources.folders import scratch_folder
 
+# What one task may use for the class counts of the nodes that it works on.
+_COUNTS_MEMORY_MB = 64
 
-class RandomForest(TreeLearner, SharesWork, Estimator):
-    """Classifies labels 0, 1, ... Each tree sees a bootstrap sample, each split the root of the slot count."""
+
+class RandomForest(SharesWork, Estimator):
+    """Gini trees for labels 0, 1, ... Each tree sees a bootstrap sample, each split the root of the slot count."""
 
     trees = Setting("number of trees", 100)
-    max_depth = Setting("levels of splits in a tree, at most 16", 5)
+    max_depth = Setting("levels of splits in a tree", 5)
+    seed = Setting("seed of all random choices", 0)
+
+    def _grow(self, rows: DataFrame, trees: int, max_depth: int) -> dict[tuple[int, int], list]:
+        """Fit with MLlib, and read the nodes by tree and number from the table in which it saves them."""
+        columns = {"labelCol": self.getLabelCol(), "featuresCol": self.getFeaturesCol()}
+        sizes = {"numTrees": trees, "maxDepth": max_depth, "maxMemoryInMB": _COUNTS_MEMORY_MB}
+        learner = RandomForestClassifier(featureSubsetStrategy="sqrt", seed=self.get("seed"), **sizes, **columns)
+        folder = f"{scratch_folder(rows.sparkSession, 'forest')}/model"
+        with for_mllib(rows.select(*columns.values())) as training:
+            if training.isEmpty():
+                raise ValueError("There are no rows to fit on.")
+            learner.fit(training).save(folder)
+        threshold = F.get("split.leftCategoriesOrThreshold", 0)
+        saved = rows.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        nodes = saved.select("treeID", "id", "split.featureIndex", threshold, "leftChild", "rightChild", "impurityStats")
+        return {(tree, node): rest for tree, node, *rest in zip(*nodes.toArrow().to_pydict().values(), strict=True)}
+
+    def _cut(self, nodes: Mapping[tuple[int, int], list], trees: int, max_depth: int) -> RandomForestModel:
+        def below(tree: int, node: int, depth: int) -> list:
+            slot, threshold, left, right, counts = nodes[tree, node]
+            if left < 0 or depth == max_depth:
+                total = max(sum(counts), 1)
+                return [[count / total for count in counts]]
+            return [slot, threshold, below(tree, left, depth + 1), below(tree, right, depth + 1)]
+
+        return RandomForestModel(forest=[below(tree, 0, 0) for tree in range(trees)], **self.column_settings())
 
     def _fit(self, rows: DataFrame) -> RandomForestModel:
-        with closing(_Training(single_fold(rows), self, [Trial(0, 0, self)])) as training:
-            training.run()
-            forest = [assemble(levels, training.edges[0]) for levels in training.trees(0)]
-        return RandomForestModel(forest=forest, **self.column_settings())
+        size = self.get("trees"), self.get("max_depth")
+        return self._cut(self._grow(rows, *size), *size)
 
     def shared_settings(self) -> Sequence[str]:
         return ["trees", "max_depth"]
 
-    def predict_trials(self, folds: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-        with closing(_Training(folds, self, trials)) as training:
-            training.run()
-            return training.blocks.predictions(training.predicted())
-
-
-class _Training:
-    """The largest forest of each fold, as one broadcast per level from ``(fold, tree)`` to its splits."""
-
-    def __init__(self, folds: DataFrame, learner: RandomForest, trials: Sequence[Trial]):
-        for trial in trials:
-            trial.estimator._check_limits()
-        self.blocks, self._trials, self._seed = Blocks(folds, learner), trials, learner.get("seed")
-        self._classes = int(max(fold.highest_label for fold in self.blocks.folds.values())) + 1
-        if min(fold.lowest_label for fold in self.blocks.folds.values()) < 0 or self._classes > 256:
-            raise ValueError("The labels of a forest must lie between 0 and 255.")
-        self._size = max(trial.estimator.get("trees") for trial in trials)
-        self._depth = max(trial.estimator.get("max_depth") for trial in trials)
-        self.edges = edges = learner._edges_by_fold(self.blocks)
-        trees = {trial.fold: [(trial.fold, tree) for tree in range(self._size)] for trial in trials}
-        self._units = self.blocks.deal(trees, lambda fold, rows: BinnedRows(rows, edges[fold]))
-        self._levels = []
-
-    def run(self) -> None:
-        seed, classes, levels_of = self._seed, self._classes, self._level_reader()
-
-        def count(unit: tuple) -> Iterator[tuple]:
-            trees, block = unit
-            return ((tree, count_classes(block, seed, tree[1], levels_of(tree))) for tree in trees)
-
-        def decide(merged: tuple) -> tuple:
-            return merged[0], choose_splits(merged[1], classes).tobytes()
-
-        for _ in range(self._depth):
-            chosen = self.blocks.gather(self._units.flatMap(count), Counts.plus, decide)
-            self._levels.append(self.blocks.spark.sparkContext.broadcast(chosen))
-
-    def _level_reader(self) -> Callable[[tuple[int, int]], list[np.ndarray]]:
-        """A function, fit to be sent to tasks, that gives a tree's levels as far as they have been grown."""
-        grown, kind = self._levels, level_type(self._classes)
-        return lambda tree: [np.frombuffer(level.value[tree], kind) for level in grown]
-
-    def trees(self, fold: int) -> Iterator[list[np.ndarray]]:
-        return map(self._level_reader(), ((fold, tree) for tree in range(self._size)))
-
-    def predicted(self) -> RDD:
-        size, levels_of = self._size, self._level_reader()
-        due: Mapping[tuple[int, int], list] = defaultdict(list)
-        for setting, fold, estimator in self._trials:
-            due[fold, estimator.get("trees") - 1].append((setting, estimator.get("max_depth")))
-
-        def predict(unit: tuple) -> Iterator[tuple]:
-            ((fold, _), *_), block = unit
-            held_out, votes = block.held_out, 0
-            for tree in range(size):
-                votes = votes + shares_by_depth(block, levels_of((fold, tree)))[:, held_out]
-                for setting, depth in due[fold, tree]:
-                    predicted = votes[depth - 1].argmax(axis=1).astype(float)
-                    yield setting, fold, held_out[held_out], block.labels[held_out], predicted
-
-        return self._units.filter(lambda unit: unit[0][0][1] == 0).flatMap(predict)
-
-    def close(self) -> None:
-        self._units.unpersist()
-        for level in self._levels:
-            level.destroy()
+    def predict_variants(self, rows: DataFrame, variants: Mapping[int, RandomForest]) -> Iterator[DataFrame]:
+        trees, depths = ({number: own.get(name) for number, own in variants.items()} for name in self.shared_settings())
+        nodes = self._grow(rows.where(~F.col("held_out")), max(trees.values()), max(depths.values()))
+        for depth in sorted(set(depths.values())):
+            sizes = {number: trees[number] for number in variants if depths[number] == depth}
+            model = self._cut(nodes, max(sizes.values()), depth)
+            yield self._by_variant(rows, list(sizes), model.staged_classes(rows, list(sizes.values())))
 
 
 class RandomForestModel(TreesModel):
     """Predicts the class with the largest mean share in the trees' leaves, the lowest on ties."""
 
+    def staged_classes(self, rows: DataFrame, sizes: Sequence[int]) -> Column:
+        """Each row's class by the first so many trees, for each of ``sizes``."""
+        lasts = [size - 1 for size in sizes]
+        return self._from_leaves(rows, lambda shares: shares.cumsum(axis=1)[:, lasts].argmax(axis=2))
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        winner = self._from_leaves(rows, lambda shares: shares.sum(axis=1).argmax(axis=1, keepdims=True))
-        return rows.withColumn(self.getPredictionCol(), winner[0])
+        return rows.withColumn(self.getPredictionCol(), self.staged_classes(rows, [len(self.get("forest"))])[0])

@@ -1,22 +1,11 @@
-"""A block of training rows."""
+"""Between Arrow columns of lists and NumPy matrices."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 
 
-class Rows(NamedTuple):
-    """Parallel arrays in the order of ``ids``, the hashes of the rows' keys."""
-
-    ids: np.ndarray
-    labels: np.ndarray
-    held_out: np.ndarray
-    features: np.ndarray
-
-
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as one row per list."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

@@ -1,154 +1,82 @@
-"""L2-penalized logistic regression, with strength given as the factor ``c`` on the summed log loss.
-
-MLlib's solver cannot penalize the intercept, and spends a Spark job on every step of every model. Here
-one pass over the blocks sums the gradients of all models of a search. L-BFGS is preconditioned with the
-measured curvature, so unscaled and correlated features cost few extra steps.
-"""
+"""MLlib's L2-penalized logistic regression, with its strength given as the factor ``c`` on the summed log loss."""
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Generator, Iterator, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.ml.base import Predicting, Setting, SharesWork, Trial, configured
-from playgauge.ml.blocks import BlockLearner, Blocks, map_matrix, single_fold
-from playgauge.ml.kernels.log_loss import Design, Loss
+from playgauge.ml.base import Predicting, Setting, configured, for_mllib
+from playgauge.ml.matrices import map_matrix
 from playgauge.operators.labels import class_sizes
-
-_REMEMBERED_STEPS = 30
-_STEPS_PER_CURVATURE = 30
-_MAX_HALVINGS = 30
+from playgauge.session import concurrently
 
 
-class PenalizedLogistic(BlockLearner, SharesWork, Estimator):
+class PenalizedLogistic(Predicting, Estimator):
     """Minimizes ``c`` times the summed log loss plus half the squared weights."""
 
     c = Setting("factor on the log loss; smaller means a stronger penalty", 1.0)
     one_vs_rest = Setting("fit each class against the others, instead of one multinomial model", False)
-    penalize_intercept = Setting("whether the intercepts count as weights", False)
+    penalize_intercept = Setting("whether the intercepts count as weights; only with one_vs_rest", False)
     max_iter = Setting("most L-BFGS steps", 1000)
-    tolerance = Setting("stop when a step promises less than this share of the objective", 1e-6)
+    tolerance = Setting("stop when the objective changes by less than this share", 1e-6)
 
     def fit_path(self, rows: DataFrame, values: Sequence[float]) -> list[PenalizedLogisticModel]:
-        """One model for each value of ``c``, all fitted in the same passes."""
-        trials = [Trial(index, 0, configured(self, c=value)) for index, value in enumerate(values)]
-        with closing(_Training(single_fold(rows), self, trials)) as training:
-            return training.run()
+        """One model for each value of ``c``."""
+        with for_mllib(rows.select(self.getLabelCol(), self.getFeaturesCol())) as training:
+            return concurrently(rows.sparkSession, lambda value: configured(self, c=value)._solve(training), values, 3)
 
     def _fit(self, rows: DataFrame) -> PenalizedLogisticModel:
-        return self.fit_path(rows, [self.get("c")])[0]
-
-    def shared_settings(self) -> Sequence[str]:
-        return ["c", "one_vs_rest", "penalize_intercept", "max_iter", "tolerance"]
-
-    def predict_trials(self, folds: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-        """Fit all trials in the same passes and predict their held-out rows."""
-        with closing(_Training(folds, self, trials)) as training:
-            return training.predictions(training.run())
-
-    def _solve(self, width: int, classes: Sequence[int]) -> Generator[tuple, Loss, PenalizedLogisticModel]:
-        """Yields the arguments of ``Design.log_loss``, is sent its sum over the blocks, and returns the model."""
-        c, penalized = self.get("c"), np.append(np.ones(width), self.get("penalize_intercept"))
-
-        def objective(at: np.ndarray, with_curvature: bool) -> Generator[tuple, Loss, Loss]:
-            parts, gradient, curvature = yield at, self.get("one_vs_rest"), with_curvature
-            return Loss(c * parts + (penalized * at**2).sum(axis=1) / 2, c * gradient + penalized * at, c * curvature)
-
-        weights, history = np.zeros((len(classes), width + 1)), deque(maxlen=_REMEMBERED_STEPS)
-        here = yield from objective(weights, True)
-        for step in range(self.get("max_iter")):
-            if step % _STEPS_PER_CURVATURE == 0:
-                inverse_hessian = np.linalg.inv(here.curvature + np.diag(np.maximum(penalized, 1e-9)))
-            move = -_newton_estimate(here.gradient, history, inverse_hessian)
-            if -np.vdot(here.gradient, move) <= self.get("tolerance") * here.parts.sum():
-                break
-            for _ in range(_MAX_HALVINGS):
-                there = yield from objective(weights + move, (step + 1) % _STEPS_PER_CURVATURE == 0)
-                if there.parts.sum() <= here.parts.sum() + 1e-4 * np.vdot(here.gradient, move):
-                    break
-                move = move / 2
-            else:
-                break
-            if np.vdot(move, there.gradient - here.gradient) > 0:
-                history.append((move, there.gradient - here.gradient))
-            weights, here = weights + move, there
-        return PenalizedLogisticModel(
-            classes=list(classes), weights=weights.tolist(), objectives=here.parts.tolist(), **self.column_settings()
+        return self._solve(rows)
+
+    def _solve(self, rows: DataFrame) -> PenalizedLogisticModel:
+        if self.get("penalize_intercept") and not self.get("one_vs_rest"):
+            raise ValueError("Only a model of one class against the rest can have its intercept penalized.")
+        if not (sizes := class_sizes(rows, self.getLabelCol())):
+            raise ValueError("There are no rows to fit on.")
+        # MLlib minimizes the mean loss plus regParam times the penalty: this objective divided by c n.
+        factor, label = self.get("c") * sum(sizes.values()), F.col(self.getLabelCol())
+        solver = LogisticRegression(
+            family="binomial" if self.get("one_vs_rest") else "multinomial",
+            regParam=1 / factor,
+            standardization=False,
+            fitIntercept=not self.get("penalize_intercept"),
+            maxIter=self.get("max_iter"),
+            tol=self.get("tolerance"),
         )
 
+        def fit(target: Column) -> tuple[np.ndarray, float]:
+            examples = rows.select(target.cast("double").alias("label"), F.col(self.getFeaturesCol()).alias("features"))
+            model = solver.copy().fit(examples if solver.getFitIntercept() else _with_intercept_slot(examples))
+            weights = model.coefficientMatrix.toArray()
+            if solver.getFitIntercept():
+                weights = np.column_stack([weights, np.nan_to_num(model.interceptVector.toArray())])
+            return weights, factor * model.summary.objectiveHistory[-1]
+
+        if self.get("one_vs_rest"):
+            targets = [label == group for group in sizes]
+        else:
+            targets = [F.array_position(F.lit(list(sizes)), label) - 1]
+        weights, objectives = zip(*concurrently(rows.sparkSession, fit, targets), strict=True)
+        learned = {"classes": list(sizes), "weights": np.vstack(weights).tolist(), "objectives": list(objectives)}
+        return PenalizedLogisticModel(**learned, **self.column_settings())
+
+
+def _with_intercept_slot(examples: DataFrame) -> DataFrame:
+    """Append a slot of ones, whose weight is penalized like any other.
 
-def _newton_estimate(gradient: np.ndarray, history: Sequence, inverse_hessian: np.ndarray) -> np.ndarray:
-    """The two-loop recursion of L-BFGS (Nocedal, 1980) over earlier moves and their gradient changes."""
-
-    def precondition(direction: np.ndarray) -> np.ndarray:
-        # A product this small is not worth waking the threads of the linear algebra library for.
-        return np.einsum("kd,de->ke", direction, inverse_hessian)
-
-    factors = []
-    for move, change in reversed(history):
-        factors.append(np.vdot(move, gradient) / np.vdot(move, change))
-        gradient = gradient - factors[-1] * change
-    estimate = precondition(gradient)
-    if history:
-        move, change = history[-1]
-        estimate *= np.vdot(move, change) / np.vdot(change, precondition(change))
-    for (move, change), factor in zip(history, reversed(factors), strict=True):
-        estimate += (factor - np.vdot(change, estimate) / np.vdot(move, change)) * move
-    return estimate
-
-
-class _Training:
-    """The cached blocks of models in training. A model is known by its position among the trials."""
-
-    def __init__(self, folds: DataFrame, learner: PenalizedLogistic, trials: Sequence[Trial]):
-        self._blocks, self._trials = Blocks(folds, learner, "float64"), trials
-        self._classes = list(class_sizes(folds.where(~F.col("held_out")), learner.getLabelCol()))
-        by_fold, classes = defaultdict(list), np.array(self._classes)
-        for number, trial in enumerate(trials):
-            by_fold[trial.fold].append(number)
-        self._units = self._blocks.deal(by_fold, lambda _, rows: Design.of(rows, classes))
-
-    def _losses(self, asked: dict[int, tuple]) -> dict[int, Loss]:
-        def losses(unit: tuple) -> Iterator[tuple[int, Loss]]:
-            numbers, design = unit
-            return ((number, design.log_loss(*asked[number])) for number in numbers if number in asked)
-
-        return self._blocks.gather(self._units.flatMap(losses), Loss.plus)
-
-    def run(self) -> list[PenalizedLogisticModel]:
-        of_units = self._units.flatMap(lambda unit: [(number, unit[1].fitted.shape[1] - 1) for number in unit[0]])
-        widths, models = self._blocks.gather(of_units, max), {}
-        solvers = [trial.estimator._solve(widths[number], self._classes) for number, trial in enumerate(self._trials)]
-        asked = dict(enumerate(map(next, solvers)))
-        while asked:
-            answers, asked = self._losses(asked), {}
-            for number, summed in answers.items():
-                try:
-                    asked[number] = solvers[number].send(summed)
-                except StopIteration as finished:
-                    models[number] = finished.value
-        return [models[number] for number in range(len(solvers))]
-
-    def predictions(self, models: Sequence[PenalizedLogisticModel]) -> DataFrame:
-        names, classes = [trial[:2] for trial in self._trials], np.array(self._classes, float)
-        weights = [np.array(model.get("weights")) for model in models]
-
-        def predict(unit: tuple[Sequence[int], Design]) -> Iterator[tuple]:
-            numbers, design = unit
-            for number in numbers:
-                predicted = classes[(design.held_out @ weights[number].T).argmax(axis=1)]
-                yield *names[number], np.ones(len(predicted), bool), design.held_out_labels, predicted
-
-        return self._blocks.predictions(self._units.flatMap(predict))
-
-    def close(self) -> None:
-        self._units.unpersist()
+    MLlib ignores a constant slot, so each row is joined by its mirror image: negated, with the opposite
+    label. That has the same loss under any weights, and leaves the mean loss as it is.
+    """
+    values, label = F.array_append(vector_to_array(F.col("features")), 1.0), F.col("label")
+    pairs = [(label, values), (1 - label, F.transform(values, lambda value: -value))]
+    both = [F.struct(own.alias("label"), array_to_vector(point).alias("features")) for own, point in pairs]
+    return examples.select(F.inline(F.array(*both)))
 
 
 class PenalizedLogisticModel(Predicting, Model):
@@ -156,7 +84,7 @@ class PenalizedLogisticModel(Predicting, Model):
 
     classes = Setting("the classes seen in fitting, ascending")
     weights = Setting("for each class its weights, with the intercept last")
-    objectives = Setting("each class's part of the minimized objective")
+    objectives = Setting("the minimized objective: of each class against the rest, or of the one model")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         weights, classes = np.array(self.get("weights")), np.array(self.get("classes"))

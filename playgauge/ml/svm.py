@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.ml.base import Predicting, Setting, for_mllib
-from playgauge.ml.blocks import map_matrix
+from playgauge.ml.matrices import map_matrix
 from playgauge.operators.labels import class_sizes
 from playgauge.session import concurrently
 

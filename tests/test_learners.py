@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.metrics import MAE, MSE
 from playgauge.jobs.training import validation_curve
-from playgauge.ml import blocks
+from playgauge.ml import network
 from playgauge.ml.kernels import layers
 from playgauge.ml.logistic import PenalizedLogistic
 from playgauge.ml.network import NeuralRegressor
@@ -20,7 +20,7 @@ from tests.support import examples_from, in_order, kappa_of
 
 def test_network_gradients_match_finite_differences():
     random, sizes = np.random.default_rng(0), [3, 5, 4, 1]
-    recipe = layers.Recipe(sizes[1:-1], 0.0, 0.1, 0.01, 0.02, 1, 8, 0, 0.0)
+    recipe = layers.Recipe(sizes[1:-1], 0.0, 0.1, 0.01, 0.02, 0, 0.0)
     features, labels = random.normal(size=(8, 3)), random.normal(size=8)
     weights = random.normal(size=len(layers.initial_weights(sizes, recipe)))
 
@@ -36,10 +36,10 @@ def test_network_gradients_match_finite_differences():
     np.testing.assert_allclose(gradient, expected, atol=1e-5)
 
 
-def test_the_network_learns_across_blocks_and_its_curve_ends_at_its_scores(planted):
+def test_the_network_learns_across_shards_and_its_curve_ends_at_its_scores(planted):
     _, labels, rows = planted
     rows = rows.withColumn("holdout", F.col("row") < 150)
-    learner = NeuralRegressor(hidden_units=[16, 8], learning_rate=0.01, epochs=8, batch_rows=8, block_rows=160)
+    learner = NeuralRegressor(hidden_units=[16, 8], learning_rate=0.01, epochs=8, batch_rows=8)
     model = learner.fit_epochs(rows.where("NOT holdout"))
     errors = in_order(model.transform(rows), "prediction") - labels
     curve = validation_curve(model, rows, "epoch", [MSE, MAE]).orderBy("epoch").collect()
@@ -48,6 +48,25 @@ def test_the_network_learns_across_blocks_and_its_curve_ends_at_its_scores(plant
     assert curve[-1]["holdout_mse"] < 0.4 * labels.var() and curve[-1]["train_mse"] < curve[0]["train_mse"]
 
 
+def test_steps_grow_with_the_rows_and_weights_follow_only_the_fitted_ones(planted, monkeypatch):
+    rows, learner = planted[2], NeuralRegressor(hidden_units=[4], epochs=1, batch_rows=10, local_steps=20)
+    train_round, rounds = network._train_round, []
+
+    def noting(part, *rest):
+        rounds.append((part.count(), part.select("shard").distinct().count(), rest[-1]))
+        return train_round(part, *rest)
+
+    monkeypatch.setattr(network, "_train_round", noting)
+    learner.fit(rows)
+    assert [own[1:] for own in rounds] == [(4, range(start, start + 20)) for start in (1, 21, 41)]
+    assert sum(own[0] for own in rounds) == 600
+
+    alone = learner.fit(rows.where("row < 200").repartition(7)).transform(rows)
+    assert rounds[3:] == [(200, 4, range(1, 21))]
+    together = next(learner.predict_variants(rows.withColumn("held_out", F.col("row") >= 200), {0: learner}))
+    np.testing.assert_allclose(*[sorted(own.select("prediction").collect()) for own in (alone, together)])
+
+
 def test_one_against_the_rest_matches_newtons_method_on_unscaled_features(spark, planted):
     features, labels = planted[0][:, :4] * [1, 1e4, 0.1, 30] + [0, 0, 0, 500], planted[1]
     learner = PenalizedLogistic(one_vs_rest=True, penalize_intercept=True, tolerance=1e-13)
@@ -64,10 +83,9 @@ def test_one_against_the_rest_matches_newtons_method_on_unscaled_features(spark,
             assert np.linalg.norm(model.get("weights")[group] - weights) < 1e-3 * np.linalg.norm(weights)
 
 
-def test_the_multinomial_fit_over_many_blocks_is_stationary(planted, monkeypatch):
+def test_the_multinomial_fit_is_stationary(planted):
     features, labels, rows = planted
-    monkeypatch.setattr(blocks, "_MERGE_FAN_IN", 2)
-    model = PenalizedLogistic(c=0.01, tolerance=1e-10, block_rows=150).fit(rows)
+    model = PenalizedLogistic(c=0.01, tolerance=1e-10).fit(rows)
     weights, inputs = np.array(model.get("weights")), np.column_stack([features, np.ones(len(labels))])
     chances = np.exp(inputs @ weights.T)
     errors = chances / chances.sum(axis=1, keepdims=True) - np.eye(4)[labels]

@@ -2,15 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from playgauge.ml import boosting
-from playgauge.ml.base import Trial, configured
+from playgauge.ml.base import configured
 from playgauge.ml.boosting import BoostedTrees, BoostedTreesModel
 from playgauge.ml.forest import RandomForest
-from playgauge.ml.kernels import gini
-from playgauge.ml.kernels.bins import BinnedRows, find_edges
-from playgauge.ml.kernels.rows import Rows
+from playgauge.ml.gini_tree import commonest_by_leaf, grow_leaves
+from playgauge.ml.thresholds import choose_thresholds
 from tests.support import examples_from, in_order
 
 
@@ -34,17 +35,18 @@ def greedy_tree(features, residuals, depth, l1, l2):
     return values
 
 
-def test_strictly_greedy_boosting_over_many_blocks_matches_brute_force(planted):
+@pytest.mark.parametrize("placing", [{}, {"block_rows": 100, "subtree_rows": 0}, {"subtree_rows": 200}])
+def test_boosting_matches_brute_force_wherever_the_work_is_done(planted, placing):
     features, labels, rows = planted
     settings = {"trees": 3, "max_depth": 3, "learning_rate": 0.5, "row_share": 1.0, "feature_share": 1.0, "l1": 2.0}
-    model = BoostedTrees(**settings, overlap_trees=False, block_rows=200).fit(rows)
+    model = BoostedTrees(**settings, **placing).fit(rows)
     scores = np.full(len(labels), labels.mean())
     for _ in range(3):
         scores += 0.5 * greedy_tree(features, labels - scores, 3, 2.0, 1.0)
     np.testing.assert_allclose(in_order(model.transform(rows), "prediction"), scores, atol=1e-5)
 
 
-def test_overlapping_trees_still_get_exact_leaf_values(planted, tmp_path):
+def test_saved_trees_have_exact_leaf_values_and_their_own_slots(planted, tmp_path):
     features, labels, rows = planted
     BoostedTrees(trees=12, max_depth=4, learning_rate=0.3, row_share=1.0, l1=1.0).fit(rows).save(f"{tmp_path}/model")
     model = BoostedTreesModel.load(f"{tmp_path}/model")
@@ -69,32 +71,51 @@ def test_overlapping_trees_still_get_exact_leaf_values(planted, tmp_path):
 def test_trees_depend_neither_on_blocks_nor_on_lost_caches(spark, planted, monkeypatch):
     rows, learner = planted[2], BoostedTrees(trees=14, max_depth=3, l1=0.5)
     expected = learner.fit(rows).get("forest")
-    run, cached_before = boosting._Training.run, set(spark.sparkContext._jsc.getPersistentRDDs())
+    make_pass, cached_before = boosting._Training._pass, set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def lose_cache_after_pass(training, trees):
+        grown = make_pass(training, trees)
+        if len(training.forests[0]) in (5, 11):
+            training._state.unpersist(blocking=True)
+        return grown
+
+    monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 2)
+    monkeypatch.setattr(boosting._Training, "_pass", lose_cache_after_pass)
+    assert configured(learner, block_rows=150, subtree_rows=300).fit(rows.repartition(5)).get("forest") == expected
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
-    def run_and_lose_caches(training):
-        for step, chosen in enumerate(run(training)):
-            if step in (7, 13):
-                training._state.unpersist(blocking=True)
-            yield chosen
 
-    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 12)
-    monkeypatch.setattr(boosting._Training, "run", run_and_lose_caches)
-    assert configured(learner, block_rows=150).fit(rows.repartition(5)).get("forest") == expected
-    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+def predicted_together(learner, rows, sizes):
+    variants = {key: configured(learner, trees=trees, max_depth=depth) for key, (trees, depth) in enumerate(sizes)}
+    found = [row for table in learner.predict_variants(rows, variants) for row in table.where("held_out").collect()]
+    return [sorted(row[2:] for row in found if row["setting"] == key) for key in variants]
+
+
+def predicted_alone(learner, rows):
+    model = learner.fit(rows.where("NOT held_out").coalesce(1))
+    return sorted(model.transform(rows.where("held_out")).select("accuracy_group", "prediction").collect())
+
+
+def test_boosted_variants_run_together_predict_like_separate_fits(planted):
+    rows, sizes = planted[2].withColumn("held_out", F.col("row") < 150), [(6, 3), (4, 3), (6, 2)]
+    alone = [predicted_alone(BoostedTrees(l1=0.5, trees=trees, max_depth=depth), rows) for trees, depth in sizes[1:]]
+    np.testing.assert_allclose(predicted_together(BoostedTrees(l1=0.5), rows, sizes)[1:], alone)
 
 
-@pytest.mark.parametrize("learner", [BoostedTrees(l1=0.5, block_rows=400), RandomForest(block_rows=400)])
-def test_trials_run_together_predict_like_separate_fits(planted, learner):
-    rows = planted[2].withColumns({"fold": F.lit(4), "held_out": F.col("row") < 150})
-    variants = [configured(learner, trees=trees, max_depth=depth) for trees, depth in [(6, 3), (4, 3), (6, 2)]]
-    together = learner.predict_trials(rows, [Trial(index, 4, each) for index, each in enumerate(variants)])
-    for index in (1, 2):
-        alone = variants[index].fit(rows.where("NOT held_out")).transform(rows)
-        found, expected = (
-            sorted(each.where("held_out").select("accuracy_group", "prediction").collect())
-            for each in (together.where(f"setting = {index}"), alone)
-        )
-        np.testing.assert_allclose(found, expected)
+def test_the_largest_forest_of_a_search_is_mllibs_own_and_the_smallest_a_stump(planted):
+    rows = planted[2].withColumn("held_out", F.col("row") < 150)
+    largest, stump = predicted_together(RandomForest(), rows, [(9, 4), (1, 1)])
+    plain = RandomForestClassifier(labelCol="accuracy_group", numTrees=9, maxDepth=4, seed=0)
+    assert largest == predicted_alone(plain, rows) and len({predicted for _, predicted in stump}) <= 2
+
+
+def test_a_slot_that_only_ten_of_100_000_rows_use_is_split_on(spark):
+    rare = (F.col("id") % 10_000 == 77).cast("int")
+    point = array_to_vector(F.array(F.hash("id") % 1000, rare).cast("array<double>"))
+    rows = spark.range(100_000).withColumns({"features": point, "accuracy_group": 3 * rare})
+    (tree,) = BoostedTrees(trees=1, max_depth=1, feature_share=1.0, key_cols=["id"]).fit(rows).get("forest")
+    assert tree[:2] == [1, 0.5]
 
 
 @pytest.mark.parametrize("learner", [BoostedTrees(trees=3, max_depth=2), RandomForest(trees=9, max_depth=2)])
@@ -105,31 +126,36 @@ def test_a_single_row_predicts_its_label_and_no_row_is_an_error(spark, learner):
         learner.fit(rows.limit(0))
 
 
-def test_the_forest_learns_and_does_not_depend_on_blocks(planted):
+def test_the_forest_learns_and_is_repeatable(planted):
     _, labels, rows = planted
     fitted, learner = rows.where("row >= 150"), RandomForest(trees=60, max_depth=6)
     model = learner.fit(fitted)
     assert (in_order(model.transform(rows), "prediction") == labels)[:150].mean() > 0.6
-    assert configured(learner, block_rows=200).fit(fitted).get("forest") == model.get("forest")
+    assert learner.fit(fitted).get("forest") == model.get("forest")
+
+
+def test_the_small_tree_picks_the_split_of_least_gini_impurity(planted):
+    features, labels, rows = planted
+    rows = rows.withColumns({name: F.col("point")[slot] for slot, name in enumerate("abc")})
 
+    def impurity(side):
+        return side.sum() * (1 - ((np.bincount(labels[side]) / side.sum()) ** 2).sum())
 
-def test_the_forest_picks_the_split_of_least_gini_impurity(planted, monkeypatch):
-    features, labels = planted[0][:, :1], planted[1]
-    monkeypatch.setattr(gini, "_POISSON_STEPS", np.array([-1.0]))
-    rows = Rows(np.arange(600, dtype=np.uint64), labels, np.zeros(600, bool), features)
-    block = BinnedRows(rows, find_edges(features, 64))
-    (root,) = gini.choose_splits(gini.count_classes(block, 0, 0, []), 4)
+    splits = [column <= value for column in features.T[:3] for value in np.unique(column)[:-1]]
+    left = min(splits, key=lambda split: impurity(split) + impurity(~split))
+    assert (in_order(rows.withColumn("leaf", grow_leaves(rows, "abc", depth=1)), "leaf") == ~left).all()
 
-    def shares(side):
-        return np.bincount(labels[side], minlength=4) / side.sum()
 
-    splits = [features[:, 0] <= value for value in np.unique(features)[:-1]]
-    left = min(splits, key=lambda split: sum(side.sum() * (1 - (shares(side) ** 2).sum()) for side in (split, ~split)))
-    assert ((block.bins[0] < root["bin"]) == left).all()
-    np.testing.assert_allclose([root["left"], root["right"]], [shares(left), shares(~left)], rtol=1e-6)
+def test_the_small_tree_splits_although_one_class_leads_on_both_sides(spark):
+    rows = spark.range(4000).selectExpr("id div 2000 AS x", "0 AS y", "IF(id >= 2000 AND id % 5 < 2, 0, 3) AS accuracy_group")
+    leaf = grow_leaves(rows, ["y", "x"], depth=2)
+    halves = rows.groupBy(F.floor(leaf / 2), commonest_by_leaf(rows, leaf)).count().collect()
+    assert sorted(halves) == [(0, 3, 2000), (1, 3, 2000)]
 
 
-def test_edges_keep_the_zeros_apart_and_spread_over_the_rest():
-    values = np.append(np.zeros(9000), np.arange(1, 1001))[:, None]
-    (edges,) = find_edges(values, 11)
-    assert edges[0] == 0.5 and len(edges) == 10 and np.ptp(np.diff(edges)) <= 1
+@pytest.mark.parametrize("commonest", [0, 400, 1000])
+def test_thresholds_keep_the_commonest_value_apart_and_spread_over_the_rest(commonest):
+    values = np.arange(1001.0)
+    found = choose_thresholds(values, values, np.where(values == commonest, 9000, 1), 11)
+    around = np.abs(found - commonest) < 1
+    assert len(found) == 10 and around.sum() == 1 + (commonest == 400) and np.ptp(np.diff(found[~around])) <= 1
