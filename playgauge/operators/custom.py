@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.values import column
-from playgauge.operators.slicing import MAX_SLICE_ROWS, SLICE, Slicing
+from playgauge.operators.slicing import SLICE, Slicing
 from playgauge.session import ship_package
 from playgauge.sources.schemas import TIME_ORDER
 
@@ -23,9 +23,19 @@ HistoryFunction = Callable[[str, pd.DataFrame], Mapping[str, Any]]
 _RECORDS_PER_BATCH = 10_000
 
 
+@dataclass(frozen=True)
+class BatchedHistoryFunction:
+    """A history function that reads its whole history as a series of frames, so that memory stays bounded."""
+
+    read: Callable[[str, Iterator[pd.DataFrame]], Mapping[str, Any]]
+
+    def __call__(self, installation: str, history: pd.DataFrame) -> Mapping[str, Any]:
+        return self.read(installation, iter([history]))
+
+
 @dataclass(frozen=True)
 class PiecewiseHistoryFunction:
-    """A history function in two steps, which lets it cover a history of any length.
+    """A history function in two steps, which lets many tasks share the work on one long history.
 
     ``condense`` reduces a run of consecutive events to something small. ``finish`` gets the installation's
     id and the condensed pieces of its whole history in time order, and returns the record.
@@ -43,49 +53,54 @@ def apply_to_histories(
 ) -> DataFrame:
     """One row per installation: ``function(id, events in time order)``, declared by the DDL ``columns``.
 
-    A history of much more than ``slice_rows`` events is never loaded into one task. A
-    :class:`PiecewiseHistoryFunction` condenses its slices in parallel; for any other function such a
-    history is an error, raised before work begins.
+    Every function sees every history whole, however long. A plain one gets it as one frame, which must fit
+    a task's memory. A :class:`BatchedHistoryFunction` gets it frame by frame. For a
+    :class:`PiecewiseHistoryFunction`, slices of about ``slice_rows`` events are condensed in parallel, and the
+    pieces then stream past ``finish``; that is the form to use where one installation has much of the log.
     """
-    piecewise = isinstance(function, PiecewiseHistoryFunction)
-    slicing = Slicing(events, slice_rows=slice_rows or (None if piecewise else MAX_SLICE_ROWS))
-    if slicing.is_split and not piecewise:
-        raise ValueError("A history is too long for one task: use a PiecewiseHistoryFunction or raise slice_rows.")
     ship_package(events.sparkSession)
-    schema = f"installation_id string, {columns}"
-
-    def summarize(installation: str, _slice: int, history: pd.DataFrame) -> Mapping[str, Any]:
-        return {"installation_id": installation, **function(installation, history)}
-
-    def condense(installation: str, number: int, rows: pd.DataFrame) -> Mapping[str, Any]:
-        return {"installation_id": installation, SLICE: number, "piece": pickle.dumps(function.condense(rows))}
-
-    def finish(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        ordered = map(pickle.loads, pieces.sort_values(SLICE)["piece"])
-        return pd.DataFrame([{"installation_id": key[0], **function.finish(key[0], ordered)}])
-
-    sliced = slicing.assign(events)
-    ordinary = _map_slices(sliced.where(F.col(SLICE) == 0), summarize, schema)
-    if not slicing.is_split:
-        return ordinary
-    pieces = _map_slices(sliced.where(F.col(SLICE) > 0), condense, f"installation_id string, {SLICE} int, piece binary")
-    return ordinary.unionByName(pieces.groupBy("installation_id").applyInPandas(finish, schema))
-
-
-def _map_slices(sliced: DataFrame, function: Callable[[str, int, pd.DataFrame], Mapping], schema: str) -> DataFrame:
-    """One record per slice. Spark sorts, and many short histories share one Arrow batch."""
-    key = ["installation_id", SLICE]
+    key, schema = ["installation_id"], f"installation_id string, {columns}"
+
+    def summarize(name: tuple, frames: Iterator[pd.DataFrame]) -> Mapping[str, Any]:
+        if isinstance(function, BatchedHistoryFunction):
+            return function.read(name[0], frames)
+        return function(name[0], pd.concat(frames, ignore_index=True))
+
+    def condense(_name: tuple, frames: Iterator[pd.DataFrame]) -> Mapping[str, Any]:
+        return {"piece": pickle.dumps(function.condense(pd.concat(frames, ignore_index=True).drop(columns=SLICE)))}
+
+    def finish(name: tuple, frames: Iterator[pd.DataFrame]) -> Mapping[str, Any]:
+        return function.finish(name[0], (pickle.loads(piece) for frame in frames for piece in frame["piece"]))
+
+    slicing = Slicing(events, slice_rows=slice_rows) if isinstance(function, PiecewiseHistoryFunction) else None
+    if not (slicing and slicing.is_split):
+        return _map_groups(events, key, TIME_ORDER, summarize, schema)
+    sliced, is_whole = slicing.assign(events), F.col(SLICE) == 0
+    ordinary = _map_groups(sliced.where(is_whole).drop(SLICE), key, TIME_ORDER, summarize, schema)
+    piece_schema = f"installation_id string, {SLICE} int, piece binary"
+    pieces = _map_groups(sliced.where(~is_whole), [*key, SLICE], TIME_ORDER, condense, piece_schema)
+    return ordinary.unionByName(_map_groups(pieces, key, [SLICE], finish, schema))
+
+
+def _map_groups(
+    rows: DataFrame,
+    key: list[str],
+    order: list[str],
+    function: Callable[[tuple, Iterator[pd.DataFrame]], Mapping],
+    schema: str,
+) -> DataFrame:
+    """One record per key, from a stream of its ordered rows. Spark sorts, and many small groups share a batch."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fragments = (each for rows in batches for each in rows.groupby([key[0], rows.pop(SLICE)], sort=False))
+        fragments = (each for batch in batches for each in batch.groupby(key, sort=False))
         records = (
-            function(*name, pd.concat([rows for _, rows in same], ignore_index=True))
+            {**dict(zip(key, name, strict=True)), **function(name, map(itemgetter(1), same))}
             for name, same in groupby(fragments, itemgetter(0))
         )
         while some := list(islice(records, _RECORDS_PER_BATCH)):
             yield pd.DataFrame(some)
 
-    return sliced.repartition(*key).sortWithinPartitions(*key, *TIME_ORDER).mapInPandas(run, schema)
+    return rows.repartition(*key).sortWithinPartitions(*key, *order).mapInPandas(run, schema)
 
 
 def apply_to_values(rows: DataFrame, function: Callable[[Column], Column], outputs: Mapping[str, str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.features import COUNTS
 from playgauge.jobs.features import training_anchors
 from playgauge.operators import timeline
-from playgauge.operators.custom import apply_to_histories
+from playgauge.operators.custom import BatchedHistoryFunction, apply_to_histories
 from playgauge.operators.history import Histories
 from playgauge.operators.rhythm import RHYTHM_COLUMNS, play_rhythm
 from playgauge.operators.rows import skew_join
@@ -100,7 +100,7 @@ def test_a_piecewise_history_function_sees_a_sliced_history_whole(awkward):
     assert_same_rows(found, run_sql(features.CUSTOM_HISTORY_FEATURE_SQL, awkward.folder).drop(["log_event_rows"]))
 
 
-def test_a_plain_history_function_gets_ordered_rows_and_refuses_oversized_histories(awkward):
+def test_a_plain_history_function_gets_ordered_rows(awkward):
     def ends(installation, history):
         return {"echo": installation, "last_seq": history["seq"].iloc[-1]}
 
@@ -108,8 +108,17 @@ def test_a_plain_history_function_gets_ordered_rows_and_refuses_oversized_histor
     last_seq = F.max_by("seq", F.struct(*TIME_ORDER)).alias("last_seq")
     expected = log.groupBy("installation_id", F.col("installation_id").alias("echo")).agg(last_seq)
     assert_same_rows(apply_to_histories(log, ends, columns), expected)
-    with pytest.raises(ValueError, match="too long for one task"):
-        apply_to_histories(log, ends, columns, slice_rows=50)
+
+
+def test_a_history_of_one_and_a_half_million_events_is_seen_whole_at_once_or_in_bounded_frames(spark):
+    def in_frames(_installation, frames):
+        runs = [(len(frame), frame["seq"].iloc[0]) for frame in frames]
+        return {"rows": sum(size for size, _ in runs), "largest": max(runs)[0], "ordered": runs == sorted(runs, key=lambda run: run[1])}
+
+    log = spark.range(1_500_000).selectExpr("-id AS seq", "'cloned' AS installation_id", "TIMESTAMP_NTZ '2024-01-01' AS client_time")
+    columns, batched = "rows bigint, largest bigint, ordered boolean", BatchedHistoryFunction(in_frames)
+    assert apply_to_histories(log, batched.__call__, columns).collect() == [("cloned", 1_500_000, 1_500_000, True)]
+    assert apply_to_histories(log, batched, columns).collect() == [("cloned", 1_500_000, 10_000, True)]
 
 
 def test_a_hot_key_is_spread_after_a_shuffled_join_on_it(spark):
