@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.features import SCALAR_FEATURES
-from playgauge.operators.anchors import find_anchors
-from playgauge.operators.history import Histories
+from playgauge.operators.anchors import find_anchors, start_markers
+from playgauge.operators.resuming import DAILY_KEY, DAILY_SCHEMA, resume_totals
 from playgauge.operators.rows import skew_join
+from playgauge.session import concurrently
+from playgauge.sources.folders import scratch_tables
 from playgauge.sources.ledger import Ledger
 from playgauge.sources.schemas import EXAMPLE_KEY, LABEL
 from playgauge.sources.tables import Tables
 
+_INSTALLATION = ["installation_id"]
+
 
 class RefreshedFeatures:
-    """A stored feature table, together with the events and labels that it was built from."""
+    """A stored feature table, with the events and labels that it was built from and their daily summaries."""
 
     def __init__(self, output: str, rules: DataFrame, catalog: DataFrame):
         self._ledger = Ledger(rules.sparkSession, output)
@@ -29,23 +33,39 @@ class RefreshedFeatures:
     def table(self) -> DataFrame:
         return self._ledger.upserted("features", EXAMPLE_KEY)
 
-    def apply(self, batch: str, events: DataFrame, labels: DataFrame) -> None:
+    def apply(self, batch: str, events: DataFrame, labels: DataFrame, slice_rows: int | None = None) -> None:
         """Take in a named batch, unless it has been applied before, and recompute whom it touches.
 
-        A late event may belong anywhere in a history, so a touched installation is rebuilt from all that
-        is stored for it. Anchors can move but never vanish, so rows are only ever added or replaced.
+        A late event may belong anywhere in a history. So a touched installation is resumed from the first day
+        that the batch changes: earlier days are read as summaries, and earlier examples are left as they are.
+        Anchors can move but never vanish, so rows are only ever added or replaced.
         """
         if batch in self.applied_batches():
             return
-        with self._ledger.commit(batch) as entry:
-            new_events, all_events = entry.append("events", events.drop("event_data"))
-            new_labels, all_labels = entry.append("labels", labels)
-            installations = new_events.select("installation_id").union(new_labels.select("installation_id"))
-            touched = entry.write("touched", installations.distinct())
-            history = skew_join(all_events, touched, ["installation_id"], "left_semi")
-            labelled = skew_join(all_labels, touched, ["installation_id"], "left_semi")
-            features = Histories(history, find_anchors(history, labelled, self._rules)).totals(self._catalog)
-            entry.upsert("features", features.select(*EXAMPLE_KEY, LABEL, *SCALAR_FEATURES), EXAMPLE_KEY)
+        spark, day = events.sparkSession, F.col("client_time").cast("date").alias("day")
+        with self._ledger.commit(batch) as entry, scratch_tables(spark) as store:
+            arrivals = events.select(*_INSTALLATION, day).unionByName(labels.select(*_INSTALLATION), True)
+            touched = store(_first_days(arrivals))
+            state = entry.touching(touched)
+            new_events, all_events = state.append("events", events.select("*", day).drop("event_data"))
+            additions = [("markers", start_markers(new_events, self._rules)), ("labels", labels)]
+            markers, all_labels = concurrently(spark, lambda pair: _of(touched, state.append(*pair)[1]), additions)
+            anchors = store(find_anchors(markers, all_labels, self._rules).select("*", day))
+
+            newly_labelled = anchors.join(labels, EXAMPLE_KEY, "left_semi").select(*_INSTALLATION, "day")
+            changed_from = _first_days(touched.unionByName(newly_labelled)).dropna()
+            daily = state.upserted_before(spark, "daily", DAILY_SCHEMA, DAILY_KEY)
+            totals, summaries = resume_totals(all_events, daily, anchors, changed_from, self._catalog, store, slice_rows)
+            state.upsert("daily", summaries, DAILY_KEY)
+            entry.upsert("features", totals.select(*EXAMPLE_KEY, LABEL, *SCALAR_FEATURES), EXAMPLE_KEY)
+
+
+def _first_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_INSTALLATION).agg(F.min("day").alias("day"))
+
+
+def _of(installations: DataFrame, rows: DataFrame) -> DataFrame:
+    return skew_join(rows, installations, _INSTALLATION, "left_semi")
 
 
 def split_by_seq(rows: DataFrame, batches: int) -> list[DataFrame]:

@@ -15,6 +15,12 @@ def flag_markers(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return rows.join(markers.distinct(), "event_id", "left").fillna({"is_marker": False})
 
 
+def start_markers(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """The events that open an assessment, with just the columns that :func:`locate_labels` needs."""
+    markers = events.join(rules, events["event_id"] == rules["start_event_id"], "left_semi")
+    return markers.select(*SESSION_KEY, *TIME_ORDER, "event_id")
+
+
 def locate_labels(events: DataFrame, labels: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct label with its outcome and the ``client_time`` and ``seq`` of its anchor, if any.
 
@@ -23,7 +29,7 @@ def locate_labels(events: DataFrame, labels: DataFrame, rules: DataFrame) -> Dat
     """
     # A session has at most one entry per rule here, however many events it holds.
     starts = (
-        events.join(rules, events["event_id"] == rules["start_event_id"], "left_semi")
+        start_markers(events, rules)
         .groupBy(*SESSION_KEY, "event_id")
         .agg(F.max(F.struct(*TIME_ORDER, "event_id")).alias("start"))
         .groupBy(*SESSION_KEY)

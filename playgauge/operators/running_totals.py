@@ -15,7 +15,7 @@ from playgauge.operators.slicing import SLICE, Running, Slicing
 from playgauge.operators.timeline import with_clip_length
 
 _VISIT_KEY = [*SEGMENT_KEY, SLICE, "game_session", "title", "media_type", "world"]
-_EVENT_SUMS = ["num_unique_days", "elapsed_days", "clips", *VIEW_SUMS]
+EVENT_SUMS = ["num_unique_days", "elapsed_days", "clips", *VIEW_SUMS]
 
 
 def segment_visits(segments: Segments, catalog: DataFrame | None, detail: Sequence[str] = ()) -> DataFrame:
@@ -52,10 +52,11 @@ def segment_visits(segments: Segments, catalog: DataFrame | None, detail: Sequen
     )
 
 
-def running_totals(visits: DataFrame, slicing: Slicing) -> DataFrame:
+def running_totals(visits: DataFrame, slicing: Slicing, opening: DataFrame | None = None) -> DataFrame:
     """The scalar features at the end of each segment.
 
     A sum of session maxima is the running sum of the rises in each session's own running maximum.
+    ``opening`` has totals to start from, in the form of one more segment per installation.
     """
     session_so_far = {
         "session_type": Running("first", F.col("media_type")),
@@ -69,14 +70,14 @@ def running_totals(visits: DataFrame, slicing: Slicing) -> DataFrame:
         .agg(
             F.min("first_place").alias("first_place"),
             *[F.max(name).alias(name) for name in ("last_place", "event_count", "game_time")],
-            *sums(["rows", *_EVENT_SUMS]),
+            *sums(["rows", *EVENT_SUMS]),
         )
     )
     visits = slicing.running(visits, session_so_far, ["first_place"], within=["game_session"])
     terms = {
         **session_terms(F.col("session_type"), _rise("event_count"), _rise("game_time")),
         "unique_game_sessions": F.col("earlier_rows").isNull().cast("int"),
-        **{name: F.col(name) for name in _EVENT_SUMS},
+        **{name: F.col(name) for name in EVENT_SUMS},
     }
     assessment_place = F.when(is_assessment_title(F.col("title")), F.col("last_place"))
     segments = visits.groupBy(*SEGMENT_KEY, SLICE).agg(
@@ -84,6 +85,8 @@ def running_totals(visits: DataFrame, slicing: Slicing) -> DataFrame:
         F.max_by(F.struct("world"), "last_place").alias("latest"),
         F.max_by("title", assessment_place).alias("last_assessment"),
     )
+    if opening is not None:
+        segments = segments.unionByName(opening, allowMissingColumns=True)
     history_so_far = {
         **{name: Running("sum", F.col(name)) for name in terms},
         **{name: Running("last", F.col(name)) for name in ("latest", "last_assessment")},

@@ -9,11 +9,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playgauge.operators.rows import first_rows
 from playgauge.sources.folders import list_names, write_and_read, write_bytes
@@ -22,6 +23,12 @@ _MARKERS = "_committed"
 _VERSION = "_version"
 _MERGED = ".merged"
 _MERGE_EVERY = 16
+_BUCKET = "installation_bucket"
+_BUCKETS = 16
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("installation_id"), F.lit(_BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -30,6 +37,14 @@ class Entry:
 
     folder: str
     earlier: tuple[str, ...]
+    buckets: frozenset[int] | None = None
+
+    def touching(self, rows: DataFrame) -> Entry:
+        """This entry for state that is stored by installation.
+
+        Its tables are written in buckets of installations, and read only in the buckets of those in ``rows``.
+        """
+        return replace(self, buckets=frozenset(bucket for (bucket,) in rows.select(_bucket()).distinct().collect()))
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write this entry's part of a table and return that part."""
@@ -43,17 +58,43 @@ class Entry:
         Now and then recent parts are also written out as one, passed through ``compact``, so that a stream
         of any age has few folders to read.
         """
-        added, read = self.write(table, rows), rows.sparkSession.read.schema(rows.schema).parquet
-        if (span := _merged_span(len(self.earlier) + 1)) > 1:
-            recent = read(*_parts(self.earlier[1 - span :], table)).unionByName(added)
-            self.write(table + _MERGED, compact(recent) if compact else recent)
-        return added, read(*_parts([*self.earlier, self.folder], table))
+        added = self._add(table, rows, compact)
+        return _read(rows.sparkSession, [added], rows.schema), self._whole(table, rows)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append rows that replace earlier rows with the same keys; return the table as it now stands."""
-        newest = partial(_newest, keys=keys)
-        _, versions = self.append(table, rows.withColumn(_VERSION, F.lit(len(self.earlier))), newest)
-        return newest(versions).drop(_VERSION)
+    def _add(self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None) -> str:
+        added = self._write_part(table, rows)
+        if (span := _merged_span(len(self.earlier) + 1)) > 1:
+            recent = _read(rows.sparkSession, [*_parts(self.earlier[1 - span :], table), added], rows.schema)
+            self._write_part(table + _MERGED, compact(recent) if compact else recent)
+        return added
+
+    def _whole(self, table: str, like: DataFrame) -> DataFrame:
+        return _read(like.sparkSession, list(_parts([*self.earlier, self.folder], table)), like.schema, self.buckets)
+
+    def _write_part(self, table: str, rows: DataFrame) -> str:
+        path = f"{self.folder}/{table}"
+        if self.buckets is None:
+            rows.write.parquet(path)
+        else:
+            # Rebalancing splits a crowded bucket over tasks. The order lets readers skip days and installations.
+            order = [_BUCKET, *[name for name in ("day", "installation_id") if name in rows.columns]]
+            gathered = rows.withColumn(_BUCKET, _bucket()).hint("rebalance", _BUCKET)
+            gathered.sortWithinPartitions(*order).write.partitionBy(_BUCKET).parquet(path)
+        return path
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append rows that replace earlier rows with the same keys."""
+        self._add(table, rows.withColumn(_VERSION, F.lit(len(self.earlier))), partial(_newest, keys=keys))
+
+    def upsert_and_read(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """:meth:`upsert`, then return the table as it now stands."""
+        self.upsert(table, rows, keys)
+        return _newest(self._whole(table, rows.withColumn(_VERSION, F.lit(0))), keys).drop(_VERSION)
+
+    def upserted_before(self, spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
+        """A table written with :meth:`upsert`, as the earlier entries left it; empty if there are none."""
+        columns = StructType.fromDDL(f"{schema}, {_VERSION} int")
+        return _newest(_read(spark, list(_parts(self.earlier, table)), columns, self.buckets), keys).drop(_VERSION)
 
 
 class Ledger:
@@ -119,5 +160,15 @@ def _parts(folders: Sequence[str], table: str) -> Iterator[str]:
         number -= span
 
 
+def _read(spark: SparkSession, parts: Sequence[str], schema: StructType, buckets: frozenset[int] | None = None) -> DataFrame:
+    """The rows of the parts; with ``buckets``, the files of the others are not even listed."""
+    if buckets is not None:
+        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+        parts = [f"{part}/{name}" for part in parts for name in list_names(spark, part) if name in wanted]
+    if not parts:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*parts, recursiveFileLookup=True)
+
+
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_rows(versions, keys, [F.desc(_VERSION)])

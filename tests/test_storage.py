@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from playgauge.operators.rows import small_table
-from playgauge.sources.folders import checkpoint_folder, materialize
+from playgauge.operators.rows import small_table, with_total_before
+from playgauge.sources.folders import checkpoint_folder, list_names, materialize, scratch_tables
 from playgauge.sources.ledger import Ledger
 
 
@@ -39,6 +39,26 @@ def test_merging_parts_keeps_the_tables_and_few_folders(spark, tmp_path, monkeyp
     assert dict(ledger.upserted("latest", ["key"]).collect()) == {0: 5, 1: 6, 2: 2, 3: 3, 4: 4}
 
 
+def test_state_kept_by_installation_is_read_only_in_the_touched_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playgauge.sources.ledger._MERGE_EVERY", 2)
+    ledger, everyone = Ledger(spark, str(tmp_path)), spark.range(200).selectExpr("string(id) AS installation_id")
+    for batch in (everyone, *[everyone.where(f"installation_id = '{name}'") for name in (7, 8)]):
+        with ledger.commit() as entry:
+            _, stored = entry.touching(batch).append("state", batch)
+    assert len({path.split("/")[-2] for path in stored.inputFiles()}) == 1 and stored.count() < 30
+    assert stored.where("installation_id = '8'").count() == 2
+
+
+def test_running_totals_span_ranges_and_their_scratch_tables_are_freed(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with scratch_tables(session) as store:
+        counted, total = with_total_before(session.range(100).repartition(3), ["id"], "id", store)
+        assert total == 4950 and sorted(counted.collect()) == [(n, n * (n - 1) // 2) for n in range(100)]
+        folder = counted.inputFiles()[0].rpartition("/")[0]
+    assert list_names(session, folder) == []
+
+
 def test_scratch_tables_lie_in_the_configured_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_folder(spark)
     assert all(root.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())

@@ -1,11 +1,14 @@
 """Live tables across stops and restarts. Their final contents are covered with the stated queries."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playgauge.jobs.ingest import EventStore
 from playgauge.jobs.refresh import RefreshedFeatures
+from playgauge.operators import resuming
 from playgauge.plans import features, streams
 from playgauge.sources import ledger
 from playgauge.streaming import histories, monitors
@@ -62,3 +65,28 @@ def test_a_refresh_rebuilds_only_whom_it_touches_and_is_applied_once(awkward, tm
     rewritten = awkward.spark.read.parquet(f"{ledger.Ledger(awkward.spark, str(tmp_path)).latest()}/features")
     assert {row["installation_id"] for row in rewritten.collect()} == {"u2"}
     assert_same_rows(store.table(), run_sql(features.INCREMENTAL_FEATURE_REFRESH_SQL, awkward.folder))
+
+
+def test_a_refresh_resumes_day_after_day_even_where_histories_are_sliced(awkward, tmp_path):
+    events, labels, time = awkward["train_events"], awkward["train_labels"], F.col("client_time")
+    middle = F.lit(str(events.orderBy(time).offset(300).first()["client_time"])).cast("timestamp_ntz")
+    store = RefreshedFeatures(str(tmp_path), awkward["assessment_rules"], awkward["media_catalog"])
+    store.apply("early", events.where(time < middle), labels)
+    store.apply("later", events.where(time >= middle), labels.limit(0), slice_rows=10)
+    assert_same_rows(store.table(), run_sql(features.INCREMENTAL_FEATURE_REFRESH_SQL, awkward.folder))
+
+
+def test_new_events_of_the_busiest_installation_replay_neither_its_history_nor_other_buckets(sample, tmp_path, monkeypatch):
+    events, labels = sample["train_events"], sample["train_labels"]
+    busiest, size, last = events.groupBy("installation_id").agg(F.count("*").alias("n"), F.max("client_time")).orderBy("n").tail(1)[0]
+    is_new = (F.col("installation_id") == busiest) & (F.col("client_time") > str(last - timedelta(days=2)))
+    store = RefreshedFeatures(str(tmp_path), sample["assessment_rules"], sample["media_catalog"])
+    store.apply("history", events.where(~is_new), labels)
+
+    read, replayed, read_parts, segments = [], [], ledger._read, resuming.Segments
+    monkeypatch.setattr(ledger, "_read", lambda *arguments: read.append(read_parts(*arguments)) or read[-1])
+    monkeypatch.setattr(resuming, "Segments", lambda rows, *rest: replayed.append(rows.count()) or segments(rows, *rest))
+    store.apply("new", events.where(is_new), labels.limit(0))
+    assert len({path.split("/")[-2] for table in read for path in table.inputFiles()}) == 1
+    assert 0 < replayed[0] < size / 2
+    assert_same_rows(store.table(), run_sql(features.INCREMENTAL_FEATURE_REFRESH_SQL, sample.folder))
