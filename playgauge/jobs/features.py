@@ -16,16 +16,18 @@ from playgauge.operators.counts import MAX_FEATURES, vocabulary_of
 from playgauge.operators.feature_reports import feature_cells
 from playgauge.operators.history import Histories
 from playgauge.operators.labels import worst_labels
-from playgauge.operators.rows import collect_bounded, stack, union_all
+from playgauge.operators.outline import Outline
+from playgauge.operators.rows import stack, union_all
 from playgauge.operators.summaries import installation_features
-from playgauge.operators.timeline import unlisted_clips
 from playgauge.session import concurrently
-from playgauge.sources.feature_tables import FeatureTable, exact_names, write_feature_table
+from playgauge.sources.feature_tables import FeatureTable, write_feature_table
 from playgauge.sources.folders import list_names, materialize, read_bytes, write_bytes
-from playgauge.sources.ledger import Ledger
+from playgauge.sources.ledger import Entry, Ledger
 from playgauge.sources.schemas import EXAMPLE_KEY, OUTCOME_COLUMNS, TABLES, TIME_ORDER
 from playgauge.sources.tables import Tables
 
+_TITLES_IN_REPORT = 100
+
 
 def training_anchors(tables: Tables) -> DataFrame:
     """One row per labelled assessment whose start the training log shows."""
@@ -77,7 +79,8 @@ class SavedFeatures:
 
     def examples(self) -> DataFrame:
         """The training features paired with their labels by key, parsed once for repeated reading."""
-        return materialize(self.table("labels").compact().join(self.table("train").compact(), EXAMPLE_KEY))
+        labels, features = self.table("labels").compact(), self.table("train").compact()
+        return materialize(labels.join(features, [name for name in labels.columns if name in features.columns]))
 
     def cells(self, datasets: Sequence[str]) -> DataFrame:
         """The tables in long form, without zero counts. Key columns that a table lacks are empty."""
@@ -90,54 +93,54 @@ class SavedFeatures:
         return stack({dataset: cells_of(dataset) for dataset in datasets}, "dataset")
 
 
-def build_features(tables: Tables, output: str) -> SavedFeatures:
+def build_features(tables: Tables, output: str, max_features: int = MAX_FEATURES) -> SavedFeatures:
     """Write ``train``, ``labels`` and ``test``; the last has exactly the feature columns of the first."""
     inputs = ["train_events", "test_events", "train_labels", "event_specs"]
-    return _build(tables, output, inputs, tables["train_labels"], {"test": scoring_rows(tables)})
+    return _build(tables, output, inputs, tables["train_labels"], max_features)
 
 
-def build_training_features(tables: Tables, output: str) -> SavedFeatures:
+def build_training_features(tables: Tables, output: str, max_features: int = MAX_FEATURES) -> SavedFeatures:
     """Write ``train`` and ``labels`` alone."""
-    return _build(tables, output, ["train_events", "train_labels"], tables["train_labels"], {})
+    return _build(tables, output, ["train_events", "train_labels"], tables["train_labels"], max_features)
 
 
-def build_worst_score_features(tables: Tables, output: str) -> SavedFeatures:
+def build_worst_score_features(tables: Tables, output: str, max_features: int = MAX_FEATURES) -> SavedFeatures:
     """Write ``train`` and ``labels`` for each installation's worst result on each assessment."""
-    return _build(tables, output, ["train_events", "train_labels"], worst_labels(tables["train_labels"]), {})
+    return _build(tables, output, ["train_events", "train_labels"], worst_labels(tables["train_labels"]), max_features)
 
 
-def _build(
-    tables: Tables, output: str, inputs: Sequence[str], labels: DataFrame, unlabelled: dict[str, DataFrame]
-) -> SavedFeatures:
-    spark, events, rules = tables.spark, tables["train_events"], tables["assessment_rules"]
+def _build(tables: Tables, output: str, inputs: Sequence[str], labels: DataFrame, max_features: int) -> SavedFeatures:
+    spark, rules, catalog = tables.spark, tables["assessment_rules"], tables["media_catalog"]
     tables.check_schemas(*inputs, "assessment_rules", "media_catalog")
-    located = materialize(locate_labels(events, labels, rules))
+    logs = [name for name in inputs if name.endswith("_events")]
+    outlines = dict(zip(logs, concurrently(spark, lambda log: Outline(tables[log], rules, catalog), logs), strict=True))
+    located = materialize(locate_labels(outlines["train_events"].markers(), labels, rules))
     has_anchor = F.col("seq").isNotNull()
-    examples = materialize(Histories(events, located.where(has_anchor)).features(rules, tables["media_catalog"]))
-    vocabulary = vocabulary_of(examples.select(F.explode(F.map_keys(COUNTS)).alias("name")))
+    histories = Histories(tables["train_events"], located.where(has_anchor), outlines["train_events"].slice_rows)
+    examples = materialize(histories.features(rules, catalog))
+    vocabulary = vocabulary_of(examples.select(F.explode(F.map_keys(COUNTS)).alias("name")), max_features)
     datasets = {
         "train": examples.select(*EXAMPLE_KEY, *MODEL_INPUTS),
         "labels": examples.select(*EXAMPLE_KEY, *OUTCOME_COLUMNS),
-        **unlabelled,
     }
+    if scoring := outlines.get("test_events"):
+        unlabelled = installation_features(tables["test_events"], rules, catalog, slice_rows=scoring.slice_rows)
+        datasets["test"] = materialize(unlabelled)
     with Ledger(spark, output).commit() as run:
-
-        def save(dataset: str) -> None:
-            write_feature_table(datasets[dataset], f"{run.folder}/{dataset}", vocabulary)
-
-        with exact_names(spark, [*examples.columns, *vocabulary]):
-            concurrently(spark, save, datasets)
+        concurrently(spark, lambda name: write_feature_table(datasets[name], f"{run.folder}/{name}", vocabulary), datasets)
         quarantined = run.write("labels_without_anchor", located.where(~has_anchor).drop(*TIME_ORDER))
         summary = {"labels_without_anchor": quarantined.count(), "count_features": len(vocabulary)}
-        write_report(spark, run.folder, {**_describe_inputs(tables, inputs), **summary})
+        write_report(spark, run.folder, {**_describe_inputs(tables, inputs, outlines, run), **summary})
     return SavedFeatures(spark, run.folder)
 
 
-def _describe_inputs(tables: Tables, inputs: Sequence[str]) -> dict:
-    logs = union_all(tables[name] for name in inputs if name.endswith("_events"))
-    unlisted = unlisted_clips(logs, tables["media_catalog"]).select("title").distinct()
-    rows = tables.row_counts(*inputs)
+def _describe_inputs(tables: Tables, inputs: Sequence[str], outlines: dict[str, Outline], run: Entry) -> dict:
+    """The inputs' sizes, and the first clip titles that have no length. A table of the run lists them all."""
+    rows = {name: outlines[name].rows if name in outlines else tables[name].count() for name in inputs}
+    titles = union_all(outline.unlisted_titles() for outline in outlines.values()).distinct()
+    unlisted = run.write("clips_without_length", titles)
     return {
         "inputs": {name: {"rows": rows[name], "columns": len(TABLES[name])} for name in inputs},
-        "clips_without_length": sorted(row["title"] for row in collect_bounded(unlisted, MAX_FEATURES, "titles")),
+        "clips_without_length": [title for (title,) in unlisted.orderBy("title").take(_TITLES_IN_REPORT)],
+        "clips_without_length_in_all": unlisted.count(),
     }

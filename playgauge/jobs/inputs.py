@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from playgauge.jobs.reports import write_report
 from playgauge.operators.labels import class_weights
-from playgauge.operators.payloads import flatten_payloads, invalid_payloads
+from playgauge.operators.payloads import read_payloads
 from playgauge.operators.rows import small_table, stack
 from playgauge.operators.timeline import count_assessed, keep_assessed
-from playgauge.operators.validation import check_events, check_labels
+from playgauge.operators.validation import EVENT_CHECKS, LABEL_CHECKS, check_events, check_labels, installations_of
+from playgauge.session import concurrently
+from playgauge.sources.folders import scratch_tables
 from playgauge.sources.ledger import Ledger
 from playgauge.sources.schemas import LABEL
 from playgauge.sources.tables import Tables
@@ -23,21 +25,22 @@ def validate_inputs(tables: Tables, output: str) -> DataFrame:
     """
     logs = ["train_events", "test_events"]
     tables.check_schemas(*logs, "train_labels", "assessment_rules", "media_catalog", "event_specs")
-    failures = {log: check_events(tables[log], tables["media_catalog"], tables["event_specs"]) for log in logs}
-    failures["train_labels"] = check_labels(
-        tables["train_labels"], tables["train_events"], tables["assessment_rules"]
-    )
-    by_table = {
-        table: stack({check: rows.select("seq") for check, rows in checks.items()}, "check_name")
-        for table, checks in failures.items()
-    }
-    with Ledger(tables.spark, output).commit() as run:
-        findings = run.write("findings", stack(by_table, "table_name"))
+    with Ledger(tables.spark, output).commit() as run, scratch_tables(tables.spark) as store:
+
+        def check_log(log: str) -> tuple[DataFrame, DataFrame, int]:
+            installations = store(installations_of(tables[log]))
+            failed = check_events(tables[log], installations, tables["media_catalog"], tables["event_specs"], store)
+            return failed, installations, installations.agg(F.sum("rows")).first()[0] or 0
+
+        failures, (known, _), rows = zip(*concurrently(tables.spark, check_log, logs), strict=True)
+        labels = check_labels(tables["train_labels"], tables["train_events"], known, tables["assessment_rules"])
+        findings = run.write("findings", stack(dict(zip(logs, failures, strict=True), train_labels=labels), "table_name"))
 
-    key, sizes = ["table_name", "check_name"], tables.row_counts(*failures)
+    sizes = dict(zip(logs, rows, strict=True), train_labels=tables["train_labels"].count())
+    key, checks = ["table_name", "check_name"], dict(dict.fromkeys(logs, EVENT_CHECKS), train_labels=LABEL_CHECKS)
     checked = small_table(
         tables.spark,
-        [(table, check, sizes[table]) for table, checks in failures.items() for check in checks],
+        [(table, check, sizes[table]) for table in checks for check in checks[table]],
         "table_name string, check_name string, checked_rows bigint",
     )
     failed = findings.groupBy(*key).agg(F.count("*").alias("failed_rows"), F.min("seq").alias("first_seq"))
@@ -62,7 +65,8 @@ def weigh_labels(labels: DataFrame, output: str) -> DataFrame:
 
 
 def extract_payloads(events: DataFrame, output: str) -> DataFrame:
-    """The payloads' fields as typed rows; payloads that cannot be read are written to ``quarantine``."""
+    """Parse every payload once and return the typed fields; those that cannot be read go to ``quarantine``."""
     with Ledger(events.sparkSession, output).commit() as run:
-        run.write("quarantine", invalid_payloads(events))
-    return flatten_payloads(events)
+        parsed = run.write("parsed", read_payloads(events))
+        run.write("quarantine", parsed.select("seq", "event_id", F.col("unreadable").alias("event_data")).dropna())
+    return parsed.where(F.col("field").isNotNull()).drop("unreadable")

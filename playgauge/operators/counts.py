@@ -75,9 +75,9 @@ def gather_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias(COUNTS))
 
 
-def vocabulary_of(counts: DataFrame) -> list[str]:
-    """The sorted distinct values of ``name``."""
-    names = collect_bounded(counts.select("name").distinct(), MAX_FEATURES, "count features")
+def vocabulary_of(counts: DataFrame, max_features: int = MAX_FEATURES) -> list[str]:
+    """The sorted distinct values of ``name``. Each becomes a column, so more than ``max_features`` are an error."""
+    names = collect_bounded(counts.select("name").distinct(), max_features, "count features")
     return sorted(row["name"] for row in names)
 
 

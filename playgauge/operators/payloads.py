@@ -9,14 +9,21 @@ from playgauge.functions.payloads import json_array, json_object, json_type, str
 from playgauge.operators.rows import with_opaque_columns
 
 
-def flatten_payloads(events: DataFrame) -> DataFrame:
-    """One typed row per top-level field of every payload that is a valid JSON object."""
+def read_payloads(events: DataFrame) -> DataFrame:
+    """One typed row per top-level field of every payload that is a valid JSON object.
+
+    Any other payload gives one row without a ``field``, which has its text as ``unreadable``.
+    """
     value, kind = F.col("value"), F.col("json_type")
     items = F.when(kind == "array", F.size(value.try_cast("array<variant>"))).when(
         kind == "object", F.size(value.try_cast("map<string, variant>"))
     )
+    parsed = with_opaque_columns(events.select("seq", "event_id", "event_data"), {"fields": json_object(F.col("event_data"))})
+    unreadable = F.when(F.col("fields").isNull(), F.col("event_data")).alias("unreadable")
     return (
-        events.select("seq", "event_id", F.explode(json_object(F.col("event_data"))).alias("field", "value"))
+        parsed.select("seq", "event_id", "fields", unreadable)
+        .select("seq", "event_id", "unreadable", F.explode_outer("fields").alias("field", "value"))
+        .where(F.coalesce("field", "unreadable").isNotNull())
         .withColumn("json_type", json_type(value))
         .select(
             "seq",
@@ -26,16 +33,11 @@ def flatten_payloads(events: DataFrame) -> DataFrame:
             F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("text_value"),
             F.when(kind == "number", value.try_cast("double")).alias("number_value"),
             items.alias("item_count"),
+            "unreadable",
         )
     )
 
 
-def invalid_payloads(events: DataFrame) -> DataFrame:
-    """The events whose payload is there but is no valid JSON object."""
-    payloads = events.select("seq", "event_id", "event_data").dropna(subset=["event_data"])
-    return with_opaque_columns(payloads, {"bad": json_object(F.col("event_data")).isNull()}).where("bad").drop("bad")
-
-
 def spec_arguments(specs: DataFrame) -> DataFrame:
     """One row per argument that an event type declares, numbered from 1."""
     argument = F.col("argument")

@@ -15,6 +15,7 @@ from playgauge.operators.rows import small_table, stack, with_frequency
 # Sketches keep 2^14 hashes: exact up to there, and about 0.8% standard error beyond.
 _SKETCH_BITS = 14
 _SKETCH_MERGERS = 32
+_DIGEST_BYTES = 32
 
 
 def _named_values(values: Mapping[str, Column], name: str) -> Column:
@@ -31,10 +32,12 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         values = {name: column(name) + 0 if kind == "double" else column(name) for name, kind in table.dtypes}
         return table.select(_named_values(values, "column_name"))
 
-    key = ["table_name", "column_name"]
+    # Long values are told apart by their SHA-256, so that payloads are never shuffled.
+    text, key = F.col("value"), ["table_name", "column_name"]
+    short = F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
     counts = (
         stack({name: cells(table) for name, table in tables.items()}, "table_name")
-        .groupBy(*key, "value")
+        .groupBy(*key, short.alias("value"))
         .count()
         .groupBy(*key)
         .agg(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playgauge.functions.values import column, is_sampled
@@ -27,6 +27,8 @@ MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 1_000_000
 MAX_FENCES = 200_000
 _SAMPLES_PER_SLICE = 32
+# As ``slice_rows``: no key is oversized, so the table need not be looked at.
+UNSLICED = 0
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,11 @@ class Running:
         return F.coalesce(carried, local) if self.kind == "first" else F.coalesce(local, carried)
 
 
+def default_slice_rows(spark: SparkSession, total: int) -> int:
+    """A slice size for a table of so many rows that keeps every core busy."""
+    return min(max(total // (4 * spark.sparkContext.defaultParallelism), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+
+
 class Slicing:
     """Where to cut the oversized keys of an event table, in time order.
 
@@ -71,11 +78,10 @@ class Slicing:
     ):
         self.keys = list(keys)
         self._most_fences = 0
+        if slice_rows == UNSLICED:
+            return
         total = events.count()
-        if slice_rows is None:
-            fair_share = total // (4 * events.sparkSession.sparkContext.defaultParallelism)
-            slice_rows = min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-        slice_rows = max(slice_rows, total // MAX_FENCES)
+        slice_rows = max(slice_rows or default_slice_rows(events.sparkSession, total), total // MAX_FENCES)
         if total > slice_rows:
             self._place_fences(events, slice_rows)
 

@@ -64,11 +64,6 @@ def with_clip_length(events: DataFrame, catalog: DataFrame | None) -> DataFrame:
     )
 
 
-def unlisted_clips(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The clip events whose title has no positive length in the catalogue."""
-    return with_clip_length(events.where(is_clip()), catalog).where(F.col("clip_length").isNull())
-
-
 def report_clips(events: DataFrame, catalog: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """For each played clip title, how often it was opened, skipped and watched."""
     timeline = with_clip_length(events, catalog).select(

@@ -1,40 +1,74 @@
-"""Finding the rows that would break or distort the features."""
+"""Finding the rows that would break or distort the features. A finding is a ``check_name`` and a row's ``seq``."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.functions.events import is_assessment_title, payload_digest
+from playgauge.functions.events import is_assessment_title, is_clip, payload_digest
 from playgauge.operators.anchors import find_anchors
 from playgauge.operators.rows import skew_join
-from playgauge.operators.slicing import Slicing
-from playgauge.operators.timeline import unlisted_clips
+from playgauge.operators.timeline import with_clip_length
+from playgauge.sources.folders import Store
 from playgauge.sources.schemas import EVENT_FIELDS, EXAMPLE_KEY
 
+EVENT_CHECKS = ("resent", "unlisted_clip", "unknown_event_type", "null_counter", "no_assessment")
+LABEL_CHECKS = ("repeated", "unknown_title", "no_events", "no_anchor")
+
+
+def installations_of(events: DataFrame) -> DataFrame:
+    """Each installation's number of ``rows``, and whether it was ``assessed``."""
+    assessed = F.bool_or(is_assessment_title(F.col("title"))).alias("assessed")
+    return events.groupBy("installation_id").agg(F.count("*").alias("rows"), assessed)
+
+
+def _flag_unlisted(rows: DataFrame, listed: DataFrame, check: str) -> DataFrame:
+    """Add the column ``check``: whether the row matches none of the distinct ``listed`` rows."""
+    return skew_join(rows, listed.withColumn(check, F.lit(False)), listed.columns, "left").fillna({check: True})
+
+
+def _flag_repeats(rows: DataFrame, check: str) -> DataFrame:
+    """Add the column ``check``: whether a row of lower ``seq`` has the same non-null ``identity``."""
+    firsts = rows.dropna(subset="identity").groupBy("identity").agg(F.min("seq").alias("seq")).select("seq")
+    # Joining on the unique seq spreads any flood of copies.
+    flagged = _flag_unlisted(rows, firsts, check)
+    return flagged.withColumn(check, F.col(check) & F.col("identity").isNotNull())
+
+
+def _findings(rows: DataFrame, checks: Sequence[str]) -> DataFrame:
+    return rows.unpivot("seq", list(checks), "check_name", "failed").where("failed").select("check_name", "seq")
 
-def _repeats(rows: DataFrame, identity: list[str]) -> DataFrame:
-    """All but the first row of each identity. Joining on the unique ``seq`` spreads any flood of copies."""
-    return rows.join(rows.groupBy(*identity).agg(F.min("seq").alias("seq")), "seq", "left_anti")
 
+def check_events(
+    events: DataFrame, installations: DataFrame, catalog: DataFrame, specs: DataFrame, store: Store
+) -> DataFrame:
+    """The findings of all ``EVENT_CHECKS``, which one projection of the log flags together.
 
-def check_events(events: DataFrame, catalog: DataFrame, specs: DataFrame) -> dict[str, DataFrame]:
-    """For each check of an event log, the rows that fail it."""
-    assessed = events.where(is_assessment_title(F.col("title"))).select("installation_id").distinct()
-    return {
-        "resent": _repeats(events.withColumn("event_data", payload_digest()), list(EVENT_FIELDS)),
-        "unlisted_clip": unlisted_clips(events, catalog),
-        "unknown_event_type": events.join(specs, "event_id", "left_anti"),
-        "null_counter": events.where(F.col("event_count").isNull() | F.col("game_time").isNull()),
-        "no_assessment": Slicing(events).join(events, assessed, "left_anti"),
-    }
+    Only events whose short columns occur more than once can be re-sent, and only those are compared in full.
+    """
+    short = [name for name in EVENT_FIELDS if name != "event_data"]
+    hashed = events.withColumns({"likeness": F.xxhash64(*short), "event_data": payload_digest()})
+    alike = store(hashed.groupBy("likeness").count().where(F.col("count") > 1).drop("count"))
+    rows = _flag_unlisted(with_clip_length(hashed, catalog), specs.select("event_id"), "unknown_event_type")
+    rows = rows.withColumns(
+        {
+            "unlisted_clip": is_clip() & F.col("clip_length").isNull(),
+            "null_counter": F.col("event_count").isNull() | F.col("game_time").isNull(),
+            "identity": F.struct(*EVENT_FIELDS),
+        }
+    )
+    rows = _flag_unlisted(rows, installations.where("assessed").select("installation_id"), "no_assessment")
+    rows = _flag_unlisted(rows, alike, "single").withColumn("identity", F.when(~F.col("single"), F.col("identity")))
+    notable = store(rows.where(F.greatest(~F.col("single"), *EVENT_CHECKS[1:])).select("seq", "identity", *EVENT_CHECKS[1:]))
+    return _findings(_flag_repeats(notable, "resent"), EVENT_CHECKS)
 
 
-def check_labels(labels: DataFrame, events: DataFrame, rules: DataFrame) -> dict[str, DataFrame]:
-    """For each check of a label table, the rows that fail it."""
-    return {
-        "repeated": _repeats(labels, EXAMPLE_KEY),
-        "unknown_title": labels.join(rules, "title", "left_anti"),
-        "no_events": skew_join(labels, events.select("installation_id").distinct(), ["installation_id"], "left_anti"),
-        "no_anchor": skew_join(labels, find_anchors(events, labels, rules), EXAMPLE_KEY, "left_anti"),
-    }
+def check_labels(labels: DataFrame, events: DataFrame, installations: DataFrame, rules: DataFrame) -> DataFrame:
+    """The findings of all ``LABEL_CHECKS``."""
+    rows = _flag_repeats(labels.withColumn("identity", F.struct(*EXAMPLE_KEY)), "repeated")
+    rows = _flag_unlisted(rows, rules.select("title"), "unknown_title")
+    rows = _flag_unlisted(rows, installations.select("installation_id"), "no_events")
+    rows = _flag_unlisted(rows, find_anchors(events, labels, rules).select(*EXAMPLE_KEY), "no_anchor")
+    return _findings(rows, LABEL_CHECKS)
