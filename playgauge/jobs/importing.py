@@ -11,15 +11,14 @@ from playgauge.sources.archives import ARCHIVE_LINE_KEY, read_archives, unpack_l
 from playgauge.sources.csv_lines import LINE_KEY
 from playgauge.sources.feature_tables import CSV_OPTIONS
 from playgauge.sources.schemas import TABLES, ddl
+from playgauge.sources.table_files import CSV_NAMES
 from playgauge.sources.tables import Tables
 
 LOGS = ("train_events", "test_events")
-# What a column is called in CSV files, where that differs.
-_CSV_NAMES = {"media_type": "type"}
 
 
 def _csv_schema(table: str) -> dict[str, str]:
-    return {_CSV_NAMES.get(name, name): kind for name, kind in TABLES[table].items() if name != "seq"}
+    return {CSV_NAMES.get(name, name): kind for name, kind in TABLES[table].items() if name != "seq"}
 
 
 def _read_plain(spark: SparkSession, table: str, source: str) -> DataFrame:
@@ -53,7 +52,7 @@ def import_table(tables: Tables, table: str, source: str, zipped: bool = False)
         rows = rows.withColumn("position", F.struct(*line_key))
     else:
         rows = (_read_zipped if zipped else _read_plain)(tables.spark, table, source)
-        rows = rows.withColumnsRenamed({in_csv: name for name, in_csv in _CSV_NAMES.items()})
+        rows = rows.withColumnsRenamed({in_csv: name for name, in_csv in CSV_NAMES.items()})
     if "seq" in TABLES[table]:
         rows, _ = number_rows(rows, ["position"], "seq")
     rows.select(*TABLES[table]).write.parquet(tables.path(table))

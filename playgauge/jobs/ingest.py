@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.operators.rows import cached, skew_join
+from playgauge.operators.rows import broadcast_if_small, cached
 from playgauge.sources.archives import parse_archives, read_archives
 from playgauge.sources.csv_lines import LINE_KEY, parse_lines, read_lines
 from playgauge.sources.ledger import Entry, Ledger
@@ -50,12 +50,15 @@ def ingest_lines(lines: DataFrame, output: str) -> EventStore:
 
 def ingest_archives(archives: DataFrame, output: str) -> EventStore:
     """Load ZIP archives of CSV files. Archives that the store has seen before are passed over."""
-    store = EventStore(archives.sparkSession, output)
+    store, key = EventStore(archives.sparkSession, output), ["archive_name"]
+    deliveries = archives.groupBy(*key).count()
     if store.latest():
-        archives = skew_join(archives, store.appended("archives"), ["archive_name"], "left_anti")
+        deliveries = deliveries.join(store.appended("archives"), key, "left_anti")
     with store.commit("load") as load:
-        store_parsed(load, parse_archives(archives.dropDuplicates(["archive_name"])))
-        load.write("archives", archives.select("archive_name").distinct())
+        # Judged by their names, only the archives that were delivered more than once need to be shuffled.
+        new = load.write("archives", deliveries)
+        once, repeated = (archives.join(broadcast_if_small(new.where(times)), key, "left_semi") for times in ("count = 1", "count > 1"))
+        store_parsed(load, parse_archives(once.union(repeated.dropDuplicates(key))))
     return store
 
 

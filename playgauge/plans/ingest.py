@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.jobs.ingest import ingest_archives, ingest_lines
+from playgauge.jobs.table_import import import_table_files
 from playgauge.sources.archives import ARCHIVE_LINE_KEY
 from playgauge.sources.csv_lines import HEADER, LINE_KEY
 from playgauge.sources.folders import scratch_folder
@@ -47,3 +48,8 @@ def zip_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the uploaded archives; return each line's status and event, and each damaged archive."""
     store = ingest_archives(Tables(spark, folder)["upload_archives"], scratch_folder(spark, "events"))
     return store.verdicts(ARCHIVE_LINE_KEY)
+
+
+def csv_table_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the uploaded labels, specs, catalogue and template; return each record's status and typed fields."""
+    return import_table_files(Tables(spark, folder)["table_files"], scratch_folder(spark, "tables"))

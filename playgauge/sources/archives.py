@@ -7,9 +7,11 @@ import lzma
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import BinaryIO, TypeVar
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,19 +20,50 @@ from playgauge.operators.rows import fan_out
 from playgauge.session import ship_package
 from playgauge.sources.csv_lines import parse_lines
 
+T = TypeVar("T")
+
 ARCHIVE_LINE_KEY = ["archive_name", "member_name", "line_no"]
 
 _LINES = pa.schema(
     {"archive_name": pa.string(), "member_name": pa.string(), "first_line": pa.int64(), "text": pa.string()}
 )
 _CHUNK_CHARACTERS = 1 << 20
+_LARGEST_CELL_BYTES = 32 << 20
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
+def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The matching files at ``path`` by their ``uri``. Only small ones come with their ``content``.
+
+    For the others ``streamed`` is true, and :func:`open_file` reads them piece by piece, however large they are.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    is_large, uri = F.col("length") > _LARGEST_CELL_BYTES, F.col("_metadata.file_path").alias("uri")
+    small = files.where(~is_large).select("path", uri, "content", F.lit(False).alias("streamed"))
+    return small.union(files.where(is_large).select("path", uri, F.lit(None), F.lit(True)))
+
+
+def open_file(content: bytes | None, uri: str | None = None, streamed: bool = False) -> BinaryIO:
+    """A seekable file, from its content or from the store that holds it."""
+    if not streamed:
+        return io.BytesIO(content or b"")
+    store, path = fs.FileSystem.from_uri(uri)
+    return store.open_input_file(path)
+
+
+def whole_or_none(file: BinaryIO, read: Callable[[BinaryIO], Iterator[T]]) -> Iterator[T] | None:
+    """What ``read`` yields, if it gets to the end. Damage may show only there, so the file is read twice."""
+    try:
+        deque(read(file), maxlen=0)
+    except _DAMAGE:
+        return None
+    file.seek(0)
+    return read(file)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files at ``path`` as ``archive_name`` and ``zip_bytes``. Spark limits each to 2 GB."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
-    return files.select(F.col("path").alias("archive_name"), F.col("content").alias("zip_bytes"))
+    """The ZIP files at ``path`` as ``archive_name`` and ``zip_bytes``, the large ones to be streamed."""
+    return list_files(spark, path, "*.[zZ][iI][pP]").withColumnsRenamed({"path": "archive_name", "content": "zip_bytes"})
 
 
 def unpack_lines(archives: DataFrame) -> DataFrame:
@@ -53,25 +86,15 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch["archive_name"].to_pylist(), batch["zip_bytes"], strict=True):
-            packed = content.as_py() or b""
-            for chunk in _chunks(packed) if _is_intact(packed) else [("", 0, None)]:
-                yield pa.record_batch([[value] for value in (name, *chunk)], schema=_LINES)
-
-
-def _is_intact(packed: bytes) -> bool:
-    """Read the archive through once and keep nothing, because damage may show only at its very end."""
-    try:
-        deque(_chunks(packed), maxlen=0)
-    except _DAMAGE:
-        return False
-    return True
+    for archive in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(archive["zip_bytes"], archive.get("uri"), archive.get("streamed")) as file:
+            for chunk in whole_or_none(file, _chunks) or [("", 0, None)]:
+                yield pa.record_batch([[value] for value in (archive["archive_name"], *chunk)], schema=_LINES)
 
 
-def _chunks(packed: bytes) -> Iterator[tuple[str, int, str]]:
+def _chunks(file: BinaryIO) -> Iterator[tuple[str, int, str]]:
     """Runs of whole lines, each with its member's name and the number of its first line."""
-    with zipfile.ZipFile(io.BytesIO(packed)) as archive:
+    with zipfile.ZipFile(file) as archive:
         for member in archive.infolist():
             with io.TextIOWrapper(archive.open(member), encoding="utf-8", newline="\n") as text:
                 line_no = 1

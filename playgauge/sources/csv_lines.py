@@ -67,20 +67,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of ``malformed`` (not eleven well-quoted fields), ``missing`` (a
     required field is empty), ``bad_time``, ``bad_number`` and ``ok``. Only ``ok`` rows have event values.
     """
-    line, parts = F.col("line"), F.col("parts")
-    split = (
-        with_opaque_columns(lines, {"line": F.regexp_replace("raw_line", r"\r\z", "")})
-        .where(line.isNull() | ~line.isin("", HEADER))
-        .withColumn("parts", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)))
-    )
-    is_used_up = F.octet_length(F.array_join(parts, ",")) == F.octet_length(line)
-    texts = {name: _unquote(F.get(parts, index)) for index, name in enumerate(EVENT_FIELDS)}
-    fields = with_opaque_columns(split, {"well_formed": is_used_up & (F.size(parts) == len(texts)), **texts})
+    line = F.col("line")
+    trimmed = with_opaque_columns(lines, {"line": F.regexp_replace("raw_line", r"\r\z", "")})
+    split = with_fields(trimmed.where(line.isNull() | ~line.isin("", HEADER)), line, len(EVENT_FIELDS))
+    fields = with_opaque_columns(split, {name: field_at(index) for index, name in enumerate(EVENT_FIELDS)})
 
     typed = {name: F.col(f"typed_{name}") for name in _PATTERNS}
     casts = {f"typed_{name}": _matching(name).try_cast(EVENT_FIELDS[name]) for name in _PATTERNS}
     status = (
-        F.when(~F.col("well_formed").eqNullSafe(True), "malformed")
+        F.when(~F.col("well_formed"), "malformed")
         .when(_any(F.col(name).isNull() for name in EVENT_FIELDS if name not in _OPTIONAL), "missing")
         .when(typed["client_time"].isNull(), "bad_time")
         .when(_any(F.col(name).isNotNull() & value.isNull() for name, value in typed.items()), "bad_number")
@@ -90,7 +85,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_opaque_columns(fields, casts).withColumn("status", status).select(*lines.columns, "status", *accepted)
 
 
-def _unquote(field: Column) -> Column:
+def with_fields(rows: DataFrame, record: Column, count: Column | int) -> DataFrame:
+    """Split a CSV record for :func:`field_at`, and add whether it is ``well_formed``: ``count`` whole fields."""
+    parts = F.col("parts")
+    split = rows.withColumn("parts", F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD)))
+    is_used_up = F.octet_length(F.array_join(parts, ",")) == F.octet_length(record)
+    return split.withColumn("well_formed", (is_used_up & (F.size(parts) == count)).eqNullSafe(True))
+
+
+def field_at(index: Column | int) -> Column:
+    """The text of a split record's field, without its quotes; null if it is empty."""
+    field = F.get("parts", index)
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 

@@ -6,6 +6,8 @@ EXAMPLE_KEY = ["installation_id", "game_session", "title"]
 SESSION_KEY = ["installation_id", "game_session"]
 TIME_ORDER = ["client_time", "seq"]
 LABEL = "accuracy_group"
+# Imported feature rows keep their place in the files, since their other keys may repeat.
+ROW_NUMBER = "row_no"
 OUTCOME_COLUMNS = ["num_correct", "num_incorrect", "accuracy", LABEL]
 
 EVENT_FIELDS = {
@@ -41,6 +43,7 @@ TABLES = {
     "event_specs": {"event_id": "string", "info": "string", "args": "string"},
     "upload_lines": {"file_name": "string", "line_no": "bigint", "raw_line": "string"},
     "upload_archives": {"archive_name": "string", "zip_bytes": "binary"},
+    "table_files": {"file_no": "bigint", "table_name": "string", "file_name": "string", "file_bytes": "binary"},
     "model_scores": {
         "game_session": "string",
         "installation_id": "string",

@@ -60,9 +60,11 @@ def test_damaged_archives_are_set_aside_whole(spark, tmp_path):
     assert sorted(store.verdicts(ARCHIVE_LINE_KEY).select(*ARCHIVE_LINE_KEY, "status").collect()) == sorted(expected)
 
 
-def test_a_long_member_keeps_its_line_numbers(spark, tmp_path):
+@pytest.mark.parametrize("largest_cell", [1 << 20, 100])
+def test_a_long_member_keeps_its_line_numbers_held_or_streamed(spark, tmp_path, monkeypatch, largest_cell):
+    monkeypatch.setattr("playgauge.sources.archives._LARGEST_CELL_BYTES", largest_cell)
     lines = [GOOD_LINE.replace(",007,1,", f",007,{number},") for number in range(1, 30_001)]
-    (tmp_path / "big.zip").write_bytes(zipped(log="\n".join(lines)))
+    (tmp_path / "big one.zip").write_bytes(zipped(log="\n".join(lines)))
     events = ingest_zip_files(spark, str(tmp_path), f"{tmp_path}/_out").events()
     assert events.count() == 30_000 and events.where("line_no <> event_count").isEmpty()
 
