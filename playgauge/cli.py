@@ -12,8 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from playgauge.jobs import features, importing, ingest, inputs, training, tuning
+from playgauge.jobs.backtest import build_backtest
+from playgauge.jobs.feature_import import import_feature_files
 from playgauge.jobs.refresh import RefreshedFeatures
+from playgauge.jobs.scoring import score_saved
 from playgauge.jobs.submission import build_submission
+from playgauge.jobs.table_import import import_table_folder
+from playgauge.operators.counts import MAX_FEATURES
 from playgauge.plans import all_queries
 from playgauge.session import build_session
 from playgauge.sources.ledger import Ledger
@@ -36,7 +41,10 @@ _STREAMS = {
 _PATHS = {
     "source": "a file, or a folder of files",
     "tables": "the folder of input tables",
-    "features": "the output folder of the features command",
+    "features": "the output folder of the features or import-features command",
+    "model": "the output folder of the train or tune command",
+    "train": "a CSV file of training features, or a folder of them",
+    "labels": "the CSV file or files of their labels, in the same order",
     "output": "the folder to write to",
 }
 
@@ -46,6 +54,17 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     importing.import_table(Tables(spark, args.tables), args.table, args.source, args.zipped)
 
 
+def _import_tables(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of label, spec, catalogue and template files, CSV or ZIP, setting bad ones aside."""
+    import_table_folder(spark, args.source, args.output).groupBy("table_name", "status").count().show()
+    print(Ledger(spark, args.output).latest())
+
+
+def _import_features(spark: SparkSession, args: Namespace) -> None:
+    """Turn wide feature and label CSV files made elsewhere into saved features."""
+    print(import_feature_files(spark, args.train, args.labels, args.output, args.test).folder)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Add CSV event files to an event store, setting bad lines aside."""
     load = ingest.ingest_zip_files if args.zipped else ingest.ingest_csv_files
@@ -60,7 +79,13 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Build and save the feature and label tables."""
     build = features.build_worst_score_features if args.worst_score else features.build_features
-    print(build(Tables(spark, args.tables), args.output).folder)
+    print(build(Tables(spark, args.tables), args.output, args.max_features).folder)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Cut the training log like a scoring log, and keep the true outcomes beside it."""
+    build_backtest(Tables(spark, args.tables), args.output, args.seed)
+    print(Ledger(spark, args.output).latest())
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -79,15 +104,31 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     print(training.train_on_saved(_saved_features(spark, args), args.output, training.MODELS[args.model]()).folder)
 
 
+def _chosen_tuning(args: Namespace) -> tuning.Tuning:
+    chosen = tuning.TUNINGS[args.search]()
+    return dataclasses.replace(chosen, search=dataclasses.replace(chosen.search, grid=args.grid or chosen.search.grid))
+
+
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate a grid of settings on saved features."""
-    chosen = tuning.TUNINGS[args.search]()
-    if args.grid:
-        chosen = dataclasses.replace(chosen, search=dataclasses.replace(chosen.search, grid=args.grid))
+    chosen = _chosen_tuning(args)
     ranking = chosen.run(_saved_features(spark, args).examples(), args.output)
     ranking.orderBy(f"rank_{chosen.choose_by.name}", "position").show(10)
 
 
+def _holdout(spark: SparkSession, args: Namespace) -> None:
+    """Tune, or reuse a finished search; then refit one setting and report on the held-out installations."""
+    examples = _saved_features(spark, args).examples()
+    print(_chosen_tuning(args).refit_for_holdout(examples, args.output, args.metric, args.place).folder)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score a saved feature table with a saved model."""
+    table = _saved_features(spark, args).table(args.dataset)
+    score_saved(training.SavedModel.find(spark, args.model), table, args.output)
+    print(f"{Ledger(spark, args.output).latest()}/predictions")
+
+
 def _submit(spark: SparkSession, args: Namespace) -> None:
     """Build features, train the blend and write the prediction file."""
     build_submission(Tables(spark, args.tables), args.output)
@@ -99,7 +140,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     arriving, build, fixed = _STREAMS[args.table]
     static = [Tables(spark, args.tables)[name] for name in fixed]
     if build is histories.live_predictions:
-        static.append(training.SavedModel(spark, Ledger(spark, args.model).require_latest()).load())
+        static.append(training.SavedModel.find(spark, args.model).load())
     live = build(watch_folder(spark, args.source, arriving, args.files_per_batch), *static)
     live.start(args.output, **({"processingTime": args.every} if args.every else {})).awaitTermination()
 
@@ -118,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[SparkSession, Namespace], None], *paths: str, **choices: Sequence[str]):
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for name, allowed in choices.items():
             added.add_argument(name, choices=sorted(allowed), metavar=name, help="one of %(choices)s")
@@ -130,10 +171,21 @@ def _parser() -> argparse.ArgumentParser:
     command(_import, "source", "tables", table=TABLES)("--zipped", **zipped)
     command(_ingest, "source", "output")("--zipped", **zipped)
     command(_validate, "tables", "output")
-    command(_features, "tables", "output")("--worst-score", action="store_true", help="use each worst result only")
+    command(_import_tables, "source", "output")
+    command(_import_features, "train", "labels", "output")("--test", help="the CSV file or files of rows to score")
+    feature_option = command(_features, "tables", "output")
+    feature_option("--worst-score", action="store_true", help="use each worst result only")
+    feature_option("--max-features", type=int, default=MAX_FEATURES, help="stop if there are more count columns")
+    command(_backtest, "tables", "output")("--seed", type=int, default=0, help="decides which assessments are drawn")
     command(_refresh, "tables", "output")("--batch", required=True, help="names the delivery; it is applied once")
     command(_train, "features", "output")("--model", choices=training.MODELS, default="blend")
-    command(_tune, "features", "output", search=tuning.TUNINGS)("--grid", type=json.loads, help="as a JSON object")
+    grid = {"type": json.loads, "help": "the values of each setting, as a JSON object"}
+    command(_tune, "features", "output", search=tuning.TUNINGS)("--grid", **grid)
+    holdout_option = command(_holdout, "features", "output", search=tuning.TUNINGS)
+    holdout_option("--grid", **grid)
+    holdout_option("--metric", help="what ranks the settings: kappa, accuracy or mse")
+    holdout_option("--place", type=int, default=1, help="1 for the best setting, 2 for the next, and so on")
+    command(_score, "model", "features", "output")("--dataset", choices=["test", "train"], default="test")
     command(_submit, "tables", "output")
     command(_query, "tables", name=all_queries())("--save", help="write the result here as Parquet")
     stream_option = command(_stream, "source", "tables", "output", table=_STREAMS)

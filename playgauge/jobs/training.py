@@ -15,7 +15,8 @@ from playgauge.functions.features import MODEL_INPUTS
 from playgauge.functions.metrics import ACCURACY, KAPPA, Metric
 from playgauge.functions.ordinal import BLEND_WEIGHTS, CLASS_COUNT
 from playgauge.jobs.features import SavedFeatures, build_training_features
-from playgauge.jobs.reports import write_report
+from playgauge.jobs.reports import read_report, write_report
+from playgauge.ml.base import describe
 from playgauge.ml.boosting import BoostedTrees, BoostedTreesModel
 from playgauge.ml.network import NeuralRegressor, NeuralRegressorModel
 from playgauge.ml.ordinal import Blend, OrdinalClassifier, OrdinalRegressor, leaf_stages
@@ -75,6 +76,11 @@ class SavedModel:
         folder = Ledger(spark, output).latest()
         return cls(spark, folder) if folder else None
 
+    @classmethod
+    def find(cls, spark: SparkSession, output: str) -> SavedModel:
+        """The newest model in the output folder of a training run, or the refitted winner in that of a tuning run."""
+        return cls.latest(spark, f"{output}/best") or cls(spark, Ledger(spark, output).require_latest())
+
     def load(self) -> PipelineModel:
         return PipelineModel.read().session(self.spark).load(f"{self.folder}/model")
 
@@ -94,14 +100,17 @@ def holdout_report(predictions: DataFrame) -> dict[str, Any]:
     return predictions.where("holdout").agg(*figures).first().asDict()
 
 
-def train_model(pipeline: Pipeline, examples: DataFrame, output: str) -> SavedModel:
-    """Fit on the examples that are not ``holdout``; save the model, all predictions and a holdout report."""
+def train_model(pipeline: Pipeline, examples: DataFrame, output: str, **remarks: Any) -> SavedModel:
+    """Fit on the examples that are not ``holdout``; save the model, all predictions and a holdout report.
+
+    The report also has the ``remarks`` and a description of the pipeline.
+    """
     spark, examples = examples.sparkSession, examples.select(*EXAMPLE_KEY, LABEL, "holdout", *MODEL_INPUTS)
     model = pipeline.fit(examples.where(~F.col("holdout")))
     with Ledger(spark, output).commit() as run:
         predictions = run.write("predictions", model.transform(examples).drop(*MODEL_INPUTS, "features"))
         save_model(spark, model, run.folder)
-        write_report(spark, run.folder, holdout_report(predictions))
+        write_report(spark, run.folder, {**holdout_report(predictions), **remarks, "pipeline": describe(pipeline)})
     return SavedModel(spark, run.folder)
 
 
@@ -111,10 +120,16 @@ def train_on_saved(features: SavedFeatures, output: str, pipeline: Pipeline | No
 
 
 def train_final_model(tables: Tables, output: str, pipeline: Pipeline | None = None) -> SavedModel:
-    """Build the training features and train on them. A restart reuses whatever has been finished."""
+    """Build the training features and train on them. A restart reuses whatever has been finished.
+
+    A saved model is not reused if ``pipeline`` is given and differs from the one that it was fitted with.
+    """
     spark, features_folder, model_folder = tables.spark, f"{output}/features", f"{output}/model"
     features = SavedFeatures.latest(spark, features_folder) or build_training_features(tables, features_folder)
-    return SavedModel.latest(spark, model_folder) or train_on_saved(features, model_folder, pipeline)
+    saved = SavedModel.latest(spark, model_folder)
+    if saved and (pipeline is None or read_report(spark, saved.folder).get("pipeline") == describe(pipeline)):
+        return saved
+    return train_on_saved(features, model_folder, pipeline)
 
 
 def preprocess_for_holdout(examples: DataFrame) -> tuple[PreprocessorModel, DataFrame, DataFrame]:

@@ -64,6 +64,7 @@ class Preprocessor(_Columns, Estimator):
     """
 
     log_cols = Setting("the features to log-scale; by default the long-tailed counts and times")
+    max_features = Setting("more features and categories than this are an error", MAX_FEATURES)
 
     def _fit(self, rows: DataFrame) -> PreprocessorModel:
         def cell(kind: str, name: Column, value: Column) -> Column:
@@ -86,7 +87,7 @@ class Preprocessor(_Columns, Estimator):
                 *[F.array(F.avg(form), F.var_pop(form)).alias(block) for block, form in forms.items()],
             )
         )
-        found = collect_bounded(summary, MAX_FEATURES, "features and categories")
+        found = collect_bounded(summary, self.get("max_features") + 1, "features and categories")
         total = sum(row["stored"] for row in found if row["kind"] == "row")
         slots = [Slot(row["name"], "cat", 0.0, 1.0) for row in found if row["kind"] == "category"]
         slots += [self._numeric_slot(row, total) for row in found if row["kind"] == "number"]
@@ -118,9 +119,8 @@ class PreprocessorModel(_Columns, Model):
         return small_table(spark, numbered, "slot int, name string, block string, mean double, scale double")
 
     def check_inputs(self, available: Sequence[str]) -> None:
-        """Raise unless the given feature names cover everything that the model was fitted on."""
-        needed = {slot.name for slot in self.slots() if slot.block != "cat"} | set(self.get("categorical_cols"))
-        if missing := sorted(needed - set(available)):
+        """Raise unless the given columns cover the model's inputs. A count that a map lacks is simply 0."""
+        if missing := [name for name in self.get("input_cols") if name not in available]:
             raise ValueError(f"{len(missing)} of the model's inputs are missing, among them {missing[:10]}.")
 
     def values(self, rows: DataFrame) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.features import ACTIVITY_FEATURES, CLIP_FEATURES
+from playgauge.jobs.backtest import build_backtest
 from playgauge.jobs.features import (
     build_features,
     build_worst_score_features,
@@ -259,6 +260,11 @@ INCREMENTAL_FEATURE_REFRESH_SQL = f"""
 SELECT * EXCLUDE (num_correct, num_incorrect, accuracy) FROM ({ASSESSMENT_FEATURES_SQL})"""
 
 
+def backtest_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training installation's events up to the start of one randomly drawn assessment, with its outcome."""
+    return build_backtest(Tables(spark, folder), scratch_folder(spark, "backtest"))
+
+
 def custom_history_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Each installation's playing rhythm, from a user-written history function and a value function."""
     events = Tables(spark, folder)["train_events"].select(*RHYTHM_INPUTS)

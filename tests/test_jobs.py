@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from playgauge.cli import main
 from playgauge.functions.ordinal import BLEND_WEIGHTS
 from playgauge.jobs import training
-from playgauge.jobs.features import SavedFeatures
+from playgauge.jobs.backtest import build_backtest
+from playgauge.jobs.features import SavedFeatures, training_anchors
 from playgauge.jobs.reports import read_report
-from playgauge.jobs.submission import build_submission, score_table
+from playgauge.jobs.scoring import score_table
+from playgauge.jobs.submission import build_submission
 from playgauge.jobs.tuning import compare_fold_schemes
 from playgauge.ml.boosting import BoostedTrees
 from playgauge.ml.network import NeuralRegressor
 from playgauge.ml.ordinal import Blend
+from playgauge.sources.feature_tables import FeatureTable, write_feature_table
 from playgauge.sources.ledger import Ledger
 from playgauge.streaming.histories import live_predictions
 from playgauge.streaming.live import replay
@@ -117,3 +120,50 @@ def test_the_command_line(spark, awkward, output, tmp_path, capsys):
     assert "mean_accuracy" in capsys.readouterr().out
     with pytest.raises(FileNotFoundError, match="Nothing has been committed"):
         main(["train", f"{tmp_path}/nowhere", f"{tmp_path}/model"])
+
+
+def test_tuning_refitting_and_scoring_from_the_command_line(spark, output, features, tmp_path):
+    search = ["boosted", f"{output}/features", f"{tmp_path}/tuned", "--grid", '{"trees": [1, 3], "l1": [0.0]}']
+    main(["tune", *search])
+    trials = Ledger(spark, f"{tmp_path}/tuned/trials").names()
+    main(["holdout", *search, "--metric", "mse", "--place", "2"])
+    report = read_report(spark, Ledger(spark, f"{tmp_path}/tuned/holdout").latest())
+    assert Ledger(spark, f"{tmp_path}/tuned/trials").names() == trials
+    assert report["chosen"]["rank_mse"] == 2 and np.sum(report["confusion"]) == report["holdout_rows"]
+
+    for model, dataset in [("tuned", "test"), ("tuned/holdout", "train")]:
+        main(["score", f"{tmp_path}/{model}", f"{output}/features", f"{tmp_path}/{dataset}", "--dataset", dataset])
+        scores = Ledger(spark, f"{tmp_path}/{dataset}").appended("predictions")
+        assert scores.dropna().count() == features.table(dataset).wide().count()
+    assert_same_rows(scores, training.SavedModel.find(spark, f"{tmp_path}/{model}").predictions().select(*scores.columns))
+
+
+def test_scoring_matches_columns_by_name_and_needs_all_but_the_counts(spark, features, model, tmp_path):
+    table = features.table("test")
+    rows, absent = table.compact(), table.vocabulary[0]
+    write_feature_table(rows.withColumn("remark", F.lit("a\nb")), f"{tmp_path}/other", ["new", *table.vocabulary[:0:-1]])
+    without = rows.withColumn("counts", F.map_filter("counts", lambda name, _: name != absent))
+    found = score_table(model, FeatureTable(spark, f"{tmp_path}/other"))
+    assert_same_rows(*[own.select("installation_id", "score") for own in (found, model.transform(without))])
+    write_feature_table(rows.drop("elapsed_days"), f"{tmp_path}/lacking")
+    with pytest.raises(ValueError, match="missing.*elapsed_days"):
+        score_table(model, FeatureTable(spark, f"{tmp_path}/lacking"))
+
+
+def test_a_changed_pipeline_is_trained_anew(awkward, output, monkeypatch):
+    monkeypatch.setattr(training, "train_on_saved", lambda *_: "trained anew")
+    assert training.train_final_model(awkward, output, small_blend()) != "trained anew"
+    assert training.train_final_model(awkward, output, training.blend_pipeline()) == "trained anew"
+
+
+def test_a_backtest_log_ends_each_history_at_one_of_its_anchors(awkward, tmp_path):
+    anchors = {row[:3]: (row["client_time"], row["seq"], row["accuracy_group"]) for row in training_anchors(awkward).collect()}
+    events, draws = awkward["train_events"].collect(), []
+    for seed in (0, 0, 1):
+        rows = build_backtest(awkward, str(tmp_path), seed).collect()
+        drawn = {row["installation_id"]: row[-3:-1] for row in rows}
+        ends = {name: anchors[(name, *target)] for name, target in drawn.items()}
+        kept = [row for row in events if (row["client_time"], row["seq"]) <= ends.get(row["installation_id"], ())[:2]]
+        assert sorted(rows) == sorted((*row, *drawn[row["installation_id"]], ends[row["installation_id"]][2]) for row in kept)
+        draws.append(drawn)
+    assert draws[0] == draws[1] != draws[2] and set(draws[0]) == {key[0] for key in anchors}

@@ -38,7 +38,7 @@ def test_wide_columns_give_the_same_vectors_as_the_counts_map(spark):
     assert [slot.name for slot in from_wide.slots() if slot.block == "num_log"] == ["plain"]
     np.testing.assert_allclose(vectors(from_wide, wide), vectors(from_compact, compact), atol=1e-12)
     with pytest.raises(ValueError, match="x`y"):
-        from_compact.check_inputs(wide.columns[:-1])
+        from_wide.check_inputs(wide.columns[:-1])
 
 
 def test_saved_feature_tables_come_back_exactly(spark, tmp_path):
