@@ -110,7 +110,8 @@ class Words:
             further = (self.lengths[long] - 1) >> 3
             owners, skipped = np.repeat(long, further), 8 * places_within(further) + 8
             parts = self._read(self._starts[owners] + skipped, self.lengths[owners] - skipped)
-            totals[long] += np.add.reduceat(scramble(parts + skipped.view(np.uint64) * GOLDEN), offsets_of(further)[:-1])
+            placed = scramble(parts + skipped.view(np.uint64) * GOLDEN)
+            totals[long] += np.add.reduceat(placed, offsets_of(further)[:-1])
         return totals
 
     def beginnings(self, size: int) -> np.ndarray:

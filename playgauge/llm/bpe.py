@@ -60,7 +60,8 @@ class _Vocabulary:
         self.final_ids = np.array([ids[character + suffix] for character in _byte_characters()])
 
         self.special = {token["content"]: token["id"] for token in description["added_tokens"]}
-        self.special_pattern = regex.compile(r"(\L<special>)" if self.special else "(?!)", special=self.special, ignore_unused=True)
+        spellings = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
+        self.special_pattern = regex.compile(f"({spellings or '(?!)'})")
         tokens = {number: token for token, number in (ids | self.special).items()}
         self.tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 2)], pa.string())
 
@@ -83,7 +84,7 @@ class _Vocabulary:
         # Latin-1 is normalised already and is the same in all versions of Unicode, so it is split directly.
         unusual = "|".join([r"[^\x00-\xFF]", *[rf"\Q{token}\E" for token in self.special]])
         flagged = zip(pieces.to_pylist(), pc.match_substring_regex(pieces, unusual).to_pylist(), strict=True)
-        split = [self._words(piece) if is_unusual else self.word_pattern.findall(piece.lower()) for piece, is_unusual in flagged]
+        split = [self._words(piece) if slow else self.word_pattern.findall(piece.lower()) for piece, slow in flagged]
 
         # Listed first, the special tokens get the first places among the distinct words.
         words = pa.array([*self.special, *chain.from_iterable(split)], pa.string()).dictionary_encode()
@@ -99,7 +100,8 @@ class _Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
-        tokens = self.tokens.take(np.where((numbers < 0) | (numbers >= len(self.tokens)), len(self.tokens) - 1, numbers))
+        unknown = len(self.tokens) - 1
+        tokens = self.tokens.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
         sizes = ids.value_lengths().fill_null(0).to_numpy()
         if tokens.null_count:
             sizes = np.diff(offsets_of(np.asarray(tokens.is_valid()))[offsets_of(sizes)])

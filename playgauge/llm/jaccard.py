@@ -232,7 +232,8 @@ class JaccardJoin:
 def _leaders_and_links(classes: DataFrame, found: DataFrame, store: Store) -> DataFrame:
     """For each set that links with another, the ``group_leader`` of its component and its ``links``."""
     roots = connected_components(found.select(F.col("set_id").alias("node"), F.col("root").alias("other")), store)
-    linked = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(classes.select("set_id", "leader"), "set_id")
+    counted = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    linked = counted.join(classes.select("set_id", "leader"), "set_id")
     rooted = linked.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     rooted = store(rooted.withColumn("root", F.coalesce("root", "set_id")))
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("group_leader"))

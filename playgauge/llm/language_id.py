@@ -119,7 +119,8 @@ class LanguageFilters:
             languages = sorted(totals, key=lambda language: (-totals[language], language))
             number = constant({language: at for at, language in enumerate(languages)}, "map<string, int>")
             share = F.col("times") / constant(totals, "map<string, bigint>")[F.col("lang")]
-            typical = share >= F.greatest(F.lit(min_share), min_relative_share * F.max(share).over(Window.partitionBy("gram")))
+            highest_share = F.max(share).over(Window.partitionBy("gram"))
+            typical = (share >= min_share) & (share >= min_relative_share * highest_share)
             judged = counts.select(number[F.col("lang")].alias("language"), "gram", typical.alias("typical"))
             return cls(languages, _build_filters(judged.where("typical"), len(languages), slot_bits))
 

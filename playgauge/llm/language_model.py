@@ -92,7 +92,8 @@ def _train_round(docs: DataFrame, network: LogBilinear, own_classes: _Counts, se
             state = np.hstack([own.weights, own.squares]).astype(float) * seen
             yield pa.record_batch([np.arange(len(state)), np.full(len(state), seen), *state.T], ["row", "seen", *names])
 
-    copies = docs.select("text").mapInArrow(train, ", ".join(["row long, seen long", *[f"{name} double" for name in names]]))
+    schema = ", ".join(["row long, seen long", *[f"{name} double" for name in names]])
+    copies = docs.select("text").mapInArrow(train, schema)
     means = copies.groupBy("row").agg(*[(F.sum(name) / F.sum("seen")).alias(name) for name in names]).toArrow()
     if not means.num_rows:
         return network
@@ -184,7 +185,8 @@ class LanguageModel:
             scored = docs.select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
             scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
             seen = skew_join(scored.select("row", F.explode("rare").alias("token")), self.rare, ["token"], "inner")
-            found = seen.groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
+            more_shares = F.sum(F.log10(F.col("count") + 1)).alias("more")
+            found = seen.groupBy("row").agg(F.count("*").alias("seen"), more_shares)
             log_shares = F.col("log_shares") + F.coalesce("more", F.lit(0.0))
             all_shares = float(np.log10(self.train_tokens + self.distinct_tokens + 1))
             result = scored.withColumn("n_frequent", F.col("n_tokens") - F.size("rare")).join(found, "row", "left")

@@ -73,7 +73,8 @@ class LogBilinear:
         """One pass of AdaGrad, in place and in random order, over rows of three consecutive symbols."""
         examples = examples.take(random.permutation(len(examples)), axis=0)
         thresholds, grouped = np.cumsum(self.frequencies)[:-1], len(examples) // _GROUP * _GROUP
-        batches = [batch.reshape(-1, _GROUP, 3) for batch in np.split(examples[:grouped], range(_BATCH, grouped, _BATCH))]
+        whole_groups = np.split(examples[:grouped], range(_BATCH, grouped, _BATCH))
+        batches = [batch.reshape(-1, _GROUP, 3) for batch in whole_groups]
         for batch in filter(np.size, [*batches, examples[None, grouped:]]):
             gradient = self.gradient(batch, np.searchsorted(thresholds, random.random((len(batch), _NOISE))))
             self.squares[:] += gradient**2
@@ -96,4 +97,5 @@ class LogBilinear:
         """The exactly normalised natural log-probability of each row's third symbol after its first two."""
         (earlier, later, normalisers), (first, second, third) = self._tables, examples.T
         size = len(self.frequencies)
-        return earlier.take(first * size + third) + later.take(second * size + third) - normalisers.take(first * size + second)
+        scores = earlier.take(first * size + third) + later.take(second * size + third)
+        return scores - normalisers.take(first * size + second)

@@ -71,7 +71,8 @@ class _Trees:
         arrays = [np.hstack([levels[-1], *reversed(levels)]).reshape(-1), symbols, cells - 1, cells + 1, merges.results]
         self.in_step = self.words >= _FEWEST_IN_STEP
         self.rank, self.lower = (merges.ranks, np.minimum) if self.in_step else (merges.rank, min)
-        self.nodes, self.symbols, self.before, self.after, self.results = arrays if self.in_step else map(memoryview, arrays)
+        views = arrays if self.in_step else map(memoryview, arrays)
+        self.nodes, self.symbols, self.before, self.after, self.results = views
 
     def merge_all(self) -> None:
         if self.in_step:

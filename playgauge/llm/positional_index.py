@@ -109,7 +109,8 @@ class PositionalIndex:
 
         def extend(chain: Column, hit: Column) -> Column:
             follows = (F.size(chain) == 0) | (hit["position"] > F.try_element_at(chain, F.lit(-1)))
-            return F.when((hit["offset"] == F.size(chain)) & follows, F.array_append(chain, hit["position"])).otherwise(chain)
+            is_next = (hit["offset"] == F.size(chain)) & follows
+            return F.when(is_next, F.array_append(chain, hit["position"])).otherwise(chain)
 
         gathered = found.groupBy("phrase_id", "doc", "start", "length").agg(hits)
         chained = gathered.withColumn("positions", F.aggregate("hits", F.array().cast("array<int>"), extend))

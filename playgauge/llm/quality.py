@@ -60,7 +60,8 @@ def _words_in_repeated_windows(text: Text) -> Column:
 
     def covered(starts: Column) -> Column:
         # After the last start there is no gap, and least() then gives the whole window.
-        return array_sum(F.transform(starts, lambda own, at: F.least(F.get(starts, at + 1) - own, F.lit(_WINDOW_WORDS))))
+        gaps = F.transform(starts, lambda own, at: F.get(starts, at + 1) - own)
+        return array_sum(F.transform(gaps, lambda gap: F.least(gap, F.lit(_WINDOW_WORDS))))
 
     def count(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start"))))
@@ -70,7 +71,10 @@ def _words_in_repeated_windows(text: Text) -> Column:
 
 
 def _repeated_line_chars(text: Text) -> Column:
-    return let(text.lines(), lambda own: F.length(F.concat_ws("", own)) - F.length(F.concat_ws("", F.array_distinct(own))))
+    def in_repeats(lines: Column) -> Column:
+        return F.length(F.concat_ws("", lines)) - F.length(F.concat_ws("", F.array_distinct(lines)))
+
+    return let(text.lines(), in_repeats)
 
 
 MEASURES: dict[str, Callable[[Text], Column]] = {
@@ -173,7 +177,8 @@ class Cascade:
 
         def verdict(seen: Text) -> Column:
             tried = [F.when(self.rules[step.name](seen), step.name) for step in self.steps]
-            return F.struct(*[seen[name].alias(name) for name in self.reported], F.coalesce(*tried).alias("broken_rule"))
+            measures = [seen[name].alias(name) for name in self.reported]
+            return F.struct(*measures, F.coalesce(*tried).alias("broken_rule"))
 
         return _over_text(text, self.reported, verdict)
 

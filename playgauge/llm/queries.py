@@ -67,7 +67,8 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -96,7 +97,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("result", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return _with_result(docs, SecretScanner.fit(labelled_samples(docs)).spans()).select(
         "doc_id",
@@ -116,7 +118,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity."""
     scored = _with_result(read_table(spark, folder, "documents"), toxicity_model(spark, folder).score())
     score = F.col("result")
-    return scored.select("doc_id", _held_out(3, 1), score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted"))
+    predicted = (score >= THRESHOLD).cast("int")
+    return scored.select("doc_id", _held_out(3, 1), score.alias("score"), predicted.alias("predicted"))
 
 
 def token_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +170,8 @@ WITH worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
 ), windows AS (

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def _curve_steps(dimensions: int) -> list[dict[str, int]]:
         next_axis, next_entry = (axis + turn + 1) % dimensions, entry ^ rotate_left(inner_entry, axis + 1)
         return {"place": place, "state": (next_axis * corners + next_entry) * corners}
 
-    return [step(axis, entry, corner) for axis in range(dimensions) for entry in range(corners) for corner in range(corners)]
+    return [step(*state) for state in product(range(dimensions), range(corners), range(corners))]
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:

@@ -50,6 +50,7 @@ _BLOCK = pa.schema(
 # The streams do not compress further, and rows this large need their row groups measured one by one.
 _PARQUET_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 _PIECES_PER_CALL = 128
+_IDS_PER_COUNT = 1 << 20
 
 
 class _Tokenizer:
@@ -119,7 +120,8 @@ class _Parcels:
 
         def counts(batch: pa.RecordBatch) -> Iterator[dict]:
             ids = np.concatenate(list(self.unpack(batch["parcel"])))
-            times = sum(np.bincount(part, minlength=self.symbols) for part in np.array_split(ids, len(ids) // 2**20 + 1))
+            parts = np.array_split(ids, len(ids) // _IDS_PER_COUNT + 1)
+            times = sum(np.bincount(part, minlength=self.symbols) for part in parts)
             yield {"id": np.flatnonzero(times), "times": times[times > 0]}
 
         found = map_batches(staged.select("parcel"), counts, "id long, times long").groupBy("id").sum("times").toArrow()

@@ -124,7 +124,8 @@ def _differs(ordinary: Column, toxic: Column, shares: dict[str, float], min_evid
     """Whether two counts are far, and by the G-test significantly, out of the classes' proportion."""
     counts = {"ordinary": ordinary, "toxic": toxic}
     rates = [count / shares[name] for name, count in counts.items()]
-    terms = [F.when(count > 0, count * F.log(count / shares[name] / (ordinary + toxic))) for name, count in counts.items()]
+    expected = {name: share * (ordinary + toxic) for name, share in shares.items()}
+    terms = [F.when(count > 0, count * F.log(count / expected[name])) for name, count in counts.items()]
     statistic = 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
     return (statistic >= min_evidence) & (F.greatest(*rates) >= _LEAST_ODDS_RATIO * F.least(*rates))
 
@@ -179,7 +180,8 @@ def _bigram_level(pairs: DataFrame) -> tuple[_Table, _Table]:
     listed = pairs.where("listed").select("previous", "token", *weights).toArrow()
     previous = listed["previous"].to_numpy()
     seen = np.vstack([_per_class(listed, "kept") / totals[previous], [0, 0]])
-    return _Table(_pair_keys(previous, listed["token"].to_numpy()), seen), _Table(totals.keys, np.vstack([left_over, [1, 1]]))
+    back_off = _Table(totals.keys, np.vstack([left_over, [1, 1]]))
+    return _Table(_pair_keys(previous, listed["token"].to_numpy()), seen), back_off
 
 
 def _continuation_level(tokens: DataFrame) -> _Table:

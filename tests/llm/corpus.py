@@ -17,9 +17,9 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "Two WORDS",
-    "ÉCOLE École école İstanbul ΟΔΟΣ straße",
-    "日本語のテキスト 😀😀 a b c\u0085d \x00 \x1c﻿",
-    "it's  spaced   out \n\n\n  oddly    here \r\n",
+    "ÉCOLE École e\u0301cole İstanbul ΟΔΟΣ straße",
+    "日本語のテキスト 😀😀 a\u00a0b\u2003c\u0085d \x00 \x1c\ufeff",
+    "it's  spaced   out \n\n\n  oddly\u00a0 \u2003 here \r\n",
     "a<|endoftext|>b  <|endoftext|> <|ENDOFTEXT|> <|startoftext|>",
 ]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -42,7 +42,9 @@ def spaced_words(text):
 
 def documents(spark, texts, ids=None, langs=None):
     ids, langs = ids or range(len(texts)), langs or ["xx"] * len(texts)
-    rows = [(key, text, lang, "web", text and len(text) or 0) for key, text, lang in zip(ids, texts, langs, strict=True)]
+    rows = [
+        (key, text, lang, "web", text and len(text) or 0) for key, text, lang in zip(ids, texts, langs, strict=True)
+    ]
     return small_table(spark, rows, SCHEMA).coalesce(2)
 
 

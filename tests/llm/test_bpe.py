@@ -29,7 +29,9 @@ def library(path):
 
 def merge_by_scanning(word, pairs):
     parts = list(word)
-    while ranked := [(pairs.index(pair), at) for at, pair in enumerate(zip(parts, parts[1:], strict=False)) if pair in pairs]:
+    while ranked := [
+        (pairs.index(pair), at) for at, pair in enumerate(zip(parts, parts[1:], strict=False)) if pair in pairs
+    ]:
         _, at = min(ranked)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
@@ -42,12 +44,14 @@ def test_trees_merge_like_scanning_for_the_leftmost_lowest_pair(count):
     words = ["".join(draws.choices("aaabbc", k=draws.randint(1, 40))) for _ in range(count)]
     symbols, lengths = np.array(list(map(tokens.index, "".join(words))), int), np.array(list(map(len, words)), int)
     found = Merges({token: number for number, token in enumerate(tokens)}, pairs).apply(symbols, lengths)
-    assert [[tokens[number] for number in ids] for ids in found.to_pylist()] == [merge_by_scanning(w, pairs) for w in words]
+    assert [
+        [tokens[number] for number in ids] for ids in found.to_pylist()
+    ] == [merge_by_scanning(w, pairs) for w in words]
 
 
 def test_any_text_is_encoded_and_decoded_as_by_the_library(path, library):
     vocabulary = bpe._Vocabulary(path.read_text())
-    tricky = st.lists(st.sampled_from([*"aZ1.É ß\ńΣİ ", "'s", "'LL", "<|endoftext|>"])).map("".join)
+    tricky = st.lists(st.sampled_from([*"aZ1.É ß\n\u0301Σİ\u2003", "'s", "'LL", "<|endoftext|>"])).map("".join)
 
     @settings(deadline=None, database=None, max_examples=200)
     @given(st.lists(st.text() | tricky, min_size=1, max_size=4))
@@ -57,7 +61,9 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(path, library):
     def compare(texts):
         (found,) = vocabulary.encode(pa.array(texts))
         assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
-        assert vocabulary.decode(found).to_pylist() == library.decode_batch(found.to_pylist(), skip_special_tokens=False)
+        assert vocabulary.decode(found).to_pylist() == library.decode_batch(
+            found.to_pylist(), skip_special_tokens=False
+        )
 
     check()
     compare([f"a{chr(code)}b {chr(code)}{chr(code)}.{chr(code)}1" for code in range(0x250)])

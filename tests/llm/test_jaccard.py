@@ -51,7 +51,7 @@ def test_the_search_reports_exact_overlaps(sets, query, needed, below):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aAbÉé\0 \n ", max_size=40), min_size=2, max_size=4), st.integers(1, 4))
+@given(st.lists(st.text("aAbÉé\0 \n\u00a0", max_size=40), min_size=2, max_size=4), st.integers(1, 4))
 def test_hashed_shingles_overlap_like_the_shingles_themselves(texts, width):
     hashed, plain = shingle_sets(pa.array(texts), width), [shingles(text, width) for text in texts]
     assert list(map(len, hashed)) == list(map(len, plain))
@@ -83,11 +83,15 @@ def test_groups_match_brute_force_for_crowds_chains_ties_and_odd_rows(spark, wid
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text, other = prose(0, 200), prose(1, 200)
-    docs = documents(spark, [text, text, f"{text} end", other, other, None, "", "alone"], [3, 3, 9, None, 8, 4, 5, None])
+    docs = documents(
+        spark, [text, text, f"{text} end", other, other, None, "", "alone"], [3, 3, 9, None, 8, 4, 5, None]
+    )
     docs = docs.withColumns(dict.fromkeys(["doc", "row", "size", "count"], F.lit("mine")))
     kept = JaccardJoin().keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == Counter([(3, text), (8, other), (4, None), (5, ""), (None, "alone")])
+    assert Counter(row[:2] for row in kept.collect()) == Counter(
+        [(3, text), (8, other), (4, None), (5, ""), (None, "alone")]
+    )
 
 
 def test_the_report_matches_its_statement(spark, sample):

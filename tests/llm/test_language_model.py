@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playgauge.llm.language_model import LanguageModel
 from playgauge.llm.log_bilinear import LogBilinear
 from playgauge.llm.queries import language_model_scores
-from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, spaced_words, values
+from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, spaced_words
 from tests.support import assert_same_rows
 
 
@@ -46,8 +46,12 @@ def test_the_gradient_matches_finite_differences(network):
 
 def test_log_chances_are_the_softmax_of_the_scores(network):
     triples = np.array(list(product(range(5), repeat=3)))
-    odds = np.exp([score_above_frequency(network.weights, *row) for row in triples]).reshape(25, 5) * network.frequencies
-    np.testing.assert_allclose(np.exp(network.log_chances(triples)).reshape(25, 5), odds / odds.sum(axis=1, keepdims=True))
+    odds = np.exp(
+        [score_above_frequency(network.weights, *row) for row in triples]
+    ).reshape(25, 5) * network.frequencies
+    np.testing.assert_allclose(
+        np.exp(network.log_chances(triples)).reshape(25, 5), odds / odds.sum(axis=1, keepdims=True)
+    )
 
 
 def counting(seed):
@@ -65,8 +69,12 @@ def test_the_network_learns_word_order(spark):
 
 
 def test_scores_do_not_depend_on_which_counts_are_broadcast(spark):
-    docs = documents(spark, [prose(seed, 100) for seed in range(30)], [None, 1, 1, *range(27)]).withColumn("row", F.lit(0))
-    models = [LanguageModel.fit(docs.where("doc_id < 20"), 20, rounds=1, max_broadcast_tokens=size) for size in (9, 9999)]
+    docs = documents(
+        spark, [prose(seed, 100) for seed in range(30)], [None, 1, 1, *range(27)]
+    ).withColumn("row", F.lit(0))
+    models = [
+        LanguageModel.fit(docs.where("doc_id < 20"), 20, rounds=1, max_broadcast_tokens=size) for size in (9, 9999)
+    ]
     assert len(models[0].scorer.frequent.tokens) <= 9 < models[0].rare.count()
     assert_same_rows(*[model.score(docs) for model in models])
 

@@ -40,7 +40,9 @@ def test_each_stage_takes_out_its_own_cases_and_a_second_run_repeats_no_work(spa
     gone = {"toxicity": [*range(0, 160, 4), 1000], "near_duplicates": [3, 1001, 1002], "decontamination": [1003]}
     for name, ids in {**gone, "secrets": [1004]}.items():
         after = Ledger(spark, f"{tmp_path}/{name}").appended("documents")
-        assert after.dtypes == before.dtypes and sorted(row["doc_id"] for row in before.exceptAll(after).collect()) == ids
+        assert after.dtypes == before.dtypes and sorted(
+            row["doc_id"] for row in before.exceptAll(after).collect()
+        ) == ids
         before = after
     redacted = before.where("doc_id = 1004").first()
     assert redacted["text"].endswith(" password=[SECRET]") and redacted["n_chars"] == len(redacted["text"])

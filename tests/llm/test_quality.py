@@ -49,7 +49,9 @@ def test_each_rule_catches_its_kind_of_junk_and_prose_stays(spark):
 def test_rules_go_by_rejection_per_cost_among_the_texts_still_there():
     costs = {"cheap": 1, "echo": 2, "dear": 10, "idle": 1}
     outcomes = {frozenset({"cheap", "echo"}): 40, frozenset({"dear"}): 30, frozenset(): 30}
-    assert order_rules(costs, outcomes) == [Step("cheap", 1, 0.4), Step("dear", 10, 0.5), Step("idle", 1, 0), Step("echo", 2, 0)]
+    assert order_rules(costs, outcomes) == [
+        Step("cheap", 1, 0.4), Step("dear", 10, 0.5), Step("idle", 1, 0), Step("echo", 2, 0)
+    ]
 
 
 def test_measured_costs_put_a_cheap_rule_before_a_dear_one_that_rejects_the_same(spark):

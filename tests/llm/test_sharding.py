@@ -34,7 +34,9 @@ def test_a_filter_on_either_dimension_can_skip_most_shards(spark, tmp_path):
 
 def test_crowded_cells_nulls_repeats_and_clashing_names_still_give_even_gapless_shards(spark):
     rows = spark.range(1003).selectExpr(
-        "nullif(id div 2, 7) AS doc_id", "IF(id % 5 = 0, NULL, 'hot') AS source", "'x' AS shard", "id AS rank", "1 AS key"
+        "nullif(id div 2, 7) AS doc_id",
+        "IF(id % 5 = 0, NULL, 'hot') AS source",
+        *["'x' AS shard", "id AS rank", "1 AS key"],
     )
     found = assign_shards(rows, ["source"], 7, rows_per_task=50).withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(found["rank"]) == list(range(1003)) and found.groupby("task").size().max() <= 52

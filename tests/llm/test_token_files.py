@@ -62,12 +62,16 @@ def test_damage_is_noticed_and_stays_within_its_segment(skewed):
 
 def test_tokenizing_piece_by_piece_equals_tokenizing_whole_texts(path, library_ids):
     tokenizer = token_files._Tokenizer(path.read_text())
-    tricky = st.lists(st.sampled_from([*"ab1.é ß\n\t\x1c\x85\xa0   　", "  ", "'s", "<|endoftext|>"]))
+    tricky = st.lists(
+        st.sampled_from([*"ab1.é ß\n\t\x1c\x85\xa0\u1680\u2003\u205f\u3000", "  ", "'s", "<|endoftext|>"])
+    )
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.text() | tricky.map("".join), min_size=1, max_size=4))
     def check(texts):
-        assert [ids for part in tokenizer.encode(pa.array(texts)) for ids in part.to_pylist()] == list(map(library_ids, texts))
+        assert [
+            ids for part in tokenizer.encode(pa.array(texts)) for ids in part.to_pylist()
+        ] == list(map(library_ids, texts))
 
     check()
 

@@ -16,7 +16,9 @@ LABELS = "doc_id long, toxic int"
 
 def rant(seed, words=120):
     draws = random.Random(seed)
-    return " ".join(draws.choice(INSULTS) if at % 25 == 7 else word for at, word in enumerate(prose(seed, words).split()))
+    return " ".join(
+        draws.choice(INSULTS) if at % 25 == 7 else word for at, word in enumerate(prose(seed, words).split())
+    )
 
 
 def labelled_corpus(spark, size=240):
