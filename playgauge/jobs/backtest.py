@@ -21,7 +21,8 @@ def build_backtest(tables: Tables, output: str, seed: int = 0) -> DataFrame:
     Writes the cut log as ``test_events.parquet``, so that the run's folder can stand in as that input table,
     and one row per installation to ``outcomes``. Returns the events with their installation's outcome.
     """
-    drawn = first_rows(training_anchors(tables), _INSTALLATION, [seeded_hash(EXAMPLE_KEY, seed, "backtest"), *EXAMPLE_KEY])
+    lot = seeded_hash(EXAMPLE_KEY, seed, "backtest")
+    drawn = first_rows(training_anchors(tables), _INSTALLATION, [lot, *EXAMPLE_KEY])
     targets = [F.col("game_session").alias("target_session"), F.col("title").alias("target_title"), LABEL]
     with Ledger(tables.spark, output).commit() as run:
         cuts = run.write("outcomes", drawn.select(*_INSTALLATION, *targets, F.struct(*TIME_ORDER).alias("anchor")))

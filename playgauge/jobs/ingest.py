@@ -57,7 +57,8 @@ def ingest_archives(archives: DataFrame, output: str) -> EventStore:
     with store.commit("load") as load:
         # Judged by their names, only the archives that were delivered more than once need to be shuffled.
         new = load.write("archives", deliveries)
-        once, repeated = (archives.join(broadcast_if_small(new.where(times)), key, "left_semi") for times in ("count = 1", "count > 1"))
+        once = archives.join(broadcast_if_small(new.where("count = 1")), key, "left_semi")
+        repeated = archives.join(broadcast_if_small(new.where("count > 1")), key, "left_semi")
         store_parsed(load, parse_archives(once.union(repeated.dropDuplicates(key))))
     return store
 

@@ -34,7 +34,8 @@ def validate_inputs(tables: Tables, output: str) -> DataFrame:
 
         failures, (known, _), rows = zip(*concurrently(tables.spark, check_log, logs), strict=True)
         labels = check_labels(tables["train_labels"], tables["train_events"], known, tables["assessment_rules"])
-        findings = run.write("findings", stack(dict(zip(logs, failures, strict=True), train_labels=labels), "table_name"))
+        by_table = dict(zip(logs, failures, strict=True), train_labels=labels)
+        findings = run.write("findings", stack(by_table, "table_name"))
 
     sizes = dict(zip(logs, rows, strict=True), train_labels=tables["train_labels"].count())
     key, checks = ["table_name", "check_name"], dict(dict.fromkeys(logs, EVENT_CHECKS), train_labels=LABEL_CHECKS)

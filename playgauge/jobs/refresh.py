@@ -55,7 +55,9 @@ class RefreshedFeatures:
             newly_labelled = anchors.join(labels, EXAMPLE_KEY, "left_semi").select(*_INSTALLATION, "day")
             changed_from = _first_days(touched.unionByName(newly_labelled)).dropna()
             daily = state.upserted_before(spark, "daily", DAILY_SCHEMA, DAILY_KEY)
-            totals, summaries = resume_totals(all_events, daily, anchors, changed_from, self._catalog, store, slice_rows)
+            totals, summaries = resume_totals(
+                all_events, daily, anchors, changed_from, self._catalog, store, slice_rows
+            )
             state.upsert("daily", summaries, DAILY_KEY)
             entry.upsert("features", totals.select(*EXAMPLE_KEY, LABEL, *SCALAR_FEATURES), EXAMPLE_KEY)
 

@@ -27,7 +27,8 @@ def import_table_files(files: DataFrame, output: str) -> DataFrame:
     spark, is_ok, table = files.sparkSession, F.col("status") == "ok", F.col("table_name")
     with Ledger(spark, output).commit() as run, scratch_tables(spark) as store:
         parsed = parse_table_files(files.dropDuplicates(["file_no"]))
-        parsed = store(parsed.withColumns({"good": is_ok.cast("int"), "raw_record": F.when(~is_ok, F.col("raw_record"))}))
+        parsed = store(parsed.withColumn("raw_record", F.when(~is_ok, F.col("raw_record"))))
+        parsed = parsed.withColumn("good", is_ok.cast("int"))
         sizes = dict.fromkeys(OPTIONAL_FIELDS, 0) | dict(parsed.groupBy(table).agg(F.sum("good")).collect())
         in_earlier_tables = {name: sum(size for other, size in sizes.items() if other < name) for name in sizes}
         counted, _ = with_total_before(parsed, ["table_name", *_PLACE], "good", store)
@@ -37,7 +38,8 @@ def import_table_files(files: DataFrame, output: str) -> DataFrame:
         outputs = {f"{name}.parquet": records.where(is_ok & (table == name)).select(*TABLES[name]) for name in sizes}
         outputs["quarantine"] = parsed.where(~is_ok).drop("good", *FIELDS)
         concurrently(spark, lambda name: run.write(name, outputs[name]), outputs)
-        write_report(spark, run.folder, {name: {"rows": size, "columns": len(TABLES[name])} for name, size in sizes.items()})
+        shapes = {name: {"rows": size, "columns": len(TABLES[name])} for name, size in sizes.items()}
+        write_report(spark, run.folder, shapes)
     return records
 
 

@@ -12,12 +12,15 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.ml.base import Setting, SharesWork, for_mllib
+from playgauge.ml.base import Setting, SharesWork, configured, for_mllib
 from playgauge.ml.trees import TreesModel
+from playgauge.operators.rows import union_all
+from playgauge.session import concurrently
 from playgauge.sources.folders import scratch_folder
 
-# What one task may use for the class counts of the nodes that it works on.
-_COUNTS_MEMORY_MB = 64
+# MLlib sends all trees of a fit to every task, and counts for as many nodes at once as the memory given allows.
+_TREES_PER_FIT, _FITS_AT_ONCE = 100, 3
+_MEMORY = {"maxMemoryInMB": 48}
 
 
 class RandomForest(SharesWork, Estimator):
@@ -28,18 +31,24 @@ class RandomForest(SharesWork, Estimator):
     seed = Setting("seed of all random choices", 0)
 
     def _grow(self, rows: DataFrame, trees: int, max_depth: int) -> dict[tuple[int, int], list]:
-        """Fit with MLlib, and read the nodes by tree and number from the table in which it saves them."""
-        columns = {"labelCol": self.getLabelCol(), "featuresCol": self.getFeaturesCol()}
-        sizes = {"numTrees": trees, "maxDepth": max_depth, "maxMemoryInMB": _COUNTS_MEMORY_MB}
-        learner = RandomForestClassifier(featureSubsetStrategy="sqrt", seed=self.get("seed"), **sizes, **columns)
-        folder = f"{scratch_folder(rows.sparkSession, 'forest')}/model"
+        """Fit with MLlib, and read the nodes by tree and number from the tables in which it saves them."""
+        spark, columns = rows.sparkSession, {"labelCol": self.getLabelCol(), "featuresCol": self.getFeaturesCol()}
+        learner = RandomForestClassifier(featureSubsetStrategy="sqrt", maxDepth=max_depth, **_MEMORY, **columns)
+        folder = scratch_folder(spark, "forest")
         with for_mllib(rows.select(*columns.values())) as training:
             if training.isEmpty():
                 raise ValueError("There are no rows to fit on.")
-            learner.fit(training).save(folder)
+
+            def grow_from(first: int) -> DataFrame:
+                part = configured(learner, numTrees=min(trees - first, _TREES_PER_FIT), seed=self.get("seed") + first)
+                part.fit(training).save(f"{folder}/{first}")
+                return spark.read.parquet(f"{folder}/{first}/data").withColumn("treeID", F.col("treeID") + first)
+
+            parts = concurrently(spark, grow_from, range(0, trees, _TREES_PER_FIT), _FITS_AT_ONCE)
         threshold = F.get("split.leftCategoriesOrThreshold", 0)
-        saved = rows.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        nodes = saved.select("treeID", "id", "split.featureIndex", threshold, "leftChild", "rightChild", "impurityStats")
+        saved = union_all(parts).select("treeID", "nodeData.*")
+        split = ["split.featureIndex", threshold, "leftChild", "rightChild"]
+        nodes = saved.select("treeID", "id", *split, "impurityStats")
         return {(tree, node): rest for tree, node, *rest in zip(*nodes.toArrow().to_pydict().values(), strict=True)}
 
     def _cut(self, nodes: Mapping[tuple[int, int], list], trees: int, max_depth: int) -> RandomForestModel:

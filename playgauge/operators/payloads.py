@@ -18,7 +18,8 @@ def read_payloads(events: DataFrame) -> DataFrame:
     items = F.when(kind == "array", F.size(value.try_cast("array<variant>"))).when(
         kind == "object", F.size(value.try_cast("map<string, variant>"))
     )
-    parsed = with_opaque_columns(events.select("seq", "event_id", "event_data"), {"fields": json_object(F.col("event_data"))})
+    payloads = events.select("seq", "event_id", "event_data")
+    parsed = with_opaque_columns(payloads, {"fields": json_object(F.col("event_data"))})
     unreadable = F.when(F.col("fields").isNull(), F.col("event_data")).alias("unreadable")
     return (
         parsed.select("seq", "event_id", "fields", unreadable)

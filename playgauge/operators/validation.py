@@ -61,7 +61,8 @@ def check_events(
     )
     rows = _flag_unlisted(rows, installations.where("assessed").select("installation_id"), "no_assessment")
     rows = _flag_unlisted(rows, alike, "single").withColumn("identity", F.when(~F.col("single"), F.col("identity")))
-    notable = store(rows.where(F.greatest(~F.col("single"), *EVENT_CHECKS[1:])).select("seq", "identity", *EVENT_CHECKS[1:]))
+    flags = EVENT_CHECKS[1:]
+    notable = store(rows.where(F.greatest(~F.col("single"), *flags)).select("seq", "identity", *flags))
     return _findings(_flag_repeats(notable, "resent"), EVENT_CHECKS)
 
 

@@ -63,7 +63,8 @@ def whole_or_none(file: BinaryIO, read: Callable[[BinaryIO], Iterator[T]]) -> It
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ZIP files at ``path`` as ``archive_name`` and ``zip_bytes``, the large ones to be streamed."""
-    return list_files(spark, path, "*.[zZ][iI][pP]").withColumnsRenamed({"path": "archive_name", "content": "zip_bytes"})
+    files = list_files(spark, path, "*.[zZ][iI][pP]")
+    return files.withColumnsRenamed({"path": "archive_name", "content": "zip_bytes"})
 
 
 def unpack_lines(archives: DataFrame) -> DataFrame:

@@ -160,7 +160,9 @@ def _parts(folders: Sequence[str], table: str) -> Iterator[str]:
         number -= span
 
 
-def _read(spark: SparkSession, parts: Sequence[str], schema: StructType, buckets: frozenset[int] | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession, parts: Sequence[str], schema: StructType, buckets: frozenset[int] | None = None
+) -> DataFrame:
     """The rows of the parts; with ``buckets``, the files of the others are not even listed."""
     if buckets is not None:
         wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}

@@ -116,7 +116,7 @@ def parse_table_files(files: DataFrame) -> DataFrame:
     fields = with_opaque_columns(split, {name: field_at(place) for name, place in places.items()})
 
     def is_missing(name: str) -> Column:
-        needing = [table for table, optional in OPTIONAL_FIELDS.items() if name in TABLES[table] and name not in optional]
+        needing = [table for table, optional in OPTIONAL_FIELDS.items() if name in TABLES[table].keys() - optional]
         return F.col("table_name").isin(needing) & F.col(name).isNull()
 
     status = (

@@ -45,11 +45,15 @@ def test_every_record_and_bad_file_gets_its_status_and_good_records_their_seq(sp
     found = csv_table_import(spark, str(tmp_path)).orderBy("file_no", "record_no")
     by_file = {3: STATUSES, 5: ["ok", "bad_number", "ok"], 9: STATUSES}
     expected = [(file, *verdict) for file, statuses in by_file.items() for verdict in enumerate(statuses, start=1)]
-    assert found.select("file_no", "record_no", "status").collect() == expected + [(n, 0, "bad_file") for n in range(10, 15)]
+    assert found.select("file_no", "record_no", "status").collect() == expected + [
+        (n, 0, "bad_file") for n in range(10, 15)
+    ]
     catalog = [(' A, "B"\r\n\nC\\', "Clip", 0.5, None, None), ("1e3", "Game", None, None, None)]
     template = [(None, None, None, "007", None), (None, None, None, "009", 3)]
     typed = found.select("seq", "title", "media_type", "duration", "installation_id", "accuracy_group").dropna("all")
-    assert typed.collect() == [(seq, *row) for seq, row in zip([1, 2, 1, 2, 3, 4], catalog + template + catalog, strict=True)]
+    assert typed.collect() == [
+        (seq, *row) for seq, row in zip([1, 2, 1, 2, 3, 4], catalog + template + catalog, strict=True)
+    ]
 
 
 def test_a_folder_of_table_files_becomes_input_tables(spark, tmp_path, monkeypatch):
@@ -74,19 +78,29 @@ def write_csv(path, header, *records):
 
 
 def test_features_are_paired_with_labels_by_position_and_aligned_by_exact_name(spark, tmp_path):
-    scalars = ["two\nlines" if name == "last_world" else "" if name == "clip_skip_rate" else "1.5" for name in SCALAR_FEATURES]
+    scalars = [
+        "two\nlines" if name == "last_world" else "" if name == "clip_skip_rate" else "1.5" for name in SCALAR_FEATURES
+    ]
     counts, twice = ["a.b_ct", "A.B_ct", 'é, "x"'], ["1e10", *scalars, "3.0", "0.0", "1.0"]
     train = write_csv(tmp_path / "x.csv", ["installation_id", *SCALAR_FEATURES, *counts], twice, twice)
-    test = write_csv(tmp_path / "t.csv", ["new_ct", "A.B_ct", *SCALAR_FEATURES, "installation_id"], [9, 2, *scalars, "007"])
-    header, records = ["accuracy_group", "installation_id", "game_session_y", "title_y"], [[3, "1e10", "z", "T"], [0, "1e10", "y", "T"]]
+    test = write_csv(
+        tmp_path / "t.csv", ["new_ct", "A.B_ct", *SCALAR_FEATURES, "installation_id"], [9, 2, *scalars, "007"]
+    )
+    header, records = [
+        "accuracy_group", "installation_id", "game_session_y", "title_y"
+    ], [[3, "1e10", "z", "T"], [0, "1e10", "y", "T"]]
 
     saved = import_feature_files(spark, train, write_csv(tmp_path / "y.csv", header, *records), f"{tmp_path}/out", test)
-    examples = saved.examples().select("row_no", "game_session", "accuracy_group", "last_world", "clip_skip_rate", "counts")
+    examples = saved.examples().select(
+        "row_no", "game_session", "accuracy_group", "last_world", "clip_skip_rate", "counts"
+    )
     cells = "two\nlines", None, {"a.b_ct": 3, 'é, "x"': 1}
     assert examples.orderBy("row_no").collect() == [(1, "z", 3, *cells), (2, "y", 0, *cells)]
     assert saved.table("test").schema.names[2:] == saved.table("train").schema.names[4:]
     assert saved.table("test").compact().select("installation_id", "counts").collect() == [("007", {"A.B_ct": 2})]
 
-    for wrong, problem in [(records[:1], "2 feature records but 1 labels"), ([records[0], [0, "8", "y", "T"]], "Record 2")]:
+    for wrong, problem in [
+        (records[:1], "2 feature records but 1 labels"), ([records[0], [0, "8", "y", "T"]], "Record 2")
+    ]:
         with pytest.raises(ValueError, match=problem):
             import_feature_files(spark, train, write_csv(tmp_path / "bad.csv", header, *wrong), f"{tmp_path}/out")

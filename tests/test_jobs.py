@@ -135,13 +135,17 @@ def test_tuning_refitting_and_scoring_from_the_command_line(spark, output, featu
         main(["score", f"{tmp_path}/{model}", f"{output}/features", f"{tmp_path}/{dataset}", "--dataset", dataset])
         scores = Ledger(spark, f"{tmp_path}/{dataset}").appended("predictions")
         assert scores.dropna().count() == features.table(dataset).wide().count()
-    assert_same_rows(scores, training.SavedModel.find(spark, f"{tmp_path}/{model}").predictions().select(*scores.columns))
+    assert_same_rows(
+        scores, training.SavedModel.find(spark, f"{tmp_path}/{model}").predictions().select(*scores.columns)
+    )
 
 
 def test_scoring_matches_columns_by_name_and_needs_all_but_the_counts(spark, features, model, tmp_path):
     table = features.table("test")
     rows, absent = table.compact(), table.vocabulary[0]
-    write_feature_table(rows.withColumn("remark", F.lit("a\nb")), f"{tmp_path}/other", ["new", *table.vocabulary[:0:-1]])
+    write_feature_table(
+        rows.withColumn("remark", F.lit("a\nb")), f"{tmp_path}/other", ["new", *table.vocabulary[:0:-1]]
+    )
     without = rows.withColumn("counts", F.map_filter("counts", lambda name, _: name != absent))
     found = score_table(model, FeatureTable(spark, f"{tmp_path}/other"))
     assert_same_rows(*[own.select("installation_id", "score") for own in (found, model.transform(without))])
@@ -157,13 +161,17 @@ def test_a_changed_pipeline_is_trained_anew(awkward, output, monkeypatch):
 
 
 def test_a_backtest_log_ends_each_history_at_one_of_its_anchors(awkward, tmp_path):
-    anchors = {row[:3]: (row["client_time"], row["seq"], row["accuracy_group"]) for row in training_anchors(awkward).collect()}
+    anchors = {
+        row[:3]: (row["client_time"], row["seq"], row["accuracy_group"]) for row in training_anchors(awkward).collect()
+    }
     events, draws = awkward["train_events"].collect(), []
     for seed in (0, 0, 1):
         rows = build_backtest(awkward, str(tmp_path), seed).collect()
         drawn = {row["installation_id"]: row[-3:-1] for row in rows}
         ends = {name: anchors[(name, *target)] for name, target in drawn.items()}
         kept = [row for row in events if (row["client_time"], row["seq"]) <= ends.get(row["installation_id"], ())[:2]]
-        assert sorted(rows) == sorted((*row, *drawn[row["installation_id"]], ends[row["installation_id"]][2]) for row in kept)
+        assert sorted(rows) == sorted(
+            (*row, *drawn[row["installation_id"]], ends[row["installation_id"]][2]) for row in kept
+        )
         draws.append(drawn)
     assert draws[0] == draws[1] != draws[2] and set(draws[0]) == {key[0] for key in anchors}

@@ -113,9 +113,15 @@ def test_a_plain_history_function_gets_ordered_rows(awkward):
 def test_a_history_of_one_and_a_half_million_events_is_seen_whole_at_once_or_in_bounded_frames(spark):
     def in_frames(_installation, frames):
         runs = [(len(frame), frame["seq"].iloc[0]) for frame in frames]
-        return {"rows": sum(size for size, _ in runs), "largest": max(runs)[0], "ordered": runs == sorted(runs, key=lambda run: run[1])}
-
-    log = spark.range(1_500_000).selectExpr("-id AS seq", "'cloned' AS installation_id", "TIMESTAMP_NTZ '2024-01-01' AS client_time")
+        return {
+            "rows": sum(size for size, _ in runs), "largest": max(runs)[0], "ordered": runs == sorted(
+                runs, key=lambda run: run[1]
+            )
+        }
+
+    log = spark.range(1_500_000).selectExpr(
+        "-id AS seq", "'cloned' AS installation_id", "TIMESTAMP_NTZ '2024-01-01' AS client_time"
+    )
     columns, batched = "rows bigint, largest bigint, ordered boolean", BatchedHistoryFunction(in_frames)
     assert apply_to_histories(log, batched.__call__, columns).collect() == [("cloned", 1_500_000, 1_500_000, True)]
     assert apply_to_histories(log, batched, columns).collect() == [("cloned", 1_500_000, 10_000, True)]

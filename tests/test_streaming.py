@@ -76,16 +76,22 @@ def test_a_refresh_resumes_day_after_day_even_where_histories_are_sliced(awkward
     assert_same_rows(store.table(), run_sql(features.INCREMENTAL_FEATURE_REFRESH_SQL, awkward.folder))
 
 
-def test_new_events_of_the_busiest_installation_replay_neither_its_history_nor_other_buckets(sample, tmp_path, monkeypatch):
+def test_new_events_of_the_busiest_installation_replay_neither_its_history_nor_other_buckets(
+    sample, tmp_path, monkeypatch
+):
     events, labels = sample["train_events"], sample["train_labels"]
-    busiest, size, last = events.groupBy("installation_id").agg(F.count("*").alias("n"), F.max("client_time")).orderBy("n").tail(1)[0]
+    busiest, size, last = events.groupBy("installation_id").agg(
+        F.count("*").alias("n"), F.max("client_time")
+    ).orderBy("n").tail(1)[0]
     is_new = (F.col("installation_id") == busiest) & (F.col("client_time") > str(last - timedelta(days=2)))
     store = RefreshedFeatures(str(tmp_path), sample["assessment_rules"], sample["media_catalog"])
     store.apply("history", events.where(~is_new), labels)
 
     read, replayed, read_parts, segments = [], [], ledger._read, resuming.Segments
     monkeypatch.setattr(ledger, "_read", lambda *arguments: read.append(read_parts(*arguments)) or read[-1])
-    monkeypatch.setattr(resuming, "Segments", lambda rows, *rest: replayed.append(rows.count()) or segments(rows, *rest))
+    monkeypatch.setattr(
+        resuming, "Segments", lambda rows, *rest: replayed.append(rows.count()) or segments(rows, *rest)
+    )
     store.apply("new", events.where(is_new), labels.limit(0))
     assert len({path.split("/")[-2] for table in read for path in table.inputFiles()}) == 1
     assert 0 < replayed[0] < size / 2

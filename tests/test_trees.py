@@ -147,7 +147,9 @@ def test_the_small_tree_picks_the_split_of_least_gini_impurity(planted):
 
 
 def test_the_small_tree_splits_although_one_class_leads_on_both_sides(spark):
-    rows = spark.range(4000).selectExpr("id div 2000 AS x", "0 AS y", "IF(id >= 2000 AND id % 5 < 2, 0, 3) AS accuracy_group")
+    rows = spark.range(4000).selectExpr(
+        "id div 2000 AS x", "0 AS y", "IF(id >= 2000 AND id % 5 < 2, 0, 3) AS accuracy_group"
+    )
     leaf = grow_leaves(rows, ["y", "x"], depth=2)
     halves = rows.groupBy(F.floor(leaf / 2), commonest_by_leaf(rows, leaf)).count().collect()
     assert sorted(halves) == [(0, 3, 2000), (1, 3, 2000)]
