@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from playgauge.llm.__main__ import main
 from playgauge.operators.rows import small_table
 from playgauge.sources.ledger import Ledger
 from tests.llm.corpus import documents, prose
@@ -58,3 +59,8 @@ def test_an_empty_table_stays_empty(spark, folder, tmp_path, stage):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert stage(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path)).collect() == []
+
+
+def test_a_report_from_the_command_line(spark, folder, tmp_path):
+    main(["secret_spans", folder, f"{tmp_path}/report"])
+    assert [row["doc_id"] for row in spark.read.parquet(f"{tmp_path}/report").where("spans <> ''").collect()] == [1004]
