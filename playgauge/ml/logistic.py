@@ -8,9 +8,11 @@ import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playgauge.functions.values import constant
 from playgauge.ml.base import Predicting, Setting, configured, for_mllib
 from playgauge.ml.matrices import map_matrix
 from playgauge.operators.labels import class_sizes
@@ -50,12 +52,19 @@ class PenalizedLogistic(Predicting, Estimator):
             tol=self.get("tolerance"),
         )
 
+        features = F.col(self.getFeaturesCol())
+        with_ones = F.array_append(vector_to_array(features), 1.0)
+        axes = None if solver.getFitIntercept() else _principal_axes(rows, with_ones)
+
         def fit(target: Column) -> tuple[np.ndarray, float]:
-            examples = rows.select(target.cast("double").alias("label"), F.col(self.getFeaturesCol()).alias("features"))
-            model = solver.copy().fit(examples if solver.getFitIntercept() else _with_intercept_slot(examples))
-            weights = model.coefficientMatrix.toArray()
-            if solver.getFitIntercept():
-                weights = np.column_stack([weights, np.nan_to_num(model.interceptVector.toArray())])
+            if axes is None:
+                model = solver.copy().fit(rows.select(target.cast("double").alias("label"), features.alias("features")))
+                intercepts = np.nan_to_num(model.interceptVector.toArray())
+                weights = np.column_stack([model.coefficientMatrix.toArray(), intercepts])
+            else:
+                # The intercept is the weight of a slot of ones, and so is penalized like any other.
+                model = solver.copy().fit(_mirrored(rows, target.cast("double"), _rotated(with_ones, axes)))
+                weights = model.coefficientMatrix.toArray() @ axes
             return weights, factor * model.summary.objectiveHistory[-1]
 
         if self.get("one_vs_rest"):
@@ -67,16 +76,36 @@ class PenalizedLogistic(Predicting, Estimator):
         return PenalizedLogisticModel(**learned, **self.column_settings())
 
 
-def _with_intercept_slot(examples: DataFrame) -> DataFrame:
-    """Append a slot of ones, whose weight is penalized like any other.
+def _principal_axes(rows: DataFrame, values: Column) -> np.ndarray:
+    """Orthonormal directions, one per row, in which the arrays are uncorrelated and not all zero.
+
+    Turning the inputs onto them changes no penalty. Without it the solver stops short along inputs that
+    depend on each other, such as a total and its parts, where only the penalty shows the way.
+    """
+    cells = rows.select(values.alias("values")).select("values", F.posexplode("values").alias("slot", "value"))
+    products = array_to_vector(F.transform("values", lambda other: other * F.col("value")))
+    by_slot = sorted(cells.groupBy("slot").agg(Summarizer.sum(products)).collect())
+    moments = np.array([own.toArray() for _, own in by_slot])
+    scales = np.sqrt(np.diag(moments)) + (np.diag(moments) == 0)
+    rank = np.linalg.matrix_rank(moments / np.outer(scales, scales), tol=1e-11)
+    return np.linalg.eigh(moments)[1].T[-rank:]
+
+
+def _rotated(values: Column, axes: np.ndarray) -> Column:
+    def along(axis: Column) -> Column:
+        return F.aggregate(F.zip_with(axis, values, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+    return F.transform(constant(axes.tolist(), "array<array<double>>"), along)
+
+
+def _mirrored(rows: DataFrame, label: Column, values: Column) -> DataFrame:
+    """Each example and its mirror image: negated, with the opposite label.
 
-    MLlib ignores a constant slot, so each row is joined by its mirror image: negated, with the opposite
-    label. That has the same loss under any weights, and leaves the mean loss as it is.
+    Both have the same loss under any weights. No slot is then constant, which would make MLlib ignore it.
     """
-    values, label = F.array_append(vector_to_array(F.col("features")), 1.0), F.col("label")
     pairs = [(label, values), (1 - label, F.transform(values, lambda value: -value))]
     both = [F.struct(own.alias("label"), array_to_vector(point).alias("features")) for own, point in pairs]
-    return examples.select(F.inline(F.array(*both)))
+    return rows.select(F.inline(F.array(*both)))
 
 
 class PenalizedLogisticModel(Predicting, Model):

@@ -67,16 +67,17 @@ def test_steps_grow_with_the_rows_and_weights_follow_only_the_fitted_ones(plante
     np.testing.assert_allclose(*[sorted(own.select("prediction").collect()) for own in (alone, together)])
 
 
-def test_one_against_the_rest_matches_newtons_method_on_unscaled_features(spark, planted):
+def test_one_against_the_rest_matches_newtons_method_on_unscaled_dependent_features(spark, planted):
     features, labels = planted[0][:, :4] * [1, 1e4, 0.1, 30] + [0, 0, 0, 500], planted[1]
+    features = np.column_stack([features, features[:, 0] + features[:, 3]])
     learner = PenalizedLogistic(one_vs_rest=True, penalize_intercept=True, tolerance=1e-13)
     inputs, strengths = np.column_stack([features, np.ones(len(labels))]), [1e-4, 1.0, 1000.0]
     for c, model in zip(strengths, learner.fit_path(examples_from(spark, features, labels), strengths), strict=True):
         for group in range(4):
-            weights, signs = np.zeros(5), np.where(labels == group, 1, -1)
+            weights, signs = np.zeros(6), np.where(labels == group, 1, -1)
             for _ in range(50):
                 wrong = 1 / (1 + np.exp(signs * (inputs @ weights)))
-                hessian = c * (inputs.T * wrong * (1 - wrong)) @ inputs + np.eye(5)
+                hessian = c * (inputs.T * wrong * (1 - wrong)) @ inputs + np.eye(6)
                 weights -= np.linalg.solve(hessian, weights - c * inputs.T @ (signs * wrong))
             objective = c * np.logaddexp(0, -signs * (inputs @ weights)).sum() + weights @ weights / 2
             assert model.get("objectives")[group] == pytest.approx(objective, rel=1e-8)
