@@ -12,7 +12,7 @@ from playgauge.operators.anchors import find_anchors, start_markers
 from playgauge.operators.resuming import DAILY_KEY, DAILY_SCHEMA, resume_totals
 from playgauge.operators.rows import skew_join
 from playgauge.session import concurrently
-from playgauge.sources.folders import scratch_tables
+from playgauge.sources.folders import releasing_scratch
 from playgauge.sources.ledger import Ledger
 from playgauge.sources.schemas import EXAMPLE_KEY, LABEL
 from playgauge.sources.tables import Tables
@@ -43,11 +43,11 @@ class RefreshedFeatures:
         if batch in self.applied_batches():
             return
         spark, day = events.sparkSession, F.col("client_time").cast("date").alias("day")
-        with self._ledger.commit(batch) as entry, scratch_tables(spark) as store:
-            arrivals = events.select(*_INSTALLATION, day).unionByName(labels.select(*_INSTALLATION), True)
+        with self._ledger.commit(batch) as entry, releasing_scratch(spark) as store:
+            new_events = entry.add_by_installation("events", events.select("*", day).drop("event_data"))
+            arrivals = new_events.select(*_INSTALLATION, "day").unionByName(labels.select(*_INSTALLATION), True)
             touched = store(_first_days(arrivals))
             state = entry.touching(touched)
-            new_events, all_events = state.append("events", events.select("*", day).drop("event_data"))
             additions = [("markers", start_markers(new_events, self._rules)), ("labels", labels)]
             markers, all_labels = concurrently(spark, lambda pair: _of(touched, state.append(*pair)[1]), additions)
             anchors = store(find_anchors(markers, all_labels, self._rules).select("*", day))
@@ -56,7 +56,7 @@ class RefreshedFeatures:
             changed_from = _first_days(touched.unionByName(newly_labelled)).dropna()
             daily = state.upserted_before(spark, "daily", DAILY_SCHEMA, DAILY_KEY)
             totals, summaries = resume_totals(
-                all_events, daily, anchors, changed_from, self._catalog, store, slice_rows
+                state.whole("events", new_events), daily, anchors, changed_from, self._catalog, store, slice_rows
             )
             state.upsert("daily", summaries, DAILY_KEY)
             entry.upsert("features", totals.select(*EXAMPLE_KEY, LABEL, *SCALAR_FEATURES), EXAMPLE_KEY)

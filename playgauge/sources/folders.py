@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Computes a table once and returns it as read back.
 Store = Callable[[DataFrame], DataFrame]
 
+_short_lived: ContextVar[Store | None] = ContextVar("short_lived", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -81,6 +84,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives lost executors, and Spark knows its true size when it picks a join strategy.
     """
+    if store := _short_lived.get():
+        return store(rows)
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
 
 
@@ -95,6 +100,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         files.delete(location, True)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[Store]:
+    """:func:`scratch_tables` that also takes in all that this thread materializes, as a stream's batch needs."""
+    with scratch_tables(spark) as store:
+        token = _short_lived.set(store)
+        try:
+            yield store
+        finally:
+            _short_lived.reset(token)
+
+
 def drop_checkpoint(spark: SparkSession, superseded: RDD) -> None:
     """Free the checkpoint that this run wrote for an RDD, once a newer one has replaced it."""
     files, location = _locate(spark, superseded.getCheckpointFile())

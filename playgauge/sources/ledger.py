@@ -59,7 +59,15 @@ class Entry:
         of any age has few folders to read.
         """
         added = self._add(table, rows, compact)
-        return _read(rows.sparkSession, [added], rows.schema), self._whole(table, rows)
+        return _read(rows.sparkSession, [added], rows.schema), self.whole(table, rows)
+
+    def add_by_installation(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add to a table that is stored in buckets, before it is known which are touched; return the new part."""
+        return _read(rows.sparkSession, [replace(self, buckets=frozenset())._add(table, rows, None)], rows.schema)
+
+    def whole(self, table: str, added: DataFrame) -> DataFrame:
+        """The table to which this entry has ``added``."""
+        return _read(added.sparkSession, list(_parts([*self.earlier, self.folder], table)), added.schema, self.buckets)
 
     def _add(self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None) -> str:
         added = self._write_part(table, rows)
@@ -68,9 +76,6 @@ class Entry:
             self._write_part(table + _MERGED, compact(recent) if compact else recent)
         return added
 
-    def _whole(self, table: str, like: DataFrame) -> DataFrame:
-        return _read(like.sparkSession, list(_parts([*self.earlier, self.folder], table)), like.schema, self.buckets)
-
     def _write_part(self, table: str, rows: DataFrame) -> str:
         path = f"{self.folder}/{table}"
         if self.buckets is None:
@@ -89,7 +94,7 @@ class Entry:
     def upsert_and_read(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """:meth:`upsert`, then return the table as it now stands."""
         self.upsert(table, rows, keys)
-        return _newest(self._whole(table, rows.withColumn(_VERSION, F.lit(0))), keys).drop(_VERSION)
+        return _newest(self.whole(table, rows.withColumn(_VERSION, F.lit(0))), keys).drop(_VERSION)
 
     def upserted_before(self, spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
         """A table written with :meth:`upsert`, as the earlier entries left it; empty if there are none."""

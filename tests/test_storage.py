@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from playgauge.operators.rows import small_table, with_total_before
-from playgauge.sources.folders import checkpoint_folder, list_names, materialize, scratch_tables
+from playgauge.sources.folders import checkpoint_folder, list_names, materialize, releasing_scratch
 from playgauge.sources.ledger import Ledger
 
 
@@ -52,8 +52,8 @@ def test_state_kept_by_installation_is_read_only_in_the_touched_buckets(spark, t
 def test_running_totals_span_ranges_and_their_scratch_tables_are_freed(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    with scratch_tables(session) as store:
-        counted, total = with_total_before(session.range(100).repartition(3), ["id"], "id", store)
+    with releasing_scratch(session):
+        counted, total = with_total_before(session.range(100).repartition(3), ["id"], "id")
         assert total == 4950 and sorted(counted.collect()) == [(n, n * (n - 1) // 2) for n in range(100)]
         folder = counted.inputFiles()[0].rpartition("/")[0]
     assert list_names(session, folder) == []
