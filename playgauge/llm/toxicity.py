@@ -7,11 +7,12 @@ level, for every expression that is not significantly more common in one class.
 
 Words are split at ASCII punctuation and space, with A-Z in lower case. A long word is read as two tokens,
 its stem and then the whole word, so that inflected forms lend each other evidence. A bigram counts once per
-text, in training and in scoring, so that a harmless word said a thousand times is not a thousand witnesses.
+text in training, and once per passage in scoring, so that one word said over and over is only one witness.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.llm.batches import GOLDEN, Words, map_batches, map_texts, offsets_of, text_chunks
+from playgauge.llm.batches import GOLDEN, Words, map_batches, map_texts, offsets_of, places_within, text_chunks
 from playgauge.llm.documents import sample_per_class
 from playgauge.operators.rows import fan_out, first_rows, skew_join, sums
 from playgauge.sources.folders import Store, scratch_tables
@@ -32,6 +33,7 @@ THRESHOLD = 0.7
 _CLASSES = ("ordinary", "toxic")
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _STEM_BYTES = 5
+_PASSAGE_TOKENS = 512
 _START = 0
 _DISCOUNT = 0.75
 _LEAST_ODDS_RATIO = 4
@@ -39,8 +41,8 @@ _LEAST_ODDS_RATIO = 4
 _EXTRA_TOKENS = 20
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text's distinct bigrams: the number of the text, the token before, and the token itself."""
+def _bigrams(texts: pa.Array, passage_tokens: int = sys.maxsize) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each passage's distinct bigrams: the number of the text, the token before, and the token itself."""
     words = Words(texts, _SEPARATORS)
     present = np.column_stack([np.ones(len(words.lengths), bool), words.lengths > _STEM_BYTES])
     tokens = np.column_stack([words.beginnings(_STEM_BYTES), words.hashes()])[present].view(np.int64)
@@ -48,12 +50,13 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     previous = np.append(_START, tokens)
     previous[starts] = _START
     owners, previous = np.repeat(np.arange(len(texts)), np.diff(starts)), previous[:-1]
-    first = _first_in_text(owners, _pair_keys(previous, tokens))
+    passages = starts[owners] + places_within(np.diff(starts)) // passage_tokens
+    first = _first_within(passages, _pair_keys(previous, tokens))
     return owners[first], previous[first], tokens[first]
 
 
-def _first_in_text(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return ~pd.Index(hashes.view(np.int64) + owners).duplicated()
+def _first_within(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return ~pd.Index(hashes.view(np.int64) + groups).duplicated()
 
 
 def _pair_keys(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -95,7 +98,7 @@ class KneserNey:
         shared = SparkSession.active().sparkContext.broadcast(self)
 
         def margins(chunk: pa.Array) -> Iterator[pa.Array]:
-            owners, previous, tokens = _bigrams(chunk)
+            owners, previous, tokens = _bigrams(chunk, _PASSAGE_TOKENS)
             chances = shared.value.chances(previous, tokens)
             ratios = np.bincount(owners, np.log(chances[:, 1] / chances[:, 0]), len(chunk))
             lengths = np.bincount(owners, minlength=len(chunk))
@@ -111,7 +114,7 @@ def _count_texts(examples: DataFrame) -> DataFrame:
         for toxic in (False, True):
             for chunk in text_chunks(batch["text"].filter(np.asarray(batch["is_toxic"]) == toxic)):
                 owners, previous, tokens = _bigrams(chunk)
-                alone = tokens[_first_in_text(owners, tokens)]
+                alone = tokens[_first_within(owners, tokens)]
                 for before, own in ((previous, tokens), (pa.nulls(len(alone), pa.int64()), alone)):
                     yield {"previous": before, "token": own, "is_toxic": np.full(len(own), toxic)}
 
