@@ -94,5 +94,9 @@ def test_new_events_of_the_busiest_installation_replay_neither_its_history_nor_o
     )
     store.apply("new", events.where(is_new), labels.limit(0))
     assert len({path.split("/")[-2] for table in read for path in table.inputFiles()}) == 1
-    assert 0 < replayed[0] < size / 2
+    # The days with new events are read again, and the last active day before them.
+    own = events.where(F.col("installation_id") == busiest).select(F.to_date("client_time"), is_new).collect()
+    first_changed = min(day for day, new in own if new)
+    eve = max(day for day, _ in own if day < first_changed)
+    assert replayed == [sum(day >= eve for day, _ in own)] and replayed[0] <= size / 2
     assert_same_rows(store.table(), run_sql(features.INCREMENTAL_FEATURE_REFRESH_SQL, sample.folder))
