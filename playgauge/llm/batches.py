@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from playgauge.session import ship_package
 
+T = TypeVar("T")
+
 WHITESPACE = b" \t\n\v\f\r"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,6 +52,14 @@ def text_chunks(texts: pa.Array, limit: int = _CHUNK_BYTES) -> Iterator[pa.Array
     return (texts[rows] for rows in runs_of(pc.binary_length(texts).to_numpy(), limit))
 
 
+def _releasing(batches: Iterator[T]) -> Iterator[T]:
+    """Hand freed memory back after each batch. Workers are reused, and would each keep their peak while idle."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     text: Column | str, apply: Callable[[pa.Array], Iterable[pa.Array]], kind: str, limit: int = _CHUNK_BYTES
 ) -> Column:
@@ -57,7 +68,7 @@ def map_texts(
 
     @F.arrow_udf(kind)
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _releasing(batches):
             for chunk in text_chunks(texts, limit):
                 yield from apply(chunk)
 
@@ -69,7 +80,8 @@ def map_batches(rows: DataFrame, apply: Callable[[pa.RecordBatch], Iterable[dict
     ship_package(rows.sparkSession)
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(columns) for batch in batches if batch.num_rows for columns in apply(batch))
+        for batch in filter(len, _releasing(batches)):
+            yield from map(pa.record_batch, apply(batch))
 
     return rows.mapInArrow(over_batches, schema)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -84,16 +83,20 @@ class _Vocabulary:
         # Latin-1 is normalised already and is the same in all versions of Unicode, so it is split directly.
         unusual = "|".join([r"[^\x00-\xFF]", *[rf"\Q{token}\E" for token in self.special]])
         flagged = zip(pieces.to_pylist(), pc.match_substring_regex(pieces, unusual).to_pylist(), strict=True)
-        split = [self._words(piece) if slow else self.word_pattern.findall(piece.lower()) for piece, slow in flagged]
-
         # Listed first, the special tokens get the first places among the distinct words.
-        words = pa.array([*self.special, *chain.from_iterable(split)], pa.string()).dictionary_encode()
+        listed, sizes = list(self.special), []
+        for piece, is_unusual in flagged:
+            own = self._words(piece) if is_unusual else self.word_pattern.findall(piece.lower())
+            listed += own
+            sizes.append(len(own))
+
+        words = pa.array(listed, pa.string()).dictionary_encode()
         content, bounds = bytes_of(words.dictionary[len(self.special) :])
         symbols = self.inner_ids[content]
         symbols[bounds[1:] - 1] = self.final_ids[content[bounds[1:] - 1]]
         special = pa.array([[number] for number in self.special.values()], pa.list_(pa.int32()))
         known = pa.concat_arrays([special, self.merges.apply(symbols, np.diff(bounds))])
-        return regroup(known.take(words.indices[len(self.special) :]), offsets_of(list(map(len, split))))
+        return regroup(known.take(words.indices[len(self.special) :]), offsets_of(sizes))
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         return encode_by_pieces(texts, self.encode_pieces)

@@ -9,12 +9,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from playgauge.llm.batches import runs_of
+from playgauge.llm.batches import text_chunks
 
 # The more text is looked at together, the fewer of its pieces are new.
 BATCH_BYTES = 32 << 20
 
-_PIECES_AT_ONCE = 1 << 16
+_PIECES_AT_ONCE = 1 << 15
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0x9A, 0x80, 0x81]
@@ -38,7 +38,7 @@ def regroup(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
-def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut wherever ASCII white space follows something that is no white space. Also returns the texts' bounds."""
     content, bounds = bytes_of(texts)
     is_space = _IS_ASCII_SPACE[content]
@@ -47,9 +47,9 @@ def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     after_wide = np.flatnonzero(begins[1:] & (content >= 0x80)) + 1
     begins[after_wide[np.isin(content[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
     begins[bounds] = True
-    cuts = np.flatnonzero(begins)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-    return pieces.dictionary_encode(), np.searchsorted(cuts, bounds)
+    cuts = np.flatnonzero(begins).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return pieces, np.searchsorted(cuts, bounds)
 
 
 def encode_by_pieces(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
@@ -57,10 +57,11 @@ def encode_by_pieces(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]
 
     This is right for tokenizers in which no token runs on from a visible character into white space.
     """
-    pieces, bounds = _cut(texts)
+    pieces, bounds = zip(*map(_cut, text_chunks(texts)), strict=True)
+    pieces = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
     starts = range(0, len(pieces.dictionary), _PIECES_AT_ONCE)
-    encoded = [encode(pieces.dictionary[start : start + _PIECES_AT_ONCE]) for start in starts]
-    known = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
-    for rows in runs_of(np.diff(bounds), _PIECES_AT_ONCE):
-        own = bounds[rows.start : rows.stop + 1]
-        yield regroup(known.take(pieces.indices[own[0] : own[-1]]), own - own[0])
+    encoded = (encode(pieces.dictionary[start : start + _PIECES_AT_ONCE]) for start in starts)
+    known, waiting = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks(), pieces.indices
+    for own in bounds:
+        yield regroup(known.take(waiting[: own[-1]]), own)
+        waiting = waiting[own[-1] :]
