@@ -109,6 +109,8 @@ def assign_shards(
     shards some stay empty, and an empty table stays empty. A null sorts before every value. Ties on the
     curve go by ``doc_id``, so a crowded cell is spread over tasks and shards. Repeated rows each get a slot.
     Texts play no part. Input columns with the three added names are replaced.
+
+    The work is cut into at least as many runs as the session has shuffle partitions, of ``rows_per_task`` at most.
     """
     cells = concurrently(docs.sparkSession, lambda name: quantiser(docs, name, bits), dimensions)
     key = F.struct(hilbert_index(cells, bits).alias("curve_index"), "doc_id")
@@ -116,7 +118,8 @@ def assign_shards(
     keyed = docs.select(key.alias("key"), F.struct(*kept).alias("row"))
 
     total = max(docs.count(), 1)
-    runs = _Ranges.of(keyed, F.col("key"), shards * math.ceil(total / shards / rows_per_task))
+    tasks = max(total / rows_per_task, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    runs = _Ranges.of(keyed, F.col("key"), shards * math.ceil(tasks / shards))
     dealt = keyed.withColumn("run", runs.index(F.col("key"))).repartitionById(len(runs.rows_before), "run")
     within_run = F.row_number().over(Window.partitionBy("run").orderBy("key.curve_index", "key.doc_id")) - 1
     ranked = dealt.withColumn("rank", constant(runs.rows_before, "array<bigint>")[F.col("run")] + within_run)
