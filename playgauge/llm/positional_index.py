@@ -1,7 +1,7 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
-The index is a Parquet table of postings ``(term, doc_id, checksum, position)``. Each task inverts its own
-documents into a file sorted by term, so building shuffles nothing and a frequent word's list is spread over
+The index is a Parquet table of postings ``(term, doc_id, checksum, position)``. Each task inverts a share of
+the documents into a file sorted by term, so no posting is shuffled and a frequent word's list is spread over
 all files. A search starts from the rarest words of each phrase; the long lists are read only within the
 documents that the short ones leave.
 
@@ -26,6 +26,8 @@ _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _END = ""
 _DOC = ["doc_id", "checksum"]
 _LEADING_TERMS = 2
+# Sorting postings takes over ten times the memory of their text, so tasks get smaller shares than usual.
+_TASKS_PER_PARTITION = 3
 
 
 def words_of(text: Column | str) -> Column:
@@ -49,7 +51,8 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, store: Store = materialize) -> PositionalIndex:
         """Index every word of every document. ``store`` writes the postings and reads them back."""
-        keyed = docs.select(document_key().alias("doc"), "text").select("doc.*", "text")
+        tasks = _TASKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keyed = docs.select(document_key().alias("doc"), "text").select("doc.*", "text").repartition(tasks, *_DOC)
         words = F.posexplode(F.array_append(words_of("text"), _END)).alias("position", "word")
         postings = keyed.select(*_DOC, words).select(term_of(F.col("word")).alias("term"), *_DOC, "position")
         return cls(store(postings.sortWithinPartitions("term")))
