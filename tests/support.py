@@ -1,5 +1,7 @@
 """Helpers that the tests share: building inputs, running the SQL statements and comparing tables."""
 
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,21 @@ def in_order(rows, name):
     return np.array([value for _, value in sorted(rows.select("row", name).collect())])
 
 
+@contextmanager
+def stages_of(spark):
+    """A list that, once the block has ended, has the stages that this thread ran within it; skipped ones are not."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    listed = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    stages += [stage for stage in listed if tracker.getStageInfo(stage).numCompletedTasks]
+
+
 def kappa_of(labels, predicted):
     """Quadratic weighted kappa by its definition, over the classes 0 to 3."""
     observed = np.histogram2d(labels, predicted, [np.arange(5) - 0.5] * 2)[0]
