@@ -12,7 +12,7 @@ from playgauge.ml.boosting import BoostedTrees, BoostedTreesModel
 from playgauge.ml.forest import RandomForest
 from playgauge.ml.gini_tree import commonest_by_leaf, grow_leaves
 from playgauge.ml.thresholds import choose_thresholds
-from tests.support import examples_from, in_order
+from tests.support import examples_from, in_order, stages_of
 
 
 def leaf_value(residuals, l1, l2):
@@ -86,6 +86,21 @@ def test_trees_depend_neither_on_blocks_nor_on_lost_caches(spark, planted, monke
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_a_lone_model_takes_one_stage_a_level_and_grows_the_trees_of_a_shuffle(spark, planted, monkeypatch):
+    learner, make_pass, stages = BoostedTrees(trees=2, max_depth=3, subtree_rows=0), boosting._Training._pass, []
+
+    def counting(training, trees):
+        with stages_of(spark) as own:
+            stages.append(own)
+            return make_pass(training, trees)
+
+    monkeypatch.setattr(boosting._Training, "_pass", counting)
+    forest = learner.fit(planted[2]).get("forest")
+    assert len(stages) > 2 and set(map(len, stages)) == {1}
+    monkeypatch.setattr(boosting, "_MOST_COLLECTED", 0)
+    assert learner.fit(planted[2]).get("forest") == forest
+
+
 def predicted_together(learner, rows, sizes):
     variants = {key: configured(learner, trees=trees, max_depth=depth) for key, (trees, depth) in enumerate(sizes)}
     found = [row for table in learner.predict_variants(rows, variants) for row in table.where("held_out").collect()]
