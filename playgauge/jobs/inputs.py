@@ -67,10 +67,9 @@ def weigh_labels(labels: DataFrame, output: str) -> DataFrame:
 
 def extract_payloads(events: DataFrame, output: str) -> DataFrame:
     """Parse every payload once and return the typed fields; those that cannot be read go to ``quarantine``."""
-    spark, readable = events.sparkSession, F.col("readable")
-    parsed = read_payloads(events).withColumn("readable", F.col("unreadable").isNull())
-    with Ledger(spark, output).commit() as run:
-        parsed.write.partitionBy("readable").parquet(f"{run.folder}/parsed")
-        parsed = spark.read.schema(parsed.schema).parquet(f"{run.folder}/parsed")
+    readable = F.col("unreadable").isNull()
+    with Ledger(events.sparkSession, output).commit() as run:
+        # One table for both kinds: a partitioned write would make every task sort all the fields of its split.
+        parsed = run.write("parsed", read_payloads(events))
         run.write("quarantine", parsed.where(~readable).selectExpr("seq", "event_id", "unreadable AS event_data"))
-    return parsed.where(readable).drop("readable", "unreadable")
+    return parsed.where(readable).drop("unreadable")
