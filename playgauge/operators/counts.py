@@ -11,6 +11,7 @@ from playgauge.functions.features import COUNTS
 from playgauge.functions.values import constant, dense_values
 from playgauge.operators.anchors import flag_markers
 from playgauge.operators.rows import collect_bounded
+from playgauge.operators.slicing import SLICE
 
 # Events that agree in these columns are alike for every count feature, so they can be tallied first.
 TALLY_KEY = ["installation_id", "game_session", "title", "media_type", "event_id", "event_code"]
@@ -18,12 +19,15 @@ TALLY_KEY = ["installation_id", "game_session", "title", "media_type", "event_id
 MAX_FEATURES = 20_000
 
 
-def count_steps(tallies: DataFrame, rules: DataFrame, sessions_only: bool = False) -> DataFrame:
+def count_steps(
+    tallies: DataFrame, rules: DataFrame, sessions_only: bool = False, tasks: int | None = None
+) -> DataFrame:
     """By how much each count feature rises in each segment of an installation's history.
 
     ``tallies`` has ``TALLY_KEY``, an ordered ``segment`` and the number of ``rows``. The result has
     ``installation_id``, ``segment``, ``name`` and ``step``; steps that share a name add up. With
-    ``sessions_only`` just the sessions by type and title are counted, which needs no event columns.
+    ``sessions_only`` just the sessions by type and title are counted, which needs no event columns. With
+    ``tasks``, each ``slice`` of the tallies is summed where it lies, and so many tasks merge the slices.
     """
 
     def per_row(family: str, key: Column) -> Column:
@@ -52,13 +56,14 @@ def count_steps(tallies: DataFrame, rules: DataFrame, sessions_only: bool = Fals
         .otherwise(key)
     )
     step = F.when(F.col("counted_in").isNull(), 1).otherwise(F.col("rows"))
-    return (
-        tallies.select("installation_id", "segment", "rows", F.inline(F.array(*entries)))
-        .where(key.isNotNull())
-        .groupBy("installation_id", "family", "key", "witness", "counted_in")
-        .agg(F.min("segment").alias("segment"), F.sum("rows").alias("rows"))
-        .select("installation_id", "segment", name.alias("name"), step.alias("step"))
-    )
+    alike = ["installation_id", "family", "key", "witness", "counted_in"]
+    merged = [F.min("segment").alias("segment"), F.sum("rows").alias("rows")]
+    kept = ["installation_id", "segment", "rows", *([SLICE] if tasks else [])]
+    listed = tallies.select(*kept, F.inline(F.array(*entries))).where(key.isNotNull())
+    if tasks:
+        listed = listed.groupBy(SLICE, *alike).agg(*merged).repartition(tasks, *alike)
+    steps = listed.groupBy(*alike).agg(*merged)
+    return steps.select("installation_id", "segment", name.alias("name"), step.alias("step"))
 
 
 def _entry(family: str, key: Column, witness: Column, counted_in: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playgauge.operators.counts import count_steps
+from playgauge.operators.rows import tasks_for
 from playgauge.operators.running_counts import changed_counts, complete_counts, running_counts
 from playgauge.operators.running_totals import running_totals, segment_visits
 from playgauge.operators.segments import SEGMENT_KEY, Segments
@@ -39,9 +40,13 @@ class Histories:
 
     def counts(self, rules: DataFrame) -> DataFrame:
         """One ``(name, value)`` row per anchor and positive count feature."""
-        tallies = self._segments.assign(self._segments.events).withColumn("rows", F.lit(1))
-        counts = running_counts(count_steps(tallies, rules), self._segments)
-        return self._at_anchors(counts).select(*EXAMPLE_KEY, "name", "value")
+        tasks = tasks_for(self._events)
+        tallies = self._segments.assign(self._segments.events, tasks=tasks).withColumn("rows", F.lit(1))
+        steps = count_steps(tallies, rules, tasks=tasks if self._slicing.is_split else None)
+        counts = running_counts(steps, self._segments, tasks=tasks)
+        # The counts far outnumber the anchors, so they stream past them instead of being sorted.
+        anchors = self._segments.anchors.repartition(tasks, *SEGMENT_KEY).hint("shuffle_hash")
+        return counts.join(anchors, SEGMENT_KEY).select(*EXAMPLE_KEY, "name", "value")
 
     def features(self, rules: DataFrame, catalog: DataFrame | None = None, sessions_only: bool = False) -> DataFrame:
         """The anchors with their scalar features and the ``counts`` map; see ``count_steps`` for the option."""

@@ -18,7 +18,7 @@ from playgauge.sources.folders import materialize
 _RUN_SEGMENTS = 64
 
 
-def running_counts(steps: DataFrame, segments: Segments, every: int = 1) -> DataFrame:
+def running_counts(steps: DataFrame, segments: Segments, every: int = 1, tasks: int | None = None) -> DataFrame:
     """Each positive count's ``value`` in the anchored segments where it changes, and in each ``every``-th."""
     parts = segments.slicing.parts
     steps = steps.withColumn(SLICE, slice_of(F.col("segment")))
@@ -26,7 +26,8 @@ def running_counts(steps: DataFrame, segments: Segments, every: int = 1) -> Data
         steps = materialize(steps)
         steps = steps.unionByName(_opening_balances(steps, segments.slicing))
     ends = segments.anchors.groupBy(*parts).agg((F.max("segment") + 1).alias("end"))
-    return _hold_running_sum(steps.repartition(*parts).join(ends, parts), [*parts, "name"], "segment", every)
+    together = steps.repartition(tasks, *parts) if tasks else steps.repartition(*parts)
+    return _hold_running_sum(together.join(ends, parts), [*parts, "name"], "segment", every)
 
 
 def changed_counts(steps: DataFrame, segments: Segments) -> DataFrame:

@@ -36,12 +36,18 @@ class Segments:
         numbered = self.slicing.assign(anchors).withColumn("segment", first_segment(F.col(SLICE)) + rank - 1)
         self.anchors = materialize(numbered)
 
-    def assign(self, events: DataFrame, looking_back: dict[str, Running] | None = None) -> DataFrame:
-        """Give sliced events their ``segment``, an ascending ``place``, and any running aggregates, in one sort."""
+    def assign(
+        self, events: DataFrame, looking_back: dict[str, Running] | None = None, tasks: int | None = None
+    ) -> DataFrame:
+        """Give sliced events their ``segment``, an ascending ``place``, and any running aggregates, in one sort.
+
+        The sort runs in so many ``tasks``; by default Spark chooses.
+        """
         in_time = Window.partitionBy(*self.slicing.parts).orderBy(*_CUT_ORDER)
         opened = F.max("opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
         places = {"segment": F.coalesce(opened, first_segment(F.col(SLICE))), "place": F.row_number().over(in_time)}
-        rows = self._with_cuts(events).withColumns(places)
+        rows = self._with_cuts(events)
+        rows = (rows.repartition(tasks, *self.slicing.parts) if tasks else rows).withColumns(places)
         return _without_cuts(self.slicing.running(rows, looking_back, _CUT_ORDER) if looking_back else rows)
 
     def with_next_anchor(self, description: Column) -> DataFrame:

@@ -96,3 +96,15 @@ def test_feature_plans_stay_in_the_jvm_and_never_read_payloads(sample, capsys):
     plans = capsys.readouterr().out
     assert "train_events.parquet" in plans
     assert not re.search("event_data|Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plans)
+
+
+def test_counts_are_sorted_in_tasks_that_grow_with_the_log_and_stream_past_their_anchors(spark, sample, monkeypatch):
+    events, rules = sample["train_events"], sample["assessment_rules"]
+    expected = sorted(training_histories(sample).counts(rules).collect())
+    monkeypatch.setattr("playgauge.operators.rows._TASK_ROWS", 150)
+    counts = Histories(events, training_anchors(sample), slice_rows=200).counts(rules)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    tasks = max(events.count() // 150 + 1, spark.sparkContext.defaultParallelism)
+    assert set(re.findall(r", (\d+)\), REPARTITION_BY", plan)) == {str(tasks)}
+    assert re.search(r"\w+Join", plan)[0] == "ShuffledHashJoin"
+    assert sorted(counts.collect()) == expected
