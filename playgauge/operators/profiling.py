@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playgauge.functions.events import is_assessment
 from playgauge.functions.values import column
-from playgauge.operators.rows import small_table, stack, with_frequency
+from playgauge.operators.rows import small_table, stack, tasks_for, with_frequency
 
 # Sketches keep 2^14 hashes: exact up to there, and about 0.8% standard error beyond.
 _SKETCH_BITS = 14
@@ -27,18 +29,30 @@ def _named_values(values: Mapping[str, Column], name: str) -> Column:
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of every table, the exact number of rows, nulls and distinct values."""
 
-    def cells(table: DataFrame) -> DataFrame:
+    def shortened(name: str, kind: str) -> Column:
         # Adding zero makes -0.0 and 0.0 the one value that they are.
-        values = {name: column(name) + 0 if kind == "double" else column(name) for name, kind in table.dtypes}
-        return table.select(_named_values(values, "column_name"))
-
-    # Long values are told apart by their SHA-256, so that payloads are never shuffled.
-    text, key = F.col("value"), ["table_name", "column_name"]
-    short = F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+        text = (column(name) + 0 if kind == "double" else column(name)).cast("string")
+        # Long values are told apart by their SHA-256, so that payloads are never shuffled.
+        digest = F.unhex(F.sha2(text, 256))
+        return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(digest)
+
+    def tally(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, cells in zip(names, batch.columns, strict=True):
+                values, counts = cells.value_counts().flatten()
+                yield pa.record_batch([pa.repeat(name, len(values)), values, counts], ["column_name", "value", "count"])
+
+    def tallies(table: DataFrame) -> DataFrame:
+        # Counting batch by batch thins out common values without holding all the distinct values of a split.
+        cells = table.select(*[shortened(*own).alias(f"_{place}") for place, own in enumerate(table.dtypes)])
+        return cells.mapInArrow(partial(tally, table.columns), "column_name string, value binary, count bigint")
+
+    key = ["table_name", "column_name"]
     counts = (
-        stack({name: cells(table) for name, table in tables.items()}, "table_name")
-        .groupBy(*key, short.alias("value"))
-        .count()
+        stack({name: tallies(table) for name, table in tables.items()}, "table_name")
+        .repartition(tasks_for(*tables.values()), *key, "value")
+        .groupBy(*key, "value")
+        .agg(F.sum("count").alias("count"))
         .groupBy(*key)
         .agg(
             F.sum("count").alias("row_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from playgauge.jobs.inputs import clean_logs, extract_payloads, validate_inputs
 from playgauge.jobs.reports import read_report
 from playgauge.operators.feature_reports import approximate_quantiles, drop_sparse_columns
-from playgauge.operators.profiling import estimate_audience
+from playgauge.operators.profiling import estimate_audience, profile_tables
 from playgauge.operators.rows import small_table
 from playgauge.sources.ledger import Ledger
 from playgauge.sources.tables import SchemaMismatch, Tables
@@ -74,3 +74,13 @@ def test_only_strict_json_objects_are_flattened(spark, tmp_path):
     assert fields.select("seq", "field", "number_value").collect() == [(0, "a", 1.0)]
     quarantine = Ledger(spark, str(tmp_path)).appended("quarantine")
     assert sorted(row["event_data"] for row in quarantine.collect()) == sorted(broken)
+
+
+def test_distinct_values_are_gathered_only_after_a_shuffle_that_grows_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("playgauge.operators.rows._TASK_ROWS", 400)
+    table = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, NULL, repeat('x', id % 50)) AS `a.b`").coalesce(1)
+    profile = profile_tables({"t": table})
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    tasks = max(76, spark.sparkContext.defaultParallelism)
+    assert "Aggregate" not in plan.split(f", {tasks}), REPARTITION_BY_NUM")[1]
+    assert sorted(profile.collect()) == [("t", "a.b", 30_000, 10_000, 50), ("t", "id", 30_000, 0, 30_000)]
