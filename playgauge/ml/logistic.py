@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -16,7 +16,12 @@ from playgauge.functions.values import constant
 from playgauge.ml.base import Predicting, Setting, configured, for_mllib
 from playgauge.ml.matrices import map_matrix
 from playgauge.operators.labels import class_sizes
+from playgauge.operators.rows import cached
 from playgauge.session import concurrently
+from playgauge.sources.folders import scratch_tables
+
+# A solver's step over fewer numbers than this costs less than starting its task.
+_TASK_VALUES = 1 << 21
 
 
 class PenalizedLogistic(Predicting, Estimator):
@@ -31,18 +36,36 @@ class PenalizedLogistic(Predicting, Estimator):
     def fit_path(self, rows: DataFrame, values: Sequence[float]) -> list[PenalizedLogisticModel]:
         """One model for each value of ``c``."""
         with for_mllib(rows.select(self.getLabelCol(), self.getFeaturesCol())) as training:
-            return concurrently(rows.sparkSession, lambda value: configured(self, c=value)._solve(training), values, 3)
+            return self._path(training, values)
 
     def _fit(self, rows: DataFrame) -> PenalizedLogisticModel:
-        return self._solve(rows)
+        return self._path(rows, [self.get("c")])[0]
 
-    def _solve(self, rows: DataFrame) -> PenalizedLogisticModel:
+    def _path(self, rows: DataFrame, values: Sequence[float]) -> list[PenalizedLogisticModel]:
+        """Prepare the solver's rows once, for all classes and values of ``c``."""
         if self.get("penalize_intercept") and not self.get("one_vs_rest"):
             raise ValueError("Only a model of one class against the rest can have its intercept penalized.")
         if not (sizes := class_sizes(rows, self.getLabelCol())):
             raise ValueError("There are no rows to fit on.")
+
+        def solve_all(inputs: DataFrame, axes: np.ndarray | None) -> list[PenalizedLogisticModel]:
+            learners = [configured(self, c=value) for value in values]
+            return concurrently(rows.sparkSession, lambda learner: learner._solve(inputs, sizes, axes), learners, 3)
+
+        label, features = F.col(self.getLabelCol()).alias("label"), F.col(self.getFeaturesCol())
+        if not self.get("penalize_intercept"):
+            return solve_all(rows.select(label, features.alias("features")), None)
+        # The intercept is the weight of a slot of ones, and so is penalized like any other.
+        with_ones = F.array_append(vector_to_array(features), 1.0)
+        axes = _principal_axes(rows, with_ones)
+        with scratch_tables(rows.sparkSession) as store:
+            mirrored = store(_mirrored(rows, label, _rotated(with_ones, axes)))
+            with cached(mirrored.coalesce(2 * sum(sizes.values()) * len(axes) // _TASK_VALUES + 1)) as inputs:
+                return solve_all(inputs, axes)
+
+    def _solve(self, rows: DataFrame, sizes: Mapping[int, int], axes: np.ndarray | None) -> PenalizedLogisticModel:
         # MLlib minimizes the mean loss plus regParam times the penalty: this objective divided by c n.
-        factor, label = self.get("c") * sum(sizes.values()), F.col(self.getLabelCol())
+        factor, label = self.get("c") * sum(sizes.values()), F.col("label")
         solver = LogisticRegression(
             family="binomial" if self.get("one_vs_rest") else "multinomial",
             regParam=1 / factor,
@@ -52,18 +75,14 @@ class PenalizedLogistic(Predicting, Estimator):
             tol=self.get("tolerance"),
         )
 
-        features = F.col(self.getFeaturesCol())
-        with_ones = F.array_append(vector_to_array(features), 1.0)
-        axes = None if solver.getFitIntercept() else _principal_axes(rows, with_ones)
-
         def fit(target: Column) -> tuple[np.ndarray, float]:
             if axes is None:
-                model = solver.copy().fit(rows.select(target.cast("double").alias("label"), features.alias("features")))
+                model = solver.copy().fit(rows.select(target.cast("double").alias("label"), "features"))
                 intercepts = np.nan_to_num(model.interceptVector.toArray())
                 weights = np.column_stack([model.coefficientMatrix.toArray(), intercepts])
             else:
-                # The intercept is the weight of a slot of ones, and so is penalized like any other.
-                model = solver.copy().fit(_mirrored(rows, target.cast("double"), _rotated(with_ones, axes)))
+                sides = (target != F.col("is_mirrored")).cast("double")
+                model = solver.copy().fit(rows.select(sides.alias("label"), "features"))
                 weights = model.coefficientMatrix.toArray() @ axes
             return weights, factor * model.summary.objectiveHistory[-1]
 
@@ -99,13 +118,13 @@ def _rotated(values: Column, axes: np.ndarray) -> Column:
 
 
 def _mirrored(rows: DataFrame, label: Column, values: Column) -> DataFrame:
-    """Each example and its mirror image: negated, with the opposite label.
+    """Each example and its mirror image: negated, to be fitted with the opposite target.
 
     Both have the same loss under any weights. No slot is then constant, which would make MLlib ignore it.
     """
-    pairs = [(label, values), (1 - label, F.transform(values, lambda value: -value))]
-    both = [F.struct(own.alias("label"), array_to_vector(point).alias("features")) for own, point in pairs]
-    return rows.select(F.inline(F.array(*both)))
+    pairs = [(F.lit(False), values), (F.lit(True), F.transform(values, lambda value: -value))]
+    both = [F.struct(own.alias("is_mirrored"), array_to_vector(point).alias("features")) for own, point in pairs]
+    return rows.select(label, F.inline(F.array(*both)))
 
 
 class PenalizedLogisticModel(Predicting, Model):
