@@ -6,6 +6,9 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -13,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from playgauge.functions.features import CATEGORICAL_FEATURES, MODEL_INPUTS, is_long_tailed
-from playgauge.functions.values import column, constant, dense_values, zero_if_missing
+from playgauge.functions.values import column, constant, zero_if_missing
 from playgauge.ml.base import Setting, Stage
+from playgauge.ml.kernels.rows import to_lists
 from playgauge.operators.counts import MAX_FEATURES
 from playgauge.operators.rows import collect_bounded, small_table
+from playgauge.session import ship_package
 
 MISSING = "missing"
 _BLOCKS = ["num", "num_log", "cat"]
@@ -124,24 +129,38 @@ class PreprocessorModel(_Columns, Model):
             raise ValueError(f"{len(missing)} of the model's inputs are missing, among them {missing[:10]}.")
 
     def values(self, rows: DataFrame) -> Column:
-        """The input vector as an array."""
-        numeric = [slot for slot in self.slots() if slot.block != "cat"]
-        scaling = [{"logged": slot.block == "num_log", "mean": slot.mean, "scale": slot.scale} for slot in numeric]
-
-        def scale(value: Column, slot: Column) -> Column:
-            filled = zero_if_missing(value)
-            return (F.when(slot["logged"], F.log1p(filled)).otherwise(filled) - slot["mean"]) / slot["scale"]
-
-        numbers = F.zip_with(
-            dense_values(self._numbers(rows), [slot.name for slot in numeric]),
-            constant(scaling, "array<struct<logged: boolean, mean: double, scale: double>>"),
-            scale,
-        )
-        switched_on = F.map_from_entries(F.transform(self._categories(), lambda name: F.struct(name, F.lit(1.0))))
-        indicators = dense_values(switched_on, [slot.name for slot in self.slots() if slot.block == "cat"])
-        return F.concat(numbers, F.transform(indicators, zero_if_missing))
+        """The input vector as an array. Only stored values are scaled; all others are their slot's scaled zero."""
+        ship_package(rows.sparkSession)
+        slots = self.slots()
+        means, scales = np.array([slot.mean for slot in slots]), np.array([slot.scale for slot in slots])
+        logged = np.array([slot.block == "num_log" for slot in slots], bool)
+        numeric = [slot.name for slot in slots if slot.block != "cat"]
+        indicators = [slot.name for slot in slots if slot.block == "cat"]
+
+        def vectors(numbers: pa.Array, categories: pa.Array) -> pa.Array:
+            matrix = np.tile((0 - means) / scales, (len(numbers), 1))
+            names, values = numbers.flatten().flatten()
+            known, row, slot = _locate(numbers, names, numeric)
+            values = values.to_numpy(zero_copy_only=False)[known]
+            values[np.isnan(values)] = 0
+            if (values[logged[slot]] <= -1).any():
+                raise ValueError("A log-scaled feature has a value of -1 or less.")
+            matrix[row, slot] = (np.log1p(values, out=values, where=logged[slot]) - means[slot]) / scales[slot]
+            _, row, slot = _locate(categories, categories.flatten(), indicators)
+            matrix[row, len(numeric) + slot] = 1
+            lists = to_lists(matrix.ravel(), np.full(len(matrix), len(means)))
+            return pc.if_else(numbers.is_valid(), lists, None) if numbers.null_count else lists
+
+        return F.arrow_udf(vectors, "array<double>")(F.map_entries(self._numbers(rows)), self._categories())
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         names = [{"idx": index, "name": slot.name} for index, slot in enumerate(self.slots())]
         metadata = {"ml_attr": {"attrs": {"numeric": names}, "num_attrs": len(names)}}
         return rows.select("*", array_to_vector(self.values(rows)).alias(self.get("output_col"), metadata=metadata))
+
+
+def _locate(lists: pa.Array, names: pa.Array, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the lists' elements have a wanted name; and for those, their list and their place in ``wanted``."""
+    places = pc.index_in(names, pa.array(wanted, names.type)).fill_null(-1).to_numpy()
+    owners, known = np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy()), places >= 0
+    return known, owners[known], places[known]
