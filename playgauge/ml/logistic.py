@@ -1,10 +1,17 @@
-"""MLlib's L2-penalized logistic regression, with its strength given as the factor ``c`` on the summed log loss."""
+"""L2-penalized logistic regression, with its strength given as the factor ``c`` on the summed log loss.
+
+The fits are MLlib's, except for large multinomial ones. MLlib scales each slot on its own, which leaves correlated
+counts many hundreds of passes for each ``c``. Those fits start from the full curvature, and share their passes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,18 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.values import constant
-from playgauge.ml.base import Predicting, Setting, configured, for_mllib
+from playgauge.ml.base import Predicting, Setting, SharesWork, configured, for_mllib
+from playgauge.ml.kernels.rows import to_matrix
+from playgauge.ml.kernels.softmax import Descent, log_losses
 from playgauge.ml.matrices import map_matrix
 from playgauge.operators.labels import class_sizes
 from playgauge.operators.rows import cached
-from playgauge.session import concurrently
+from playgauge.session import concurrently, settle_worker, ship_package
 from playgauge.sources.folders import scratch_tables
 
 # A solver's step over fewer numbers than this costs less than starting its task.
 _TASK_VALUES = 1 << 21
+# The curvature is a matrix of slots by slots.
+_MOST_SHARED_SLOTS = 2_048
+_BLOCK_VALUES = 1 << 18
+_MOST_COLLECTED = 16
 
 
-class PenalizedLogistic(Predicting, Estimator):
+class PenalizedLogistic(SharesWork, Estimator):
     """Minimizes ``c`` times the summed log loss plus half the squared weights."""
 
     c = Setting("factor on the log loss; smaller means a stronger penalty", 1.0)
@@ -33,13 +46,51 @@ class PenalizedLogistic(Predicting, Estimator):
     max_iter = Setting("most L-BFGS steps", 1000)
     tolerance = Setting("stop when the objective changes by less than this share", 1e-6)
 
+    keeps_rows = True
+
     def fit_path(self, rows: DataFrame, values: Sequence[float]) -> list[PenalizedLogisticModel]:
         """One model for each value of ``c``."""
+        if self._shares_passes(rows):
+            return self._shared_path(rows, values)
         with for_mllib(rows.select(self.getLabelCol(), self.getFeaturesCol())) as training:
             return self._path(training, values)
 
     def _fit(self, rows: DataFrame) -> PenalizedLogisticModel:
-        return self._path(rows, [self.get("c")])[0]
+        return (self._shared_path if self._shares_passes(rows) else self._path)(rows, [self.get("c")])[0]
+
+    def shared_settings(self) -> Sequence[str]:
+        return ["c"]
+
+    def predict_variants(self, rows: DataFrame, variants: Mapping[int, PenalizedLogistic]) -> Iterator[DataFrame]:
+        fitted = ~F.col("held_out")
+        with scratch_tables(rows.sparkSession) as store:
+            # Written out, the rows have a short lineage, which MLlib sends along with every step of every fit.
+            rows = rows if self._shares_passes(rows.where(fitted)) else store(rows)
+            models = self.fit_path(rows.where(fitted), [own.get("c") for own in variants.values()])
+            yield self._by_variant(rows, list(variants), _likeliest(rows, self.getFeaturesCol(), models))
+
+    def _shares_passes(self, rows: DataFrame) -> bool:
+        if self.get("one_vs_rest") or self.get("penalize_intercept") or not (count := rows.count()):
+            return False
+        return _TASK_VALUES / count < len(rows.select(self.getFeaturesCol()).first()[0]) <= _MOST_SHARED_SLOTS
+
+    def _shared_path(self, rows: DataFrame, values: Sequence[float]) -> list[PenalizedLogisticModel]:
+        """Every pass sums the loss over all rows, for all values of ``c`` whose fits have not yet settled."""
+        classes = list(class_sizes(rows, self.getLabelCol()))
+        target = F.array_position(F.lit(classes), F.col(self.getLabelCol())) - 1
+        blocks = _blocks(rows, F.col(self.getFeaturesCol()), target).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            moments = _total(blocks.map(lambda block: block[0].T @ block[0]))
+            if not np.isfinite(moments).all():
+                raise ValueError("The features must be finite.")
+            fits = [Descent(moments, len(classes), c, self.get("max_iter"), self.get("tolerance")) for c in values]
+            while due := [fit for fit in fits if fit.trial is not None]:
+                for fit, sums in zip(due, _evaluate(blocks, np.array([fit.trial for fit in due])), strict=True):
+                    fit.advance(sums)
+        finally:
+            blocks.unpersist()
+        learned = [{"classes": classes, "weights": fit.weights.tolist(), "objectives": [fit.objective]} for fit in fits]
+        return [PenalizedLogisticModel(**own, **self.column_settings()) for own in learned]
 
     def _path(self, rows: DataFrame, values: Sequence[float]) -> list[PenalizedLogisticModel]:
         """Prepare the solver's rows once, for all classes and values of ``c``."""
@@ -95,6 +146,34 @@ class PenalizedLogistic(Predicting, Estimator):
         return PenalizedLogisticModel(**learned, **self.column_settings())
 
 
+def _blocks(rows: DataFrame, features: Column, target: Column) -> RDD:
+    """The rows in small blocks: a matrix of their features and a column of ones, and their targets."""
+    ship_package(rows.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            matrix, targets = to_matrix(batch["features"]), batch["target"].to_numpy()
+            parts = matrix.size // _BLOCK_VALUES + 1
+            for own, own_targets in zip(np.array_split(matrix, parts), np.array_split(targets, parts), strict=True):
+                block = np.column_stack([own, np.ones(len(own))]), own_targets
+                yield pa.record_batch([[pickle.dumps(block)]], ["block"])
+
+    numeric = rows.select(vector_to_array(features).alias("features"), target.alias("target"))
+    return numeric.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+
+
+def _evaluate(blocks: RDD, weights: np.ndarray) -> np.ndarray:
+    def of_block(block: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        settle_worker()
+        return log_losses(*block, weights)
+
+    return _total(blocks.map(of_block))
+
+
+def _total(arrays: RDD) -> np.ndarray:
+    return arrays.reduce(np.add) if arrays.getNumPartitions() <= _MOST_COLLECTED else arrays.treeReduce(np.add)
+
+
 def _principal_axes(rows: DataFrame, values: Column) -> np.ndarray:
     """Orthonormal directions, one per row, in which the arrays are uncorrelated and not all zero.
 
@@ -135,9 +214,15 @@ class PenalizedLogisticModel(Predicting, Model):
     objectives = Setting("the minimized objective: of each class against the rest, or of the one model")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        weights, classes = np.array(self.get("weights")), np.array(self.get("classes"))
+        return rows.withColumn(self.getPredictionCol(), _likeliest(rows, self.getFeaturesCol(), [self])[0])
+
+
+def _likeliest(rows: DataFrame, vector_col: str, models: Sequence[PenalizedLogisticModel]) -> Column:
+    """Each row's class by each of the models."""
+    learned = [(np.array(model.get("weights")), np.array(model.get("classes"))) for model in models]
 
-        def predict(features: np.ndarray) -> np.ndarray:
-            return classes[(features @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1), None]
+    def predict(features: np.ndarray) -> np.ndarray:
+        found = [classes[(features @ own[:, :-1].T + own[:, -1]).argmax(axis=1)] for own, classes in learned]
+        return np.column_stack(found)
 
-        return rows.withColumn(self.getPredictionCol(), map_matrix(rows, self.getFeaturesCol(), predict, "float64")[0])
+    return map_matrix(rows, vector_col, predict, "float64")

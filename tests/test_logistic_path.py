@@ -1,4 +1,8 @@
+import numpy as np
+import pytest
+
 from playgauge.ml import logistic
+from tests.support import examples_from
 
 
 def test_a_path_turns_and_mirrors_its_rows_once_for_all_classes_and_strengths(planted, monkeypatch):
@@ -7,3 +11,20 @@ def test_a_path_turns_and_mirrors_its_rows_once_for_all_classes_and_strengths(pl
     learner = logistic.PenalizedLogistic(one_vs_rest=True, penalize_intercept=True, max_iter=3)
     weak, strong = (model.get("objectives") for model in learner.fit_path(planted[2], [0.01, 1.0]))
     assert len(calls) == 1 and all(low < high for low, high in zip(weak, strong, strict=True))
+
+
+def test_a_large_multinomial_path_settles_in_few_shared_passes_on_correlated_inputs(spark, planted, monkeypatch):
+    features, labels, strengths = planted[0] + 1000 * planted[0][:, -1:], planted[1], [0.001, 1.0, 1000.0]
+    passes, evaluate = [], logistic._evaluate
+    monkeypatch.setattr(logistic, "_TASK_VALUES", 100)
+    monkeypatch.setattr(logistic, "_evaluate", lambda *given: passes.append(len(given[1])) or evaluate(*given))
+    models = logistic.PenalizedLogistic(tolerance=1e-10).fit_path(examples_from(spark, features, labels), strengths)
+    assert passes[0] == 3 and len(passes) < 100
+    inputs = np.column_stack([features, np.ones(len(labels))])
+    for c, model in zip(strengths, models, strict=True):
+        weights = np.array(model.get("weights"))
+        chances, penalized = np.exp(inputs @ weights.T), weights * ([1] * 9 + [0])
+        chances /= chances.sum(axis=1, keepdims=True)
+        np.testing.assert_allclose(((chances - np.eye(4)[labels]).T @ inputs + penalized / c) / 600, 0, atol=1e-3)
+        objective = -c * np.log(chances[np.arange(600), labels]).sum() + (penalized**2).sum() / 2
+        assert model.get("objectives") == pytest.approx([objective])
