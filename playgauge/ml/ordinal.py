@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playgauge.functions.features import COUNTS
 from playgauge.functions.ordinal import CLASS_COUNT, argmax, blend, class_probabilities, classify
 from playgauge.ml.base import Predicting, Setting, Stage, configured, for_mllib
 from playgauge.operators.cuts import cut_names, fit_cuts
@@ -49,7 +50,8 @@ class OrdinalRegressor(Estimator):
         self.regressor, self.classes, self.label = regressor, classes, label
 
     def _fit(self, rows: DataFrame) -> PipelineModel:
-        with cached(rows):
+        # The raw counts take about as much room as the vector that was made of them.
+        with cached(rows.drop(COUNTS) if (COUNTS, "map<string,bigint>") in rows.dtypes else rows) as rows:
             model = configured(self.regressor, labelCol=self.label, predictionCol="score").fit(rows)
             best = fit_cuts(model.transform(rows), label=self.label, classes=self.classes).first()
         if best is None:

@@ -123,6 +123,13 @@ def test_cuts_are_fitted_on_a_blend_of_any_regressors_and_saved_with_it(planted,
     assert kappa_of(labels, after["predicted_group"]) > kappa_of(labels, by_midpoints)
 
 
+def test_the_raw_counts_are_not_cached_beside_the_vectors(planted, monkeypatch):
+    seen, fit = [], LinearRegression._fit
+    monkeypatch.setattr(LinearRegression, "_fit", lambda own, rows: seen.append(rows.columns) or fit(own, rows))
+    OrdinalRegressor(LinearRegression(regParam=0.1)).fit(planted[2].withColumn("counts", F.expr("map('a_ct', 1L)")))
+    assert seen == [planted[2].columns]
+
+
 @pytest.mark.parametrize(("balanced", "expected"), [(True, [1 / 3, 1 / 3, 1 / 3, 0]), (False, [0.7, 0.2, 0.1, 0])])
 def test_threshold_models_without_information_give_the_weighted_class_shares(spark, balanced, expected):
     rows = examples_from(spark, np.zeros((10, 1)), [0] * 7 + [1] * 2 + [2])
