@@ -13,7 +13,7 @@ from playgauge.operators.resuming import DAILY_KEY, DAILY_SCHEMA, resume_totals
 from playgauge.operators.rows import skew_join
 from playgauge.session import concurrently
 from playgauge.sources.folders import releasing_scratch
-from playgauge.sources.ledger import Ledger
+from playgauge.sources.ledger import Entry, Ledger
 from playgauge.sources.schemas import EXAMPLE_KEY, LABEL
 from playgauge.sources.tables import Tables
 
@@ -58,8 +58,9 @@ class RefreshedFeatures:
             totals, summaries = resume_totals(
                 state.whole("events", new_events), daily, anchors, changed_from, self._catalog, store, slice_rows
             )
-            state.upsert("daily", summaries, DAILY_KEY)
-            entry.upsert("features", totals.select(*EXAMPLE_KEY, LABEL, *SCALAR_FEATURES), EXAMPLE_KEY)
+            features = totals.select(*EXAMPLE_KEY, LABEL, *SCALAR_FEATURES)
+            upserts = [(state, "daily", summaries, DAILY_KEY), (entry, "features", features, EXAMPLE_KEY)]
+            concurrently(spark, lambda upsert: Entry.upsert(*upsert), upserts)
 
 
 def _first_days(rows: DataFrame) -> DataFrame:

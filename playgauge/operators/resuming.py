@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.events import is_assessment_title
 from playgauge.functions.features import session_terms
-from playgauge.operators.rows import skew_join, sums
+from playgauge.operators.rows import broadcast_if_small, skew_join, sums
 from playgauge.operators.running_totals import EVENT_SUMS, running_totals, segment_visits
 from playgauge.operators.segments import SEGMENT_KEY, Segments
 from playgauge.operators.slicing import SLICE, Slicing
 from playgauge.sources.folders import Store
-from playgauge.sources.schemas import SESSION_KEY
+from playgauge.sources.schemas import SESSION_KEY, TIME_ORDER
 
 DAILY_KEY = [*SESSION_KEY, "day"]
 DAILY_SCHEMA = """
@@ -27,6 +27,7 @@ DAILY_SCHEMA = """
     measured bigint, skipped bigint, watched_nanos double, watched_parts double"""
 
 _INSTALLATION = ["installation_id"]
+_EVENT_COLUMNS = [*DAILY_KEY, *TIME_ORDER, "title", "media_type", "world", "event_count", "game_time"]
 
 
 def resume_totals(
@@ -43,20 +44,24 @@ def resume_totals(
     ``events``, ``anchors`` and ``changed_from`` have a ``day``. Of the earlier events only those of the last
     active day are read, because the first changed event has to know the one before it.
     """
-    day, since = F.col("day"), changed_from.withColumnRenamed("day", "since")
-    settled = skew_join(daily, since, _INSTALLATION, "inner").where(day < F.col("since"))
+    day, since = F.col("day"), store(changed_from.withColumnRenamed("day", "since"))
+    settled = skew_join(daily, broadcast_if_small(since), _INSTALLATION, "inner").where(day < F.col("since"))
     sessions = store(settled.groupBy(*SESSION_KEY).agg(F.max("day").alias("day"), *_merged()))
     eves = sessions.groupBy(*_INSTALLATION).agg(F.max("day").alias("eve"))
     spans = store(since.join(eves, _INSTALLATION, "left").withColumn("eve", F.coalesce("eve", "since")))
 
-    earliest = F.lit(spans.agg(F.min("eve")).first()[0]).cast("date")
-    recent = store(skew_join(events.where(day >= earliest), spans, _INSTALLATION, "inner").where(day >= F.col("eve")))
+    earliest, spans = F.lit(spans.agg(F.min("eve")).first()[0]).cast("date"), broadcast_if_small(spans)
+    recent = skew_join(events.where(day >= earliest), spans, _INSTALLATION, "inner").where(day >= F.col("eve"))
+    recent = store(recent.select(*_EVENT_COLUMNS, (day >= F.col("since")).alias("is_changed")))
     due = skew_join(anchors, spans, _INSTALLATION, "inner").where(day >= F.col("since")).select(*anchors.columns)
     segments = Segments(recent, due, slice_rows)
-    visits = store(segment_visits(segments, catalog, ["day", "since"]).where(day >= F.col("since")))
+    visits = store(segment_visits(segments, catalog, ["day", "is_changed"]).where("is_changed"))
 
-    carried, opening = _openings(sessions, visits, segments.slicing)
-    totals = running_totals(visits.unionByName(carried, allowMissingColumns=True), segments.slicing, opening)
+    # Every changed day is summarized, but totals are needed only where an anchor reads them.
+    anchored = broadcast_if_small(store(segments.anchors.select(*_INSTALLATION).distinct()))
+    needed, earlier = (skew_join(rows, anchored, _INSTALLATION, "left_semi") for rows in (visits, sessions))
+    carried, opening = _openings(earlier, needed, segments.slicing)
+    totals = running_totals(needed.unionByName(carried, allowMissingColumns=True), segments.slicing, opening)
     return segments.anchors.join(totals.drop(SLICE), SEGMENT_KEY), _by_day(visits)
 
 
