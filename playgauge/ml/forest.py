@@ -1,26 +1,98 @@
-"""MLlib's random forest, in a form in which a search over its size needs only one fit.
+"""Random forests, in a form in which a search over their size needs only one fit.
 
 A forest contains every forest with fewer or shallower trees: its first trees, cut off at that depth.
+
+MLlib grows the small forests and the very deep ones. It keeps and shuffles a full table of doubles for every node
+in every task, which is most of the cost of many trees on many rows. Those grow a level per pass over cached blocks
+of bin numbers instead: each block counts classes for one tree at a time, and ``reduceByKey`` merges the non-empty
+cells by tree. Either way rows are drawn with Poisson weights, and slots are cut into at most 32 bins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playgauge.ml.base import Setting, SharesWork, configured, for_mllib
+from playgauge.ml.kernels.class_counts import BINS, ClassCounts, LabelledBins, Tree, slots_per_split
+from playgauge.ml.kernels.rows import bin_matrix, to_matrix
+from playgauge.ml.thresholds import candidate_thresholds, with_bins
 from playgauge.ml.trees import TreesModel
-from playgauge.operators.rows import union_all
-from playgauge.session import concurrently
+from playgauge.operators.rows import cached, union_all
+from playgauge.session import concurrently, settle_worker
 from playgauge.sources.folders import scratch_folder
 
 # MLlib sends all trees of a fit to every task, and counts for as many nodes at once as the memory given allows.
 _TREES_PER_FIT, _FITS_AT_ONCE = 100, 3
 _MEMORY = {"maxMemoryInMB": 48}
+# A forest grows over blocks from so many rows, if the counts for one level of a tree have at most so many cells.
+_FEWEST_ROWS, _MOST_CELLS = 4_096, 1 << 22
+_BLOCK_ROWS, _FEWEST_BLOCKS = 32_768, 3
+
+
+class _Nodes(NamedTuple):
+    """A tree's nodes by their number, with their rows by class. A leaf has a negative ``left``."""
+
+    slot: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def of(cls, tree: Tree, thresholds: np.ndarray) -> _Nodes:
+        left = np.where(tree.cut < BINS, tree.left, -1)
+        return cls(tree.slot, thresholds[tree.slot, tree.cut - 1], left, left + 1, tree.classes)
+
+    def nested(self, max_depth: int) -> list:
+        slot, threshold, left, right = (own.tolist() for own in self[:-1])
+        shares = self.classes / np.maximum(self.classes.sum(axis=1, keepdims=True), 1)
+
+        def below(node: int, depth: int) -> list:
+            if left[node] < 0 or depth == max_depth:
+                return [shares[node].tolist()]
+            return [slot[node], threshold[node], below(left[node], depth + 1), below(right[node], depth + 1)]
+
+        return below(0, 0)
+
+
+def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], count: int) -> RDD:
+    """The ``label`` and ``features`` of so many rows as one block per partition."""
+
+    def pack(number: int, own: Iterator[Row]) -> Iterator[LabelledBins]:
+        if listed := list(own):
+            labels, bins = zip(*listed, strict=True)
+            yield LabelledBins(number, np.array(labels, np.int32), bin_matrix(bins).T.copy())
+
+    dealt = with_bins(rows, thresholds).repartition(max(math.ceil(count / _BLOCK_ROWS), _FEWEST_BLOCKS))
+    # Sorted, a block that has to be rebuilt gives each row the same lots again.
+    return dealt.sortWithinPartitions("bins", "label").rdd.mapPartitionsWithIndex(pack)
+
+
+def _grow_level(blocks: RDD, trees: Mapping[int, Tree], max_depth: int) -> dict[int, Tree]:
+    """One pass over the blocks, which splits the open nodes of all the trees."""
+    shared = blocks.context.broadcast(trees)
+
+    def count(block: LabelledBins) -> Iterator[tuple[int, ClassCounts]]:
+        settle_worker()
+        return ((number, block.counts(tree)) for number, tree in shared.value.items())
+
+    merged = blocks.flatMap(count).reduceByKey(ClassCounts.plus, min(blocks.getNumPartitions(), len(trees)))
+    grown = merged.map(lambda pair: (pair[0], shared.value[pair[0]].grown(pair[1], max_depth)))
+    try:
+        return grown.collectAsMap()
+    finally:
+        grown.cleanShuffleDependencies()
+        shared.destroy()
 
 
 class RandomForest(SharesWork, Estimator):
@@ -30,14 +102,47 @@ class RandomForest(SharesWork, Estimator):
     max_depth = Setting("levels of splits in a tree", 5)
     seed = Setting("seed of all random choices", 0)
 
-    def _grow(self, rows: DataFrame, trees: int, max_depth: int) -> dict[tuple[int, int], list]:
+    def _grow(self, rows: DataFrame, trees: int, max_depth: int) -> list[_Nodes]:
+        label = F.col(self.getLabelCol()).cast("double")
+        features = vector_to_array(F.col(self.getFeaturesCol()), "float32")
+        is_class = (label >= 0) & (label < _MOST_CELLS) & (label == F.rint(label))
+        count, valid, highest = rows.agg(F.count("*"), F.count_if(is_class), F.max(label)).first()
+        if not count:
+            raise ValueError("There are no rows to fit on.")
+        if valid == count >= _FEWEST_ROWS and max_depth > 0:
+            classes, width = int(highest) + 1, rows.select(F.size(features)).first()[0]
+            if (slots_per_split(width) * classes * BINS) << (max_depth - 1) <= _MOST_CELLS:
+                with cached(rows.select(label.alias("label"), features.alias("features"))) as numeric:
+                    return self._grow_over_blocks(numeric, count, classes, trees, max_depth)
+        return self._grow_with_mllib(rows, trees, max_depth)
+
+    def _grow_over_blocks(self, rows: DataFrame, count: int, classes: int, trees: int, max_depth: int) -> list[_Nodes]:
+        thresholds, seed = candidate_thresholds(rows, BINS), self.get("seed") % 2**64
+        by_slot_and_bin = np.array([np.pad(own, (0, BINS - len(own))) for own in thresholds])
+        if np.isnan(by_slot_and_bin).any():
+            raise ValueError("The features of a forest must not be NaN.")
+        blocks = _blocks(rows, thresholds, count).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+        def grow_from(first: int) -> list[_Nodes]:
+            numbers = range(first, min(first + _TREES_PER_FIT, trees))
+            part = {number: Tree.root((seed, number), len(thresholds), classes) for number in numbers}
+            while unfinished := {number: tree for number, tree in part.items() if len(tree.open)}:
+                part |= _grow_level(blocks, unfinished, max_depth)
+            return [_Nodes.of(tree, by_slot_and_bin) for tree in part.values()]
+
+        try:
+            blocks.count()
+            parts = concurrently(rows.sparkSession, grow_from, range(0, trees, _TREES_PER_FIT), _FITS_AT_ONCE)
+        finally:
+            blocks.unpersist()
+        return [tree for part in parts for tree in part]
+
+    def _grow_with_mllib(self, rows: DataFrame, trees: int, max_depth: int) -> list[_Nodes]:
         """Fit with MLlib, and read the nodes by tree and number from the tables in which it saves them."""
         spark, columns = rows.sparkSession, {"labelCol": self.getLabelCol(), "featuresCol": self.getFeaturesCol()}
         learner = RandomForestClassifier(featureSubsetStrategy="sqrt", maxDepth=max_depth, **_MEMORY, **columns)
         folder = scratch_folder(spark, "forest")
         with for_mllib(rows.select(*columns.values())) as training:
-            if training.isEmpty():
-                raise ValueError("There are no rows to fit on.")
 
             def grow_from(first: int) -> DataFrame:
                 part = configured(learner, numTrees=min(trees - first, _TREES_PER_FIT), seed=self.get("seed") + first)
@@ -48,18 +153,14 @@ class RandomForest(SharesWork, Estimator):
         threshold = F.get("split.leftCategoriesOrThreshold", 0)
         saved = union_all(parts).select("treeID", "nodeData.*")
         split = ["split.featureIndex", threshold, "leftChild", "rightChild"]
-        nodes = saved.select("treeID", "id", *split, "impurityStats")
-        return {(tree, node): rest for tree, node, *rest in zip(*nodes.toArrow().to_pydict().values(), strict=True)}
-
-    def _cut(self, nodes: Mapping[tuple[int, int], list], trees: int, max_depth: int) -> RandomForestModel:
-        def below(tree: int, node: int, depth: int) -> list:
-            slot, threshold, left, right, counts = nodes[tree, node]
-            if left < 0 or depth == max_depth:
-                total = max(sum(counts), 1)
-                return [[count / total for count in counts]]
-            return [slot, threshold, below(tree, left, depth + 1), below(tree, right, depth + 1)]
-
-        return RandomForestModel(forest=[below(tree, 0, 0) for tree in range(trees)], **self.column_settings())
+        nodes = saved.select("treeID", "id", *split, "impurityStats").toArrow()
+        tree, _, *fields, classes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")]).columns
+        starts = tree.to_numpy().searchsorted(np.arange(1, trees))
+        by_tree = [np.split(own, starts) for own in [*(field.to_numpy() for field in fields), to_matrix(classes)]]
+        return list(map(_Nodes, *by_tree))
+
+    def _cut(self, nodes: Sequence[_Nodes], trees: int, max_depth: int) -> RandomForestModel:
+        return RandomForestModel(forest=[tree.nested(max_depth) for tree in nodes[:trees]], **self.column_settings())
 
     def _fit(self, rows: DataFrame) -> RandomForestModel:
         size = self.get("trees"), self.get("max_depth")
