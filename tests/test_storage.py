@@ -7,6 +7,7 @@ import pytest
 from playgauge.operators.rows import small_table, with_total_before
 from playgauge.sources.folders import checkpoint_folder, list_names, materialize, releasing_scratch
 from playgauge.sources.ledger import Ledger
+from tests.support import stages_of
 
 
 def test_the_output_of_a_stopped_run_is_never_read(spark, tmp_path):
@@ -68,3 +69,14 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_state_that_is_touched_everywhere_is_listed_without_a_job(spark, tmp_path):
+    ledger, everyone = Ledger(spark, str(tmp_path)), spark.range(200).selectExpr("string(id) AS installation_id")
+    for _ in range(3):
+        with ledger.commit() as entry:
+            entry.add_by_installation("state", everyone)
+    state = entry.touching(everyone)
+    with stages_of(spark) as stages:
+        stored = state.whole("state", everyone)
+    assert stages == [] and sorted(stored.collect()) == sorted(everyone.collect() * 3)

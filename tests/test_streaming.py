@@ -1,5 +1,6 @@
 """Live tables across stops and restarts. Their final contents are covered with the stated queries."""
 
+import threading
 from datetime import timedelta
 
 import pytest
@@ -46,6 +47,19 @@ def test_features_survive_a_stop_after_their_state_was_written(awkward, tmp_path
     assert_same_rows(live.catch_up(str(tmp_path)), run_sql(streams.STREAM_SCORING_FEATURES_SQL, awkward.folder))
 
 
+def test_the_summaries_of_a_batch_are_stored_side_by_side(awkward, tmp_path, monkeypatch):
+    write, both_begun = ledger.Entry._write_part, threading.Barrier(2, timeout=30)
+
+    def write_together(entry, table, rows):
+        if table in ("times", "visits"):
+            both_begun.wait()
+        return write(entry, table, rows)
+
+    monkeypatch.setattr(ledger.Entry, "_write_part", write_together)
+    live = histories.live_features(replay(awkward, "test_events", f"{tmp_path}/input", 1), awkward["media_catalog"])
+    assert_same_rows(live.catch_up(str(tmp_path)), run_sql(streams.STREAM_SCORING_FEATURES_SQL, awkward.folder))
+
+
 def test_bad_lines_are_quarantined_once(awkward, tmp_path, monkeypatch):
     live = monitors.live_events(replay(awkward, "upload_lines", f"{tmp_path}/input"))
     stop_once(monkeypatch, live, str(tmp_path), after_commit=True)
